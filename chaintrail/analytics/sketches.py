@@ -61,12 +61,16 @@ def busiest_symbols(log: DataFrame, min_share: float = 0.0075) -> DataFrame:
 
     With the default, every symbol that has 1% is reported and none that has less than 0.5%.
     """
+    accumulated = F.expr(f"approx_top_k_accumulate(symbol, {_COUNTERS})")
+    combined = F.expr(f"approx_top_k_combine(sketch, {_COUNTERS})")
     leaders = f"approx_top_k_estimate(sketch, {math.ceil(1 / min_share)})"
     return (
         log.select("symbol", (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .groupBy("group")
-        .agg(F.expr("count(*) rows"), F.expr(f"approx_top_k_accumulate(symbol, {_COUNTERS}) sketch"))
-        .agg(F.expr("sum(rows) rows"), F.expr(f"approx_top_k_combine(sketch, {_COUNTERS}) sketch"))
+        .agg(F.count("*").alias("rows"), accumulated.alias("sketch"))
+        # A constant key gives no row for an empty log, on which combining would fail.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("rows"), combined.alias("sketch"))
         .selectExpr(f"inline({leaders}) AS (symbol, approx_count)", "rows AS total_rows")
         .where(F.col("approx_count") >= min_share * F.col("total_rows"))
     )

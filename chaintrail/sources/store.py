@@ -113,6 +113,7 @@ class Transaction:
         self._pool = pool
         self._commit = copy.deepcopy(store.commit)
         self._writes: list[Future[DataFrame]] = []
+        self._reduced: set[Table] = set()
 
     def append(self, table: Table, rows: DataFrame) -> Future[DataFrame]:
         """Add rows. The future gives them as written, for changes that depend on them."""
@@ -127,6 +128,7 @@ class Transaction:
         """Make `rows` the table's whole content."""
         self._commit.loads.pop(table.name, None)
         self._commit.retired.pop(table.name, None)
+        self._reduced.add(table)
         return self.append(table, rows)
 
     def delete(self, table: Table, keys: DataFrame) -> None:
@@ -135,10 +137,11 @@ class Transaction:
         Only the files that hold such rows are rewritten. A transaction may delete from each table
         once; rows that it appends are not affected.
         """
+        if table in self._reduced:
+            raise ValueError(f"this transaction has already removed rows from {table.name}")
+        self._reduced.add(table)
         if not self.store.has(table):
             return
-        if self._commit.retired.get(table.name) != self.store.commit.retired.get(table.name):
-            raise ValueError(f"this transaction has already removed rows from {table.name}")
         stored = self.store.read_with_file_names(table).alias("stored")
         doomed = keys.alias("doomed")
         match = [F.col(f"stored.{c}").eqNullSafe(F.col(f"doomed.{c}")) for c in keys.columns]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
@@ -9,12 +10,17 @@ from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from chaintrail.plans.ingest import LEDGER
+from chaintrail.sources.files import Folder
+from chaintrail.sources.store import TableStore
 from chaintrail.tables import INCOMING_TABLES, LOG, STORED_TABLES, Table
 
 START = datetime(2024, 3, 9)
@@ -129,6 +135,35 @@ def assert_same_rows(actual, expected) -> None:
     assert len(left) == len(right)
 
 
+def reopened(store: TableStore) -> TableStore:
+    """The store as a new process would find it."""
+    return TableStore(store.spark, store.root.uri)
+
+
+def assert_store_equals(store: TableStore, model) -> None:
+    """The stored tables and the ledger equal those of a sequential loader."""
+    for table in STORED_TABLES:
+        assert_same_rows(store.read(table), model.tables[table.name])
+    ledger = values_of(store.read(LEDGER), "payload_id", "outcome", "rows_logged")
+    assert ledger == sorted(model.ledger)
+
+
+@contextmanager
+def stopped_at_commit(number: int, after: bool = False) -> Iterator[None]:
+    """Expect the block to die just before, or just after, its `number`th commit."""
+    publish, commits = Folder.publish, itertools.count(1)
+
+    def interrupted(folder: Folder, name: str, text: str) -> None:
+        fatal = next(commits) == number
+        if after or not fatal:
+            publish(folder, name, text)
+        if fatal:
+            raise RuntimeError("simulated stop")
+
+    with patch.object(Folder, "publish", interrupted), pytest.raises(Exception, match="simulated"):
+        yield
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
