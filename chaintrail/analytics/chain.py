@@ -10,7 +10,7 @@ from chaintrail.functions.times import hours, scrape_date
 from chaintrail.operators.daily import series_days
 from chaintrail.operators.sequences import stretches
 from chaintrail.operators.timeline import Timeline, following, last_known, max_before, previous
-from chaintrail.sources.catalog import read_table
+from chaintrail.sources.catalog import read_table, read_tables
 from chaintrail.tables import LATEST, LOG, READING, SERIES
 
 
@@ -119,4 +119,4 @@ def chain_rollbacks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stalled_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chains whose height stood still for three days or more."""
-    return stalls(read_table(spark, data_dir, LOG), read_table(spark, data_dir, LATEST))
+    return stalls(*read_tables(spark, data_dir, [LOG, LATEST]).values())

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintrail.functions.times import dates_between
-from chaintrail.operators.daily import daily_changes
-from chaintrail.sources.catalog import read_table
+from chaintrail.operators.daily import daily_changes, series_days
+from chaintrail.operators.joins import splittable_join
+from chaintrail.sources.catalog import read_tables
+from chaintrail.sources.scratch import materialize
 from chaintrail.tables import CURRENCY, FEED, LOG, SERIES
 
 _GROUP = [*FEED, "algo"]
@@ -25,26 +26,17 @@ _MIN_DEVIATION = 1e-6
 def move_correlations(
     log: DataFrame, currency: DataFrame, min_days: int = 10, coins_per_block: int = 128
 ) -> DataFrame:
-    """The Pearson correlation of daily log changes in hash rate, over the days that both coins have."""
+    """The Pearson correlation of daily log changes in hash rate, on the days both coins have."""
     coins = currency.where("algo IS NOT NULL").select(*SERIES, "algo")
     blocks = coins.groupBy(*_GROUP).agg(F.ceil(F.count("*") / coins_per_block).alias("blocks"))
-    placed = (
-        _move_vectors(log, min_days)
-        .join(coins.join(blocks, _GROUP), SERIES)
-        .withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    )
-
-    def side(own: str, other: str) -> DataFrame:
-        columns = (f"{name} AS {name}_{own}" for name in ("block", "symbol", "start", "moves"))
-        tiled = placed.selectExpr(*_GROUP, *columns, f"partner AS block_{other}")
-        # A fixed partition count, since tiles are small to read but costly to compute.
-        return tiled.repartition(int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_TILE)
+    vectors = _move_vectors(log, min_days).join(splittable_join(coins, blocks, _GROUP), SERIES)
+    vectors = materialize(vectors)
 
     deviation_a, deviation_b = F.stddev_pop("move_a"), F.stddev_pop("move_b")
+    correlation = F.try_divide(F.covar_pop("move_a", "move_b"), deviation_a * deviation_b)
     return (
-        side("a", "b")
-        .join(side("b", "a").hint("merge"), _TILE)
+        _tile_side(vectors, "a", "b")
+        .join(_tile_side(vectors, "b", "a").hint("merge"), _TILE)
         .where("symbol_a < symbol_b")
         .select("*", F.posexplode("moves_a").alias("day", "move_a"))
         .withColumn("move_b", F.get("moves_b", F.col("day") + F.datediff("start_a", "start_b")))
@@ -53,33 +45,44 @@ def move_correlations(
         .agg(
             F.count("*").alias("day_count"),
             F.least(deviation_a, deviation_b).alias("deviation"),
-            F.try_divide(F.covar_pop("move_a", "move_b"), deviation_a * deviation_b).alias("r"),
+            F.greatest(F.lit(-1.0), F.least(correlation, F.lit(1.0))).alias("correlation"),
         )
         .where((F.col("day_count") >= min_days) & (F.col("deviation") >= _MIN_DEVIATION))
-        .selectExpr(
-            *FEED, "symbol_a", "symbol_b", "algo", "day_count", "greatest(-1, least(r, 1)) correlation"
-        )
+        .select(*FEED, "symbol_a", "symbol_b", "algo", "day_count", "correlation")
     )
 
 
 def _move_vectors(log: DataFrame, min_days: int) -> DataFrame:
     """Per series, its `moves` for every day from `start` on, null on days without one."""
-    by_date = F.map_from_entries(F.collect_list(F.struct("scrape_date", "move")))
-    dates = dates_between(F.min("scrape_date"), F.max("scrape_date"))
+    skipped = F.datediff("scrape_date", F.lag("scrape_date").over(series_days())) - 1
+    padding = F.array_repeat(F.lit(None).cast("double"), F.coalesce(skipped, F.lit(0)))
+    in_order = F.sort_array(F.collect_list(F.struct("scrape_date", "padded")))
     return (
         daily_changes(log, "hash_rate")
+        .withColumn("padded", F.concat(padding, F.array("move")))
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("days"),
             F.min("scrape_date").alias("start"),
-            F.map_values(
-                F.map_zip_with(F.map_from_arrays(dates, dates), by_date, lambda _, __, move: move)
-            ).alias("moves"),
+            F.flatten(in_order["padded"]).alias("moves"),
         )
         .where(F.col("days") >= min_days)
     )
 
 
+def _tile_side(vectors: DataFrame, own: str, other: str) -> DataFrame:
+    """Each series once for every tile in its block's row or column of the matrix."""
+    tiled = vectors.selectExpr(
+        *_GROUP,
+        *(f"{column} AS {column}_{own}" for column in ("symbol", "start", "moves")),
+        f"pmod(xxhash64(symbol), blocks) AS block_{own}",
+        f"explode(sequence(0, blocks - 1)) AS block_{other}",
+    )
+    # Tiles are small to read but costly to compute, so their partitions must not be coalesced.
+    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tiled.repartition(partitions, *_TILE)
+
+
 def hash_rate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the daily hash rate changes of each feed's coins correlate within an algorithm."""
-    return move_correlations(read_table(spark, data_dir, LOG), read_table(spark, data_dir, CURRENCY))
+    return move_correlations(*read_tables(spark, data_dir, [LOG, CURRENCY]).values())

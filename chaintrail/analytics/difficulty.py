@@ -71,7 +71,7 @@ def consensus(log: DataFrame, min_feeds: int = 3) -> DataFrame:
 
 
 def growth_trends(log: DataFrame, min_rows: int = 3) -> DataFrame:
-    """The least-squares line of log difficulty over time, for the series that moved by over 0.01%."""
+    """The least-squares line of log difficulty over time, for series that moved over 0.01%."""
     points = log.where("difficulty > 0").withColumns(
         {"x": epoch_micros(F.col("scrape_time")).cast("double"), "y": F.log("difficulty")}
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chaintrail.functions.documents import allow_repeated_keys, json_type, parse_document
 from chaintrail.functions.times import SECOND, micros_between, scrape_date
+from chaintrail.operators.joins import splittable_join
 from chaintrail.operators.parsing import first_deliveries
 from chaintrail.operators.sequences import stretches, with_lower_median
 from chaintrail.operators.status import link_runs
@@ -20,9 +21,10 @@ from chaintrail.tables import FEED, PAYLOADS, RUN, SCRAPE_RUNS
 def polling_gaps(runs: DataFrame) -> DataFrame:
     """The intervals between runs that exceed 1.5 times their feed's lower median interval."""
     start, end = F.col("previous_time"), F.col("scrape_time")
-    intervals = link_runs(runs).where(start.isNotNull())
+    feeds = Timeline.of(runs, FEED)
+    intervals = link_runs(runs, feeds).where(start.isNotNull())
     intervals = intervals.withColumn("micros", micros_between(start, end))
-    by_length = Timeline.of(intervals, FEED, ["micros", "scrape_time"])
+    by_length = feeds.derived(intervals, FEED, ["micros", "scrape_time"])
     return (
         with_lower_median(by_length, intervals)
         .where("2 * micros > 3 * median")
@@ -42,9 +44,9 @@ def frozen_spells(payloads: DataFrame, min_payloads: int = 3) -> DataFrame:
     Bodies are compared by SHA-256, so they never pass through a shuffle.
     """
     timed = payloads.where("scrape_time IS NOT NULL")
-    digests = first_deliveries(timed.select("payload_id", *RUN, F.sha2("body", 256).alias("digest")))
+    digests = timed.select("payload_id", *RUN, F.sha2("body", 256).alias("digest"))
     return (
-        stretches(Timeline.of(timed, FEED), digests, ["digest"])
+        stretches(Timeline.of(timed, FEED), first_deliveries(digests), ["digest"])
         .where(F.isnotnull("digest") & (F.col("row_count") >= min_payloads))
         .selectExpr(
             *FEED,
@@ -57,18 +59,19 @@ def frozen_spells(payloads: DataFrame, min_payloads: int = 3) -> DataFrame:
 
 
 def key_profile(payloads: DataFrame) -> DataFrame:
-    """Per date, top-level key and JSON type, how many records and feeds have it, and their share."""
+    """Per date, top-level key and JSON type, the records and feeds that have it."""
     allow_repeated_keys(payloads.sparkSession)
     objects = parse_document(F.col("body")).try_cast("array<map<string, variant>>")
     members = (
         payloads.where("scrape_time IS NOT NULL")
         .select(*FEED, scrape_date(), F.explode(objects).alias("object"))
         .where("object IS NOT NULL")
-        .select(*FEED, "scrape_date", F.posexplode_outer("object").alias("pos", "json_key", "value"))
+        .select(*FEED, "scrape_date", F.posexplode_outer("object"))
+        .withColumns({"json_key": F.col("key"), "json_type": json_type(F.col("value"))})
     )
-    # An object is counted at its first member, or at the one row without a key that it has if empty.
+    # An object is counted at its first member, or if it is empty, at its one row without a key.
     profile = materialize(
-        members.groupBy("scrape_date", "json_key", json_type(F.col("value")).alias("json_type")).agg(
+        members.groupBy("scrape_date", "json_key", "json_type").agg(
             F.count("*").alias("record_count"),
             F.count_distinct("feed_id").alias("feed_count"),
             F.expr("count_if(coalesce(pos, 0) = 0)").alias("objects"),
@@ -77,7 +80,7 @@ def key_profile(payloads: DataFrame) -> DataFrame:
     totals = profile.groupBy("scrape_date").agg(F.sum("objects").alias("total"))
     return (
         profile.where("json_key IS NOT NULL")
-        .join(totals, "scrape_date")
+        .transform(splittable_join, totals, ["scrape_date"])
         .withColumn("share", F.col("record_count") / F.col("total"))
         .drop("objects", "total")
     )

@@ -29,7 +29,7 @@ from chaintrail.operators.timeline import (
     running_sum,
     trailing,
 )
-from chaintrail.sources.catalog import read_table
+from chaintrail.sources.catalog import read_table, read_tables
 from chaintrail.tables import CURRENCY, FEED, LOG, SERIES
 
 # In half-lives. A rate has at most 127 bits, so it can be scaled by 2^768 within a double, and
@@ -140,7 +140,7 @@ def hash_rate_time_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def algo_hash_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each algorithm's mining power is spread over its coins, day by day."""
-    return algorithm_shares(read_table(spark, data_dir, LOG), read_table(spark, data_dir, CURRENCY))
+    return algorithm_shares(*read_tables(spark, data_dir, [LOG, CURRENCY]).values())
 
 
 def hash_rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

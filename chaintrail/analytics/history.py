@@ -10,7 +10,7 @@ from chaintrail.functions.times import dates_between, midnight
 from chaintrail.operators.sequences import as_of_join, drop_repeats
 from chaintrail.operators.timeline import Timeline, following, previous, running_count
 from chaintrail.operators.validation import accepted_rows
-from chaintrail.sources.catalog import read_table
+from chaintrail.sources.catalog import read_table, read_tables
 from chaintrail.tables import (
     ATTRIBUTES,
     CURRENCY_STAGING,
@@ -36,7 +36,7 @@ def validity_ranges(log: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def midnight_snapshots(log: DataFrame, latest: DataFrame) -> DataFrame:
-    """The log row in force at every midnight, `as_of`, from a series' first row to its last sighting.
+    """The log row in force at every midnight, `as_of`, up to a series' last sighting.
 
     Only the last row before each midnight can be in force, so the log is reduced to those first.
     """
@@ -118,18 +118,17 @@ def change_events(log: DataFrame) -> DataFrame:
 
 def status_validity_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log as from-to ranges, so that any moment's figures can be looked up."""
-    return validity_ranges(read_table(spark, data_dir, LOG), read_table(spark, data_dir, LATEST))
+    return validity_ranges(*read_tables(spark, data_dir, [LOG, LATEST]).values())
 
 
 def status_daily_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's figures as of every midnight."""
-    return midnight_snapshots(read_table(spark, data_dir, LOG), read_table(spark, data_dir, LATEST))
+    return midnight_snapshots(*read_tables(spark, data_dir, [LOG, LATEST]).values())
 
 
 def status_currency_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log row with the name and algorithm known when it was loaded."""
-    log = read_table(spark, data_dir, LOG)
-    return label_with_versions(log, read_table(spark, data_dir, HISTORY))
+    return label_with_versions(*read_tables(spark, data_dir, [LOG, HISTORY]).values())
 
 
 def currency_version_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

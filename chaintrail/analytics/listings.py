@@ -1,4 +1,4 @@
-"""Which coins the feeds list: comings and goings, the current board, and coins under many symbols."""
+"""Which coins the feeds list: comings and goings, the current board, and renamed coins."""
 
 from __future__ import annotations
 
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from chaintrail.functions.numbers import negated
 from chaintrail.operators.components import connected_components
+from chaintrail.operators.joins import splittable_join
 from chaintrail.operators.sequences import with_rank
-from chaintrail.operators.status import link_runs, preceding_rows
+from chaintrail.operators.status import link_runs, preceding_rows, rows_of
 from chaintrail.operators.timeline import Timeline, following, running_count
 from chaintrail.plans.backfill import read_status_queue
-from chaintrail.sources.catalog import read_table
+from chaintrail.sources.catalog import read_table, read_tables
 from chaintrail.tables import (
     CURRENCY,
     FEED,
@@ -33,7 +34,7 @@ _GRAINS = ["feed_algo", "feed", "algo", "all"]
 def diff_counts(runs: DataFrame, rows: DataFrame) -> DataFrame:
     """Per run, how many coins were added, dropped, changed and unchanged since the run before."""
     metrics = F.struct(*METRICS)
-    now = rows.select(*READING, metrics.alias("new"))
+    now = rows_of(rows, runs).select(*READING, metrics.alias("new"))
     before = preceding_rows(rows, link_runs(runs)).select(*READING, metrics.alias("old"))
     equal = " AND ".join(f"new.{metric} = old.{metric}" for metric in METRICS)
     kinds = {
@@ -52,12 +53,11 @@ def diff_counts(runs: DataFrame, rows: DataFrame) -> DataFrame:
 
 def spells(runs: DataFrame, rows: DataFrame) -> DataFrame:
     """One row per longest sequence of consecutive runs that list a symbol."""
-    numbered = Timeline.of(runs, FEED).scan(
-        runs, run_no=running_count(), next_time=following(F.col("scrape_time"))
-    )
+    feeds = Timeline.of(runs, FEED)
+    numbered = feeds.scan(runs, run_no=running_count(), next_time=following(F.col("scrape_time")))
     sightings = rows.select(*READING).join(numbered.select(*RUN, "run_no", "next_time"), RUN)
     return (
-        Timeline.of(rows, SERIES)
+        feeds.derived(rows, SERIES)
         .scan(sightings, sighting_no=running_count())
         .groupBy(*SERIES, F.expr("run_no - sighting_no").alias("runs_missed"))
         .agg(
@@ -71,7 +71,7 @@ def spells(runs: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def board(latest: DataFrame, currency: DataFrame) -> DataFrame:
-    """The latest rows with their attributes, ranked by reported hash rate per feed and algorithm."""
+    """The latest rows with their attributes, ranked by hash rate per feed and algorithm."""
     rate = F.col("hash_rate")
     # Unreported rates count as zero, which puts them behind all ranked ones.
     coins = latest.join(currency.select(*VERSION), SERIES, "left").withColumn(
@@ -106,16 +106,16 @@ def identity_groups(history: DataFrame) -> DataFrame:
     name = F.translate(F.trim("name"), string.ascii_uppercase, string.ascii_lowercase)
     names = history.select("symbol", name.alias("name")).where("name != ''").distinct()
     hubs = names.groupBy("name").agg(F.min("symbol").alias("root"))
-    edges = names.join(hubs, "name").selectExpr("symbol AS node", "root").where("node != root")
+    edges = splittable_join(names, hubs, ["name"]).selectExpr("symbol AS node", "root")
 
-    members = connected_components(edges).toDF("symbol", "group_symbol")
+    members = connected_components(edges.where("node != root")).toDF("symbol", "group_symbol")
     sizes = members.groupBy("group_symbol").count()
     return (
         history.select("symbol")
         .distinct()
         .join(members, "symbol", "left")
         .withColumn("group_symbol", F.coalesce("group_symbol", "symbol"))
-        .join(sizes, "group_symbol", "left")
+        .transform(splittable_join, sizes, ["group_symbol"], "left")
         .selectExpr("symbol", "group_symbol", "1 + coalesce(count, 0) AS group_size")
     )
 
@@ -132,12 +132,12 @@ def listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed coin's attributes and figures, ranked by hash rate within its algorithm."""
-    return board(read_table(spark, data_dir, LATEST), read_table(spark, data_dir, CURRENCY))
+    return board(*read_tables(spark, data_dir, [LATEST, CURRENCY]).values())
 
 
 def algo_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of known and still listed currencies by feed and algorithm, with subtotals."""
-    return census(read_table(spark, data_dir, CURRENCY), read_table(spark, data_dir, LATEST))
+    return census(*read_tables(spark, data_dir, [CURRENCY, LATEST]).values())
 
 
 def currency_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintrail.functions.times import scrape_date
-from chaintrail.sources.catalog import read_table
+from chaintrail.sources.catalog import read_table, read_tables
 from chaintrail.tables import CURRENCY, LOG, SERIES
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
@@ -83,8 +83,7 @@ def approx_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_difficulty_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of logged difficulty per algorithm and day."""
-    log = read_table(spark, data_dir, LOG)
-    return difficulty_quantiles(log, read_table(spark, data_dir, CURRENCY))
+    return difficulty_quantiles(*read_tables(spark, data_dir, [LOG, CURRENCY]).values())
 
 
 def approx_busiest_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ SELECT s.* EXCLUDE (db_update_time), name, algo, h.db_update_time AS version_tim
 FROM network_status s LEFT JOIN currency_historical h
 ON h.feed_id = s.feed_id AND h.symbol = s.symbol AND h.db_update_time <= s.db_update_time
 QUALIFY row_number() OVER (
-    PARTITION BY s.feed_id, s.symbol, scrape_time ORDER BY version_time DESC, name DESC, algo DESC) = 1
+    PARTITION BY s.feed_id, s.symbol, scrape_time
+    ORDER BY version_time DESC, name DESC, algo DESC) = 1
 """
 
 CURRENCY_VERSION_RANGES = f"""
@@ -94,7 +95,8 @@ FROM grid WHERE listed GROUP BY ALL
 
 LATEST_BOARD = f"""
 SELECT feed_id, symbol, name, algo, scrape_time, {METRIC_LIST},
-       CAST(if(hash_rate > 0, rank() OVER (PARTITION BY feed_id, algo ORDER BY hash_rate DESC NULLS LAST),
+       CAST(if(hash_rate > 0, rank() OVER (
+           PARTITION BY feed_id, algo ORDER BY hash_rate DESC NULLS LAST),
                NULL) AS INT) AS hash_rank
 FROM network_status_latest LEFT JOIN currency USING (feed_id, symbol)
 """
@@ -110,7 +112,8 @@ GROUP BY CUBE (feed_id, algo) HAVING count(*) > 0
 CURRENCY_IDENTITY_GROUPS = """
 WITH RECURSIVE names AS (
     SELECT DISTINCT symbol,
-           translate(trim(name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS plain
+           translate(trim(name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+           'abcdefghijklmnopqrstuvwxyz') AS plain
     FROM currency_historical),
 reached AS (
     SELECT symbol, symbol AS other FROM names
@@ -151,7 +154,8 @@ FROM islands WHERE body IS NOT NULL GROUP BY feed_id, body, island HAVING count(
 PAYLOAD_SCHEMA_DRIFT = f"""
 WITH {PARSED_PAYLOADS}, objects AS (
     SELECT *, count(*) OVER (PARTITION BY scrape_date) AS total FROM (
-        SELECT feed_id, CAST(scrape_time AS DATE) AS scrape_date, unnest(document -> '$[*]') AS element
+        SELECT feed_id, CAST(scrape_time AS DATE) AS scrape_date,
+        unnest(document -> '$[*]') AS element
         FROM documents WHERE readable AND scrape_time IS NOT NULL)
     WHERE json_type(element) = 'OBJECT'),
 members AS (
@@ -161,7 +165,8 @@ members AS (
 SELECT scrape_date, json_key,
        CASE WHEN kind = 'varchar' THEN 'string'
             WHEN kind IN ('bigint', 'ubigint', 'double') THEN 'number' ELSE kind END AS json_type,
-       count(*) AS record_count, count(DISTINCT feed_id) AS feed_count, count(*) / max(total) AS share
+       count(*) AS record_count, count(DISTINCT feed_id) AS feed_count,
+       count(*) / max(total) AS share
 FROM members GROUP BY ALL
 """
 
@@ -185,13 +190,15 @@ quotes AS (
            {_figure("minBlockTime")} AS min_block_time
     FROM records SEMI JOIN used USING (payload_id))
 SELECT *, CAST(if(adjusted_ratio IS NULL, NULL, rank() OVER (
-    PARTITION BY feed_id, scrape_time ORDER BY adjusted_ratio DESC NULLS LAST)) AS INT) AS profit_rank
+    PARTITION BY feed_id, scrape_time ORDER BY adjusted_ratio DESC NULLS LAST)) AS INT)
+        AS profit_rank
 FROM quotes
 """
 
 DIFFICULTY_DAILY_BARS = """
 SELECT feed_id, symbol, CAST(scrape_time AS DATE) AS scrape_date,
-       first(difficulty ORDER BY scrape_time) AS open_difficulty, max(difficulty) AS high_difficulty,
+       first(difficulty ORDER BY scrape_time) AS open_difficulty,
+       max(difficulty) AS high_difficulty,
        min(difficulty) AS low_difficulty, last(difficulty ORDER BY scrape_time) AS close_difficulty,
        count(*) AS row_count
 FROM network_status WHERE difficulty IS NOT NULL GROUP BY ALL
@@ -201,7 +208,8 @@ TOP_DIFFICULTY_MOVERS = f"""
 WITH {_closes("difficulty")}
 SELECT feed_id, scrape_date, if(factor > 1, 'up', 'down') AS direction,
        CAST(row_number() OVER (PARTITION BY feed_id, scrape_date, factor > 1
-                               ORDER BY sign(1 - factor) * round(factor, 9), symbol) AS INT) AS place,
+                               ORDER BY sign(1 - factor) * round(factor, 9), symbol) AS INT)
+                                   AS place,
        symbol, factor
 FROM changes WHERE round(factor, 9) <> 1 QUALIFY place <= 3
 """
@@ -237,7 +245,8 @@ WITH steps AS (
     FROM network_status WHERE current_blocks >= 0)
 SELECT feed_id, symbol, scrape_date, CAST(sum(gain) AS BIGINT) AS blocks_mined,
        sum(gain * rate) AS coins_issued,
-       sum(sum(gain * rate)) OVER (PARTITION BY feed_id, symbol ORDER BY scrape_date) AS coins_to_date
+       sum(sum(gain * rate)) OVER (
+           PARTITION BY feed_id, symbol ORDER BY scrape_date) AS coins_to_date
 FROM steps GROUP BY feed_id, symbol, scrape_date
 """
 
@@ -292,7 +301,8 @@ FROM pieces GROUP BY ALL
 
 ALGO_HASH_SHARE = f"""
 WITH {_closes("hash_rate")}, shares AS (
-    SELECT *, close / sum(CAST(close AS DOUBLE)) OVER (PARTITION BY feed_id, algo, scrape_date) AS share
+    SELECT *, close / sum(CAST(close AS DOUBLE)) OVER (
+        PARTITION BY feed_id, algo, scrape_date) AS share
     FROM closes JOIN currency USING (feed_id, symbol) WHERE algo IS NOT NULL)
 SELECT feed_id, algo, scrape_date, count(*) AS coin_count,
        sum(CAST(close AS DOUBLE)) AS total_hash_rate,
@@ -304,7 +314,8 @@ FROM shares GROUP BY ALL
 HASH_RATE_SPIKES = f"""
 SELECT feed_id, symbol, scrape_time, hash_rate, list_sort(recent)[6] AS baseline,
        if(hash_rate > baseline, 'surge', 'collapse') AS kind
-FROM (SELECT *, list(hash_rate) OVER ({_IN_ORDER} ROWS BETWEEN 11 PRECEDING AND 1 PRECEDING) AS recent
+FROM (SELECT *, list(hash_rate) OVER (
+    {_IN_ORDER} ROWS BETWEEN 11 PRECEDING AND 1 PRECEDING) AS recent
       FROM network_status WHERE hash_rate > 0)
 WHERE len(recent) = 11 AND (hash_rate >= 3 * baseline OR baseline >= 3 * hash_rate)
 """

@@ -80,7 +80,7 @@ def kept_places(rates: Sequence[int], kept: int | None) -> Iterator[int]:
 
 
 def possible_outcomes(rates: Sequence[int]) -> list[tuple[int, int]]:
-    """Each rate that can be the first of its chunk to be kept, with the chunk's last kept rate then.
+    """Each rate that can be the first kept in its chunk, with the last kept one in that case.
 
     The first rate to leave any band is a new high or a new low of the chunk. Going backwards, two
     stacks hold the new highs and lows as seen from the current place, the nearest on top, so

@@ -152,6 +152,20 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
     _deliver(payload_problems(faulty), args)
 
 
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Put the late runs that load-status skipped into the log."""
+    rows = read_table(spark, args.data, STATUS_STAGING)
+    _deliver(maintenance.repair_skipped_runs(TableStore(spark, args.root), rows), args)
+
+
+def _consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of many loads, and list the folders that are no longer used."""
+    store = TableStore(spark, args.root)
+    ledgers = [ingest.LEDGER, ingest.QUARANTINE, loaders.CURRENCY_RUNS, loaders.STATUS_RUNS]
+    store.consolidate([ARCHIVE, *STORED_TABLES, *ledgers])
+    print(*store.unused_folders(), sep="\n")
+
+
 def _compact_log(spark: SparkSession, args: Namespace) -> None:
     """Write a copy of the log without repeats."""
     maintenance.compact_log(TableStore(spark, args.root), read_table(spark, args.data, LOG))
@@ -191,6 +205,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], list[str]]
     "archive": (_archive, [*_PAYLOAD_SOURCE, "--root"]),
     "unpack": (_unpack, ["--data", "--target"]),
     "validate": (_validate, [*_PAYLOAD_SOURCE, "--root", "--output"]),
+    "repair": (_repair, ["--data", "--root", "--output"]),
+    "consolidate": (_consolidate, ["--root"]),
     "compact-log": (_compact_log, ["--data", "--root"]),
     "export": (_export, ["--data", "--url", "--user", "--output"]),
     "report": (_report, ["report", "--data", "--symbol", "--output"]),

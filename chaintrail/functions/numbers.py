@@ -18,6 +18,8 @@ _MODEST_NUMBER = r"\A-?\d++(?:\.\d++)?(?:[eE][+-]?0*\d{1,4})?\z"
 _VANISHING_NUMBER = r"\A-?(?:0++(?:\.0++)?[eE][+-]?\d++|\d++(?:\.\d++)?[eE]-0*+\d{5,})\z"
 
 _UNITS_PER_WHOLE = 10**18
+# Far more than the rounding error of a ratio of doubles near 1.
+_DOUBLE_MARGIN = 1e-12
 
 
 def exact_integer(text: Column, sql_type: str) -> Column:
@@ -69,6 +71,11 @@ def multiple_exceeds(number: Column, factor: int, limit: Column) -> Column:
 
 
 def differs_by_over(value: Column, base: Column, parts: int) -> Column:
-    """Whether two positive decimal(38,18) differ by more than one part in `parts` of `base`."""
+    """Whether two positive decimal(38,18) differ by more than one part in `parts` of `base`.
+
+    Doubles settle the clear cases, and the costly exact arithmetic only the close ones.
+    """
+    excess = F.abs(value.cast("double") / base.cast("double") - 1) - 1 / parts
     gap = in_smallest_units(F.greatest(value, base)) - in_smallest_units(F.least(value, base))
-    return multiple_exceeds(gap, parts, in_smallest_units(base))
+    exactly = multiple_exceeds(gap, parts, in_smallest_units(base))
+    return F.when(F.abs(excess) > _DOUBLE_MARGIN, excess > 0).otherwise(exactly)

@@ -18,7 +18,10 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 def micros_between(start: Column, end: Column) -> Column:
     """Exact microseconds from `start` to `end`."""
-    return ((end - start).cast("decimal(18,6)") * SECOND).cast("bigint")
+    interval = end - start
+    seconds = interval.cast("bigint")
+    fraction = interval - seconds.cast("interval second")
+    return seconds * SECOND + (fraction * SECOND).cast("bigint")
 
 
 def days_between(start: Column, end: Column) -> Column:

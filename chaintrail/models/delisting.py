@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chaintrail.functions.times import days_between, hours
 from chaintrail.models.linear import fit_logistic, sigmoid
-from chaintrail.sources.catalog import read_table
+from chaintrail.sources.catalog import read_tables
 from chaintrail.sources.scratch import materialize
 from chaintrail.tables import LATEST, LOG, SERIES
 
@@ -78,4 +78,4 @@ def backtest(log: DataFrame, latest: DataFrame) -> DataFrame:
 
 def delisting_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active coin's risk of being delisted within a week, beside what happened."""
-    return backtest(read_table(spark, data_dir, LOG), read_table(spark, data_dir, LATEST))
+    return backtest(*read_tables(spark, data_dir, [LOG, LATEST]).values())

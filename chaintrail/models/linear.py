@@ -11,6 +11,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# MLlib cannot standardise a label that varies by no more than rounding errors.
+_LEAST_VARIATION = 1e-6
+
 
 def assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the `features` vector that MLlib expects."""
@@ -24,10 +27,10 @@ def weighted_sum(columns: Sequence[str], weights: Sequence[float], offset: float
 
 
 def fit_ridge(examples: DataFrame, features: Sequence[str], penalty: float) -> Column:
-    """A ridge regression of `label` through the origin. Without evidence it predicts zero."""
-    if examples.where("label != 0").isEmpty():
+    """A ridge regression of `label` through the origin. If it never varies, zero."""
+    if not examples.select(F.stddev_pop("label") > _LEAST_VARIATION).first()[0]:
         return F.lit(0.0)
-    regression = LinearRegression(regParam=penalty, fitIntercept=False, solver="l-bfgs")
+    regression = LinearRegression(regParam=penalty, fitIntercept=False, solver="normal")
     model = regression.fit(assemble(examples, features))
     return weighted_sum(features, model.coefficients.toArray())
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from enum import Enum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintrail.operators.joins import splittable_join, within_range_of
 from chaintrail.operators.timeline import Timeline, max_before
-from chaintrail.tables import FEED, RUN
+from chaintrail.tables import FEED
 
 APPLIED = "outcome IN ('loaded', 'currencies_only')"
 
@@ -22,37 +22,41 @@ class LoadOrder(Enum):
     LANDING_TIME = ("landed_at", "payload_id")
 
 
-def judge_payloads(snapshots: DataFrame, progress: DataFrame, order: LoadOrder) -> DataFrame:
-    """The `outcome` that each parsed payload would have if they were loaded one by one.
+def _with_batch_date(payloads: DataFrame) -> DataFrame:
+    return payloads.withColumn("batch_date", F.col("landed_at").cast("date"))
+
+
+def load_queue(payloads: DataFrame, order: LoadOrder) -> Timeline:
+    """Each feed's payloads in the given order."""
+    return Timeline.of(_with_batch_date(payloads), FEED, order.value)
+
+
+def judge_payloads(queue: Timeline, snapshots: DataFrame, progress: DataFrame) -> DataFrame:
+    """Add the `outcome` that each parsed payload would have if they were loaded one by one.
 
     It is the first that fits of 'no_time', 'rejected' (unusable currencies), 'stale' (no newer than
-    an applied payload of its feed), 'currencies_only' (unusable metrics) and 'loaded'. `progress`
-    gives the time up to which earlier loads have applied each feed, as `applied_until`.
+    an applied payload of its feed), 'currencies_only' (unusable metrics) and 'loaded'. A stale
+    payload's `staleness` is 'replayed' or 'late'. `progress` gives the time up to which earlier
+    loads have applied each feed, as `applied_until`.
 
     No loop is needed: a stale payload never raises its feed's newest time, so the newest applied
     time is the running maximum over all usable payloads.
     """
-    headers = snapshots.drop("records", "body")
-    headers = headers.withColumn("batch_date", F.col("landed_at").cast("date"))
-    usable_time = F.when(F.col("currency_ok"), F.col("scrape_time"))
+    time, newest, usable = F.col("scrape_time"), F.col("newest"), F.col("currency_ok")
+    outcome = (
+        F.when(time.isNull(), "no_time")
+        .when(~usable, "rejected")
+        .when(time <= newest, "stale")
+        .when(~F.col("status_ok"), "currencies_only")
+        .otherwise("loaded")
+    )
+    staleness = F.when(time == newest, "replayed").when(time < newest, "late")
     return (
-        Timeline.of(headers, FEED, order.value)
-        .scan(headers, newest=max_before(usable_time))
-        .join(progress, FEED, "left")
-        .withColumn("newest", F.greatest("newest", "applied_until"))
-        .selectExpr(
-            "payload_id",
-            *RUN,
-            "batch_date",
-            """CASE WHEN scrape_time IS NULL THEN 'no_time'
-                    WHEN NOT currency_ok THEN 'rejected'
-                    WHEN scrape_time <= newest THEN 'stale'
-                    WHEN NOT status_ok THEN 'currencies_only'
-                    ELSE 'loaded' END AS outcome""",
-            """CASE WHEN currency_ok AND scrape_time = newest THEN 'scrape_time: replayed'
-                    WHEN currency_ok AND scrape_time < newest THEN 'scrape_time: late'
-                    ELSE reason END AS reason""",
-        )
+        queue.scan(_with_batch_date(snapshots), newest=max_before(F.when(usable, time)))
+        .transform(splittable_join, progress, FEED, "left")
+        .withColumn("newest", F.greatest(newest, "applied_until"))
+        .withColumns({"outcome": outcome, "staleness": F.when(usable, staleness)})
+        .select(*snapshots.columns, "batch_date", "outcome", "staleness")
     )
 
 
@@ -64,22 +68,6 @@ def with_lateness(runs: DataFrame) -> DataFrame:
     return landing.scan(runs, newest=max_before(time)).select(*runs.columns, late.alias("late"))
 
 
-def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose `column` lies between its least and greatest value in `batch`.
-
-    The bounds become literals, so a batch of recent rows skips the files of older ones.
-    """
-    kind = dict(batch.dtypes)[column]
-    bounds = batch.select(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return stored.where(F.col(column).between(*(F.lit(bound).cast(kind) for bound in bounds)))
-
-
-def without(rows: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that equal no row of `known` in `columns`, where null equals null."""
-    match = [F.col(f"rows.{column}").eqNullSafe(F.col(f"known.{column}")) for column in columns]
-    return rows.alias("rows").join(known.alias("known"), match, "left_anti")
-
-
 def unseen_payloads(payloads: DataFrame, seen: DataFrame) -> DataFrame:
     """The payloads whose id is not in `seen`.
 
@@ -87,5 +75,5 @@ def unseen_payloads(payloads: DataFrame, seen: DataFrame) -> DataFrame:
     payload really has been seen.
     """
     ids = payloads.select("payload_id")
-    repeats = ids.join(within_range_of(seen, ids, "payload_id"), "payload_id", "left_semi")
+    repeats = ids.join(within_range_of(seen, ids, ids.columns), "payload_id", "left_semi")
     return payloads if repeats.isEmpty() else payloads.join(repeats, "payload_id", "left_anti")

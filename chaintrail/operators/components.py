@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintrail.functions.workers import ship_with_tasks
+from chaintrail.operators.joins import splittable_join
 from chaintrail.sources.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -46,13 +47,14 @@ def _least_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to the least node that it knows."""
     least = _least_roots(edges).withColumnRenamed("node", "root")
-    return edges.join(least, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
+    linked = splittable_join(edges, least, ["root"], "left")
+    return linked.selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
     return (
-        edges.join(_least_roots(edges), "node")
+        splittable_join(edges, _least_roots(edges), ["node"])
         .selectExpr("explode(array(node, root)) AS node", "least AS root")
         .where("node != root")
         .distinct()
@@ -61,8 +63,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node has one root, and no root has a root of its own."""
-    ends = edges.selectExpr("stack(2, node, true, root, false) AS (vertex, is_leaf)")
-    degrees = ends.groupBy("vertex").agg(F.count("*").alias("edges"), F.max("is_leaf").alias("leaf"))
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (vertex, leaf)")
+    degrees = ends.groupBy("vertex").agg(F.expr("count(*) AS edges"), F.expr("any(leaf) AS leaf"))
     return degrees.where("leaf AND edges > 1").isEmpty()
 
 

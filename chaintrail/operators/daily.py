@@ -25,7 +25,7 @@ def daily_closes(log: DataFrame, metric: str) -> DataFrame:
 
 
 def daily_changes(log: DataFrame, metric: str) -> DataFrame:
-    """The closes that follow one on the day before, with their ratio `factor` and its log `move`."""
+    """The closes that follow one on the day before, with their ratio `factor` and log `move`."""
     days = series_days()
     consecutive = F.datediff("scrape_date", F.lag("scrape_date").over(days)) == 1
     close = F.col("close").cast("double")

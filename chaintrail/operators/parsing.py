@@ -6,7 +6,7 @@ Everything here works within a payload's own row, so it needs no shuffle and als
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
@@ -47,17 +47,24 @@ def with_records(payloads: DataFrame) -> DataFrame:
     - `faults`: per array element, the problem of the whole `record` or of each column, or null.
     """
     allow_repeated_keys(payloads.sparkSession)
+    for columns in _parsing_steps():
+        payloads = payloads.withColumns(columns)
+    return payloads.drop("fields")
+
+
+@cache
+def _parsing_steps() -> list[dict[str, Column]]:
+    """Built once, because building takes longer than parsing a typical micro-batch."""
     body, document, fields = F.col("body"), F.col("document"), F.col("fields")
     respelled = F.try_parse_json(quote_numbers(body)).try_cast(_LOADED_FIELDS)
     spelled = F.when(F.exists(fields, _needs_spelling), respelled).otherwise(fields)
     body_fault = F.when(document.isNull(), "malformed").when(fields.isNull(), "not_array")
-    return (
-        payloads.withColumn("document", parse_document(body))
-        .withColumn("fields", document.try_cast(_LOADED_FIELDS))
-        .withColumn("records", F.zip_with(fields, spelled, _typed_record))
-        .withColumns({"faults": F.zip_with(fields, "records", _faults), "body_fault": body_fault})
-        .drop("fields")
-    )
+    return [
+        {"document": parse_document(body)},
+        {"fields": document.try_cast(_LOADED_FIELDS)},
+        {"records": F.zip_with(fields, spelled, _typed_record)},
+        {"faults": F.zip_with(fields, "records", _faults), "body_fault": body_fault},
+    ]
 
 
 def _needs_spelling(fields: Column) -> Column:
@@ -131,7 +138,7 @@ def with_verdict(payloads: DataFrame, with_history: bool = True) -> DataFrame:
         yield _described("symbol", faults["symbol"])
         for column in ATTRIBUTES:
             fault = faults[column]
-            yield _described(column, fault if with_history else F.when(fault != "null_value", fault))
+            yield _described(column, F.when(F.lit(with_history) | (fault != "null_value"), fault))
 
     def status_faults(faults: Column) -> Iterable[Column]:
         return (_described(JSON_KEYS[metric], faults[metric]) for metric in METRICS)
@@ -185,7 +192,9 @@ def select_parsed(parsed: DataFrame, condition: str, *columns: str | Column) ->
     return parsed.select(F.inline(F.when(F.expr(condition), F.array(F.struct(*columns)))))
 
 
-def snapshot_rows(snapshots: DataFrame, columns: Sequence[str], ids: Sequence[str] = RUN) -> DataFrame:
+def snapshot_rows(
+    snapshots: DataFrame, columns: Sequence[str], ids: Sequence[str] = RUN
+) -> DataFrame:
     """One row per record of each snapshot: the snapshot's `ids`, the symbol and `columns`."""
     wanted = (F.col(f"records.{column}").alias(column) for column in ("symbol", *columns))
     return snapshots.select(*ids, *wanted).select(*ids, F.inline(F.arrays_zip("symbol", *columns)))

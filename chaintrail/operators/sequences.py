@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chaintrail.operators.slices import slice_rows
 from chaintrail.operators.timeline import (
     Timeline,
     following,
@@ -14,7 +15,6 @@ from chaintrail.operators.timeline import (
     overall,
     previous,
     running_count,
-    slice_rows,
 )
 
 

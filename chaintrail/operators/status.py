@@ -14,13 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintrail.operators.joins import splittable_join
 from chaintrail.operators.timeline import Timeline, previous
 from chaintrail.tables import FEED, METRICS, READING, RUN
 
 
-def link_runs(runs: DataFrame) -> DataFrame:
+def link_runs(runs: DataFrame, timeline: Timeline | None = None) -> DataFrame:
     """Each run's feed and time, with the `previous_time` of its feed, null for the first."""
-    linked = Timeline.of(runs, FEED).scan(runs, previous_time=previous(F.col("scrape_time")))
+    timeline = timeline or Timeline.of(runs, FEED)
+    linked = timeline.scan(runs, previous_time=previous(F.col("scrape_time")))
     return linked.select(*RUN, "previous_time")
 
 
@@ -36,7 +38,7 @@ def last_runs(runs: DataFrame) -> DataFrame:
 
 def rows_of(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows that belong to one of `runs`."""
-    return rows.join(runs, RUN, "left_semi")
+    return splittable_join(rows, runs.select(*RUN), RUN, "left_semi")
 
 
 def preceding_rows(rows: DataFrame, links: DataFrame, latest: DataFrame | None = None) -> DataFrame:
@@ -48,7 +50,7 @@ def preceding_rows(rows: DataFrame, links: DataFrame, latest: DataFrame | None =
     preceding = earlier.join(links, [*FEED, "previous_time"]).select(*READING, *METRICS)
     if latest is None:
         return preceding
-    stored = latest.drop("scrape_time").join(links.where("previous_time IS NULL"), FEED)
+    stored = splittable_join(latest.drop("scrape_time"), links.where("previous_time IS NULL"), FEED)
     return preceding.union(stored.select(*READING, *METRICS))
 
 
@@ -62,13 +64,13 @@ def change_log(rows: DataFrame, links: DataFrame, latest: DataFrame | None = Non
 
 def replace_feeds(stored: DataFrame, rows: DataFrame, feeds: DataFrame) -> DataFrame:
     """`stored` with all rows of `feeds` replaced by `rows`, even where that leaves a feed none."""
-    return stored.join(feeds, FEED, "left_anti").unionByName(rows)
+    return splittable_join(stored, feeds, FEED, "left_anti").unionByName(rows)
 
 
 def links_affected_by(links: DataFrame, arrived: DataFrame) -> DataFrame:
     """The links whose log rows depend on newly arrived runs: theirs and their successors'."""
     ends = links.withColumn("end", F.explode(F.array("scrape_time", "previous_time")))
-    arrivals = arrived.select(*FEED, F.col("scrape_time").alias("end"))
+    arrivals = arrived.select(*FEED, F.col("scrape_time").alias("end")).distinct()
     return ends.join(arrivals, [*FEED, "end"], "left_semi").select(*links.columns).distinct()
 
 

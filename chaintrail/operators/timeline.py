@@ -13,35 +13,19 @@ Where the cuts fall affects only the speed, never the result.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-SLICE_ROWS_SETTING = "spark.chaintrail.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+from chaintrail.operators.slices import Slices, find_slices
 
-# Bounds both the heavy keys and their slices. Beyond it, no group that a task gets holds much more
-# than this fraction of the rows.
-MAX_SLICES = 10_000
-
-_SAMPLES_PER_SLICE = 16
-_JSON_TIMES = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+BY_SCRAPE_TIME = ("scrape_time",)
 
 Aggregate = Callable[[Column], Column]
 
 
-def slice_rows(spark: SparkSession) -> int:
-    """The number of rows above which a key counts as heavy."""
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-
-
 @dataclass(frozen=True)
 class Scan:
     """A window function that can be evaluated slice by slice.
@@ -168,46 +152,38 @@ def _is_last(rows: WindowSpec) -> Column:
     return F.lead(F.lit(True)).over(rows).isNull()
 
 
-@dataclass(frozen=True)
-class _Slicing:
-    """Which rows belong to heavy keys, the `number` of their slice, and a `column` name for it."""
-
-    heavy: Column
-    number: Column
-    column: str
-
-
 @dataclass(frozen=True)
 class Timeline:
     """An ascending order within each key. `order` must leave no ties within a key."""
 
     keys: Sequence[str]
     order: Sequence[str]
-    slicing: _Slicing | None
+    slices: Slices | None
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("scrape_time",)
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = BY_SCRAPE_TIME
     ) -> Timeline:
         """Find the heavy keys of `rows`, reading only the key columns, and choose their slices.
 
         The result serves `rows` and any subset of them, so it is best taken from the plain table,
         before joins that would otherwise run twice.
         """
-        limit = slice_rows(rows.sparkSession)
-        key_hash = f"xxhash64({', '.join(keys)})"
-        sizes = rows.groupBy(F.expr(key_hash).alias("key")).agg(F.count("*").alias("size"))
-        heavy = sizes.where(f"size > {limit}").orderBy(F.desc("size")).limit(MAX_SLICES).collect()
-        if not heavy:
-            return cls(keys, order, None)
-        is_heavy = F.expr(f"{key_hash} IN ({', '.join(f'{row.key}L' for row in heavy)})")
-        positions = rows.where(is_heavy).select(*keys, *order)
-        number = _slice_number(positions, sum(row.size for row in heavy), limit)
-        return cls(keys, order, _Slicing(is_heavy, number, "_".join(["slice_by", *keys, *order])))
+        return cls(keys, order, find_slices(rows, keys, order))
 
     @property
     def has_heavy_keys(self) -> bool:
-        return self.slicing is not None
+        return self.slices is not None
+
+    def derived(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = BY_SCRAPE_TIME
+    ) -> Timeline:
+        """Like `of`, for keys that each have no more rows than some key of this timeline.
+
+        A series, for one, has no more rows than its feed has runs. So unless this timeline has
+        heavy keys, `rows` need not be counted.
+        """
+        return self.of(rows, keys, order) if self.has_heavy_keys else Timeline(keys, order, None)
 
     def per(self, period: str) -> Timeline:
         """The same order, starting anew in each value of the calendar column `period`."""
@@ -219,58 +195,28 @@ class Timeline:
         With heavy keys the result also has a helper column that spares a following scan its
         shuffle, so callers select the columns that they return.
         """
-        if self.slicing is None:
+        if self.slices is None:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
             return rows.withColumns({name: scan.own(window) for name, scan in scans.items()})
 
-        if self._slice not in rows.columns:
-            number = F.when(self.slicing.heavy, self.slicing.number).otherwise(0)
-            rows = rows.withColumn(self._slice, number).repartition(*self.keys, self._slice)
-        window = Window.partitionBy(*self.keys, self._slice).orderBy(*self.order)
-        match = [F.col(c).eqNullSafe(F.col(f"carried.{c}")) for c in (*self.keys, self._slice)]
+        group = [*self.keys, self.slices.column]
+        if self.slices.column not in rows.columns:
+            rows = self.slices.assign(rows).repartition(*group)
+        window = Window.partitionBy(*group).orderBy(*self.order)
+        across = Window.partitionBy(*self.keys).orderBy(self.slices.column)
+
+        handovers = {name: scan.handover(window) for name, scan in scans.items()}
+        carries = (scan.carry(F.col(name), across).alias(name) for name, scan in scans.items())
+        carried = (
+            rows.where(self.slices.is_heavy)
+            .withColumns(handovers | {"ends_slice": _is_last(window)})
+            .where("ends_slice")
+            .select(F.struct(*group, *carries).alias("carried"))
+        )
+        match = [F.col(column).eqNullSafe(F.col("carried")[column]) for column in group]
         results = {
-            name: scan.combine(scan.own(window), F.col(f"carried.{name}"), window)
+            name: scan.combine(scan.own(window), F.col("carried")[name], window)
             for name, scan in scans.items()
         }
-        # One row per heavy key and slice, which makes at most 2 * MAX_SLICES.
-        carried = F.broadcast(self._carried(rows.where(self.slicing.heavy), window, scans))
-        return rows.join(carried, match, "left").withColumns(results).drop("carried")
-
-    @property
-    def _slice(self) -> str:
-        return self.slicing.column
-
-    def _carried(self, rows: DataFrame, window: WindowSpec, scans: Mapping[str, Scan]) -> DataFrame:
-        handovers = rows.select(
-            *self.keys,
-            self._slice,
-            _is_last(window).alias("ends_slice"),
-            *(scan.handover(window).alias(name) for name, scan in scans.items()),
-        ).where("ends_slice")
-        slices = Window.partitionBy(*self.keys).orderBy(self._slice)
-        carries = (scan.carry(F.col(name), slices).alias(name) for name, scan in scans.items())
-        return handovers.select(F.struct(*self.keys, self._slice, *carries).alias("carried"))
-
-
-def _slice_number(positions: DataFrame, row_count: int, rows_per_slice: int) -> Column:
-    """How many cuts lie at or before a row, for cuts spaced evenly over a sample of `positions`."""
-    samples = _SAMPLES_PER_SLICE * min(math.ceil(row_count / rows_per_slice), MAX_SLICES)
-    fraction = min(1.0, samples / row_count)
-    position = F.struct(*positions.columns)
-    sample = (
-        positions.sample(fraction, seed=0)
-        .orderBy(*positions.columns)
-        .limit(2 * samples)
-        .select(F.to_json(position, _JSON_TIMES).alias("text"))
-        .collect()
-    )
-    spacing = min(_SAMPLES_PER_SLICE, rows_per_slice)
-    texts = [row.text for row in sample[spacing::spacing]]
-    cuts = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(positions.schema), _JSON_TIMES)
-    cuts = F.sort_array(cuts)
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    halving_steps = [1 << power for power in range(len(texts).bit_length(), -1, -1)]
-    return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
+        # `carried` has one row per heavy key and slice, which makes at most 2 * MAX_SLICES.
+        return rows.join(F.broadcast(carried), match, "left").withColumns(results).drop("carried")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chaintrail.operators.joins import splittable_join
 from chaintrail.operators.parsing import JSON_KEYS, with_records
 from chaintrail.tables import ATTRIBUTES, MAX_LENGTHS, METRICS, READING, RUN
 
@@ -85,7 +86,7 @@ def rejected_runs(staged: DataFrame, with_history: bool = True) -> DataFrame:
 
 def accepted_rows(staged: DataFrame, with_history: bool = True) -> DataFrame:
     """The staged rows of the runs that break no constraint. One bad row rejects its whole run."""
-    return staged.join(rejected_runs(staged, with_history), RUN, "left_anti")
+    return splittable_join(staged, rejected_runs(staged, with_history), RUN, "left_anti")
 
 
 def accepted_runs(runs: DataFrame, staged: DataFrame) -> DataFrame:

@@ -15,13 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintrail.functions.times import midnight
-from chaintrail.operators.admission import APPLIED, LoadOrder, judge_payloads, unseen_payloads
+from chaintrail.operators.admission import (
+    APPLIED,
+    LoadOrder,
+    judge_payloads,
+    load_queue,
+    unseen_payloads,
+)
 from chaintrail.operators.parsing import parse_snapshots, snapshot_rows
 from chaintrail.plans.writers import FEED_PROGRESS, TableWriter, create_tables
 from chaintrail.sources.archive import archive_payloads
 from chaintrail.sources.catalog import read_table, read_tables, spread, stack_stored
 from chaintrail.sources.store import TableStore, new_store
-from chaintrail.tables import ATTRIBUTES, METRICS, PAYLOADS, RUN, Table, typed
+from chaintrail.tables import ATTRIBUTES, FEED, METRICS, PAYLOADS, RUN, SERIES, Table, typed
 
 logger = logging.getLogger(__name__)
 
@@ -75,23 +81,34 @@ def apply_payloads(
     writer: TableWriter, payloads: DataFrame, order: LoadOrder, options: LoadOptions
 ) -> None:
     """Parse payloads once, and write all that loading them one by one in `order` would leave."""
-    scratch = writer.transaction.scratch
-    snapshots = scratch.save(parse_snapshots(spread(payloads), options.with_history))
-    faulty = snapshots.where("reason IS NOT NULL")
+    scratch, queue = writer.transaction.scratch, load_queue(payloads, order)
+    snapshots = parse_snapshots(spread(payloads), options.with_history)
+    if queue.has_heavy_keys:
+        # Judging reads a heavy feed twice, which must not mean parsing it twice.
+        snapshots = scratch.save(snapshots)
+    judged = scratch.save(judge_payloads(queue, snapshots, writer.stored(FEED_PROGRESS)))
+
+    faulty = judged.where("reason IS NOT NULL")
     if options.on_error == "fail":
         _raise_on_any(faulty)
-    writer.add(QUARANTINE, faulty)
 
-    judged = scratch.save(judge_payloads(snapshots, writer.stored(FEED_PROGRESS), order))
     applied, loaded = judged.where(APPLIED), judged.where("outcome = 'loaded'")
-    accepted = snapshots.join(applied, "payload_id", "left_semi")
+    status, currencies = snapshot_rows(loaded, METRICS), snapshot_rows(applied, ATTRIBUTES)
+    logged = writer.apply_status(queue.derived(loaded, FEED), loaded, status)
+    writer.apply_currencies(queue.derived(currencies, SERIES), currencies, options.with_history)
     writer.advance(applied)
-    logged = writer.apply_status(snapshot_rows(accepted, METRICS), loaded)
-    writer.apply_currencies(snapshot_rows(accepted, ATTRIBUTES), options.with_history)
+    writer.add(QUARANTINE, faulty)
+    writer.add(LEDGER, _ledger_entries(judged, logged.result()))
+
 
-    counts = logged.result().groupBy(*RUN).count().withColumn("outcome", F.lit("loaded"))
-    ledger = judged.join(counts, [*RUN, "outcome"], "left")
-    writer.add(LEDGER, ledger.withColumn("rows_logged", F.coalesce("count", F.lit(0))))
+def _ledger_entries(judged: DataFrame, logged: DataFrame) -> DataFrame:
+    counts = logged.groupBy(*RUN).count().withColumn("outcome", F.lit("loaded"))
+    return judged.join(counts, [*RUN, "outcome"], "left").withColumns(
+        {
+            "rows_logged": F.coalesce("count", F.lit(0)),
+            "reason": F.coalesce(F.concat(F.lit("scrape_time: "), "staleness"), "reason"),
+        }
+    )
 
 
 def _raise_on_any(faulty: DataFrame) -> None:

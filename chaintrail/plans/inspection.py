@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintrail.operators.currency import new_versions
+from chaintrail.operators.joins import splittable_join
 from chaintrail.operators.validation import constraint_violations
 from chaintrail.sources.catalog import Tables, read_table, read_tables, stack
 from chaintrail.tables import (
@@ -78,7 +79,7 @@ def audit(tables: Tables) -> DataFrame:
     return (
         merged.groupBy(*SERIES)
         .agg(*known)
-        .join(snapshots, FEED, "left")
+        .transform(splittable_join, snapshots, FEED, "left")
         .select(*SERIES, F.explode(F.array_compact(findings)).alias("finding"))
     )
 

@@ -9,8 +9,10 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chaintrail.operators.status import rows_of
+from chaintrail.operators.timeline import Timeline
 from chaintrail.operators.validation import rejected_runs
 from chaintrail.plans.writers import FEED_PROGRESS, TableWriter, create_tables
 from chaintrail.sources.catalog import read_table, read_tables, stack_stored
@@ -24,6 +26,7 @@ from chaintrail.tables import (
     LOG,
     RUN,
     SCRAPE_RUNS,
+    SERIES,
     STATUS_STAGING,
     Table,
     typed,
@@ -32,6 +35,7 @@ from chaintrail.tables import (
 # `reason` is null for the runs that were applied.
 CURRENCY_RUNS = Table("currency_runs", typed(*RUN, reason="string"), key=RUN)
 STATUS_RUNS = Table("status_runs", typed(*RUN, reason="string"), key=RUN)
+STALE = "stale"
 
 
 def load_currencies(
@@ -44,9 +48,10 @@ def load_currencies(
     offered = staged.select(*RUN).distinct().join(store.read(CURRENCY_RUNS), RUN, "left_anti")
     verdicts = offered.join(rejected_runs(staged, with_history), RUN, "left")
     with store.transaction() as transaction:
-        accepted = transaction.append(CURRENCY_RUNS, verdicts).result().where("reason IS NULL")
-        writer = TableWriter(transaction, load_time)
-        writer.apply_currencies(rows_of(staged, accepted), with_history)
+        listed = transaction.append(CURRENCY_RUNS, verdicts)
+        series = Timeline.of(staged, SERIES)
+        rows = rows_of(staged, listed.result().where("reason IS NULL"))
+        TableWriter(transaction, load_time).apply_currencies(series, rows, with_history)
 
 
 def load_status(
@@ -56,17 +61,20 @@ def load_status(
 
     A run is skipped if it breaks a constraint or is no newer than what its feed has stored.
     """
+    stale = F.col("scrape_time") <= F.col("applied_until")
     verdicts = (
         runs.join(store.read(STATUS_RUNS), RUN, "left_anti")
         .join(rejected_runs(staged), RUN, "left")
         .join(store.read(FEED_PROGRESS), FEED, "left")
-        .selectExpr(*RUN, "coalesce(reason, if(scrape_time <= applied_until, 'stale', NULL)) reason")
+        .withColumn("reason", F.coalesce("reason", F.when(stale, STALE)))
     )
     with store.transaction() as transaction:
-        accepted = transaction.append(STATUS_RUNS, verdicts).result().where("reason IS NULL")
+        listed = transaction.append(STATUS_RUNS, verdicts)
+        feeds = Timeline.of(runs, FEED)
+        accepted = listed.result().where("reason IS NULL")
         writer = TableWriter(transaction, load_time)
+        writer.apply_status(feeds, accepted, staged)
         writer.advance(accepted)
-        writer.apply_status(staged, accepted)
 
 
 def currency_load(spark: SparkSession, data_dir: str) -> DataFrame:

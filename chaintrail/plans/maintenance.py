@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chaintrail.operators.admission import with_lateness
+from chaintrail.operators.joins import splittable_join
 from chaintrail.operators.sequences import stretches
 from chaintrail.operators.status import change_log, link_runs, links_affected_by, log_corrections
 from chaintrail.operators.timeline import Timeline
 from chaintrail.plans.backfill import read_status_queue
+from chaintrail.plans.loaders import STALE, STATUS_RUNS
 from chaintrail.plans.writers import stamp_times
 from chaintrail.sources.catalog import read_table
 from chaintrail.sources.scratch import materialize
-from chaintrail.sources.store import TableStore, Transaction, new_store
-from chaintrail.tables import LOG, METRICS, READING, SERIES, Table, typed
+from chaintrail.sources.store import TableStore, new_store
+from chaintrail.tables import FEED, LOG, METRICS, READING, RUN, SERIES, Table, typed
 
 REPAIRS = Table("log_repairs", typed(*READING, *METRICS, action="string"))
 COMPACT_LOG = Table(
@@ -23,12 +26,6 @@ COMPACT_LOG = Table(
 )
 
 
-def apply_corrections(transaction: Transaction, corrections: DataFrame) -> None:
-    """Merge saved inserts and deletes into the log."""
-    transaction.append(LOG, stamp_times(corrections.where("action = 'insert'")))
-    transaction.delete(LOG, corrections.where("action = 'delete'").select(*LOG.key))
-
-
 def repair_log(store: TableStore, runs: DataFrame, rows: DataFrame, late: DataFrame) -> DataFrame:
     """Put the `late` runs, which the stored log skipped, in their place among all `runs`.
 
@@ -40,10 +37,25 @@ def repair_log(store: TableStore, runs: DataFrame, rows: DataFrame, late: DataFr
         affected = transaction.scratch.save(links_affected_by(link_runs(runs), late))
         corrections = log_corrections(store.read(LOG), rows, affected)
         corrections = transaction.append(REPAIRS, corrections).result()
-        apply_corrections(transaction, corrections)
+        transaction.append(LOG, stamp_times(corrections.where("action = 'insert'")))
+        transaction.delete(LOG, corrections.where("action = 'delete'").select(*LOG.key))
     return corrections
 
 
+def repair_skipped_runs(store: TableStore, staged: DataFrame) -> DataFrame:
+    """`repair_log` for the runs that the status loader has skipped as stale.
+
+    A run can only be placed between two that the loader applied, since the snapshots from before
+    the store was created are unknown. `staged` must still hold the rows of all three.
+    """
+    listed, time = store.read(STATUS_RUNS), F.col("scrape_time")
+    applied = listed.where("reason IS NULL").select(*RUN)
+    spans = applied.groupBy(*FEED).agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    skipped = splittable_join(listed.where(F.col("reason") == STALE), spans, FEED)
+    late = skipped.where("scrape_time BETWEEN first AND last").select(*RUN)
+    return repair_log(store, applied.union(late), staged, late)
+
+
 def compact_log(store: TableStore, log: DataFrame) -> None:
     """Write the log without repeats: one row per stretch of equal metrics, null equal to null."""
     with store.transaction() as transaction:

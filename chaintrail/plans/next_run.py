@@ -15,6 +15,7 @@ from chaintrail.operators.currency import (
     new_versions,
     upsert_snapshot,
 )
+from chaintrail.operators.joins import splittable_join
 from chaintrail.operators.status import first_runs, last_runs, rows_of
 from chaintrail.operators.validation import accepted_runs
 from chaintrail.plans.writers import TableWriter, create_tables, stamp_times
@@ -46,7 +47,7 @@ def next_currency_runs(staged: DataFrame) -> DataFrame:
 def next_status_runs(runs: DataFrame, staged: DataFrame, latest: DataFrame) -> DataFrame:
     """Each feed's earliest run that breaks no constraint and is newer than its latest rows."""
     stored = last_runs(latest).withColumnRenamed("scrape_time", "stored_time")
-    candidates = accepted_runs(runs, staged).join(stored, FEED, "left")
+    candidates = splittable_join(accepted_runs(runs, staged), stored, FEED, "left")
     return first_runs(candidates.where("stored_time IS NULL OR scrape_time > stored_time"))
 
 
@@ -55,8 +56,8 @@ def preview_currency_merge(staged: DataFrame, currency: DataFrame, history: Data
     runs = next_currency_runs(staged)
     known = history.select(*VERSION, F.lit(False).alias("new_version"))
     snapshot = rows_of(staged, runs).join(known, VERSION, "left").fillna({"new_version": True})
-    stored = currency.join(runs, FEED, "left_semi").selectExpr(*VERSION, "false AS new_version")
-    return merge_actions(stored, snapshot).selectExpr(
+    stored = currency.selectExpr(*VERSION, "false AS new_version")
+    return merge_actions(splittable_join(stored, runs, FEED, "left_semi"), snapshot).selectExpr(
         *SERIES,
         "action",
         *(f"stored.{column} AS old_{column}" for column in ATTRIBUTES),

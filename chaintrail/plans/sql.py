@@ -6,6 +6,7 @@ commas; those cases are tested against a sequential model instead.
 """
 
 METRIC_LIST = "current_blocks, difficulty, reward, hash_rate, avg_hash_rate"
+_METRIC_KEYS = "currentBlocks|difficulty|reward|networkhashrate|avgHash"
 
 # `runs` and `readings`: the status runs that pass the checks, and their rows.
 ACCEPTED_STATUS = """
@@ -43,8 +44,7 @@ PARSED_PAYLOADS = rf"""
 documents AS (
     SELECT *, TRY_CAST(body AS JSON) AS document, json_type(document) = 'ARRAY' AS readable,
            TRY_CAST(regexp_replace(body,
-               '("(currentBlocks|difficulty|reward|networkhashrate|avgHash)"\s*:\s*)([-\d][-+.\deE]*)',
-               '\1"\3"', 'g') AS JSON) AS quoted
+               '("({_METRIC_KEYS})"\s*:\s*)([-\d][-+.\deE]*)', '\1"\3"', 'g') AS JSON) AS quoted
     FROM payloads),
 elements AS (
     SELECT payload_id, feed_id, scrape_time,
@@ -146,8 +146,10 @@ stored_until AS (
 
 # The stored latest rows take part as a run at the beginning of time.
 _MERGED_STATUS = f"""
-    WITH seed AS (SELECT * REPLACE (TIMESTAMP '-infinity' AS scrape_time) FROM network_status_latest),
-    seeded_runs AS (SELECT feed_id, scrape_time FROM runs UNION SELECT feed_id, scrape_time FROM seed),
+    WITH seed AS (
+        SELECT * REPLACE (TIMESTAMP '-infinity' AS scrape_time) FROM network_status_latest),
+    seeded_runs AS (
+        SELECT feed_id, scrape_time FROM runs UNION SELECT feed_id, scrape_time FROM seed),
     seeded_readings AS (FROM readings UNION ALL BY NAME FROM seed)
     SELECT 'network_status' AS table_name, * FROM network_status
     UNION ALL
@@ -158,7 +160,9 @@ _MERGED_STATUS = f"""
     UNION ALL
     SELECT 'network_status_latest', * FROM ({_LAST_SNAPSHOTS})"""
 
-_ALL_COLUMNS = f"table_name, feed_id, symbol, name, algo, scrape_time, {METRIC_LIST}, db_update_time"
+_ALL_COLUMNS = (
+    f"table_name, feed_id, symbol, name, algo, scrape_time, {METRIC_LIST}, db_update_time"
+)
 
 _FRESH_TABLES = f"""
 SELECT {_ALL_COLUMNS} FROM (
@@ -183,7 +187,8 @@ readings AS (FROM records SEMI JOIN runs USING (payload_id))"""
 
 INGEST_BATCH = f"""
 WITH {PARSED_PAYLOADS}, {_STORED_UNTIL},
-newer AS (FROM verdicts LEFT JOIN stored_until USING (feed_id) WHERE (scrape_time <= newest) IS NOT TRUE),
+newer AS (
+    FROM verdicts LEFT JOIN stored_until USING (feed_id) WHERE (scrape_time <= newest) IS NOT TRUE),
 {_applied_payloads("scrape_time, payload_id", "newer")}
 SELECT {_ALL_COLUMNS} FROM (({_MERGED_CURRENCIES}) UNION ALL BY NAME ({_MERGED_STATUS}))
 """
@@ -261,7 +266,8 @@ CURRENCY_NEW = f"{_NEXT_CURRENCIES} FROM inserts"
 CURRENCY_HISTORY_NEW = f"{_NEXT_CURRENCIES} FROM unseen"
 
 CURRENCY_UPSERT = f"""{_NEXT_CURRENCIES}
-FROM currency ANTI JOIN updates USING (feed_id, symbol) UNION ALL FROM updates UNION ALL FROM inserts
+FROM currency ANTI JOIN updates USING (feed_id, symbol) UNION ALL FROM updates UNION ALL
+FROM inserts
 """
 
 CURRENCY_MERGE_PREVIEW = f"""{_NEXT_CURRENCIES}
@@ -272,7 +278,8 @@ SELECT feed_id, symbol,
        if(action IN ('insert', 'update'), i.name, c.name) AS name,
        if(action IN ('insert', 'update'), i.algo, c.algo) AS algo,
        u.name IS NOT NULL AS new_version
-FROM incoming i FULL JOIN (FROM currency SEMI JOIN incoming USING (feed_id)) c USING (feed_id, symbol)
+FROM incoming i FULL JOIN (
+    FROM currency SEMI JOIN incoming USING (feed_id)) c USING (feed_id, symbol)
 LEFT JOIN unseen u USING (feed_id, symbol)
 """
 
@@ -282,7 +289,8 @@ def _next_status(stored: str) -> str:
     return f"""
 WITH {ACCEPTED_STATUS}, next_runs AS (
     SELECT feed_id, min(scrape_time) AS scrape_time FROM runs
-    LEFT JOIN (SELECT feed_id, max(scrape_time) AS newest FROM {stored} GROUP BY ALL) USING (feed_id)
+    LEFT JOIN (SELECT feed_id, max(scrape_time) AS newest FROM {stored} GROUP BY ALL)
+    USING (feed_id)
     WHERE (scrape_time <= newest) IS NOT TRUE GROUP BY ALL),
 incoming AS (FROM readings SEMI JOIN next_runs USING (feed_id, scrape_time)),
 changes AS (
@@ -305,7 +313,8 @@ UNION ALL SELECT *, {_STAMP} FROM incoming
 
 LATE_RUN_REPAIR = f"""
 WITH {ACCEPTED_STATUS}, on_time AS (
-    FROM runs QUALIFY landed_at = min(landed_at) OVER (PARTITION BY feed_id ORDER BY scrape_time DESC)),
+    FROM runs QUALIFY landed_at = min(landed_at) OVER (
+        PARTITION BY feed_id ORDER BY scrape_time DESC)),
 complete AS ({change_log()}), incomplete AS ({change_log("on_time")})
 SELECT *, 'insert' AS action FROM (FROM complete EXCEPT FROM incomplete)
 UNION ALL SELECT *, 'delete' FROM (FROM incomplete EXCEPT FROM complete)
@@ -361,7 +370,8 @@ UNION ALL
 SELECT feed_id, symbol, if(name IS NULL OR algo IS NULL, 'null_attribute', 'version_missing')
 FROM currency ANTI JOIN currency_historical USING (feed_id, symbol, name, algo)
 UNION ALL
-SELECT feed_id, symbol, 'never_logged' FROM network_status_latest ANTI JOIN newest USING (feed_id, symbol)
+SELECT feed_id, symbol, 'never_logged' FROM network_status_latest ANTI JOIN newest
+USING (feed_id, symbol)
 UNION ALL
 SELECT feed_id, symbol, 'latest_differs' FROM (
     SELECT feed_id, symbol, {METRIC_LIST} FROM network_status_latest
@@ -376,7 +386,8 @@ CONSTRAINT_CHECK = """
 WITH staged AS (
     SELECT *, count(symbol) OVER (PARTITION BY table_name, feed_id, scrape_time, symbol) AS copies
     FROM (SELECT 'currency_staging' AS table_name, * FROM currency_staging
-          UNION ALL SELECT 'status_staging', feed_id, scrape_time, symbol, '', '' FROM status_staging)),
+          UNION ALL SELECT 'status_staging', feed_id, scrape_time, symbol, '', ''
+          FROM status_staging)),
 problems AS (
     SELECT *, unnest([
         if(symbol IS NULL, 'null_symbol', NULL), if(length(symbol) > 10, 'long_symbol', NULL),
@@ -398,7 +409,8 @@ FROM payloads
 CURRENCY_PROJECT = f"""
 WITH {PARSED_PAYLOADS}
 SELECT payload_id, feed_id, scrape_time, pos, symbol, name, algo FROM records
-ANTI JOIN (FROM problems WHERE stops = 'both' AND problem NOT IN ('null_value', 'too_long', 'repeated'))
+ANTI JOIN (
+    FROM problems WHERE stops = 'both' AND problem NOT IN ('null_value', 'too_long', 'repeated'))
 USING (payload_id)
 """
 
@@ -414,5 +426,6 @@ ANTI JOIN (
 PAYLOAD_VALIDATE = f"""
 WITH {PARSED_PAYLOADS}
 FROM problems UNION ALL
-SELECT payload_id, feed_id, -1, 'scrape_time', 'no_time', 'both' FROM payloads WHERE scrape_time IS NULL
+SELECT payload_id, feed_id, -1, 'scrape_time', 'no_time', 'both'
+FROM payloads WHERE scrape_time IS NULL
 """

@@ -16,7 +16,7 @@ from chaintrail.operators.status import change_log, last_runs, link_runs, replac
 from chaintrail.operators.timeline import Timeline
 from chaintrail.sources.catalog import Tables
 from chaintrail.sources.store import TableStore, Transaction
-from chaintrail.tables import CURRENCY, FEED, HISTORY, LATEST, LOG, RUN, SERIES, Table, typed
+from chaintrail.tables import CURRENCY, FEED, HISTORY, LATEST, LOG, RUN, Table, typed
 
 # How far each feed has been loaded. It spares a load from scanning the log, and it remembers runs
 # that leave no trace there, such as empty ones, so that they are not applied twice.
@@ -57,19 +57,19 @@ class TableWriter:
     load_time: datetime | None = None
     afresh: bool = False
 
-    def apply_currencies(self, rows: DataFrame, with_history: bool = True) -> None:
+    def apply_currencies(self, series: Timeline, rows: DataFrame, with_history: bool) -> None:
         """Upsert the dimension and append the versions never seen before."""
         if with_history:
             unseen = new_versions(self.stored(HISTORY), first_sightings(rows))
             self.add(HISTORY, stamp_times(unseen, self.load_time))
-        merged = upsert_snapshots(Timeline.of(rows, SERIES), self.stored(CURRENCY), rows)
+        merged = upsert_snapshots(series, self.stored(CURRENCY), rows)
         untouched = F.when(F.isnull("scrape_time"), F.col("db_update_time"))
         stamp = untouched.otherwise(update_time(self.load_time))
         self.transaction.replace(CURRENCY, merged.withColumn("db_update_time", stamp))
 
-    def apply_status(self, rows: DataFrame, runs: DataFrame) -> Future[DataFrame]:
+    def apply_status(self, feeds: Timeline, runs: DataFrame, rows: DataFrame) -> Future[DataFrame]:
         """Append changes to the log and replace the latest rows. Gives the rows that it logged."""
-        changes = change_log(rows, link_runs(runs), self.stored(LATEST))
+        changes = change_log(rows, link_runs(runs, feeds), self.stored(LATEST))
         logged = self.add(LOG, stamp_times(changes, self.load_time))
         self.replace_latest(rows, last_runs(runs))
         return logged

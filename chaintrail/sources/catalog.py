@@ -6,7 +6,7 @@ A data folder either holds one `<table>.parquet` file or folder per table, or is
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,30 +23,34 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A table's rows, with its declared schema."""
+def read_tables(
+    spark: SparkSession, data_dir: str, tables: Sequence[Table] = STORED_TABLES
+) -> Tables:
+    """Tables with their declared schemas. Those of a store all come from the same commit."""
     if not Folder(spark, data_dir).exists(COMMITS):
-        return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+        return {t: spark.read.schema(t.ddl).parquet(table_path(data_dir, t)) for t in tables}
     store = TableStore(spark, data_dir)
-    if not store.has(table):
-        raise FileNotFoundError(f"the store at {data_dir} has no table {table.name}")
-    return store.read(table)
+    if missing := [table.name for table in tables if not store.has(table)]:
+        raise FileNotFoundError(f"the store at {data_dir} lacks {', '.join(missing)}")
+    return {table: store.read(table) for table in tables}
 
 
-def read_tables(
-    spark: SparkSession, data_dir: str, tables: Iterable[Table] = STORED_TABLES
-) -> Tables:
-    """Several tables of one data folder, by default the four stored ones."""
-    return {table: read_table(spark, data_dir, table) for table in tables}
+def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """One table of a data folder."""
+    return read_tables(spark, data_dir, [table])[table]
+
+
+def file_stream_options(files_per_batch: int | None) -> dict[str, str]:
+    """Options for a file source. By default Spark ignores files a week older than the newest."""
+    options = {"maxFileAge": "36500d"}
+    return options | {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else options
 
 
 def stream_parquet(
     spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files that land in a folder, oldest first, or of a single file."""
-    reader = spark.readStream.schema(table.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(table.ddl).options(**file_stream_options(files_per_batch))
     parent, _, name = Folder(spark, path).uri.rpartition("/")
     # A file source takes a folder or a pattern, so a single file is named by a pattern.
     return reader.parquet(f"{parent}/{{{name}}}" if Folder(spark, parent).is_file(name) else path)
@@ -78,6 +82,6 @@ def stack(tables: Tables) -> DataFrame:
     return reduce(DataFrame.union, map(widen, tables))
 
 
-def stack_stored(store: TableStore, tables: Iterable[Table] = STORED_TABLES) -> DataFrame:
+def stack_stored(store: TableStore, tables: Sequence[Table] = STORED_TABLES) -> DataFrame:
     """`stack` of tables as a store holds them."""
     return stack({table: store.read(table) for table in tables})

@@ -36,6 +36,9 @@ class Folder:
     def is_file(self, name: str) -> bool:
         return self._fs.isFile(self._entry(name))
 
+    def names_in(self, name: str) -> list[str]:
+        return [status.getPath().getName() for status in self._fs.listStatus(self._entry(name))]
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._entry(name))
         try:

@@ -15,40 +15,40 @@ from pyspark.sql import functions as F
 from chaintrail.functions.times import SECOND, as_utc, epoch_micros, from_epoch_micros
 from chaintrail.functions.workers import ship_with_tasks
 from chaintrail.sources.archive import archive_name
+from chaintrail.sources.catalog import file_stream_options
 from chaintrail.sources.files import Folder
 from chaintrail.tables import FEED
 
 ship_with_tasks(__name__)
 
 _LANDED_FILE = r"/(-?\d+)/api_(\d{1,12})\.json\z"
-_READ_OPTIONS = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "api_*.json"}
+_READ_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "api_*.json"}
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
-    """One payload per landed file, with its `file_name`. Other files are passed over."""
-    return _as_payloads(spark.read.text(root, **_READ_OPTIONS))
+    """One payload per landed file, with its `file_name`. Empty and other files are passed over."""
+    return _as_payloads(spark.read.load(root, "binaryFile", _FILE_SCHEMA, **_READ_OPTIONS))
 
 
 def stream_landing(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """`read_landing` as a stream, oldest file first."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_payloads(reader.text(root, **_READ_OPTIONS))
+    options = _READ_OPTIONS | file_stream_options(files_per_batch)
+    return _as_payloads(spark.readStream.load(root, "binaryFile", _FILE_SCHEMA, **options))
 
 
 def _as_payloads(files: DataFrame) -> DataFrame:
     """Feed and time come from the path. So does the id, which makes a file load only once."""
     feed, seconds = (
-        F.regexp_extract("_metadata.file_path", _LANDED_FILE, group).try_cast("bigint")
+        F.regexp_extract("path", _LANDED_FILE, group).try_cast("bigint")
         for group in (1, 2)
     )
     return files.where(feed.isNotNull()).select(
         F.xxhash64(feed, seconds).alias("payload_id"),
         feed.alias("feed_id"),
         from_epoch_micros(seconds * SECOND).alias("scrape_time"),
-        as_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
-        F.col("value").alias("body"),
+        as_utc(F.col("modificationTime")).alias("landed_at"),
+        F.col("content").cast("string").alias("body"),
         "_metadata.file_name",
     )
 

@@ -14,7 +14,7 @@ import bisect
 import copy
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -23,6 +23,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chaintrail.operators.joins import splittable_join, within_range_of
 from chaintrail.sources.files import Folder
 from chaintrail.sources.scratch import Scratch, new_folder
 from chaintrail.tables import Table
@@ -71,6 +72,11 @@ class TableStore:
             return table.empty(self.spark)
         return self.read_with_file_names(table).select(table.columns)
 
+    def read_period(self, table: Table, batch: DataFrame) -> DataFrame:
+        """The table's committed rows within the span of `scrape_time` that `batch` covers."""
+        rows = self.read(table)
+        return within_range_of(rows, batch, ["scrape_time"]) if self.has(table) else rows
+
     def read_with_file_names(self, table: Table) -> DataFrame:
         """The committed rows of a written table, each with the `file_name` that holds it."""
         base = self.root.path(table.name)
@@ -92,6 +98,25 @@ class TableStore:
             self.root.publish(_commit_file(number), json.dumps(asdict(commit), indent=1))
             self.commit_number, self.commit = number, commit
 
+    def consolidate(self, tables: Sequence[Table]) -> None:
+        """Rewrite tables that many commits have added to as one load each, in well-sized files."""
+        with self.transaction() as transaction:
+            for table in tables:
+                if len(self.commit.loads.get(table.name, [])) > 1:
+                    clustering = [*table.partition_by, *table.sort_by][:1]
+                    transaction.replace(table, self.read(table).hint("rebalance", *clustering))
+
+    def unused_folders(self) -> list[str]:
+        """The loads that were replaced or never committed.
+
+        They can be deleted when no writer and no reader of an earlier commit is running.
+        """
+        return [
+            self.root.path(f"{table}/{load}")
+            for table, loads in self.commit.loads.items()
+            for load in sorted(set(self.root.names_in(table)) - set(loads))
+        ]
+
     def _newest_commit_number(self) -> int:
         """Commits are numbered from 1 without gaps, so bisection spares listing them all."""
 
@@ -142,15 +167,14 @@ class Transaction:
         self._reduced.add(table)
         if not self.store.has(table):
             return
-        stored = self.store.read_with_file_names(table).alias("stored")
-        doomed = keys.alias("doomed")
-        match = [F.col(f"stored.{c}").eqNullSafe(F.col(f"doomed.{c}")) for c in keys.columns]
+        stored = self.store.read_with_file_names(table)
+        candidates = within_range_of(stored, keys, keys.columns)
+        hits = splittable_join(candidates, keys, keys.columns, "left_semi")
         # At most one name per file of the table, which Spark has already listed to plan the scan.
-        hits = stored.join(doomed, match, "left_semi").select("file_name").distinct().collect()
-        if files := sorted(hit.file_name for hit in hits):
+        if files := sorted(row.file_name for row in hits.select("file_name").distinct().collect()):
             self._commit.retired.setdefault(table.name, []).extend(files)
             affected = stored.where(F.col("file_name").isin(files))
-            self.append(table, affected.join(doomed, match, "left_anti"))
+            self.append(table, splittable_join(affected, keys, keys.columns, "left_anti"))
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows in place of committed ones with the same key, and return them as written."""

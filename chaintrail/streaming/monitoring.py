@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chaintrail.functions.documents import allow_repeated_keys, parse_document
 from chaintrail.functions.times import SECOND, hours, micros_between, scrape_date
-from chaintrail.operators.admission import within_range_of
+from chaintrail.operators.joins import splittable_join
 from chaintrail.sources.catalog import stream_table
 from chaintrail.sources.store import TableStore, Transaction
 from chaintrail.streaming.sink import StoreSink, run_to_end
@@ -61,7 +61,7 @@ DELIVERIES = Table(
 
 
 def start_feed_health(payloads: DataFrame, sink: StoreSink) -> StreamingQuery:
-    """Count each feed's received, unreadable, empty and late payloads per window of landing time."""
+    """Count each feed's received, unreadable, empty and late payloads per landing window."""
     allow_repeated_keys(payloads.sparkSession)
     elements = F.array_size(parse_document(F.col("body")).try_cast("array<variant>"))
     delay = micros_between(F.col("scrape_time"), F.col("landed_at")) / SECOND
@@ -123,7 +123,7 @@ def _collapse_copies(transaction: Transaction, batch: DataFrame) -> None:
     digest = F.coalesce(F.sha2("body", 256), F.lit("no body"))
     batch = batch.withColumns({"digest": digest, "delivery_count": F.lit(1)})
     arrived = transaction.scratch.save(_merge_deliveries(batch))
-    stored = within_range_of(transaction.store.read(DELIVERIES), arrived, "scrape_time")
+    stored = transaction.store.read_period(DELIVERIES, arrived)
 
     firsts = arrived.join(stored, _COPIES, "left_anti")
     transaction.append(BODIES, batch.join(firsts, "payload_id", "left_semi"))
@@ -143,7 +143,7 @@ def distinct_deliveries(store: TableStore) -> DataFrame:
     """Each set of copies with its first delivery; `conflicting` if its run has another body too."""
     deliveries = store.read(DELIVERIES)
     conflicts = deliveries.groupBy(*RUN).agg((F.count("*") > 1).alias("conflicting"))
-    return deliveries.join(conflicts, RUN).select(
+    return splittable_join(deliveries, conflicts, RUN).select(
         "payload_id", *RUN, "landed_at", "delivery_count", "conflicting"
     )
 

@@ -68,7 +68,7 @@ class StoreSink:
         )
 
     def _stream_id(self, spark: SparkSession) -> str:
-        """The id that Spark keeps in the checkpoint. A new checkpoint counts batches from 0 again."""
+        """The id that Spark keeps in the checkpoint. A new one counts batches from 0 again."""
         return json.loads(Folder(spark, self.checkpoint).read_text("metadata"))["id"]
 
 

@@ -63,9 +63,11 @@ LEFT JOIN (SELECT DISTINCT * FROM currency_staging) c USING (feed_id, scrape_tim
 
 STREAM_ALGO_ACTIVITY = """
 SELECT window_start, algo, count(*) AS reading_count,
-       count(*) FILTER (coalesce(hash_rate, 0) = 0) AS unreported_count, max(hash_rate) AS max_hash_rate
+       count(*) FILTER (coalesce(hash_rate, 0) = 0) AS unreported_count,
+       max(hash_rate) AS max_hash_rate
 FROM (
-    SELECT *, time_bucket(INTERVAL 6 HOURS, scrape_time) - to_hours(unnest([0, 6, 12, 18])) AS window_start
+    SELECT *, time_bucket(INTERVAL 6 HOURS, scrape_time) - to_hours(unnest([0, 6, 12, 18]))
+        AS window_start
     FROM (SELECT DISTINCT * FROM status_staging WHERE symbol IS NOT NULL))
 LEFT JOIN currency USING (feed_id, symbol) GROUP BY ALL
 """

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chaintrail.operators.admission import within_range_of, without
 from chaintrail.operators.currency import first_sightings, new_versions
+from chaintrail.operators.joins import splittable_join
 from chaintrail.sources.catalog import read_table, stream_table
 from chaintrail.sources.store import Transaction
 from chaintrail.streaming.sink import StoreSink, run_to_end
@@ -71,22 +71,24 @@ def start_new_versions(staged: DataFrame, history: DataFrame, sink: StoreSink) -
     return sink.start(first_sightings(staged.where(fits)), announce)
 
 
+def _unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The rows that are not in `seen`, in its columns, where null equals null."""
+    return splittable_join(rows.select(seen.columns), seen, seen.columns, "left_anti")
+
+
 def _enrich(transaction: Transaction, batch: DataFrame) -> None:
     """Join new readings with all currency rows, and earlier readings with the new currency rows."""
     store = transaction.store
     batch = transaction.scratch.save(batch.distinct())
-    enriched = within_range_of(store.read(ENRICHED), batch, "scrape_time")
-    old_readings = enriched.select(STATUS_STAGING.columns)
-    old_currencies = within_range_of(store.read(SEEN_CURRENCIES), batch, "scrape_time")
-
-    def unseen(side: str, old: DataFrame) -> DataFrame:
-        return without(batch.where(F.col("side") == side).select(old.columns), old, old.columns)
-
-    readings, currencies = unseen("status", old_readings), unseen("currency", old_currencies)
+    old_readings = store.read_period(ENRICHED, batch).select(STATUS_STAGING.columns)
+    old_currencies = store.read_period(SEEN_CURRENCIES, batch)
+    readings = _unseen(batch.where("side = 'status'"), old_readings)
+    currencies = _unseen(batch.where("side = 'currency'"), old_currencies)
     transaction.append(SEEN_CURRENCIES, currencies)
 
     partners = old_currencies.union(currencies).withColumn("matched", F.lit(True))
-    transaction.append(ENRICHED, readings.join(partners, READING, "left").fillna({"matched": False}))
+    pairs = readings.join(partners, READING, "left")
+    transaction.append(ENRICHED, pairs.fillna({"matched": False}))
     if store.has(ENRICHED):
         late_pairs = old_readings.join(currencies, READING).distinct()
         written = transaction.append(ENRICHED, late_pairs.withColumn("matched", F.lit(True)))
@@ -132,8 +134,7 @@ def start_algo_activity(status: DataFrame, currency: DataFrame, sink: StoreSink)
 
     def count(transaction: Transaction, batch: DataFrame) -> None:
         store = transaction.store
-        counted = within_range_of(store.read(COUNTED_STATUS), batch, "scrape_time")
-        fresh = without(batch.distinct(), counted, COUNTED_STATUS.columns)
+        fresh = _unseen(batch.distinct(), store.read_period(COUNTED_STATUS, batch))
         added = _add_up(_activity(transaction.append(COUNTED_STATUS, fresh).result(), currency))
         transaction.replace(ALGO_ACTIVITY, _add_up(added.unionByName(store.read(ALGO_ACTIVITY))))
 

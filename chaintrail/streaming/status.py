@@ -8,14 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chaintrail.operators.admission import within_range_of
-from chaintrail.operators.parsing import parse_snapshots, select_parsed, snapshot_rows
+from chaintrail.operators.joins import splittable_join
+from chaintrail.operators.parsing import (
+    first_deliveries,
+    parse_snapshots,
+    select_parsed,
+    snapshot_rows,
+)
 from chaintrail.operators.status import (
     change_log,
     first_runs,
     last_runs,
     link_runs,
     links_affected_by,
+    rows_of,
 )
 from chaintrail.sources.catalog import spread, stream_table
 from chaintrail.sources.store import Transaction
@@ -47,24 +53,21 @@ def _usable_snapshots(batch: DataFrame) -> DataFrame:
 def _neighbourhood(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """Per feed with arrivals, the known runs from the last one before its earliest arrival on."""
     earliest = first_runs(arrived).withColumnRenamed("scrape_time", "earliest")
-    runs = known.select(*RUN).join(earliest, FEED)
+    runs = splittable_join(known.select(*RUN), earliest, FEED)
     since = runs.where("scrape_time >= earliest").select(*RUN)
     return since.union(last_runs(runs.where("scrape_time < earliest")))
 
 
 def _correct_log(transaction: Transaction, batch: DataFrame) -> None:
     """Compute the log rows of the arrived runs and of their successors anew."""
-    known = transaction.store.read(SNAPSHOTS)
+    store = transaction.store
     arrived = transaction.append(SNAPSHOTS, _usable_snapshots(batch)).result()
-    runs = arrived.select(*RUN).union(_neighbourhood(known, arrived)).distinct()
+    runs = arrived.select(*RUN).union(_neighbourhood(store.read(SNAPSHOTS), arrived)).distinct()
     links = transaction.scratch.save(links_affected_by(link_runs(runs), arrived))
 
     needed = links.selectExpr(*FEED, "explode(array(scrape_time, previous_time)) AS scrape_time")
-    nearby = within_range_of(known, needed, "scrape_time").join(needed, RUN, "left_semi")
-    snapshots = arrived.unionByName(nearby)
-    counted = snapshots.groupBy(*RUN).agg(F.min("payload_id").alias("payload_id"))
-    rows = snapshot_rows(snapshots.join(counted, "payload_id", "left_semi"), METRICS)
-
+    snapshots = arrived.union(rows_of(store.read_period(SNAPSHOTS, needed), needed))
+    rows = snapshot_rows(first_deliveries(snapshots), METRICS)
     transaction.append(LIVE_LOG, change_log(rows, links))
     transaction.delete(LIVE_LOG, links.select(*RUN))
 

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from chaintrail.operators.timeline import SLICE_ROWS_SETTING
+from chaintrail.operators.slices import SLICE_ROWS_SETTING
 from chaintrail.session import build_session
 from chaintrail.sources.store import TableStore
 from tests.support import settings

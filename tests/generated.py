@@ -28,7 +28,7 @@ NAMES = ["Acoin", " acoin ", "Bcoin", "Café", "Café", "CAFÉ", "", " ", "n" *
 ALGOS = ["x", "X", "y"]
 METRIC_VALUES = {
     "current_blocks": [None, -1, 0, 5, 6, 7, 7, 7, 900],
-    "difficulty": [None, "-2", "0", "1", "1.1", "1.100000000000000001", "0.9", "1200", "0.00000001"],
+    "difficulty": [None, "-2", "0", "1", "1.1", "1.100000000000000001", "0.9", "1200", "1e-8"],
     "reward": [None, "0", "50", "25", "25.000000000000000001", "12.5", "-3"],
     "hash_rate": [None, "0", "-5", "100", "110", "111", "300", "99", "18446744073709551617"],
     "avg_hash_rate": [None, "0", "10.5", "1000"],
@@ -80,7 +80,10 @@ def _stored_series(random: Random) -> dict[Table, list[dict]]:
         {"name": name, "algo": algo, "db_update_time": instant(at(-96 * random.randrange(5)))}
         for name, algo in sorted(versions)
     ]
-    attributes = {"name": random.choice([*NAMES[:2], None]), "algo": random.choice(["x", "x", None])}
+    attributes = {
+        "name": random.choice([*NAMES[:2], None]),
+        "algo": random.choice(["x", "x", None]),
+    }
     latest = _drift(random, metrics, 0.1) | {"scrape_time": at(random.choice([-30, -12]))}
     return {
         LOG: log,

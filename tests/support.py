@@ -168,7 +168,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in (*INCOMING_TABLES, *STORED_TABLES):
-            connection.execute(f"CREATE VIEW {table.name} AS FROM '{data_dir}/{table.name}.parquet'")
+            path = f"{data_dir}/{table.name}.parquet"
+            connection.execute(f"CREATE VIEW {table.name} AS FROM '{path}'")
         return pa.table(connection.sql(sql))
 
 

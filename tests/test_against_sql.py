@@ -6,7 +6,7 @@ import pkgutil
 import pytest
 
 from chaintrail import analytics, plans, streaming
-from chaintrail.operators.timeline import SLICE_ROWS_SETTING
+from chaintrail.operators.slices import SLICE_ROWS_SETTING
 from tests.generated import random_tables
 from tests.support import assert_same_rows, run_sql, settings, write_tables
 

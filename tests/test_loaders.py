@@ -6,12 +6,13 @@ import pytest
 
 from chaintrail.operators.admission import with_lateness
 from chaintrail.operators.currency import upsert_snapshots
+from chaintrail.operators.slices import SLICE_ROWS_SETTING
 from chaintrail.operators.status import change_log, link_runs
-from chaintrail.operators.timeline import SLICE_ROWS_SETTING, Timeline
+from chaintrail.operators.timeline import Timeline
 from chaintrail.plans import sql
 from chaintrail.plans.backfill import read_status_queue
 from chaintrail.plans.loaders import CURRENCY_RUNS, STATUS_RUNS, load_currencies, load_status
-from chaintrail.plans.maintenance import repair_log
+from chaintrail.plans.maintenance import repair_log, repair_skipped_runs
 from chaintrail.plans.writers import create_tables, stamp_times
 from chaintrail.sources.catalog import read_table, read_tables, stack_stored
 from chaintrail.tables import (
@@ -20,6 +21,7 @@ from chaintrail.tables import (
     HISTORY,
     LATEST,
     LOG,
+    METRICS,
     SCRAPE_RUNS,
     SERIES,
     STATUS_STAGING,
@@ -52,7 +54,8 @@ def test_every_short_sequence_of_attributes_with_nulls(spark, rows_per_chunk):
         series, written_at = {"feed_id": feed, "symbol": "A"}, None
         stored += [series | {"name": row[0], "algo": row[1]}] if row else []
         for hour, version in enumerate(incoming):
-            staged.append(series | {"scrape_time": at(hour), "name": version[0], "algo": version[1]})
+            name, algo = version
+            staged.append(series | {"scrape_time": at(hour), "name": name, "algo": algo})
             if not row or any(a and b and a != b for a, b in zip(row, version, strict=True)):
                 row, written_at = version, at(hour)
         expected.append((feed, *row, written_at))
@@ -121,3 +124,17 @@ def test_a_repair_gives_the_complete_log_and_a_second_one_finds_nothing(spark, s
         corrections = repair_log(store, runs, rows, runs.where("late"))
         assert set(values_of(corrections, "action")) == actions
         assert_same_rows(store.read(LOG), run_sql(data_dir, sql.STATUS_BACKFILL))
+
+
+def test_runs_that_the_loader_skipped_are_put_in_place(spark, store):
+    rows = [
+        {"feed_id": 1, "scrape_time": at(hour), "symbol": "A"} | dict.fromkeys(METRICS, value)
+        for hour, value in enumerate([7, 50, 25, 25])
+    ]
+    staged = frame(spark, STATUS_STAGING, rows)
+    for landed in (rows[1::2], rows):
+        load_status(store, frame(spark, SCRAPE_RUNS, landed), staged)
+
+    corrections = repair_skipped_runs(store, staged)
+    assert values_of(corrections, "scrape_time", "action") == [(at(2), "insert"), (at(3), "delete")]
+    assert values_of(store.read(LOG), "scrape_time") == [at(1), at(2)]

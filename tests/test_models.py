@@ -23,7 +23,8 @@ WITH closes AS (
            arg_max(difficulty, scrape_time) AS close_difficulty
     FROM network_status WHERE difficulty > 0 GROUP BY ALL),
 pairs AS (
-    SELECT t.*, y.close_difficulty AS previous_close FROM closes t JOIN closes y USING (feed_id, symbol)
+    SELECT t.*, y.close_difficulty AS previous_close
+    FROM closes t JOIN closes y USING (feed_id, symbol)
     WHERE t.scrape_date = y.scrape_date + 1)
 """
 
@@ -88,7 +89,8 @@ def test_forecasts_beat_the_previous_close(log, medium_dir):
     assert_same_rows(result.drop("forecast"), expected)
 
     def error(guess):
-        return result.selectExpr(f"sqrt(avg(pow(ln({guess}) - ln(close_difficulty), 2)))").first()[0]
+        miss = F.log(guess) - F.log("close_difficulty")
+        return result.select(F.sqrt(F.avg(miss * miss))).first()[0]
 
     assert error("forecast") < 0.98 * error("previous_close")
 
@@ -96,7 +98,8 @@ def test_forecasts_beat_the_previous_close(log, medium_dir):
 def test_a_forecast_is_not_influenced_by_its_own_or_later_days(log):
     result = forecast.backtest(log)
     for day in sorted(set(values_of(result, "scrape_date")))[::4]:
-        altered = distorted(log, F.col("scrape_time").cast("date") >= day, "difficulty", "hash_rate")
+        from_then_on = F.col("scrape_time").cast("date") >= day
+        altered = distorted(log, from_then_on, "difficulty", "hash_rate")
         assert_same_rows(
             *(
                 rows.where(F.col("scrape_date") <= day).drop("close_difficulty")
@@ -127,7 +130,8 @@ def test_rows_after_the_cut_do_not_influence_risks(log):
 
 
 def test_both_ends_of_the_active_period_count(spark):
-    times = {"early": at(-72, -1), "first": at(-72), "last": at(0), "late": at(0, 1), "end": at(168)}
+    times = {"early": at(-72, -1), "first": at(-72), "last": at(0), "late": at(0, 1)}
+    times["end"] = at(168)
     rows = [{"feed_id": 1, "symbol": symbol, "scrape_time": time} for symbol, time in times.items()]
     assert values_of(MODELS["risk"](frame(spark, LOG, rows)), "symbol") == ["first", "last"]
 

@@ -20,7 +20,8 @@ NUMBERS = [
     *("177518649511980001", "18446744073709551617", "18446744073709551617.0"),
     *("123456789012345678.1234", "1.234567890123456789012e10", "9" * 38, "1" + "0" * 38),
     *("0.0000000000000000005", "-0.0000000000000000005", "0.000000005", "0." + "3" * 50),
-    *("9" * 20 + "." + "9" * 18, "9" * 20 + "." + "9" * 19, "0" * 45 + "1", "1" + "0" * 45 + "e-44"),
+    *("9" * 20 + "." + "9" * 18, "9" * 20 + "." + "9" * 19),
+    *("0" * 45 + "1", "1" + "0" * 45 + "e-44"),
     *("1e400", "1e-400", "0e400", "1e-999999999", "1e999999999", "NaN", "Infinity", "0x10", "1_0"),
     *("", " 1", "1 ", "1\\n", "1,5", "n/a", "٣", "1d", "true", "null", "[]", "[1]", "{}"),
 ]

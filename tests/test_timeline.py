@@ -3,8 +3,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from chaintrail.operators import slices
 from chaintrail.operators import timeline as scans
-from chaintrail.operators.timeline import SLICE_ROWS_SETTING, Timeline
+from chaintrail.operators.slices import SLICE_ROWS_SETTING
+from chaintrail.operators.timeline import Timeline
 from chaintrail.tables import LOG, SERIES
 from tests.support import assert_same_rows, at, frame, settings
 
@@ -66,16 +68,17 @@ def test_results_do_not_depend_on_the_slices(spark, rows_per_slice):
     assert_same_rows(result.select(*expected[0]), expected)
 
 
-@pytest.mark.parametrize("max_slices", [scans.MAX_SLICES, 20])
+@pytest.mark.parametrize("max_slices", [slices.MAX_SLICES, 20])
 def test_a_key_with_a_third_of_the_rows_in_one_second_is_cut_evenly(spark, monkeypatch, max_slices):
-    monkeypatch.setattr(scans, "MAX_SLICES", max_slices)
+    monkeypatch.setattr(slices, "MAX_SLICES", max_slices)
     rows = spark.range(90_000).selectExpr(
-        "if(id % 3 = 0, 0, id % 100) AS key", "timestamp_micros(if(id < 9, -999999999999999, 0) + id) AS time"
+        "if(id % 3 = 0, 0, id % 100) AS key",
+        "timestamp_micros(if(id < 9, -999999999999999, 0) + id) AS time",
     )
     with settings(spark, {SLICE_ROWS_SETTING: 500}):
         timeline = Timeline.of(rows, ["key"], ["time"])
     placed = timeline.scan(rows, place=scans.running_count())
 
-    groups = placed.groupBy("key", timeline.slicing.column).count()
+    groups = placed.groupBy("key", timeline.slices.column).count()
     assert groups.agg(F.max("count")).first()[0] < 2.5 * max(500, 90_000 / max_slices)
     assert placed.select("key", "place").distinct().count() == 90_000
