@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from chaintrail.functions.documents import json_string
 from chaintrail.functions.numbers import finite_double
-from chaintrail.operators.parsing import first_deliveries, select_parsed, with_verdict
+from chaintrail.operators.parsing import (
+    TEXT_COLUMNS,
+    currency_fault,
+    first_deliveries,
+    select_parsed,
+    with_records,
+)
 from chaintrail.plans.payloads import read_payloads
 from chaintrail.tables import RUN
 
@@ -37,8 +43,8 @@ def quotes(payloads: DataFrame) -> DataFrame:
     figures = ", ".join(f"{key}: string" for key in QUOTE_KEYS.values())
     raw = F.col("document").try_cast(f"array<struct<symbol: string, exchange: variant, {figures}>>")
     snapshots = select_parsed(
-        with_verdict(payloads.where("scrape_time IS NOT NULL")),
-        "currency_ok",
+        with_records(payloads.where("scrape_time IS NOT NULL"), TEXT_COLUMNS),
+        currency_fault().isNull(),
         "payload_id",
         *RUN,
         F.transform(raw, quote).alias("quotes"),

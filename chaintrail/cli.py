@@ -9,6 +9,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from chaintrail.operators.validation import payload_problems
 from chaintrail.plans import ingest, loaders, maintenance
 from chaintrail.plans.export import database_export
 from chaintrail.plans.payloads import quarantine_payloads
-from chaintrail.plans.writers import create_tables
+from chaintrail.plans.writers import FEED_PROGRESS, create_tables
 from chaintrail.reports import REPORTS
 from chaintrail.session import build_session
 from chaintrail.sources.archive import ARCHIVE, archive_payloads
@@ -55,6 +56,27 @@ LIVE_VIEWS = {
     "algo-activity": (staged.start_algo_activity, [STATUS_STAGING, CURRENCY]),
 }
 
+# Every table that a command can write to a store.
+STORE_TABLES = (
+    *STORED_TABLES,
+    ARCHIVE,
+    FEED_PROGRESS,
+    ingest.LEDGER,
+    ingest.QUARANTINE,
+    loaders.CURRENCY_RUNS,
+    loaders.STATUS_RUNS,
+    maintenance.REPAIRS,
+    maintenance.COMPACT_LOG,
+    *status.TABLES,
+    *monitoring.TABLES,
+    *staged.TABLES,
+)
+STORE_READERS: dict[str, Callable[[TableStore], DataFrame]] = {
+    **{table.name: partial(TableStore.read, table=table) for table in STORE_TABLES},
+    "uptime_sessions": monitoring.uptime_sessions,
+    "distinct_deliveries": monitoring.distinct_deliveries,
+}
+
 _ARGUMENTS = {
     "--input": {"required": True, "help": "where the payloads are"},
     "--format": {
@@ -62,7 +84,7 @@ _ARGUMENTS = {
         "default": "parquet",
         "help": "a payload table, or the scraper's <feed_id>/api_<seconds>.json files",
     },
-    "--root": {"required": True, "help": "the root of the store to write"},
+    "--root": {"required": True, "help": "the root of the store"},
     "--data": {"required": True, "help": "a folder of <table>.parquet, or the root of a store"},
     "--start-from": {"help": "a data folder whose rows fill the tables that the store lacks"},
     "--no-history": {"dest": "with_history", "action": "store_false", "help": "keep no versions"},
@@ -78,6 +100,7 @@ _ARGUMENTS = {
     "--url": {"help": f"a JDBC address; the password comes from {PASSWORD_VARIABLE}"},
     "--user": {"help": "the database user"},
     "report": {"choices": list(REPORTS), "metavar": "REPORT", "help": ", ".join(REPORTS)},
+    "table": {"choices": list(STORE_READERS), "metavar": "TABLE", "help": ", ".join(STORE_READERS)},
     "view": {"choices": list(LIVE_VIEWS)},
 }
 
@@ -161,8 +184,7 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
 def _consolidate(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of many loads, and list the folders that are no longer used."""
     store = TableStore(spark, args.root)
-    ledgers = [ingest.LEDGER, ingest.QUARANTINE, loaders.CURRENCY_RUNS, loaders.STATUS_RUNS]
-    store.consolidate([ARCHIVE, *STORED_TABLES, *ledgers])
+    store.consolidate(STORE_TABLES)
     print(*store.unused_folders(), sep="\n")
 
 
@@ -179,6 +201,14 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     _deliver(database_export(spark, args.data, database), args)
 
 
+def _show(spark: SparkSession, args: Namespace) -> None:
+    """Read one table of a store, such as the ledger or a live view."""
+    store = TableStore(spark, args.root)
+    if not store.commit_number:
+        raise FileNotFoundError(f"there is no store at {args.root}")
+    _deliver(STORE_READERS[args.table](store), args)
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run a report."""
     parameters = {} if args.symbol is None else {"symbol": args.symbol}
@@ -209,6 +239,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], list[str]]
     "consolidate": (_consolidate, ["--root"]),
     "compact-log": (_compact_log, ["--data", "--root"]),
     "export": (_export, ["--data", "--url", "--user", "--output"]),
+    "show": (_show, ["table", "--root", "--output"]),
     "report": (_report, ["report", "--data", "--symbol", "--output"]),
 }
 

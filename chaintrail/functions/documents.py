@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 # Everything up to the next number outside a string (group 1), and that number (group 2).
 _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d.eE+-]++)'
-# A bare number with an exponent or too many digits for a decimal. Text in strings can match too.
-_INEXACT_NUMBER = r"[:,\[\s-]\d[\d.]*+(?:[eE]|(?<=[\d.]{39}))"
+# A bare number with an exponent, or with a fraction and over 14 digits. Strings can match too.
+_INEXACT_NUMBER = r"[:,\[\s-]\d++(?:[eE]|\.\d++(?:[eE]|(?<=[\d.]{16})))"
 
 # JSON types by the first two letters of the SQL type that Spark gives a parsed value.
 _JSON_TYPES = {
@@ -51,7 +51,7 @@ def parse_document(text: Column) -> Column:
 
 
 def may_hold_inexact_number(text: Column) -> Column:
-    """False if parsing `text` is certain to keep all its numbers exact."""
+    """False if every number in the JSON `text` is whole or survives a trip through a double."""
     return text.rlike(_INEXACT_NUMBER)
 
 
@@ -71,19 +71,6 @@ def json_type(value: Column) -> Column:
     return names[F.substring(F.schema_of_variant(value), 1, 2)]
 
 
-def json_text_type(text: Column) -> Column:
-    """`json_type` of a value given as JSON text without leading space."""
-    first = F.substring(text, 1, 1)
-    return (
-        F.when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first == '"', "string")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first == "n", "null")
-        .otherwise("number")
-    )
-
-
 def json_string(value: Column) -> Column:
     """The text of a JSON string; null for every other type."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -19,6 +19,8 @@ from chaintrail.tables import LOG, READING, SERIES
 # One symbol in this many is held out, to measure the error on coins that the model never saw.
 HOLD_OUT_EVERY = 5
 
+_BINS_PER_UNIT = 1_000
+
 
 def is_held_out(symbol: Column) -> Column:
     """Whether a symbol's code points sum to a multiple of `HOLD_OUT_EVERY`."""
@@ -40,21 +42,25 @@ def estimate_hash_rates(log: DataFrame) -> DataFrame:
     )
     rows = log.where("difficulty > 0").join(materialize(chains), SERIES)
 
-    log_ratio = F.log("hash_rate") - F.log("difficulty")
-    hashes_per_block, typical_ratio = (
-        F.lit(value).cast("double")
-        for value in rows.where("hash_rate > 0 AND NOT held_out")
-        .select(
-            F.percentile_approx(log_ratio - F.col("log_pace"), 0.5),
-            F.percentile_approx(log_ratio, 0.5),
-        )
-        .first()
-    )
+    log_ratio = F.log(F.col("hash_rate").cast("double") / F.col("difficulty").cast("double"))
+    training = rows.where("hash_rate > 0 AND NOT held_out")
+    fitted = training.select(_median(log_ratio - F.col("log_pace")), _median(log_ratio)).first()
+    hashes_per_block, typical_ratio = (F.lit(value).cast("double") for value in fitted)
+
     ratio = F.exp(F.coalesce(F.col("log_pace") + hashes_per_block, typical_ratio))
     estimate = (F.col("difficulty") * ratio).alias("estimated_hash_rate")
     return rows.select(*READING, "hash_rate", "held_out", estimate)
 
 
+def _median(logarithm: Column) -> Column:
+    """The median over a histogram with steps of 0.1%.
+
+    Logarithms of 38-digit numbers fill a bounded number of bins, and unlike a sketch, the result
+    does not depend on how the rows are partitioned.
+    """
+    return F.median(F.rint(logarithm * _BINS_PER_UNIT)) / _BINS_PER_UNIT
+
+
 def hash_rate_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated hash rate for every log row, from difficulty and block production."""
     return estimate_hash_rates(read_table(spark, data_dir, LOG))

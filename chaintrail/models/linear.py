@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +24,13 @@ def weighted_sum(columns: Sequence[str], weights: Sequence[float], offset: float
     return sum(terms, F.lit(float(offset)))
 
 
+def _label_varies(examples: DataFrame) -> bool:
+    return bool(examples.select(F.stddev_pop("label") > _LEAST_VARIATION).first()[0])
+
+
 def fit_ridge(examples: DataFrame, features: Sequence[str], penalty: float) -> Column:
     """A ridge regression of `label` through the origin. If it never varies, zero."""
-    if not examples.select(F.stddev_pop("label") > _LEAST_VARIATION).first()[0]:
+    if not _label_varies(examples):
         return F.lit(0.0)
     regression = LinearRegression(regParam=penalty, fitIntercept=False, solver="normal")
     model = regression.fit(assemble(examples, features))
@@ -37,12 +39,10 @@ def fit_ridge(examples: DataFrame, features: Sequence[str], penalty: float) -> C
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], penalty: float) -> Column | None:
     """The probability of `label` by logistic regression, or None unless both outcomes occur."""
-    if examples.isEmpty():
+    if not _label_varies(examples):
         return None
-    regression = LogisticRegression(regParam=penalty, family="binomial", tol=1e-4)
+    regression = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3)
     model = regression.fit(assemble(examples, features))
-    if math.isinf(model.intercept):
-        return None
     return sigmoid(weighted_sum(features, model.coefficients.toArray(), model.intercept))
 
 

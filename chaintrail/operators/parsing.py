@@ -35,77 +35,76 @@ JSON_KEYS = {
 TEXT_COLUMNS = ["symbol", *ATTRIBUTES]
 WHOLE_METRICS = ["current_blocks", "hash_rate"]
 
-_LOADED_FIELDS = f"array<struct<{', '.join(f'{key}: variant' for key in JSON_KEYS.values())}>>"
 
-
-def with_records(payloads: DataFrame) -> DataFrame:
-    """Parse each `body` once, and add what was found in it.
+def with_records(payloads: DataFrame, columns: Iterable[str] = JSON_KEYS) -> DataFrame:
+    """Parse each `body`, and add what was found in it for the given loaded columns.
 
     - `document`: the JSON value, or null.
     - `body_fault`: 'malformed', 'not_array' or null. If it is set, the next two are null.
-    - `records`: per array element, the eight loaded columns, null where they cannot be read.
+    - `records`: per array element, the typed columns, null where they cannot be read.
     - `faults`: per array element, the problem of the whole `record` or of each column, or null.
     """
     allow_repeated_keys(payloads.sparkSession)
-    for columns in _parsing_steps():
-        payloads = payloads.withColumns(columns)
+    for step in _parsing_steps(tuple(columns)):
+        payloads = payloads.withColumns(step)
     return payloads.drop("fields")
 
 
 @cache
-def _parsing_steps() -> list[dict[str, Column]]:
+def _parsing_steps(columns: Sequence[str]) -> list[dict[str, Column]]:
     """Built once, because building takes longer than parsing a typical micro-batch."""
-    body, document, fields = F.col("body"), F.col("document"), F.col("fields")
-    respelled = F.try_parse_json(quote_numbers(body)).try_cast(_LOADED_FIELDS)
-    spelled = F.when(F.exists(fields, _needs_spelling), respelled).otherwise(fields)
-    body_fault = F.when(document.isNull(), "malformed").when(fields.isNull(), "not_array")
+    schema = f"array<struct<{', '.join(f'{JSON_KEYS[column]}: variant' for column in columns)}>>"
+
+    def in_doubt(fields: Column) -> Column:
+        doubts = (_may_be_altered(c, fields[JSON_KEYS[c]]) for c in columns if c in METRICS)
+        return reduce(or_, doubts, F.lit(False))
+
+    def record(fields: Column, spelled: Column) -> Column:
+        values = (_value(c, fields[JSON_KEYS[c]], spelled[JSON_KEYS[c]]).alias(c) for c in columns)
+        return F.struct(*values)
+
+    def faults(fields: Column, values: Column) -> Column:
+        found = {c: _fault(c, fields[JSON_KEYS[c]], values[c]) for c in columns}
+        return F.struct(
+            F.when(fields.isNull(), "not_object").alias("record"),
+            *(F.when(fields.isNotNull(), fault).alias(c) for c, fault in found.items()),
+        )
+
+    body, document = F.col("body"), F.col("document")
+    respelled = F.try_parse_json(quote_numbers(body)).try_cast(schema)
+    spellings = F.when(F.exists("fields", in_doubt), respelled).otherwise(F.col("fields"))
+    body_fault = F.when(document.isNull(), "malformed").when(F.isnull("fields"), "not_array")
     return [
         {"document": parse_document(body)},
-        {"fields": document.try_cast(_LOADED_FIELDS)},
-        {"records": F.zip_with(fields, spelled, _typed_record)},
-        {"faults": F.zip_with(fields, "records", _faults), "body_fault": body_fault},
+        {"fields": document.try_cast(schema)},
+        {"records": F.zip_with("fields", spellings, record)},
+        {"faults": F.zip_with("fields", "records", faults), "body_fault": body_fault},
     ]
 
 
-def _needs_spelling(fields: Column) -> Column:
-    """Whether a metric is a bare number that parsing may have altered.
+def _may_be_altered(metric: str, raw: Column) -> Column:
+    """Whether a metric is a bare number that parsing may have changed.
 
     Spark turns numbers with an exponent or over 38 digits into doubles, and forgets that `12.0`
     had a fraction. The few bodies with such numbers are parsed again with the numbers quoted.
     """
+    kind = F.schema_of_variant(raw)
+    return kind.rlike("^(DOUBLE|DECIMAL)") if metric in WHOLE_METRICS else kind == "DOUBLE"
 
-    def doubtful(metric: str) -> Column:
-        kind = F.schema_of_variant(fields[JSON_KEYS[metric]])
-        return kind.rlike("^(DOUBLE|DECIMAL)") if metric in WHOLE_METRICS else kind == "DOUBLE"
-
-    return reduce(or_, map(doubtful, METRICS))
-
-
-def _typed_record(fields: Column, spelled: Column) -> Column:
-    def number(metric: str) -> Column:
-        convert = exact_integer if metric in WHOLE_METRICS else exact_decimal
-        return convert(spelled[JSON_KEYS[metric]].cast("string"), COLUMN_TYPES[metric])
-
-    return F.struct(
-        *(json_string(fields[JSON_KEYS[column]]).alias(column) for column in TEXT_COLUMNS),
-        *(number(metric).alias(metric) for metric in METRICS),
-    )
 
+def _value(column: str, raw: Column, spelled: Column) -> Column:
+    if column in TEXT_COLUMNS:
+        return json_string(raw)
+    convert = exact_integer if column in WHOLE_METRICS else exact_decimal
+    return convert(spelled.cast("string"), COLUMN_TYPES[column])
 
-def _faults(fields: Column, record: Column) -> Column:
-    def fault(column: str) -> Column:
-        raw, value = fields[JSON_KEYS[column]], record[column]
-        unread = F.when(raw.isNull(), "missing_key")
-        if column in METRICS:
-            return F.when(value.isNull(), unread.when(~F.is_variant_null(raw), "bad_number"))
-        unread = unread.when(F.is_variant_null(raw), "null_value").otherwise("not_text")
-        too_long = F.length(value) > MAX_LENGTHS[column]
-        return F.when(value.isNull(), unread).when(too_long, "too_long")
 
-    return F.struct(
-        F.when(fields.isNull(), "not_object").alias("record"),
-        *(F.when(fields.isNotNull(), fault(column)).alias(column) for column in JSON_KEYS),
-    )
+def _fault(column: str, raw: Column, value: Column) -> Column:
+    unread = F.when(raw.isNull(), "missing_key")
+    if column in METRICS:
+        return F.when(value.isNull(), unread.when(~F.is_variant_null(raw), "bad_number"))
+    unread = unread.when(F.is_variant_null(raw), "null_value").otherwise("not_text")
+    return F.when(value.isNull(), unread).when(F.length(value) > MAX_LENGTHS[column], "too_long")
 
 
 def project_records(payloads: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -120,42 +119,35 @@ def project_records(payloads: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     records = F.when(F.forall("faults", readable), F.col("records"))
     return (
-        with_records(payloads)
+        with_records(payloads, columns)
         .select("payload_id", *RUN, F.posexplode(records).alias("pos", "record"))
         .select("payload_id", *RUN, "pos", *(f"record.{column}" for column in columns))
     )
 
 
-def with_verdict(payloads: DataFrame, with_history: bool = True) -> DataFrame:
-    """`with_records`, plus whether each payload can be loaded and the `reason` if not.
+def currency_fault(with_history: bool = True) -> Column:
+    """After `with_records`: why a payload's currencies cannot be loaded, or null if they can.
 
-    `currency_ok` and `status_ok` are separate because bad metrics don't stop the currency load.
     Without history, null names and algorithms are allowed.
     """
 
-    def currency_faults(faults: Column) -> Iterable[Column]:
+    def candidates(faults: Column) -> Iterable[Column]:
         yield _described("record", faults["record"])
         yield _described("symbol", faults["symbol"])
         for column in ATTRIBUTES:
             fault = faults[column]
             yield _described(column, F.when(F.lit(with_history) | (fault != "null_value"), fault))
 
-    def status_faults(faults: Column) -> Iterable[Column]:
-        return (_described(JSON_KEYS[metric], faults[metric]) for metric in METRICS)
-
     symbols = F.col("records.symbol")
-    currency_fault = F.coalesce(
+    return F.coalesce(
         _described("body", F.col("body_fault")),
-        _first_fault(currency_faults),
+        _first_fault(candidates),
         F.when(F.size(F.array_distinct(symbols)) < F.size(symbols), "symbol: repeated"),
     )
-    return (
-        with_records(payloads)
-        .withColumn("currency_fault", currency_fault)
-        .withColumn("reason", F.coalesce("currency_fault", _first_fault(status_faults)))
-        .withColumns({"currency_ok": F.isnull("currency_fault"), "status_ok": F.isnull("reason")})
-        .drop("currency_fault")
-    )
+
+
+def _metric_fault() -> Column:
+    return _first_fault(lambda faults: (_described(JSON_KEYS[m], faults[m]) for m in METRICS))
 
 
 def _described(field: str, fault: Column) -> Column:
@@ -168,28 +160,34 @@ def _first_fault(candidates: Callable[[Column], Iterable[Column]]) -> Column:
 
 
 def parse_snapshots(payloads: DataFrame, with_history: bool = True) -> DataFrame:
-    """One compact row per payload: its verdict and typed `records`.
+    """One compact row per payload: its typed `records`, and the `reason` if something is wrong.
 
-    The `body` is kept only where something is wrong, for quarantine.
+    `currency_ok` and `status_ok` are separate, because bad metrics don't stop the currency load.
+    The `body` is kept only where there is a reason, for quarantine.
     """
-    return with_verdict(payloads, with_history).selectExpr(
-        "payload_id",
-        *RUN,
-        "landed_at",
-        "currency_ok",
-        "status_ok",
-        "if(scrape_time IS NULL, 'scrape_time: no_time', reason) AS reason",
-        "if(currency_ok, records, NULL) AS records",
-        "if(status_ok AND scrape_time IS NOT NULL, NULL, body) AS body",
+    return (
+        with_records(payloads)
+        .withColumn("currency_fault", currency_fault(with_history))
+        .withColumn("fault", F.coalesce("currency_fault", _metric_fault()))
+        .selectExpr(
+            "payload_id",
+            *RUN,
+            "landed_at",
+            "currency_fault IS NULL AS currency_ok",
+            "fault IS NULL AS status_ok",
+            "if(scrape_time IS NULL, 'scrape_time: no_time', fault) AS reason",
+            "if(currency_fault IS NULL, records, NULL) AS records",
+            "if(fault IS NULL AND scrape_time IS NOT NULL, NULL, body) AS body",
+        )
     )
 
 
-def select_parsed(parsed: DataFrame, condition: str, *columns: str | Column) -> DataFrame:
+def select_parsed(parsed: DataFrame, condition: Column, *columns: str | Column) -> DataFrame:
     """`where` and `select` for a condition on parsed columns.
 
     The optimizer would push a plain filter below the parse by repeating the parse inside it.
     """
-    return parsed.select(F.inline(F.when(F.expr(condition), F.array(F.struct(*columns)))))
+    return parsed.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
 
 
 def snapshot_rows(

@@ -15,19 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintrail.functions.times import midnight
-from chaintrail.operators.admission import (
-    APPLIED,
-    LoadOrder,
-    judge_payloads,
-    load_queue,
-    unseen_payloads,
-)
+from chaintrail.operators.admission import APPLIED, LoadOrder, judge_payloads, load_queue
+from chaintrail.operators.joins import splittable_join
 from chaintrail.operators.parsing import parse_snapshots, snapshot_rows
 from chaintrail.plans.writers import FEED_PROGRESS, TableWriter, create_tables
-from chaintrail.sources.archive import archive_payloads
+from chaintrail.sources.archive import archive_payloads, unseen_payloads
 from chaintrail.sources.catalog import read_table, read_tables, spread, stack_stored
+from chaintrail.sources.scratch import Scratch
 from chaintrail.sources.store import TableStore, new_store
-from chaintrail.tables import ATTRIBUTES, FEED, METRICS, PAYLOADS, RUN, SERIES, Table, typed
+from chaintrail.tables import (
+    ATTRIBUTES,
+    FEED,
+    HISTORY,
+    METRICS,
+    PAYLOADS,
+    RUN,
+    SERIES,
+    Table,
+    typed,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -96,6 +102,8 @@ def apply_payloads(
     status, currencies = snapshot_rows(loaded, METRICS), snapshot_rows(applied, ATTRIBUTES)
     logged = writer.apply_status(queue.derived(loaded, FEED), loaded, status)
     writer.apply_currencies(queue.derived(currencies, SERIES), currencies, options.with_history)
+    if not (options.with_history or writer.transaction.store.has(HISTORY)):
+        writer.add(HISTORY, HISTORY.empty(judged.sparkSession))
     writer.advance(applied)
     writer.add(QUARANTINE, faulty)
     writer.add(LEDGER, _ledger_entries(judged, logged.result()))
@@ -103,7 +111,7 @@ def apply_payloads(
 
 def _ledger_entries(judged: DataFrame, logged: DataFrame) -> DataFrame:
     counts = logged.groupBy(*RUN).count().withColumn("outcome", F.lit("loaded"))
-    return judged.join(counts, [*RUN, "outcome"], "left").withColumns(
+    return splittable_join(judged, counts, [*RUN, "outcome"], "left").withColumns(
         {
             "rows_logged": F.coalesce("count", F.lit(0)),
             "reason": F.coalesce(F.concat(F.lit("scrape_time: "), "staleness"), "reason"),
@@ -117,11 +125,6 @@ def _raise_on_any(faulty: DataFrame) -> None:
         raise BadPayloadError(f"{faulty.count()} faulty payloads, starting with {faults}")
 
 
-def pending_payloads(store: TableStore, payloads: DataFrame) -> DataFrame:
-    """The payloads that the store's ledger does not list yet."""
-    return unseen_payloads(payloads, store.read(LEDGER)) if store.has(LEDGER) else payloads
-
-
 def load_payloads(
     store: TableStore,
     payloads: DataFrame,
@@ -129,12 +132,14 @@ def load_payloads(
     order: LoadOrder = LoadOrder.SCRAPE_TIME,
 ) -> None:
     """Archive and load the payloads that the store has not seen."""
-    payloads = pending_payloads(store, payloads)
-    if store.has(LEDGER) and payloads.isEmpty():
-        return
-    archive_payloads(store, payloads)
-    with store.transaction() as transaction:
-        apply_payloads(TableWriter(transaction, options.load_time), payloads, order, options)
+    with Scratch(store.spark) as scratch:
+        pending = unseen_payloads(store, LEDGER, payloads, scratch)
+        if store.has(LEDGER) and pending.isEmpty():
+            logger.info("no new payloads")
+            return
+        archive_payloads(store, pending)
+        with store.transaction() as transaction:
+            apply_payloads(TableWriter(transaction, options.load_time), pending, order, options)
 
 
 def load_landed_batches(
@@ -151,8 +156,8 @@ def load_landed_batches(
     if days_per_commit < 1:
         raise ValueError("days_per_commit must be at least 1")
     landed_at = F.col("landed_at")
-    pending = pending_payloads(store, payloads).select(landed_at.cast("date")).distinct()
-    dates = sorted(row[0] for row in pending.collect())
+    pending = payloads.join(store.read(LEDGER), "payload_id", "left_anti")
+    dates = sorted(row[0] for row in pending.select(landed_at.cast("date")).distinct().collect())
     for start in range(0, len(dates), days_per_commit):
         group = dates[start : start + days_per_commit]
         logger.info("loading the payloads that landed from %s to %s", group[0], group[-1])

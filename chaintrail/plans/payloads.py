@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from chaintrail.functions.documents import (
     allow_repeated_keys,
-    json_text_type,
+    json_type,
     may_hold_inexact_number,
     parse_document,
     quote_numbers,
     unquote_numbers,
 )
-from chaintrail.operators.admission import unseen_payloads
 from chaintrail.operators.parsing import (
     TEXT_COLUMNS,
     parse_snapshots,
@@ -24,7 +23,7 @@ from chaintrail.operators.parsing import (
 )
 from chaintrail.operators.validation import payload_problems
 from chaintrail.plans.ingest import QUARANTINE
-from chaintrail.sources.archive import ARCHIVE, archive_name, archive_payloads
+from chaintrail.sources.archive import ARCHIVE, archive_name, archive_payloads, unseen_payloads
 from chaintrail.sources.catalog import read_table, spread
 from chaintrail.sources.store import TableStore, new_store
 from chaintrail.tables import METRICS, PAYLOADS, RUN
@@ -33,34 +32,38 @@ from chaintrail.tables import METRICS, PAYLOADS, RUN
 def explode_payloads(payloads: DataFrame) -> DataFrame:
     """One row per element of each JSON array, as JSON text whose numbers are exact."""
     allow_repeated_keys(payloads.sparkSession)
-    body, record = F.col("body"), F.col("record")
-    # Numbers that parsing would round travel as strings, behind a mark that no input can foresee.
+    body, kind, protect = F.col("body"), F.col("json_type"), F.col("protect")
+    # Numbers that a double would round travel as strings, behind a mark that no input can foresee.
     mark = uuid.uuid4().hex
-    protected = F.try_parse_json(quote_numbers(body, mark))
-    document = F.when(F.col("protect"), protected).otherwise(F.col("document"))
-    text = F.to_json("element")
+    # Elements are copied as text, which is several times faster than printing their variants.
+    elements = F.arrays_zip(
+        F.col("document").try_cast("array<variant>").alias("value"),
+        F.from_json(body, "array<string>").alias("copy"),
+    )
+    copy = F.col("element.copy")
+    record = (
+        F.when(kind.isin("string", "null"), F.to_json("element.value"))
+        .when(~protect, copy)
+        .when(kind == "number", F.replace(copy, F.lit(mark)))
+        .otherwise(unquote_numbers(copy, mark))
+    )
     return (
         payloads.withColumn("document", parse_document(body))
         .withColumn("protect", F.isnotnull("document") & may_hold_inexact_number(body))
-        .select("*", F.posexplode(document.try_cast("array<variant>")).alias("pos", "element"))
-        .withColumn("record", F.when(F.col("protect"), unquote_numbers(text, mark)).otherwise(text))
-        .select(
-            "payload_id",
-            *RUN,
-            "pos",
-            json_text_type(record).alias("json_type"),
-            F.array_size(F.json_object_keys(record)).alias("key_count"),
-            record,
-        )
+        .withColumn("body", F.when(protect, quote_numbers(body, mark)).otherwise(body))
+        .select("payload_id", *RUN, protect, F.posexplode(elements).alias("pos", "element"))
+        .withColumn("json_type", json_type(F.col("element.value")))
+        .withColumn("record", record)
+        .withColumn("key_count", F.array_size(F.array_distinct(F.json_object_keys("record"))))
+        .select("payload_id", *RUN, "pos", kind, "key_count", "record")
     )
 
 
 def quarantine_payloads(store: TableStore, payloads: DataFrame) -> DataFrame:
     """Set aside the faulty payloads that are not in quarantine yet, and return them as written."""
-    if store.has(QUARANTINE):
-        payloads = unseen_payloads(payloads, store.read(QUARANTINE))
-    faulty = select_parsed(parse_snapshots(payloads), "reason IS NOT NULL", *QUARANTINE.columns)
     with store.transaction() as transaction:
+        unseen = unseen_payloads(store, QUARANTINE, payloads, transaction.scratch)
+        faulty = select_parsed(parse_snapshots(unseen), F.isnotnull("reason"), *QUARANTINE.columns)
         written = transaction.append(QUARANTINE, faulty)
     return written.result()
 

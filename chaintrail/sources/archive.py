@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaintrail.functions.times import epoch_seconds, scrape_date
-from chaintrail.operators.admission import unseen_payloads
+from chaintrail.operators.joins import within_range_of
+from chaintrail.sources.scratch import Scratch
 from chaintrail.sources.store import TableStore
 from chaintrail.tables import PAYLOADS, Table, typed
 
@@ -19,14 +20,30 @@ ARCHIVE = Table(
 )
 
 
+def unseen_payloads(
+    store: TableStore, table: Table, payloads: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The payloads whose id is not in `table`.
+
+    The ids are compared on their own first. Bodies pass through a join only when some payload
+    really has been seen, and then only once.
+    """
+    if not store.has(table):
+        return payloads
+    ids = payloads.select("payload_id")
+    seen = within_range_of(store.read(table), ids, ids.columns)
+    repeats = ids.join(seen, "payload_id", "left_semi")
+    if repeats.isEmpty():
+        return payloads
+    return scratch.save(payloads.join(repeats, "payload_id", "left_anti"))
+
+
 def archive_payloads(store: TableStore, payloads: DataFrame) -> None:
     """Commit the payloads that the archive does not hold yet."""
-    if store.has(ARCHIVE):
-        payloads = unseen_payloads(payloads, store.read(ARCHIVE))
-        if payloads.isEmpty():
-            return
     with store.transaction() as transaction:
-        transaction.append(ARCHIVE, payloads.select(*PAYLOADS.columns, scrape_date()))
+        payloads = unseen_payloads(store, ARCHIVE, payloads, transaction.scratch)
+        if not (store.has(ARCHIVE) and payloads.isEmpty()):
+            transaction.append(ARCHIVE, payloads.select(*PAYLOADS.columns, scrape_date()))
 
 
 def archive_name(time: Column, prefix: str = "api", extension: str = "json") -> Column:

@@ -47,7 +47,8 @@ def _as_payloads(files: DataFrame) -> DataFrame:
         F.xxhash64(feed, seconds).alias("payload_id"),
         feed.alias("feed_id"),
         from_epoch_micros(seconds * SECOND).alias("scrape_time"),
-        as_utc(F.col("modificationTime")).alias("landed_at"),
+        # From the metadata, so that a filter on it skips files without opening them.
+        as_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
         F.col("content").cast("string").alias("body"),
         "_metadata.file_name",
     )

@@ -13,6 +13,7 @@ from __future__ import annotations
 import bisect
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -28,6 +29,8 @@ from chaintrail.sources.files import Folder
 from chaintrail.sources.scratch import Scratch, new_folder
 from chaintrail.tables import Table
 
+logger = logging.getLogger(__name__)
+
 COMMITS = "_commits"
 _CONCURRENT_WRITES = 8
 _FILE_NAME = "_metadata.file_name"
@@ -96,6 +99,8 @@ class TableStore:
         if commit != self.commit:
             number = self.commit_number + 1
             self.root.publish(_commit_file(number), json.dumps(asdict(commit), indent=1))
+            changed = [t for t, loads in commit.loads.items() if loads != self.commit.loads.get(t)]
+            logger.info("commit %d at %s changed %s", number, self.root.uri, ", ".join(changed))
             self.commit_number, self.commit = number, commit
 
     def consolidate(self, tables: Sequence[Table]) -> None:

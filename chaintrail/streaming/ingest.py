@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chaintrail.operators.admission import LoadOrder
-from chaintrail.plans.ingest import LoadOptions, apply_payloads, pending_payloads
+from chaintrail.plans.ingest import LEDGER, LoadOptions, apply_payloads
 from chaintrail.plans.writers import TableWriter
-from chaintrail.sources.archive import archive_payloads
+from chaintrail.sources.archive import archive_payloads, unseen_payloads
 from chaintrail.sources.catalog import stack_stored, stream_table
-from chaintrail.sources.store import TableStore, Transaction
+from chaintrail.sources.store import Transaction
 from chaintrail.streaming.sink import StoreSink, run_to_end
 from chaintrail.tables import PAYLOADS
 
@@ -25,14 +25,11 @@ def start_ingest(payloads: DataFrame, sink: StoreSink, with_history: bool = True
     """
     options = LoadOptions(with_history=with_history, on_error="skip")
 
-    def archive(store: TableStore, batch: DataFrame) -> DataFrame:
-        archive_payloads(store, batch)
-        return pending_payloads(store, batch)
-
     def load(transaction: Transaction, batch: DataFrame) -> None:
-        apply_payloads(TableWriter(transaction), batch, LoadOrder.LANDING_TIME, options)
+        pending = unseen_payloads(transaction.store, LEDGER, batch, transaction.scratch)
+        apply_payloads(TableWriter(transaction), pending, LoadOrder.LANDING_TIME, options)
 
-    return sink.start(payloads, load, prepare=archive)
+    return sink.start(payloads, load, before=archive_payloads)
 
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,7 @@ DELIVERIES = Table(
     typed(*RUN, "landed_at", "payload_id", digest="string", delivery_count="bigint"),
     key=_COPIES,
 )
+TABLES = (FEED_HEALTH, DAILY_UPTIME, BODIES, DELIVERIES)
 
 
 def start_feed_health(payloads: DataFrame, sink: StoreSink) -> StreamingQuery:

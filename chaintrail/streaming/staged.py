@@ -53,6 +53,7 @@ ALGO_ACTIVITY = Table(
     ),
     key=["window_start", "algo"],
 )
+TABLES = (NEW_VERSIONS, ENRICHED, SEEN_CURRENCIES, COUNTED_STATUS, ALGO_ACTIVITY)
 
 
 def start_new_versions(staged: DataFrame, history: DataFrame, sink: StoreSink) -> StreamingQuery:

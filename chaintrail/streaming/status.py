@@ -42,12 +42,13 @@ NEWEST = Table("newest_snapshots", typed(*_SNAPSHOT), key=FEED)
 LIVE_LATEST = Table(
     "live_status_latest", typed(*SERIES, "payload_id", "scrape_time", *METRICS), key=SERIES
 )
+TABLES = (SNAPSHOTS, LIVE_LOG, NEWEST, LIVE_LATEST)
 
 
 def _usable_snapshots(batch: DataFrame) -> DataFrame:
     records = F.transform("records", lambda record: record.dropFields("name", "algo"))
     parsed = parse_snapshots(spread(batch.where("scrape_time IS NOT NULL")))
-    return select_parsed(parsed, "status_ok", *_SNAPSHOT, records.alias("records"))
+    return select_parsed(parsed, F.col("status_ok"), *_SNAPSHOT, records.alias("records"))
 
 
 def _neighbourhood(known: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from chaintrail.plans.ingest import LEDGER, QUARANTINE
 from chaintrail.plans.maintenance import COMPACT_LOG
 from chaintrail.sources.catalog import stack_stored
 from chaintrail.streaming import sql as streaming_sql
-from chaintrail.streaming.staged import NEW_VERSIONS
 from chaintrail.tables import CURRENCY, HISTORY, LATEST, LOG
 from tests.support import assert_same_rows, coin, reopened, run_sql, values_of
 
@@ -76,10 +75,13 @@ def test_housekeeping_commands(run, store, root, small_dir, tmp_path, capsys):
     assert_same_rows(reopened(store).read(COMPACT_LOG), run_sql(small_dir, sql.LOG_COMPACTION))
 
 
-def test_watch(run, store, root, small_dir, tmp_path):
-    assert run("watch", "new-versions", "--data", small_dir, *root, "--checkpoint", tmp_path) == 0
+def test_watch_and_show(spark, run, root, small_dir, tmp_path):
+    checkpoint, output = ["--checkpoint", tmp_path / "checkpoint"], str(tmp_path / "output")
+    assert run("show", "new_versions", *root) == 1
+    assert run("watch", "new-versions", "--data", small_dir, *root, *checkpoint) == 0
+    assert run("show", "new_versions", *root, "--output", output) == 0
     expected = run_sql(small_dir, streaming_sql.STREAM_NEW_VERSIONS)
-    assert_same_rows(reopened(store).read(NEW_VERSIONS), expected)
+    assert_same_rows(spark.read.parquet(output), expected)
 
 
 def test_only_some_reports_take_a_symbol(run, small_dir, capsys):

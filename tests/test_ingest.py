@@ -149,7 +149,7 @@ def test_a_stopped_and_repeated_load_equals_loading_one_by_one(store, with_histo
         assert store.commit_number == 2
     model = SequentialLoader(sorted(RANDOM_PAYLOADS, key=by_scrape_time), with_history)
     assert_store_equals(store, model)
-    assert store.has(HISTORY) == with_history
+    assert all(map(store.has, STORED_TABLES))
     assert store.read(ARCHIVE).count() == len(RANDOM_PAYLOADS)
 
 

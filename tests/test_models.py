@@ -67,6 +67,7 @@ def test_imputation_beats_a_constant_ratio_on_held_out_coins(log):
 
 def test_held_out_rates_do_not_influence_estimates(log):
     altered = distorted(log, is_held_out(F.col("symbol")), "hash_rate", "avg_hash_rate")
+    altered = altered.repartition(5)
     assert_same_rows(*(estimate_hash_rates(rows).drop("hash_rate") for rows in (log, altered)))
 
 

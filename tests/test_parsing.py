@@ -38,6 +38,7 @@ BODIES = [
     *(VALID + tail for tail in ("", "\n", "x", "]", ",1", VALID, ',"end"]')),
     "﻿" + VALID,
     VALID[:-9],
+    '[0.1, 1234567890123.4, -0.0000000000001, 123456789012345678901234567890123456789012, "{}"]',
     '[null, 1, -2.5e3, "a", true, [], [{"a": 1}], {}]',
     VALID.replace("{", '{"reward": "bad", "symbol": 4, "x": {"k": 1, "k": 2}, '),
     VALID.replace("}", ', "reward": "bad"}'),
