@@ -26,6 +26,8 @@ from chaintrail.tables import LOG, METRICS, READING, SERIES
 _NORMAL_SQUARED_DISTANCE = 20.52
 # Moves of about 1% are always ordinary, even in a metric that hardly ever changes.
 _VARIANCE_FLOOR = 1e-4
+# Blocks arrive at random. This keeps one standard deviation of that luck below a move of 10%.
+_LUCK_ALLOWANCE = 10
 
 
 @dataclass(frozen=True)
@@ -85,8 +87,9 @@ def metric_moves(log: DataFrame) -> DataFrame:
         if metric != "current_blocks":
             return change / F.sqrt(1 + pause)
         expected = pause * F.expr("try_divide(last.level - first.level, last.day - first.day)")
-        chance = F.sqrt(F.abs(expected) + 1)
-        return F.asinh((change - expected) / (F.abs(expected) + 10 * chance))
+        luck = _LUCK_ALLOWANCE * F.sqrt(F.abs(expected) + 1)
+        surplus = (change - expected) / (F.abs(expected) + luck)
+        return F.signum(surplus) * F.log1p(F.abs(surplus))
 
     return compared.select(*READING, *(move(m).alias(m) for m in METRICS)).fillna(0.0, METRICS)
 

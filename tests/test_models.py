@@ -164,10 +164,15 @@ def test_planted_faults_get_the_highest_anomaly_scores(log):
 
 
 @pytest.mark.parametrize("output", MODELS)
-def test_odd_constant_and_empty_logs_give_finite_results(spark, output):
+def test_odd_constant_extreme_and_empty_logs_give_finite_results(spark, output):
     constant = {"feed_id": 1, "symbol": "B", "difficulty": "2", "hash_rate": "5"}
     steady = [constant | {"scrape_time": at(24 * day)} for day in range(20)]
-    for rows in (random_tables(seed=8)[LOG], steady):
+    extremes = [
+        {"current_blocks": 2**63 - 1, "difficulty": "9" * 20, "hash_rate": "1"},
+        {"current_blocks": -(2**63), "difficulty": "1e-18", "hash_rate": "9" * 38},
+    ]
+    wild = [row | extremes[day % 2] for day, row in enumerate(steady[:19])]
+    for rows in (random_tables(seed=8)[LOG], steady, wild):
         values = values_of(MODELS[output](frame(spark, LOG, rows)), output)
         assert values
         assert all(0 <= value < math.inf for value in values)
