@@ -57,7 +57,7 @@ def consensus(log: DataFrame, min_feeds: int = 3) -> DataFrame:
     sizing = log.select(*SERIES, scrape_date(), F.col("difficulty").alias("close"))
     by_close = Timeline.of(sizing, coin_day, ["close", *FEED])
     return (
-        with_lower_median(by_close, daily_closes(log, "difficulty"))
+        with_lower_median(by_close, by_close.computed_once(daily_closes(log, "difficulty")))
         .groupBy(*coin_day)
         .agg(
             F.count("*").alias("feed_count"),

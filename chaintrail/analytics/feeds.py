@@ -45,8 +45,9 @@ def frozen_spells(payloads: DataFrame, min_payloads: int = 3) -> DataFrame:
     """
     timed = payloads.where("scrape_time IS NOT NULL")
     digests = timed.select("payload_id", *RUN, F.sha2("body", 256).alias("digest"))
+    feeds = Timeline.of(timed, FEED)
     return (
-        stretches(Timeline.of(timed, FEED), first_deliveries(digests), ["digest"])
+        stretches(feeds, feeds.computed_once(first_deliveries(digests)), ["digest"])
         .where(F.isnotnull("digest") & (F.col("row_count") >= min_payloads))
         .selectExpr(
             *FEED,

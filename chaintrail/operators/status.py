@@ -15,15 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintrail.operators.joins import splittable_join
-from chaintrail.operators.timeline import Timeline, previous
+from chaintrail.operators.timeline import Save, Timeline, previous
+from chaintrail.sources.scratch import materialize
 from chaintrail.tables import FEED, METRICS, READING, RUN
 
 
-def link_runs(runs: DataFrame, timeline: Timeline | None = None) -> DataFrame:
+def link_runs(
+    runs: DataFrame, timeline: Timeline | None = None, save: Save = materialize
+) -> DataFrame:
     """Each run's feed and time, with the `previous_time` of its feed, null for the first."""
     timeline = timeline or Timeline.of(runs, FEED)
     linked = timeline.scan(runs, previous_time=previous(F.col("scrape_time")))
-    return linked.select(*RUN, "previous_time")
+    return timeline.computed_once(linked.select(*RUN, "previous_time"), save)
 
 
 def first_runs(runs: DataFrame) -> DataFrame:

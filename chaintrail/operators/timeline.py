@@ -20,10 +20,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chaintrail.operators.slices import Slices, find_slices
+from chaintrail.sources.scratch import materialize
 
 BY_SCRAPE_TIME = ("scrape_time",)
 
 Aggregate = Callable[[Column], Column]
+Save = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -189,6 +191,10 @@ class Timeline:
         """The same order, starting anew in each value of the calendar column `period`."""
         return replace(self, keys=[*self.keys, period])
 
+    def computed_once(self, rows: DataFrame, save: Save = materialize) -> DataFrame:
+        """`rows`, saved if there are heavy keys, since sliced scans read their input twice."""
+        return save(rows) if self.has_heavy_keys else rows
+
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan.
 

@@ -89,9 +89,7 @@ def apply_payloads(
     """Parse payloads once, and write all that loading them one by one in `order` would leave."""
     scratch, queue = writer.transaction.scratch, load_queue(payloads, order)
     snapshots = parse_snapshots(spread(payloads), options.with_history)
-    if queue.has_heavy_keys:
-        # Judging reads a heavy feed twice, which must not mean parsing it twice.
-        snapshots = scratch.save(snapshots)
+    snapshots = queue.computed_once(snapshots, scratch.save)
     judged = scratch.save(judge_payloads(queue, snapshots, writer.stored(FEED_PROGRESS)))
 
     faulty = judged.where("reason IS NOT NULL")

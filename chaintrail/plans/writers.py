@@ -69,7 +69,8 @@ class TableWriter:
 
     def apply_status(self, feeds: Timeline, runs: DataFrame, rows: DataFrame) -> Future[DataFrame]:
         """Append changes to the log and replace the latest rows. Gives the rows that it logged."""
-        changes = change_log(rows, link_runs(runs, feeds), self.stored(LATEST))
+        links = link_runs(runs, feeds, self.transaction.scratch.save)
+        changes = change_log(rows, links, self.stored(LATEST))
         logged = self.add(LOG, stamp_times(changes, self.load_time))
         self.replace_latest(rows, last_runs(runs))
         return logged

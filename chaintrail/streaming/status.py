@@ -61,10 +61,10 @@ def _neighbourhood(known: DataFrame, arrived: DataFrame) -> DataFrame:
 
 def _correct_log(transaction: Transaction, batch: DataFrame) -> None:
     """Compute the log rows of the arrived runs and of their successors anew."""
-    store = transaction.store
+    store, save = transaction.store, transaction.scratch.save
     arrived = transaction.append(SNAPSHOTS, _usable_snapshots(batch)).result()
     runs = arrived.select(*RUN).union(_neighbourhood(store.read(SNAPSHOTS), arrived)).distinct()
-    links = transaction.scratch.save(links_affected_by(link_runs(runs), arrived))
+    links = save(links_affected_by(link_runs(runs, save=save), arrived))
 
     needed = links.selectExpr(*FEED, "explode(array(scrape_time, previous_time)) AS scrape_time")
     snapshots = arrived.union(rows_of(store.read_period(SNAPSHOTS, needed), needed))

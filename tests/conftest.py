@@ -14,7 +14,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "chaintrail-tests",
         {
-            "spark.master": "local[*]",
+            # Two attempts per task, so that tests can make a first attempt fail.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

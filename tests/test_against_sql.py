@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,47 +11,47 @@ from chaintrail.operators.slices import SLICE_ROWS_SETTING
 from tests.generated import random_tables
 from tests.support import assert_same_rows, run_sql, settings, write_tables
 
+# Makes small data take the paths of large data: keys are heavy, and joins shuffle.
+AS_IF_LARGE = {SLICE_ROWS_SETTING: 4, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def stated_queries():
-    """Each public SQL constant that is named after a function of its package."""
+    """Each function that has an SQL constant of its name in its package, with that SQL."""
     for package in (plans, analytics, streaming):
         statements = vars(importlib.import_module(f"{package.__name__}.sql"))
         for entry in pkgutil.iter_modules(package.__path__):
             module = importlib.import_module(f"{package.__name__}.{entry.name}")
             for name, query in vars(module).items():
-                if getattr(query, "__module__", None) == module.__name__:
-                    if not name.startswith("_") and name.upper() in statements:
-                        yield pytest.param(query, statements[name.upper()], id=name)
+                own = getattr(query, "__module__", None) == module.__name__
+                if own and not name.startswith("_") and name.upper() in statements:
+                    yield pytest.param(query, statements[name.upper()], id=name)
 
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def kind(request):
+    return request.param
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), random_tables(seed=1))
+def data_dir(kind, medium_dir, tmp_path_factory):
+    if kind == "sample":
+        return medium_dir
+    tables = random_tables(seed=1) if kind == "awkward" else {}
+    return write_tables(tmp_path_factory.mktemp(kind), tables)
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
-
-
-def check(spark, query, sql, data_dir):
-    result, expected = query(spark, data_dir), run_sql(data_dir, sql)
-    assert result.columns == expected.column_names
+def results(request, spark, kind, data_dir):
+    """The selected queries, run side by side, since each leaves most cores idle."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(item.callspec.params["query"] for item in tests)
+    with settings(spark, AS_IF_LARGE if kind == "awkward" else {}), ThreadPoolExecutor(4) as pool:
+        return {q: pool.submit(lambda query: query(spark, data_dir).toArrow(), q) for q in selected}
+
+
+@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
+def test_same_rows(results, kind, data_dir, query, sql):
+    result, expected = results[query].result(), run_sql(data_dir, sql)
+    assert result.column_names == expected.column_names
+    assert expected.num_rows or kind == "empty"
     assert_same_rows(result, expected)
-    return expected.num_rows
-
-
-def test_sample_tables(spark, query, sql, medium_dir):
-    assert check(spark, query, sql, medium_dir) > 0
-
-
-def test_awkward_rows_with_heavy_keys_and_shuffled_joins(spark, query, sql, awkward_dir):
-    with settings(spark, {SLICE_ROWS_SETTING: 4, "spark.sql.autoBroadcastJoinThreshold": -1}):
-        assert check(spark, query, sql, awkward_dir) > 0
-
-
-def test_empty_tables(spark, query, sql, empty_dir):
-    check(spark, query, sql, empty_dir)
