@@ -117,9 +117,9 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild a store's tables from its archive, with late payloads in their place."""
+    """Replace a store's tables by what the payloads in --data alone give."""
     store = TableStore(spark, args.root)
-    ingest.rebuild_tables(store, read_table(spark, args.root, ARCHIVE), _options(args))
+    ingest.rebuild_tables(store, read_table(spark, args.data, PAYLOADS), _options(args))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -224,7 +224,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], list[str]]
         _catch_up,
         [*_PAYLOAD_SOURCE, "--root", "--start-from", *_LOADING, "--days-per-commit"],
     ),
-    "rebuild": (_rebuild, ["--root", *_LOADING]),
+    "rebuild": (_rebuild, ["--data", "--root", *_LOADING]),
     "stream": (_stream, [*_PAYLOAD_SOURCE, *_STREAMING, "--start-from", "--no-history"]),
     "watch": (_watch, ["view", "--data", *_STREAMING]),
     "load-currencies": (

@@ -9,6 +9,7 @@ snapshots at once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -20,54 +21,66 @@ from chaintrail.operators.timeline import Timeline
 from chaintrail.tables import ATTRIBUTES, SERIES, VERSION
 
 
-def differs(stored: Column, incoming: Column) -> Column:
+def differs(stored: Column, incoming: Column, attributes: Sequence[str] = ATTRIBUTES) -> Column:
     """Whether a struct of attributes overwrites a stored one. Null counts as false."""
-    return reduce(or_, (stored[column] != incoming[column] for column in ATTRIBUTES))
+    return reduce(or_, (stored[column] != incoming[column] for column in attributes))
 
 
-def _packed(rows: DataFrame, name: str, columns: list[str]) -> DataFrame:
-    return rows.select(*SERIES, F.struct(*columns).alias(name))
-
-
-def changed_currencies(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
+def changed_currencies(
+    stored: DataFrame,
+    snapshot: DataFrame,
+    keys: list[str] = SERIES,
+    attributes: Sequence[str] = ATTRIBUTES,
+) -> DataFrame:
     """The snapshot's rows that overwrite a stored row."""
-    both = snapshot.join(_packed(stored, "stored", ATTRIBUTES), SERIES)
-    return both.where(differs(F.col("stored"), F.struct(*ATTRIBUTES))).drop("stored")
+    both = snapshot.join(stored.select(*keys, F.struct(*attributes).alias("stored")), keys)
+    return both.where(differs(F.col("stored"), F.struct(*attributes), attributes)).drop("stored")
 
 
-def new_currencies(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
+def new_currencies(stored: DataFrame, snapshot: DataFrame, keys: list[str] = SERIES) -> DataFrame:
     """The snapshot's rows whose symbol its feed has not stored yet."""
-    return snapshot.join(stored, SERIES, "left_anti")
+    return snapshot.join(stored, keys, "left_anti")
 
 
-def new_versions(history: DataFrame, versions: DataFrame) -> DataFrame:
+def new_versions(history: DataFrame, versions: DataFrame, keys: list[str] = VERSION) -> DataFrame:
     """The versions that the history does not hold yet."""
-    return versions.join(history, VERSION, "left_anti")
+    return versions.join(history, keys, "left_anti")
 
 
-def merge_actions(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Per series of either side, what merging does: 'insert', 'update', 'keep' or 'absent'.
+def merge_actions(
+    stored: DataFrame,
+    snapshot: DataFrame,
+    keys: list[str] = SERIES,
+    attributes: Sequence[str] = ATTRIBUTES,
+) -> DataFrame:
+    """Per key of either side, what merging does: 'insert', 'update', 'keep' or 'absent'.
 
     The `stored`, `incoming` and `merged` rows are structs of the stored table's other columns.
     """
-    content = [column for column in stored.columns if column not in SERIES]
+    content = F.struct(*(column for column in stored.columns if column not in keys))
     old, new = F.col("stored"), F.col("incoming")
     action = (
         F.when(old.isNull(), "insert")
         .when(new.isNull(), "absent")
-        .when(differs(old, new), "update")
+        .when(differs(old, new, attributes), "update")
         .otherwise("keep")
     )
     return (
-        _packed(stored, "stored", content)
-        .join(_packed(snapshot, "incoming", content), SERIES, "full")
-        .withColumns({"action": action, "merged": _merge(old, new)})
+        stored.select(*keys, content.alias("stored"))
+        .join(snapshot.select(*keys, content.alias("incoming")), keys, "full")
+        .withColumn("action", action)
+        .withColumn("merged", F.when(F.col("action").isin("insert", "update"), new).otherwise(old))
     )
 
 
-def upsert_snapshot(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
+def upsert_snapshot(
+    stored: DataFrame,
+    snapshot: DataFrame,
+    keys: list[str] = SERIES,
+    attributes: Sequence[str] = ATTRIBUTES,
+) -> DataFrame:
     """The dimension after merging one snapshot per feed, which has the same columns."""
-    return merge_actions(stored, snapshot).select(*SERIES, "merged.*")
+    return merge_actions(stored, snapshot, keys, attributes).select(*keys, "merged.*")
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:

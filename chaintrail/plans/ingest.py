@@ -170,6 +170,7 @@ def rebuild_tables(
 ) -> None:
     """Replace the tables by what the archive alone gives, with late payloads in their place.
 
+    Rows that did not come from the archive, such as those a store was started from, are not kept.
     Until the single commit at the end, readers see the earlier tables.
     """
     with store.transaction() as transaction:

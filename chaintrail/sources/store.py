@@ -181,11 +181,10 @@ class Transaction:
             affected = stored.where(F.col("file_name").isin(files))
             self.append(table, splittable_join(affected, keys, keys.columns, "left_anti"))
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows in place of committed ones with the same key, and return them as written."""
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Add rows in place of committed ones with the same key."""
         written = self.append(table, rows).result()
         self.delete(table, written.select(*table.key))
-        return written
 
     def record_progress(self, stream_id: str, batch_id: int) -> None:
         """Note, in the same commit as its rows, that a stream's batch has been applied."""

@@ -37,7 +37,7 @@ def test_from_landed_files_to_a_report(spark, run, store, root, tmp_path):
     assert run("stream", *source, "--checkpoint", tmp_path / "checkpoint") == 0
     assert values_of(reopened(store).read(LEDGER), "outcome") == ["loaded", "loaded", "stale"]
 
-    assert run("rebuild", *root) == 0
+    assert run("rebuild", "--data", store.root.uri, *root) == 0
     output = str(tmp_path / "halvings")
     assert run("report", "reward_halvings", "--data", store.root.uri, "--output", output) == 0
     assert values_of(spark.read.parquet(output), "new_reward") == [25, 50]

@@ -5,7 +5,7 @@ from itertools import product
 import pytest
 
 from chaintrail.operators.admission import with_lateness
-from chaintrail.operators.currency import upsert_snapshots
+from chaintrail.operators.currency import changed_currencies, upsert_snapshot, upsert_snapshots
 from chaintrail.operators.slices import SLICE_ROWS_SETTING
 from chaintrail.operators.status import change_log, link_runs
 from chaintrail.operators.timeline import Timeline
@@ -67,6 +67,17 @@ def test_every_short_sequence_of_attributes_with_nulls(spark, rows_per_chunk):
     assert values_of(merged, "feed_id", "name", "algo", "scrape_time") == expected
 
 
+def test_a_merge_can_compare_chosen_attributes_only(spark):
+    def coins(*versions):
+        rows = [dict(zip(("symbol", "name", "algo"), version, strict=True)) for version in versions]
+        return frame(spark, CURRENCY, rows)
+
+    stored, snapshot = coins("Aax", "Bbx"), coins("Acx", "Bdy")
+    chosen = {"keys": ["symbol"], "attributes": ["algo"]}
+    assert values_of(changed_currencies(stored, snapshot, **chosen), "symbol") == ["B"]
+    assert values_of(upsert_snapshot(stored, snapshot, **chosen), "name") == ["a", "d"]
+
+
 @pytest.mark.parametrize("with_history", [True, False])
 def test_currency_loads_can_be_split_stopped_and_repeated(spark, store, data_dir, with_history):
     staged = read_table(spark, data_dir, CURRENCY_STAGING)
