@@ -181,11 +181,10 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
     _deliver(maintenance.repair_skipped_runs(TableStore(spark, args.root), rows), args)
 
 
-def _consolidate(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files of many loads, and list the folders that are no longer used."""
-    store = TableStore(spark, args.root)
-    store.consolidate(STORE_TABLES)
-    print(*store.unused_folders(), sep="\n")
+def _list_unused(spark: SparkSession, args: Namespace) -> None:
+    """List a store's folders that no table uses any more."""
+    for folder in TableStore(spark, args.root).unused_folders():
+        print(folder)
 
 
 def _compact_log(spark: SparkSession, args: Namespace) -> None:
@@ -236,7 +235,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], list[str]]
     "unpack": (_unpack, ["--data", "--target"]),
     "validate": (_validate, [*_PAYLOAD_SOURCE, "--root", "--output"]),
     "repair": (_repair, ["--data", "--root", "--output"]),
-    "consolidate": (_consolidate, ["--root"]),
+    "list-unused": (_list_unused, ["--root"]),
     "compact-log": (_compact_log, ["--data", "--root"]),
     "export": (_export, ["--data", "--url", "--user", "--output"]),
     "show": (_show, ["table", "--root", "--output"]),

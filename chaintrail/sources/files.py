@@ -36,6 +36,10 @@ class Folder:
     def is_file(self, name: str) -> bool:
         return self._fs.isFile(self._entry(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._fs.getContentSummary(self._entry(name)).getLength()
+
     def names_in(self, name: str) -> list[str]:
         return [status.getPath().getName() for status in self._fs.listStatus(self._entry(name))]
 

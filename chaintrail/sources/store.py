@@ -15,7 +15,7 @@ import copy
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -32,19 +32,25 @@ from chaintrail.tables import Table
 logger = logging.getLogger(__name__)
 
 COMMITS = "_commits"
+
+# When a table has this many loads below this size, they are merged. So frequent small commits don't
+# slow readers down, and no merge handles more than the product of the two.
+MAX_SMALL_LOADS = 16
+SMALL_LOAD_BYTES = 64 * 2**20
+
 _CONCURRENT_WRITES = 8
-_FILE_NAME = "_metadata.file_name"
+_UNMEASURED = -1
 
 
 @dataclass
 class Commit:
     """The content of a commit file.
 
-    `loads` lists each table's folders, `retired` the files in them that a delete has rewritten,
-    and `progress` the last batch that each stream has applied.
+    `loads` has each table's folders with their sizes, `retired` the files in each folder that a
+    delete has rewritten, and `progress` the last batch that each stream has applied.
     """
 
-    loads: dict[str, list[str]] = field(default_factory=dict)
+    loads: dict[str, dict[str, int]] = field(default_factory=dict)
     retired: dict[str, list[str]] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
 
@@ -73,21 +79,24 @@ class TableStore:
         """The table's committed rows; none if it was never written."""
         if not self.has(table):
             return table.empty(self.spark)
-        return self.read_with_file_names(table).select(table.columns)
+        return self.read_loads(table, self.commit.loads[table.name]).select(table.columns)
 
     def read_period(self, table: Table, batch: DataFrame) -> DataFrame:
         """The table's committed rows within the span of `scrape_time` that `batch` covers."""
         rows = self.read(table)
         return within_range_of(rows, batch, ["scrape_time"]) if self.has(table) else rows
 
-    def read_with_file_names(self, table: Table) -> DataFrame:
-        """The committed rows of a written table, each with the `file_name` that holds it."""
+    def read_loads(self, table: Table, loads: Collection[str]) -> DataFrame:
+        """The committed rows in some of a table's loads, with their `load` and `file_name`."""
         base = self.root.path(table.name)
-        folders = [f"{base}/{load}" for load in self.commit.loads[table.name]]
-        rows = self.spark.read.schema(table.ddl).option("basePath", base).parquet(*folders)
-        if retired := self.commit.retired.get(table.name):
-            rows = rows.where(~F.col(_FILE_NAME).isin(retired))
-        return rows.select(*table.columns, _FILE_NAME)
+        reader = self.spark.read.schema(table.ddl).option("basePath", base)
+        rows = reader.parquet(*(f"{base}/{load}" for load in loads)).select(
+            *table.columns,
+            F.regexp_extract("_metadata.file_path", ".*/(load=[^/]+)/", 1).alias("load"),
+            "_metadata.file_name",
+        )
+        retired = [file for load in loads for file in self.commit.retired.get(load, [])]
+        return rows.where(~F.col("file_name").isin(retired)) if retired else rows
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -99,17 +108,10 @@ class TableStore:
         if commit != self.commit:
             number = self.commit_number + 1
             self.root.publish(_commit_file(number), json.dumps(asdict(commit), indent=1))
-            changed = [t for t, loads in commit.loads.items() if loads != self.commit.loads.get(t)]
-            logger.info("commit %d at %s changed %s", number, self.root.uri, ", ".join(changed))
             self.commit_number, self.commit = number, commit
-
-    def consolidate(self, tables: Sequence[Table]) -> None:
-        """Rewrite tables that many commits have added to as one load each, in well-sized files."""
-        with self.transaction() as transaction:
-            for table in tables:
-                if len(self.commit.loads.get(table.name, [])) > 1:
-                    clustering = [*table.partition_by, *table.sort_by][:1]
-                    transaction.replace(table, self.read(table).hint("rebalance", *clustering))
+            names = ", ".join(sorted(table.name for table in transaction.tables))
+            logger.info("commit %d at %s wrote %s", number, self.root.uri, names)
+            self._merge_small_loads(transaction.tables)
 
     def unused_folders(self) -> list[str]:
         """The loads that were replaced or never committed.
@@ -122,6 +124,15 @@ class TableStore:
             for load in sorted(set(self.root.names_in(table)) - set(loads))
         ]
 
+    def _merge_small_loads(self, tables: Collection[Table]) -> None:
+        for table in tables:
+            sizes = self.commit.loads[table.name]
+            small = [load for load, size in sizes.items() if size < SMALL_LOAD_BYTES]
+            if len(small) >= MAX_SMALL_LOADS:
+                rows = self.read_loads(table, small).hint("rebalance", *table.partition_by)
+                with self.transaction() as transaction:
+                    transaction.replace(table, rows, small)
+
     def _newest_commit_number(self) -> int:
         """Commits are numbered from 1 without gaps, so bisection spares listing them all."""
 
@@ -140,6 +151,7 @@ class Transaction:
     def __init__(self, store: TableStore, scratch: Scratch, pool: ThreadPoolExecutor):
         self.store = store
         self.scratch = scratch
+        self.tables: set[Table] = set()
         self._pool = pool
         self._commit = copy.deepcopy(store.commit)
         self._writes: list[Future[DataFrame]] = []
@@ -149,15 +161,20 @@ class Transaction:
         """Add rows. The future gives them as written, for changes that depend on them."""
         load = f"load={self.store.commit_number + 1:010d}-{uuid.uuid4().hex[:12]}"
         path = self.store.root.path(f"{table.name}/{load}")
-        self._commit.loads.setdefault(table.name, []).append(load)
+        self.tables.add(table)
+        self._commit.loads.setdefault(table.name, {})[load] = _UNMEASURED
         write = inheritable_thread_target(self.store.spark)(self._write)
         self._writes.append(self._pool.submit(write, table, rows, path))
         return self._writes[-1]
 
-    def replace(self, table: Table, rows: DataFrame) -> Future[DataFrame]:
-        """Make `rows` the table's whole content."""
-        self._commit.loads.pop(table.name, None)
-        self._commit.retired.pop(table.name, None)
+    def replace(
+        self, table: Table, rows: DataFrame, loads: Collection[str] | None = None
+    ) -> Future[DataFrame]:
+        """Put `rows` in place of the table's whole content, or of some of its loads."""
+        present = self._commit.loads.get(table.name, {})
+        for load in list(present) if loads is None else loads:
+            del present[load]
+            self._commit.retired.pop(load, None)
         self._reduced.add(table)
         return self.append(table, rows)
 
@@ -172,13 +189,15 @@ class Transaction:
         self._reduced.add(table)
         if not self.store.has(table):
             return
-        stored = self.store.read_with_file_names(table)
+        stored = self.store.read_loads(table, self.store.commit.loads[table.name])
         candidates = within_range_of(stored, keys, keys.columns)
         hits = splittable_join(candidates, keys, keys.columns, "left_semi")
-        # At most one name per file of the table, which Spark has already listed to plan the scan.
-        if files := sorted(row.file_name for row in hits.select("file_name").distinct().collect()):
-            self._commit.retired.setdefault(table.name, []).extend(files)
-            affected = stored.where(F.col("file_name").isin(files))
+        # At most one row per file of the table, which Spark has already listed to plan the scan.
+        files = hits.select("load", "file_name").distinct().collect()
+        for load, name in files:
+            self._commit.retired.setdefault(load, []).append(name)
+        if files:
+            affected = stored.where(F.col("file_name").isin([name for _, name in files]))
             self.append(table, splittable_join(affected, keys, keys.columns, "left_anti"))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
@@ -194,6 +213,9 @@ class Transaction:
         """Wait for all writes, raising the first failure, and describe the resulting tables."""
         for write in self._writes:
             write.result()
+        for table, sizes in self._commit.loads.items():
+            new = [load for load, size in sizes.items() if size == _UNMEASURED]
+            sizes.update({load: self.store.root.size(f"{table}/{load}") for load in new})
         return self._commit
 
     def _write(self, table: Table, rows: DataFrame, path: str) -> DataFrame:

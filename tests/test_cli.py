@@ -55,7 +55,7 @@ def test_staged_loads(run, store, root, small_dir):
     for command in ("load-currencies", "load-status"):
         assert run(command, "--data", small_dir, "--start-from", small_dir, *root) == 0
     assert run("repair", "--data", small_dir, *root) == 0
-    assert run("consolidate", *root) == 0
+    assert run("list-unused", *root) == 0
     loaded = {sql.CURRENCY_LOAD: [CURRENCY, HISTORY], sql.STATUS_LOAD: [LOG, LATEST]}
     for statement, tables in loaded.items():
         assert_same_rows(stack_stored(reopened(store), tables), run_sql(small_dir, statement))
