@@ -163,6 +163,66 @@ def test_planted_faults_get_the_highest_anomaly_scores(log):
     assert (rows.main_metric[rows.planted] == "hash_rate").mean() > 0.9
 
 
+def coin_history(symbol, levels, seconds_per_block=60):
+    """Daily rows with the given log difficulties, and at noon a row with unusable metrics."""
+    for day, level in enumerate(levels):
+        series = {"feed_id": 1, "symbol": symbol}
+        yield series | {
+            "scrape_time": at(24 * day),
+            "current_blocks": day * 86_400 // seconds_per_block,
+            "difficulty": f"{math.exp(level):.12f}",
+            "hash_rate": int(math.exp(level) * 1e12 / seconds_per_block),
+        }
+        yield series | {"scrape_time": at(24 * day + 12), "difficulty": "-1", "hash_rate": 0}
+
+
+def test_imputation_recovers_the_rate_of_an_unseen_block_time(spark):
+    block_times = {"A": 600, "B": 30, "C": 60}
+    rows = [row for s, time in block_times.items() for row in coin_history(s, [1, 2, 1], time)]
+    estimates = rows_of(estimate_hash_rates(frame(spark, LOG, rows)).where("held_out"))
+    assert len(estimates) == 3
+    for row in estimates:
+        assert row["estimated_hash_rate"] == pytest.approx(float(row["hash_rate"]), rel=0.001)
+
+
+def test_forecasts_continue_steady_trends(spark):
+    trends = {"up": 0.03, "down": -0.02, "": 0.0, "slow": 0.01}
+    rows = [row for s, trend in trends.items() for row in coin_history(s, trend * np.arange(20))]
+    forecasts = rows_of(forecast.backtest(frame(spark, LOG, rows)))
+    assert len(forecasts) == 7 * len(trends)
+    for row in forecasts:
+        assert row["forecast"] == pytest.approx(float(row["close_difficulty"]), rel=0.003)
+
+
+@pytest.mark.parametrize("warning_sign", [-0.1, 0.1])
+def test_risks_follow_whatever_preceded_earlier_delistings(spark, warning_sign):
+    coins = {f"gone{n}": warning_sign * np.arange(14 + n) for n in range(3)}
+    coins |= {f"steady{n}": np.zeros(21) for n in range(3)} | {"next": warning_sign * np.arange(21)}
+    rows = [row for symbol, levels in coins.items() for row in coin_history(symbol, levels)]
+    cut = F.lit(str(at(24 * 20))).cast("timestamp_ntz")
+    risks = dict(values_of(delisting.risks_at(frame(spark, LOG, rows), cut), "symbol", "risk"))
+    assert risks.pop("next") > 0.5 > max(risks.values())
+
+
+def test_four_planted_kinds_of_coins_are_found(spark):
+    days = np.arange(11)
+    rows = [
+        row
+        for kind, (drift, swing) in enumerate([(0, 0), (0.1, 0), (0, 0.2), (0.1, 0.2)])
+        for n in range(5)
+        for row in coin_history(f"{kind}-{n}", (drift + n / 1_000) * days + swing * (days % 2))
+    ]
+    clusters = values_of(cluster_series(frame(spark, LOG, rows)), "symbol", "cluster_id")
+    assert sorted(cluster for _, cluster in {(s[0], c) for s, c in clusters}) == [0, 1, 2, 3]
+
+
+def test_a_metric_that_moves_alone_is_odder_than_larger_joint_moves(spark):
+    rows = list(coin_history("A", np.random.default_rng(0).normal(0, 0.5, 200)))
+    rows[-2]["hash_rate"] = int(rows[-2]["hash_rate"] * 1.3)
+    oddest = max(rows_of(score_rows(frame(spark, LOG, rows))), key=lambda row: row["anomaly_score"])
+    assert oddest["scrape_time"] == rows[-2]["scrape_time"]
+
+
 @pytest.mark.parametrize("output", MODELS)
 def test_odd_constant_extreme_and_empty_logs_give_finite_results(spark, output):
     constant = {"feed_id": 1, "symbol": "B", "difficulty": "2", "hash_rate": "5"}

@@ -30,6 +30,7 @@ from tests.support import (
     series_log,
     table_rows,
     values_of,
+    write_tables,
 )
 
 LARGEST = 10**38 - 1
@@ -165,15 +166,17 @@ def test_distinct_symbols_include_the_empty_one_and_go_by_calendar_days(spark):
     assert [row["week_symbols"] for row in rows_of(found)] == [1, 2, 2]
 
 
-def test_quantile_estimates(spark, large_dir):
+@pytest.mark.parametrize("kind", ["sample", "awkward"])
+def test_quantile_estimates(spark, large_dir, tmp_path, kind):
+    data_dir = large_dir if kind == "sample" else write_tables(tmp_path, random_tables(seed=5))
     groups = run_sql(
-        large_dir,
+        data_dir,
         """SELECT algo, CAST(scrape_time AS DATE) AS day, list_sort(list(difficulty)) AS sorted
            FROM network_status JOIN currency USING (feed_id, symbol)
            WHERE algo IS NOT NULL AND difficulty IS NOT NULL GROUP BY ALL""",
     )
     groups = {(row["algo"], row["day"]): row["sorted"] for row in rows_of(groups)}
-    found = rows_of(sketches.approx_difficulty_quantiles(spark, large_dir))
+    found = rows_of(sketches.approx_difficulty_quantiles(spark, data_dir))
     assert len(found) == len(groups)
     for row in found:
         values = groups[row["algo"], row["scrape_date"]]
