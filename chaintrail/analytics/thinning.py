@@ -3,7 +3,8 @@
 Whether a row is kept depends on all decisions before it, which no window function can express.
 Series are therefore thinned as bounded chunks in Python. A heavy series has many chunks, and they
 are still processed in parallel: each is reduced to the few outcomes that it can have, only those
-are chained in order, and then every chunk is thinned from its known starting value.
+are chained in order, and then every chunk is thinned from its known starting value. A chunk has one
+outcome per new high or low, so only a rate that climbs or falls without a pause is not reduced.
 
 Rates travel as text, because they can exceed 64 bits.
 """

@@ -60,7 +60,8 @@ class Slices:
 def find_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices | None:
     """Slices for the heavy keys of `rows`, or None if there are no such keys.
 
-    The cuts are quantiles of a sample, so slices are even however the rows bunch up in time.
+    The cuts are quantiles of a sample, so slices are even however the rows bunch up in time. The
+    sample and the limits here only bound what planning collects; every row is still processed.
     """
     limit = slice_rows(rows.sparkSession)
     key_hash = f"xxhash64({', '.join(keys)})"
