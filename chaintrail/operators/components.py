@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chaintrail.functions.workers import ship_with_tasks
 from chaintrail.operators.joins import splittable_join
-from chaintrail.sources.scratch import materialize
+from chaintrail.sources.scratch import Scratch
 
 ship_with_tasks(__name__)
 
@@ -27,16 +27,19 @@ NODES_PER_TASK = 1_000_000
 def connected_components(edges: DataFrame, nodes_per_task: int = NODES_PER_TASK) -> DataFrame:
     """Give each `node` the least node of its component as `root`. Roots get no row.
 
-    `edges` has the text columns `node` and `root`, with `root` less than `node`.
+    `edges` has the columns `node` and `root`, both text or both bigint, with `root` less than
+    `node`. Each pass is saved, and removed once the next one has been.
     """
 
-    def collapse(graph: DataFrame) -> DataFrame:
+    def collapse(graph: DataFrame) -> tuple[DataFrame, Scratch]:
         stars = graph.mapInArrow(lambda rows: _collapse(rows, nodes_per_task), graph.schema)
-        return materialize(stars)
+        holder = Scratch(graph.sparkSession)
+        return holder.save(stars), holder
 
-    edges = collapse(edges.select("node", "root").distinct())
+    edges, last_pass = collapse(edges.select("node", "root").distinct())
     while not _is_star_forest(edges):
-        edges = collapse(_small_star(_large_star(edges)))
+        with last_pass:
+            edges, last_pass = collapse(_small_star(_large_star(edges)))
     return edges
 
 

@@ -50,12 +50,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: str | bytes) -> None:
         """Create a file that readers see whole or not at all. An existing file is an error."""
         draft = self._entry(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self.exists(name) or not self._fs.rename(draft, self._entry(name)):

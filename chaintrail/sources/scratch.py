@@ -49,7 +49,7 @@ class Scratch:
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return them as read from storage."""
         path = self._folder.path(f"table-{next(self._numbers)}")
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:
