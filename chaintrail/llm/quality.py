@@ -43,8 +43,8 @@ class QualityRules:
     min_words: int = 50
     # The most words, in percent, that may lie in three-word windows which the text repeats.
     max_repeat_percent: int = 50
-    # The trusted model must find the average n-gram at least 80% as likely as the raw model does.
-    min_log_ratio: float = math.log(0.8)
+    # The trusted model must find the average n-gram at least 70% as likely as the raw model does.
+    min_log_ratio: float = math.log(0.7)
 
 
 def fit_log_ratios(

@@ -8,15 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintrail.llm.corpus import read, read_documents
+from chaintrail.llm.corpus import fold_of, read, read_documents
 from chaintrail.llm.decontamination import find_contamination
 from chaintrail.llm.packing import cut_documents, place_pieces
 from chaintrail.llm.quality import fit_log_ratios, judge_quality
+from chaintrail.llm.scoring import score_documents
 from chaintrail.llm.sharding import write_shards
 from chaintrail.llm.simhash import group_near_duplicates
+from chaintrail.llm.style_tree import extract_main_text
 from chaintrail.llm.substrings import find_repeats
 from chaintrail.llm.token_store import TokenStore, write_token_store
 from chaintrail.llm.tokenizing import Encoder
+from chaintrail.llm.toxicity import fit_toxicity
+from chaintrail.sources.catalog import spread
 from chaintrail.sources.scratch import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -35,6 +39,12 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(docs, fit_log_ratios(docs, trusted_documents(spark, data_dir)))
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    extracted = extract_main_text(spread(read(spark, data_dir, "pages")))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words quote ten words of a benchmark item, and of which items."""
     found = find_contamination(read_documents(spark, data_dir), read(spark, data_dir, "benchmark"))
@@ -71,6 +81,22 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity. The labels of a fifth of the ids are held out for evaluation."""
+    docs, held_out = read_documents(spark, data_dir), fold_of("doc_id", 5).eqNullSafe(0)
+    model = fit_toxicity(docs, read(spark, data_dir, "labels").where(~held_out))
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted")
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability. A seventh of the ids are held out of the training."""
+    docs, held_out = read_documents(spark, data_dir), fold_of("doc_id", 7).eqNullSafe(2)
+    scores = score_documents(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def harmonic_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
     encoder = Encoder.from_file(TOKENIZER, PACKING_END_ID)
