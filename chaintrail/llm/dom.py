@@ -44,6 +44,8 @@ FURNITURE_NAME = re.compile(
 # Deeper elements are merged into their ancestor at this depth, text and all.
 MAX_DEPTH = 40
 _DIGITS = re.compile(r"\d+")
+# No character has such a number, and Python refuses to read very long ones.
+_VAST_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 def stable_hash(text: str) -> int:
@@ -80,7 +82,7 @@ class Page:
 def read_page(html: str, site: str) -> Page:
     """Parse any text as HTML, as leniently as a browser. White space in a block is one space."""
     reader = _PageReader(site)
-    reader.feed(html)
+    reader.feed(_VAST_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
     return reader.page()
 

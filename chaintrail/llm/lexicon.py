@@ -40,7 +40,7 @@ def plain_words(texts: pa.Array) -> Words:
 
 def term_hashes(words: Words) -> list[np.ndarray]:
     """The hash of each word, and then those of its stems."""
-    return [words.hashes(), *(words.hashes(size) + np.uint64(size) for size in STEM_BYTES)]
+    return [words.hashes(), *(words.hashes(size) ^ (size << 32) for size in STEM_BYTES)]
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,8 @@ def learn_lexicon(
     """
     clean = math.log((1 - MARKER_PURITY) / (1 - toxic_share))
     toxic = math.log(MARKER_PURITY / toxic_share)
-    counts = map_texts(examples, _count_texts, "term long, texts int, toxic int", 4 * MEGABYTE)
+    labelled = examples.select("text", "label")
+    counts = map_texts(labelled, _count_texts, "term long, texts int, toxic int", 4 * MEGABYTE)
     strength = toxic * F.sum("toxic") + clean * (F.sum("texts") - F.sum("toxic"))
     strongest = (
         counts.groupBy("term")

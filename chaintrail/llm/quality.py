@@ -23,12 +23,11 @@ from pyspark.sql import functions as F
 from chaintrail.llm.arrays import count_true, covered, owners, per_segment
 from chaintrail.llm.corpus import broadcast_if_small
 from chaintrail.llm.tasks import Columns, by_size, map_partitions, text_function
-from chaintrail.llm.words import SPACE, Words, byte_class, utf8, window_hashes
+from chaintrail.llm.words import PUNCTUATION, SPACE, Words, utf8, window_hashes
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
 _WHITE_SPACE_AND_CONTINUATION_BYTES = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
-_IS_PUNCTUATION = byte_class(rb"[!-/:-@\[-`{-~]").tobytes()
 
 _VERDICT = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
@@ -124,7 +123,7 @@ def _verdict(docs: DataFrame, log_ratios: np.ndarray, rules: QualityRules) -> Co
 def _hashed_ngrams(words: Words, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Two buckets per token, for itself and for its pair with the token before; and text bounds."""
     inside = words.octets != SPACE
-    marks = np.frombuffer(words.data.translate(_IS_PUNCTUATION), bool)
+    marks = np.frombuffer(words.data.translate(PUNCTUATION.tobytes()), bool)
     tokens = words.cut_at(np.flatnonzero((marks[1:] != marks[:-1]) & inside[1:] & inside[:-1]) + 1)
     unigrams = tokens.hashes()
     bigrams = np.empty_like(unigrams)

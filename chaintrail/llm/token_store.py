@@ -155,6 +155,8 @@ def write_token_store(
     """Encode documents into a new store, with about `shard_bytes` of text to a shard."""
     spark = docs.sparkSession
     folder, cores = Folder(spark, path).create(), spark.sparkContext.defaultParallelism
+    if folder.exists(CATALOG):
+        raise FileExistsError(f"{path} already holds a token store, or a part of one")
     store = TokenStore(folder.uri, "<u2" if encoder.largest_id() < 2**16 else "<u4")
 
     texts = texts_of(keyed(docs))

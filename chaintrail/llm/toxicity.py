@@ -29,21 +29,24 @@ from chaintrail.llm.arrays import bounds_of, count_true, owners, per_segment
 from chaintrail.llm.corpus import broadcast_if_small, keyed, parts_for, texts_of
 from chaintrail.llm.lexicon import Lexicon, learn_lexicon, plain_words, term_hashes
 from chaintrail.llm.tasks import Columns, map_texts, text_function
-from chaintrail.llm.words import LOWER_CASED, Words, byte_class, utf8, window_hashes
+from chaintrail.llm.words import LOWER_CASED, PUNCTUATION, Words, byte_class, utf8, window_hashes
 from chaintrail.sources.scratch import Scratch
 
 # Common English insults, which count whether or not the examples have them.
 INSULTS = "idiot idiots moron morons imbecile stupid dumb loser losers scum jerk bastard pathetic"
 # Second-person words of English, German, French and Spanish.
 SECOND_PERSON = "you your yours yourself du dich dir dein deine tu toi vous votre tú usted ustedes"
-# The lexicon strengths from which a term is suspect, likely and certain.
-TIERS = (4.0, 8.0, 14.0)
+# The lexicon strengths from which a term is counted.
+TIERS = {"suspect": 4.0, "likely": 8.0, "certain": 14.0}
 NEARBY_WORDS = 5
 
 _OBFUSCATED = re.compile(rb"[0-9@$!*](?<=[A-Za-z].)[0-9@$!*]*[A-Za-z]")
-_CHARACTER_CLASSES = np.array(
-    [byte_class(rb"[A-Z]"), byte_class(rb"[!-/:-@\[-`{-~]"), byte_class(rb"[!?]")]
-)
+_CHARACTER_CLASSES = {
+    "capitals": byte_class(rb"[A-Z]"),
+    "punctuation": PUNCTUATION,
+    "exclamations": byte_class(rb"[!?]"),
+}
+_MIN_STRENGTH = min(TIERS.values())
 _SHINGLE_WORDS = 5
 _CALIBRATION_FOLDS = 3
 _EXAMPLES_PER_TASK = 20_000
@@ -85,7 +88,7 @@ def fit_toxicity(
             return ToxicityModel(share)
 
         examples = texts.join(broadcast_if_small(chosen, count), "key")
-        lexicon = learn_lexicon(examples.select("text", "label"), share, TIERS[0], options.max_terms)
+        lexicon = learn_lexicon(examples, share, _MIN_STRENGTH, options.max_terms)
         sample = examples.where(_fold(parts_for(count, options.max_examples), "sample") == 0)
         features = _features(docs, lexicon, F.lit(list(lexicon.evidence))[F.col("label")])
         calibrates = (_fold(_CALIBRATION_FOLDS, "calibration") == 0).alias("calibrates")
@@ -93,37 +96,43 @@ def fit_toxicity(
         return ToxicityModel(share, lexicon, _fit_trees(described, options))
 
 
-def describe(texts: pa.Array, lexicon: Lexicon, own_evidence: np.ndarray) -> np.ndarray:
-    """A row of features for each text, whose own part in the lexicon's strengths is taken out."""
+def describe(texts: pa.Array, lexicon: Lexicon, own_evidence: np.ndarray) -> dict[str, np.ndarray]:
+    """The features of each text, whose own part in the lexicon's strengths is taken out."""
     words = plain_words(texts)
     bounds, sizes = words.bounds, words.counts.clip(1)
     whole, *stems = term_hashes(words)
     own = np.repeat(own_evidence, words.counts)
     by_word = lexicon.strength(whole) - own
-    by_any_term = np.maximum.reduce([by_word, *(lexicon.strength(stem) - own for stem in stems)])
-    insults = _among(whole, INSULTS)
+    by_stem = np.maximum.reduce([by_word, *(lexicon.strength(stem) - own for stem in stems)])
 
-    hits = [insults, *(strength >= tier for strength in (by_word, by_any_term) for tier in TIERS)]
-    counts = [count_true(flags, bounds) for flags in hits]
-    # Below the first tier the lexicon is incomplete, in a way that would give the label away.
-    strongest = per_segment(np.maximum, by_any_term.clip(TIERS[0]), bounds, float)
-    distances = _distances(insults | (by_any_term >= TIERS[1]), _among(whole, SECOND_PERSON), bounds)
-    addressed = count_true(distances <= NEARBY_WORDS, bounds)
-    closeness = per_segment(np.maximum, 1 / distances.clip(1), bounds, float)
+    hits = {"insults": _among(whole, INSULTS)}
+    for tier, strength in TIERS.items():
+        hits |= {f"{tier}_words": by_word >= strength, f"{tier}_stems": by_stem >= strength}
+    counts = {name: count_true(flags, bounds) for name, flags in hits.items()}
+    abusive = hits["insults"] | hits["likely_stems"]
+    distances = _distances(abusive, _among(whole, SECOND_PERSON), bounds)
 
     raw = utf8(texts)
-    octets = np.array([np.bincount(np.frombuffer(t, np.uint8), minlength=256) for t in raw])
-    rates = _CHARACTER_CLASSES @ octets.T / octets.sum(axis=1).clip(1)
-    obfuscated = np.array([len(_OBFUSCATED.findall(text)) for text in raw])
-    densities = [count / sizes for count in (*counts, obfuscated)]
-    return np.column_stack([*counts, *densities, strongest, addressed, closeness, *rates])
+    octets = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in raw])
+    lengths = octets.sum(axis=1).clip(1)
+    return {
+        **counts,
+        **{f"{name}_per_word": count / sizes for name, count in counts.items()},
+        # Below the first tier the lexicon is incomplete, in a way that would give the label away.
+        "strongest": per_segment(np.maximum, by_stem.clip(_MIN_STRENGTH), bounds, float),
+        "addressed": count_true(distances <= NEARBY_WORDS, bounds),
+        "closeness_to_you": per_segment(np.maximum, 1 / distances.clip(1), bounds, float),
+        **{name: octets @ members / lengths for name, members in _CHARACTER_CLASSES.items()},
+        "obfuscated_per_word": np.array([len(_OBFUSCATED.findall(text)) for text in raw]) / sizes,
+    }
 
 
 def _features(docs: DataFrame, lexicon: Lexicon, own_evidence: Column) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     def evaluate(texts: pa.Array, own: pa.Array) -> Columns:
-        return {"values": list(describe(texts, shared.value, own.to_numpy()))}
+        features = describe(texts, shared.value, own.to_numpy())
+        return {"values": list(np.column_stack(list(features.values())))}
 
     function = text_function(docs.sparkSession, evaluate, "values array<double>")
     return array_to_vector(function("text", own_evidence)["values"]).alias("features")

@@ -31,6 +31,7 @@ def alphabet(separators: bytes, lower: bool = False) -> bytes:
     return re.sub(separators, b" ", table.lower() if lower else table)
 
 
+PUNCTUATION = byte_class(rb"[!-/:-@\[-`{-~]")
 AS_WRITTEN = alphabet(rb"[\x20\x09-\x0D]")
 LOWER_CASED = alphabet(rb"[\x20\x09-\x0D]", lower=True)
 # Lower-cased runs of ASCII letters, digits and any characters beyond ASCII.
@@ -116,7 +117,7 @@ class Words:
             longer = longer[left > 8]
         whole = self._slices(self.starts[longer], self.starts[longer] + lengths[longer])
         hashes[longer] = np.fromiter(map(xxhash.xxh64_intdigest, whole), np.uint64)
-        return hashes
+        return hashes + lengths.view(np.uint64)
 
     def windows(self, width: int) -> np.ndarray:
         """The first word of every run of `width` words that lies within one text."""
