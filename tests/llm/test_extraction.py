@@ -71,7 +71,7 @@ def test_entropy_alone_removes_a_template_but_not_on_other_sites_or_from_copies(
 
 
 def test_importance_follows_the_entropy_of_styles_and_words(spark):
-    sources = ["<p>all one", "<p>all two", "<h1>all half", "<h2>all half"]
+    sources = ["<p>all one", "<p>all two", "<h1>all half", "<h2>half all"]
     parsed = materialize(parse_pages(pages(spark, [(1, "http://a.example", s) for s in sources])))
     (node,) = build_style_tree(parsed).collect()
     presentation = -(0.5 * math.log(0.5, 4) + 0.5 * math.log(0.25, 4))

@@ -24,8 +24,10 @@ def labels_of(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    insults = ["zorkish blorp", "zorkful grumbo", "blorp grumbo"]
-    rows = [(n, f"{prose(n, 40, 100)} {'' if n % 4 else insults[n % 3]}") for n in range(100, 400)]
+    def insult(n):
+        return "blorp grumbo" if n % 3 else f"zork{prose(n, 1)} zork{prose(n + 1, 1)}"
+
+    rows = [(n, f"{prose(n, 40, 100)} {'' if n % 4 else insult(n)}") for n in range(100, 400)]
     labels = [(n, int(n % 4 == 0)) for n, _ in rows]
     labels += [(1, 0), (7, 0), (7, 0), (8, None), (None, 1), (100, 0), (999, 1)]
     docs = with_clashing_columns(documents(spark, rows + ODD_DOCUMENTS))
