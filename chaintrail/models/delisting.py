@@ -1,8 +1,9 @@
 """Predicting which active coins will be delisted within a week.
 
 Miners leave a coin before it is dropped, which shows as falling difficulty. A logistic regression
-learns that from the coins that were active a week before the cut, by whether they had fallen
-silent at the cut. So nothing after the cut influences a risk.
+learns that from every weekly step back from the cut to the start of the log: the coins active at
+that moment are examples, by whether they had fallen silent a week later. So all rows up to the cut
+count, and none after it influences a risk.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintrail.functions.times import days_between, hours
+from chaintrail.functions.times import DAY, hours, micros_between
 from chaintrail.models.linear import fit_logistic, sigmoid
 from chaintrail.sources.catalog import read_tables
 from chaintrail.sources.scratch import materialize
@@ -24,25 +25,30 @@ FEATURES = ["week_trend", "recent_trend", "steadiness", "drawdown"]
 _PENALTY = 0.02
 
 
-def _features_at(days_before_cut: int) -> Column:
-    """Aggregates that describe a series' log difficulty in the week before a moment."""
-    age = F.col("age") - days_before_cut
-
-    def level_within(days: int) -> Column:
-        return F.when(age.between(0, days), F.col("level"))
-
-    week, recent = level_within(HORIZON_DAYS), level_within(ACTIVE_DAYS)
-    trend = F.regr_slope(week, -age)
-    newest = F.min_by(week, F.when(week.isNotNull(), age))
+def _features() -> list[Column]:
+    """Aggregates that describe a series' log difficulty in a week, by its rows' `age` in days."""
+    age, level = F.col("age"), F.col("level")
+    trend, recent = F.regr_slope(level, -age), F.when(age <= ACTIVE_DAYS, level)
+    newest = F.min_by(level, F.when(level.isNotNull(), age))
     features = {
         "week_trend": F.tanh(trend * HORIZON_DAYS),
         "recent_trend": F.tanh(F.regr_slope(recent, -age) * HORIZON_DAYS),
-        "steadiness": F.signum(trend) * F.regr_r2(week, -age),
-        "drawdown": F.tanh(F.max(week) - newest),
+        "steadiness": F.signum(trend) * F.regr_r2(level, -age),
+        "drawdown": F.tanh(F.max(level) - newest),
     }
-    return F.struct(
-        F.bool_or(age.between(0, ACTIVE_DAYS)).alias("active"),
-        *(F.coalesce(features[name], F.lit(0.0)).alias(name) for name in FEATURES),
+    return [F.coalesce(features[name], F.lit(0.0)).alias(name) for name in FEATURES]
+
+
+def active_weeks(log: DataFrame, cut: Column) -> DataFrame:
+    """Each series' features at the moments, whole `weeks` before the cut, when it was active."""
+    time, week = F.col("scrape_time"), HORIZON_DAYS * DAY
+    return (
+        log.where(time <= cut)
+        .withColumns({"micros": micros_between(time, cut), "level": F.log("difficulty")})
+        .selectExpr(*SERIES, "level", f"micros DIV {week} AS weeks", f"micros % {week} / {DAY} age")
+        .groupBy(*SERIES, "weeks")
+        .agg(*_features(), F.min("age").alias("silence"))
+        .where(F.col("silence") <= ACTIVE_DAYS)
     )
 
 
@@ -51,18 +57,14 @@ def risks_at(log: DataFrame, cut: Column) -> DataFrame:
 
     While the log offers no examples of both outcomes, the risk simply rises as difficulty falls.
     """
-    time = F.col("scrape_time")
-    series = materialize(
-        log.where(time.between(cut - hours(2 * 24 * HORIZON_DAYS), cut))
-        .select(*SERIES, days_between(time, cut).alias("age"), F.log("difficulty").alias("level"))
-        .groupBy(*SERIES)
-        .agg(_features_at(HORIZON_DAYS).alias("earlier"), _features_at(0).alias("now"))
-    )
-    examples = series.where("earlier.active").selectExpr("earlier.*", "int(NOT now.active) label")
+    active = materialize(active_weeks(log, cut))
+    survivors = active.selectExpr(*SERIES, "weeks + 1 AS weeks", "0 AS label")
+    examples = active.where("weeks > 0").join(survivors, [*SERIES, "weeks"], "left")
+    examples = examples.fillna({"label": 1})
     risk = fit_logistic(examples, FEATURES, _PENALTY)
     if risk is None:
         risk = sigmoid(-F.col("week_trend"))
-    return series.where("now.active").select(*SERIES, "now.*").select(*SERIES, risk.alias("risk"))
+    return active.where("weeks = 0").select(*SERIES, risk.alias("risk"))
 
 
 def backtest(log: DataFrame, latest: DataFrame) -> DataFrame:

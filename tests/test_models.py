@@ -204,6 +204,16 @@ def test_risks_follow_whatever_preceded_earlier_delistings(spark, warning_sign):
     assert risks.pop("next") > 0.5 > max(risks.values())
 
 
+@pytest.mark.parametrize("warning_sign", [-0.1, 0.1])
+def test_coins_that_fell_silent_months_before_the_cut_still_teach(spark, warning_sign):
+    coins = {f"gone{n}": warning_sign * np.arange(7) for n in range(20)}
+    coins |= {"steady": np.zeros(91), "next": warning_sign * (np.arange(91) - 83).clip(0)}
+    rows = [row for symbol, levels in coins.items() for row in coin_history(symbol, levels)]
+    cut = F.lit(str(at(24 * 90))).cast("timestamp_ntz")
+    risks = dict(values_of(delisting.risks_at(frame(spark, LOG, rows), cut), "symbol", "risk"))
+    assert risks["next"] > 0.5 > risks["steady"]
+
+
 def test_four_planted_kinds_of_coins_are_found(spark):
     days = np.arange(11)
     rows = [
