@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chaintrail.functions.documents import json_string
+from chaintrail.functions.documents import json_string, quote_numbers
 from chaintrail.functions.numbers import finite_double
+from chaintrail.functions.times import micros_between
 from chaintrail.operators.parsing import (
     TEXT_COLUMNS,
     currency_fault,
@@ -14,8 +17,10 @@ from chaintrail.operators.parsing import (
     select_parsed,
     with_records,
 )
+from chaintrail.operators.timeline import Timeline, following, overall, previous
 from chaintrail.plans.payloads import read_payloads
-from chaintrail.tables import RUN
+from chaintrail.sources.scratch import materialize
+from chaintrail.tables import FEED, RUN
 
 # The JSON key from which each figure is taken.
 QUOTE_KEYS = {
@@ -25,6 +30,8 @@ QUOTE_KEYS = {
     "avg_profit": "avgProfit",
     "min_block_time": "minBlockTime",
 }
+_MARKET = [*FEED, "algo"]
+_BOARD = [*_MARKET, "scrape_time"]
 
 
 def quotes(payloads: DataFrame) -> DataFrame:
@@ -32,31 +39,89 @@ def quotes(payloads: DataFrame) -> DataFrame:
 
     `profit_rank` orders a snapshot's coins by `adjusted_ratio`. Its window spans one payload.
     """
+    rank = F.rank().over(Window.partitionBy(*RUN).orderBy(F.desc_nulls_last("adjusted_ratio")))
+    records = _market_records(payloads, list(QUOTE_KEYS)).drop("algo")
+    return records.withColumn("profit_rank", F.when(F.isnotnull("adjusted_ratio"), rank))
+
+
+def switching_results(payloads: DataFrame) -> DataFrame:
+    """Per feed and algorithm, what always mining the coin rated most profitable would have earned.
+
+    A board is a snapshot's coins of one algorithm with a positive profit. Its best coin is mined
+    until the next board and earns its profit there, or nothing if it is gone. Weighted by time,
+    `quoted_profit` is what the picks promised, `earned_profit` what they earned, and
+    `spread_profit` what mining all coins of each board evenly would have.
+    """
+    coins = materialize(
+        _market_records(payloads, ["adjusted_ratio"])
+        .selectExpr(*_BOARD, "symbol", "adjusted_ratio AS profit")
+        .where("profit > 0")
+    )
+    boards = coins.groupBy(*_BOARD).agg(
+        F.expr("count(*) AS coins"), F.expr("min((-profit, symbol)).symbol AS pick")
+    )
+    time, timeline = F.col("scrape_time"), Timeline.of(boards, _MARKET)
+    periods = timeline.scan(
+        timeline.computed_once(boards),
+        next_time=following(time),
+        earlier_pick=previous(F.col("pick")),
+        opened=overall(F.min, time),
+        closed=overall(F.max, time),
+    ).where("next_time IS NOT NULL")
+
+    later = coins.selectExpr(*_MARKET, "scrape_time AS next_time", "symbol", "profit AS earned")
+    whole = micros_between(F.col("opened"), F.col("closed"))
+    return (
+        coins.join(periods, _BOARD)
+        .join(later, [*_MARKET, "next_time", "symbol"], "left")
+        .fillna({"earned": 0.0})
+        .withColumn("weight", micros_between(time, F.col("next_time")) / whole)
+        .groupBy(*_MARKET)
+        .agg(
+            F.expr("count_if(symbol = pick) AS period_count"),
+            F.expr("count_if(symbol = pick AND pick != earlier_pick) AS switch_count"),
+            F.expr("sum(weight * profit) FILTER (WHERE symbol = pick) AS quoted_profit"),
+            F.expr("sum(weight * earned) FILTER (WHERE symbol = pick) AS earned_profit"),
+            F.expr("sum(weight * earned / coins) AS spread_profit"),
+        )
+    )
+
+
+def _market_records(payloads: DataFrame, figures: Sequence[str]) -> DataFrame:
+    keys = [QUOTE_KEYS[figure] for figure in figures]
+    as_texts = f"array<struct<{', '.join(f'{key}: string' for key in keys)}>>"
+
+    def was_too_long(texts: Column) -> Column:
+        return F.array_contains(F.array(*(texts[key] for key in keys)), "Infinity")
 
-    def quote(raw: Column) -> Column:
+    def quote(raw: Column, texts: Column) -> Column:
         return F.struct(
             raw["symbol"].alias("symbol"),
+            raw["algo"].alias("algo"),
             F.nullif(json_string(raw["exchange"]), F.lit("")).alias("exchange"),
-            *(finite_double(raw[key]).alias(figure) for figure, key in QUOTE_KEYS.items()),
+            *(finite_double(texts[QUOTE_KEYS[figure]]).alias(figure) for figure in figures),
         )
 
-    figures = ", ".join(f"{key}: string" for key in QUOTE_KEYS.values())
-    raw = F.col("document").try_cast(f"array<struct<symbol: string, exchange: variant, {figures}>>")
+    document = F.col("document")
+    raw = document.try_cast("array<struct<symbol: string, algo: string, exchange: variant>>")
+    respelled = F.try_parse_json(quote_numbers(F.col("body"))).try_cast(as_texts)
+    texts = F.when(F.exists("texts", was_too_long), respelled).otherwise(F.col("texts"))
+    parsed = with_records(payloads.where("scrape_time IS NOT NULL"), TEXT_COLUMNS)
     snapshots = select_parsed(
-        with_records(payloads.where("scrape_time IS NOT NULL"), TEXT_COLUMNS),
+        parsed.withColumn("texts", document.try_cast(as_texts)),
         currency_fault().isNull(),
         "payload_id",
         *RUN,
-        F.transform(raw, quote).alias("quotes"),
-    )
-    rank = F.rank().over(Window.partitionBy(*RUN).orderBy(F.desc_nulls_last("adjusted_ratio")))
-    return (
-        first_deliveries(snapshots)
-        .select(*RUN, F.inline("quotes"))
-        .withColumn("profit_rank", F.when(F.isnotnull("adjusted_ratio"), rank))
+        F.zip_with(raw, texts, quote).alias("quotes"),
     )
+    return first_deliveries(snapshots).select(*RUN, F.inline("quotes"))
 
 
 def market_quote_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices and profit figures in the raw payloads, with each snapshot's coins ranked."""
     return quotes(read_payloads(spark, data_dir))
+
+
+def mining_switch_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether following the source's profit ratings would have beaten spreading over all coins."""
+    return switching_results(read_payloads(spark, data_dir))

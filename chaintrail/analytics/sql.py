@@ -195,6 +195,29 @@ SELECT *, CAST(if(adjusted_ratio IS NULL, NULL, rank() OVER (
 FROM quotes
 """
 
+MINING_SWITCH_BACKTEST = f"""
+WITH {PARSED_PAYLOADS}, used AS (
+    SELECT min(payload_id) AS payload_id FROM verdicts
+    WHERE currency_ok AND scrape_time IS NOT NULL GROUP BY feed_id, scrape_time),
+coins AS (
+    SELECT feed_id, algo, scrape_time, symbol, {_figure("adjustedratio")} AS profit
+    FROM records SEMI JOIN used USING (payload_id)),
+boards AS (
+    SELECT feed_id, algo, scrape_time, first(symbol ORDER BY profit DESC, symbol) AS pick,
+           map_from_entries(list((symbol, profit))) AS board
+    FROM coins WHERE profit > 0 GROUP BY ALL),
+periods AS (
+    SELECT *, epoch_us(lead(scrape_time) OVER market) - epoch_us(scrape_time) AS micros,
+           lead(board) OVER market AS next, pick <> lag(pick) OVER market AS switched
+    FROM boards WINDOW market AS (PARTITION BY feed_id, algo ORDER BY scrape_time))
+SELECT feed_id, algo, count(*) AS period_count, count(*) FILTER (switched) AS switch_count,
+       sum(micros * board[pick]) / sum(micros) AS quoted_profit,
+       sum(micros * coalesce(next[pick], 0)) / sum(micros) AS earned_profit,
+       sum(micros * list_avg([coalesce(next[s], 0) FOR s IN map_keys(board)])) / sum(micros)
+           AS spread_profit
+FROM periods WHERE micros IS NOT NULL GROUP BY feed_id, algo
+"""
+
 DIFFICULTY_DAILY_BARS = """
 SELECT feed_id, symbol, CAST(scrape_time AS DATE) AS scrape_date,
        first(difficulty ORDER BY scrape_time) AS open_difficulty,

@@ -6,13 +6,25 @@ string from a number, and keep plain decimals exact.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 # Everything up to the next number outside a string (group 1), and that number (group 2).
 _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d.eE+-]++)'
-# A bare number with an exponent, or with a fraction and over 14 digits. Strings can match too.
-_INEXACT_NUMBER = r"[:,\[\s-]\d++(?:[eE]|\.\d++(?:[eE]|(?<=[\d.]{16})))"
+# A bare number with an exponent, with a fraction and over 14 digits, or with over 38 digits.
+# Strings can match too.
+_INEXACT_NUMBER = r"[:,\[\s-]\d++(?:[eE]|\.\d++(?:[eE]|(?<=[\d.]{16}))|(?<=\d{39}))"
+# Everything up to the next bare number of over 900 characters (group 1), and that number if valid.
+_NEXT_LONG_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|[\d.eE+-]{1,900}+(?![\d.eE+-]))*+)'
+    r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?![\d.eE+-])"
+)
 
 # JSON types by the first two letters of the SQL type that Spark gives a parsed value.
 _JSON_TYPES = {
@@ -28,13 +40,29 @@ _JSON_TYPES = {
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
-    """Make the last value of a repeated key count, where Spark would reject the document."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Make the last value of a repeated key count, where Spark would reject the document.
+
+    Spark has this only as a session setting. `build_session` sets it; other sessions get it here.
+    """
+    if spark.conf.get(REPEATED_KEYS_SETTING) != "true":
+        logger.info("setting %s for this session", REPEATED_KEYS_SETTING)
+        spark.conf.set(REPEATED_KEYS_SETTING, "true")
 
 
 def parse_document(text: Column) -> Column:
     """The JSON value that makes up all of `text`, or null if there is none.
 
+    Spark refuses a bare number of over 1,000 digits, so a refused text is tried again with such
+    numbers as infinity. As for every double, `quote_numbers` recovers the spelling. Values nested
+    about 1,000 deep remain beyond Spark's parser.
+    """
+    shortened = F.regexp_replace(text, _NEXT_LONG_NUMBER, "$1 1e999")
+    return F.coalesce(_parse_whole(text), _parse_whole(shortened))
+
+
+def _parse_whole(text: Column) -> Column:
+    """Null unless the text is exactly one value.
+
     Spark stops reading after the first value and ignores what follows. So the text is parsed as
     the first element of an array whose second element is the text's own hash, which is only found
     in that place if the text is exactly one value.

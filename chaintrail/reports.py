@@ -58,6 +58,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         feeds.frozen_feed_spells,
         feeds.payload_schema_drift,
         market.market_quote_extract,
+        market.mining_switch_backtest,
         difficulty.difficulty_daily_bars,
         difficulty.top_difficulty_movers,
         difficulty.feed_consensus_daily,

@@ -6,15 +6,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from chaintrail.functions.documents import REPEATED_KEYS_SETTING
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    REPEATED_KEYS_SETTING: "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split the partition of a busy feed even if the next operator then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A few months of date folders are listed faster directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Streams accept input however late, so their state is never evicted. Keep it off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -12,7 +12,7 @@ from chaintrail.operators.validation import payload_problems
 from chaintrail.plans.payloads import explode_payloads
 from chaintrail.tables import METRICS, PAYLOADS
 from tests import sequential
-from tests.support import coin, frame, payload, rows_of, values_of
+from tests.support import at, coin, frame, payload, rows_of, values_of
 
 NUMBERS = [
     *("0", "-0", "007", "12", "12.0", "1.5", "1e3", "1E+2", "25e-1", "-3", "+3", ".5", "5.", "1e"),
@@ -135,3 +135,23 @@ def test_quotes_are_finite_decimal_numbers_or_null(spark):
     rows = [payload(n, n, with_raw("price", raw)) for n, raw in enumerate(prices)]
     found = rows_of(quotes(frame(spark, PAYLOADS, rows)).orderBy("scrape_time"))
     assert [row["price"] for row in found] == list(prices.values())
+
+
+def test_bare_numbers_of_over_a_thousand_digits_follow_the_usual_rules(spark):
+    whole, fraction = "7" * 1_200, "0." + "6" * 1_200
+    cases = [("price", whole), ("price", fraction), ("difficulty", fraction), ("difficulty", whole)]
+    cases += [("symbol", whole), ("price", f"0{whole}"), ("price", f"[{whole},-{fraction}e5]")]
+    rows = frame(spark, PAYLOADS, [payload(n, n, with_raw(*case)) for n, case in enumerate(cases)])
+    usual = [Decimal("1.5")]
+    assert values_of(parse_snapshots(rows), "payload_id", "reason", "records.difficulty") == [
+        (0, None, usual),
+        (1, None, usual),
+        (2, None, [Decimal("0.666666666666666667")]),
+        (3, "difficulty: bad_number", [None]),
+        (4, "symbol: not_text", None),
+        (5, "body: malformed", None),
+        (6, None, usual),
+    ]
+    priced = quotes(rows).dropna(subset="price")
+    assert values_of(priced, "scrape_time", "price") == [(at(1), 2 / 3)]
+    assert whole in explode_payloads(rows.where("payload_id = 0")).first().record
