@@ -1,8 +1,8 @@
 """Coins whose mining power moves together or in opposition.
 
 The result is a correlation matrix per feed and algorithm, so its size is quadratic in the number
-of coins that one feed lists for one algorithm. A large matrix is computed in tiles of bounded size
-on many tasks, and the pairs never pass through a shuffle.
+of coins that one feed lists for one algorithm. Its upper triangle is computed in tiles of bounded
+size on many tasks, and the pairs never pass through a shuffle.
 """
 
 from __future__ import annotations
@@ -35,9 +35,10 @@ def move_correlations(
     deviation_a, deviation_b = F.stddev_pop("move_a"), F.stddev_pop("move_b")
     correlation = F.try_divide(F.covar_pop("move_a", "move_b"), deviation_a * deviation_b)
     return (
-        _tile_side(vectors, "a", "b")
-        .join(_tile_side(vectors, "b", "a").hint("merge"), _TILE)
-        .where("symbol_a < symbol_b")
+        _tile_side(vectors, "a", "explode(sequence(block_a, blocks - 1)) AS block_b")
+        .hint("merge")
+        .join(_tile_side(vectors, "b", "explode(sequence(0, block_b)) AS block_a"), _TILE)
+        .where("block_a < block_b OR symbol_a < symbol_b")
         .select("*", F.posexplode("moves_a").alias("day", "move_a"))
         .withColumn("move_b", F.get("moves_b", F.col("day") + F.datediff("start_a", "start_b")))
         .where("move_a IS NOT NULL AND move_b IS NOT NULL")
@@ -48,7 +49,14 @@ def move_correlations(
             F.greatest(F.lit(-1.0), F.least(correlation, F.lit(1.0))).alias("correlation"),
         )
         .where((F.col("day_count") >= min_days) & (F.col("deviation") >= _MIN_DEVIATION))
-        .select(*FEED, "symbol_a", "symbol_b", "algo", "day_count", "correlation")
+        .selectExpr(
+            *FEED,
+            "least(symbol_a, symbol_b) AS symbol_a",
+            "greatest(symbol_a, symbol_b) AS symbol_b",
+            "algo",
+            "day_count",
+            "correlation",
+        )
     )
 
 
@@ -70,14 +78,15 @@ def _move_vectors(log: DataFrame, min_days: int) -> DataFrame:
     )
 
 
-def _tile_side(vectors: DataFrame, own: str, other: str) -> DataFrame:
-    """Each series once for every tile in its block's row or column of the matrix."""
+def _tile_side(vectors: DataFrame, own: str, other_blocks: str) -> DataFrame:
+    """Each series once for every tile in its block's row or column of the triangle."""
     tiled = vectors.selectExpr(
         *_GROUP,
         *(f"{column} AS {column}_{own}" for column in ("symbol", "start", "moves")),
         f"pmod(xxhash64(symbol), blocks) AS block_{own}",
-        f"explode(sequence(0, blocks - 1)) AS block_{other}",
+        "blocks",
     )
+    tiled = tiled.selectExpr("* EXCEPT (blocks)", other_blocks)
     # Tiles are small to read but costly to compute, so their partitions must not be coalesced.
     partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return tiled.repartition(partitions, *_TILE)

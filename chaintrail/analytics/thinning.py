@@ -4,17 +4,23 @@ Whether a row is kept depends on all decisions before it, which no window functi
 Series are therefore thinned as bounded chunks in Python. A heavy series has many chunks, and they
 are still processed in parallel: each is reduced to the few outcomes that it can have, only those
 are chained in order, and then every chunk is thinned from its known starting value. A chunk has one
-outcome per new high or low, so only a rate that climbs or falls without a pause is not reduced.
+outcome per new high or low, which are many if the rate climbs or falls without a pause. So the
+outcomes are cut into pages. The chain receives only the first page and the range of each other one,
+and fetches at most one of those from shared storage.
 
 Rates travel as text, because they can exceed 64 bits.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +29,8 @@ from chaintrail.functions.workers import ship_with_tasks
 from chaintrail.operators.sequences import chunks
 from chaintrail.operators.timeline import Timeline, following
 from chaintrail.sources.catalog import read_table
-from chaintrail.sources.scratch import materialize
+from chaintrail.sources.files import OwnedFolder
+from chaintrail.sources.scratch import materialize, shared_folder
 from chaintrail.tables import LOG, SERIES
 
 ship_with_tasks(__name__)
@@ -31,7 +38,7 @@ ship_with_tasks(__name__)
 # A rate is kept when it is off by more than one part in this many.
 TOLERANCE_PARTS = 10
 
-_OUTCOMES = pa.list_(pa.struct([("first", pa.string()), ("last", pa.string())]))
+_OUTCOMES_PER_PAGE = 256
 _CHUNK = [*SERIES, "first_place"]
 
 
@@ -43,7 +50,7 @@ def thin(log: DataFrame) -> DataFrame:
     if timeline.has_heavy_keys:
         parts = materialize(parts)
         divided = parts.where("key_rows > size(rows)").select(*_CHUNK, rates.alias("rates"))
-        parts = parts.join(materialize(_starting_values(divided)), _CHUNK, "left")
+        parts = parts.join(_starting_values(divided), _CHUNK, "left")
     else:
         parts = parts.withColumn("start", F.lit(None).cast("string"))
 
@@ -59,13 +66,21 @@ def thin(log: DataFrame) -> DataFrame:
 
 def _starting_values(divided: DataFrame) -> DataFrame:
     """For each chunk, the last rate kept before it, as `start`."""
-    outcomes = F.arrow_udf(_summarize_chunks, "array<struct<first: string, last: string>>")
-    return (
-        divided.select(*_CHUNK, outcomes("rates").alias("outcomes"))
-        .repartition(*SERIES)
-        .sortWithinPartitions(*_CHUNK)
-        .mapInArrow(_chain_chunks, divided.select(*_CHUNK).schema.add("start", "string"))
-    )
+    pages = OwnedFolder(divided.sparkSession, shared_folder(divided.sparkSession), "outcomes")
+    folder = pages.create().escaped_uri
+
+    def summarize(rates: pa.Array) -> pa.Array:
+        return pa.array([summarize_chunk(_whole_numbers(chunk), folder) for chunk in rates])
+
+    try:
+        return materialize(
+            divided.select(*_CHUNK, F.arrow_udf(summarize, "string")("rates").alias("summary"))
+            .repartition(*SERIES)
+            .sortWithinPartitions(*_CHUNK)
+            .mapInArrow(_chain_chunks, divided.select(*_CHUNK).schema.add("start", "string"))
+        )
+    finally:
+        pages.remove()
 
 
 def _departs(rate: int, kept: int | None) -> bool:
@@ -105,6 +120,37 @@ def possible_outcomes(rates: Sequence[int]) -> list[tuple[int, int]]:
     return [(rates[place], last_kept[place]) for place in sorted({*highs, *lows})]
 
 
+def summarize_chunk(rates: Sequence[int], folder: str) -> str:
+    """What `last_kept_after` needs to know of a chunk. Pages after the first go to `folder`."""
+    outcomes = possible_outcomes(rates)
+    starts = range(0, len(outcomes), _OUTCOMES_PER_PAGE)
+    first_page, *pages = (outcomes[start : start + _OUTCOMES_PER_PAGE] for start in starts)
+    contents, uri = [json.dumps(page).encode() for page in pages], f"{folder}/{uuid.uuid4().hex}"
+    if pages:
+        file_system, path = FileSystem.from_uri(uri)
+        with file_system.open_output_stream(path) as file:
+            file.write(b"".join(contents))
+    ends = accumulate(map(len, contents))
+    directory = [
+        (min(page)[0], max(page)[0], end - len(content), len(content))
+        for page, content, end in zip(pages, contents, ends, strict=True)
+    ]
+    return json.dumps([first_page, uri, directory])
+
+
+def last_kept_after(summary: str, start: int | None) -> int:
+    """The last rate kept at the end of a chunk, if `start` is the last one kept before it."""
+    outcomes, uri, directory = json.loads(summary)
+    if not any(_departs(first, start) for first, _ in outcomes):
+        for low, high, offset, size in directory:
+            if _departs(low, start) or _departs(high, start):
+                file_system, path = FileSystem.from_uri(uri)
+                with file_system.open_input_file(path) as file:
+                    outcomes = json.loads(file.read_at(size, offset))
+                break
+    return next((last for first, last in outcomes if _departs(first, start)), start)
+
+
 def _whole_numbers(texts: pa.ListScalar) -> list[int]:
     return [int(text) for text in texts.values.to_numpy(zero_copy_only=False)]
 
@@ -117,20 +163,14 @@ def _thin_chunks(rates: pa.Array, starts: pa.Array) -> pa.Array:
     return pa.array(places, pa.list_(pa.int32()))
 
 
-def _summarize_chunks(rates: pa.Array) -> pa.Array:
-    outcomes = (possible_outcomes(_whole_numbers(chunk)) for chunk in rates)
-    return pa.array(([(str(a), str(b)) for a, b in pairs] for pairs in outcomes), _OUTCOMES)
-
-
 def _chain_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kept = None
     for batch in batches:
         starts = []
-        for first_place, outcomes in zip(batch["first_place"].to_pylist(), batch["outcomes"]):
+        for first_place, summary in zip(batch["first_place"].to_pylist(), batch["summary"]):
             start = None if first_place == 1 else kept
             starts.append(start and str(start))
-            results = (o["last"] for o in outcomes.as_py() if _departs(int(o["first"]), start))
-            kept = int(next(results, start))
+            kept = last_kept_after(summary.as_py(), start)
         yield batch.select(_CHUNK).append_column("start", pa.array(starts, pa.string()))
 
 

@@ -16,8 +16,15 @@ from chaintrail.analytics import chain, hash_rate, sketches
 from chaintrail.analytics.correlation import move_correlations
 from chaintrail.analytics.regimes import regimes
 from chaintrail.analytics.sql import HASH_RATE_CORRELATION
-from chaintrail.analytics.thinning import kept_places, possible_outcomes, thin
+from chaintrail.analytics.thinning import (
+    kept_places,
+    last_kept_after,
+    possible_outcomes,
+    summarize_chunk,
+    thin,
+)
 from chaintrail.operators.components import connected_components
+from chaintrail.operators.slices import SLICE_ROWS_SETTING
 from chaintrail.sources.catalog import read_table
 from chaintrail.tables import CURRENCY, LOG
 from tests.generated import random_tables
@@ -28,6 +35,7 @@ from tests.support import (
     rows_of,
     run_sql,
     series_log,
+    settings,
     table_rows,
     values_of,
     write_tables,
@@ -84,6 +92,23 @@ def test_a_chunks_outcomes_predict_its_last_kept_rate_from_any_start(rates, star
     assert next(outcomes, start) == kept[-1]
 
 
+@pytest.mark.parametrize("step", [20, -20])
+def test_the_summary_of_a_monotone_chunk_is_small_and_enough(tmp_path, step):
+    rates = [1_500_000 + step * n for n in range(50_000)]
+    summary = summarize_chunk(rates, tmp_path.as_uri())
+    assert summary.count("[") < 500
+    for start in (None, 1, 1_400_000, 1_500_000, 1_600_000):
+        kept = [start, *(rates[place] for place in kept_places(rates, start))]
+        assert last_kept_after(summary, start) == kept[-1]
+
+
+def test_a_heavy_rising_series_is_thinned_like_a_short_one(spark):
+    rates = [10_000 + n for n in range(6_000)]
+    with settings(spark, {SLICE_ROWS_SETTING: 1_500}):
+        found = values_of(thin(series_log(spark, "hash_rate", rates)), "hash_rate")
+    assert found == [10_000, 11_001, 12_102, 13_313, 14_645]
+
+
 @pytest.mark.usefixtures("any_slicing")
 def test_smoothing(spark):
     expected = []
