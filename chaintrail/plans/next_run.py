@@ -19,7 +19,7 @@ from chaintrail.operators.joins import splittable_join
 from chaintrail.operators.status import first_runs, last_runs, rows_of
 from chaintrail.operators.validation import accepted_runs
 from chaintrail.plans.writers import TableWriter, create_tables, stamp_times
-from chaintrail.sources.catalog import read_table, read_tables
+from chaintrail.sources.catalog import Tables, read_table, read_tables
 from chaintrail.sources.store import new_store
 from chaintrail.tables import (
     ATTRIBUTES,
@@ -44,9 +44,10 @@ def next_currency_runs(staged: DataFrame) -> DataFrame:
     return first_runs(accepted_runs(staged.select(*RUN).distinct(), staged))
 
 
-def next_status_runs(runs: DataFrame, staged: DataFrame, latest: DataFrame) -> DataFrame:
-    """Each feed's earliest run that breaks no constraint and is newer than its latest rows."""
-    stored = last_runs(latest).withColumnRenamed("scrape_time", "stored_time")
+def next_status_runs(runs: DataFrame, staged: DataFrame, *tables: DataFrame) -> DataFrame:
+    """Each feed's earliest run that breaks no constraint and is newer than its rows in `tables`."""
+    times = reduce(DataFrame.union, (table.select(*RUN) for table in tables))
+    stored = last_runs(times).withColumnRenamed("scrape_time", "stored_time")
     candidates = splittable_join(accepted_runs(runs, staged), stored, FEED, "left")
     return first_runs(candidates.where("stored_time IS NULL OR scrape_time > stored_time"))
 
@@ -122,24 +123,26 @@ def status_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_changes(snapshot, tables[LATEST])
 
 
+def _next_status_load(spark: SparkSession, data_dir: str) -> tuple[Tables, DataFrame]:
+    """The status tables, and the run that the loader would apply first to each feed."""
+    tables = read_tables(spark, data_dir, [SCRAPE_RUNS, STATUS_STAGING, LOG, LATEST])
+    return tables, next_status_runs(*tables.values())
+
+
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """A written copy of the log, with the changes in each feed's next run appended."""
-    store, stored = new_store(spark, "append"), read_tables(spark, data_dir, [LOG, LATEST])
-    runs, staged = read_tables(spark, data_dir, [SCRAPE_RUNS, STATUS_STAGING]).values()
-    # Newer than the log too, so that no appended row can repeat a key.
-    snapshot = rows_of(staged, next_status_runs(runs, staged, stored[LOG].union(stored[LATEST])))
+    store, (tables, runs) = new_store(spark, "append"), _next_status_load(spark, data_dir)
+    changes = explain_changes(rows_of(tables[STATUS_STAGING], runs), tables[LATEST])
     with store.transaction() as transaction:
-        transaction.replace(LOG, stored[LOG])
-        transaction.append(LOG, stamp_times(explain_changes(snapshot, stored[LATEST])))
+        transaction.replace(LOG, tables[LOG])
+        transaction.append(LOG, stamp_times(changes))
     return store.read(LOG)
 
 
 def status_latest_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """A written copy of the latest table, with each feed's rows replaced by its next run."""
-    store = new_store(spark, "replace")
-    tables = read_tables(spark, data_dir, [SCRAPE_RUNS, STATUS_STAGING, LATEST])
+    store, (tables, runs) = new_store(spark, "replace"), _next_status_load(spark, data_dir)
     create_tables(store, {LATEST: tables[LATEST]})
     with store.transaction() as transaction:
-        writer = TableWriter(transaction)
-        writer.replace_latest(tables[STATUS_STAGING], next_status_runs(*tables.values()))
+        TableWriter(transaction).replace_latest(tables[STATUS_STAGING], runs)
     return store.read(LATEST)

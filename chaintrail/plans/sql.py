@@ -302,11 +302,13 @@ changes AS (
 
 STATUS_CHANGED = f"{_next_status('network_status_latest')} FROM changes"
 
-TABLE_APPEND = f"""{_next_status("(FROM network_status UNION ALL FROM network_status_latest)")}
+_NEXT_STATUS_LOAD = _next_status("(FROM network_status UNION ALL FROM network_status_latest)")
+
+TABLE_APPEND = f"""{_NEXT_STATUS_LOAD}
 FROM network_status UNION ALL SELECT * EXCLUDE (reason), {_STAMP} FROM changes
 """
 
-STATUS_LATEST_REPLACE = f"""{_next_status("network_status_latest")}
+STATUS_LATEST_REPLACE = f"""{_NEXT_STATUS_LOAD}
 FROM network_status_latest ANTI JOIN next_runs USING (feed_id)
 UNION ALL SELECT *, {_STAMP} FROM incoming
 """
