@@ -20,6 +20,8 @@ class LoadOrder(Enum):
     SCRAPE_TIME = ("scrape_time", "payload_id")
     LANDING_DATE = ("batch_date", "scrape_time", "payload_id")
     LANDING_TIME = ("landed_at", "payload_id")
+    # Files often share a modification time, and their ids are hashes that say nothing of order.
+    FILE_TIME = ("landed_at", "scrape_time", "payload_id")
 
 
 def _with_batch_date(payloads: DataFrame) -> DataFrame:

@@ -25,8 +25,11 @@ from chaintrail.sources.scratch import Scratch
 from chaintrail.sources.store import TableStore, new_store
 from chaintrail.tables import (
     ATTRIBUTES,
+    CURRENCY,
     FEED,
     HISTORY,
+    LATEST,
+    LOG,
     METRICS,
     PAYLOADS,
     RUN,
@@ -48,7 +51,10 @@ LEDGER = Table(
         reason="string",
     ),
     key=PAYLOADS.key,
+    dated=True,
 )
+# What each commit added to the ledger per landing date, so finished dates need no look at it.
+BATCH_TOTALS = Table("batch_totals", typed(batch_date="date", payloads="bigint", checksum="bigint"))
 QUARANTINE = Table("quarantine", typed(*PAYLOADS.columns, reason="string"), key=PAYLOADS.key)
 
 DEFAULT_DAYS_PER_COMMIT = 7
@@ -97,14 +103,27 @@ def apply_payloads(
         _raise_on_any(faulty)
 
     applied, loaded = judged.where(APPLIED), judged.where("outcome = 'loaded'")
-    status, currencies = snapshot_rows(loaded, METRICS), snapshot_rows(applied, ATTRIBUTES)
-    logged = writer.apply_status(queue.derived(loaded, FEED), loaded, status)
-    writer.apply_currencies(queue.derived(currencies, SERIES), currencies, options.with_history)
+    logged = None
+    if writer.must_write(LATEST, loaded):
+        status = snapshot_rows(loaded, METRICS)
+        logged = writer.apply_status(queue.derived(loaded, FEED), loaded, status)
+    if writer.must_write(CURRENCY, applied):
+        writer.advance(applied)
+        currencies = snapshot_rows(applied, ATTRIBUTES)
+        writer.apply_currencies(queue.derived(currencies, SERIES), currencies, options.with_history)
     if not (options.with_history or writer.transaction.store.has(HISTORY)):
         writer.add(HISTORY, HISTORY.empty(judged.sparkSession))
-    writer.advance(applied)
-    writer.add(QUARANTINE, faulty)
-    writer.add(LEDGER, _ledger_entries(judged, logged.result()))
+    if writer.must_write(QUARANTINE, faulty):
+        writer.add(QUARANTINE, faulty)
+    writer.add(BATCH_TOTALS, _batch_totals(judged))
+    changes = logged.result() if logged else LOG.empty(judged.sparkSession)
+    writer.add(LEDGER, _ledger_entries(judged, changes))
+
+
+def _batch_totals(payloads: DataFrame) -> DataFrame:
+    return payloads.groupBy(F.expr("CAST(landed_at AS date) AS batch_date")).agg(
+        F.expr("count(*) AS payloads"), F.expr("bit_xor(xxhash64(payload_id)) AS checksum")
+    )
 
 
 def _ledger_entries(judged: DataFrame, logged: DataFrame) -> DataFrame:
@@ -140,6 +159,25 @@ def load_payloads(
             apply_payloads(TableWriter(transaction, options.load_time), pending, order, options)
 
 
+def unfinished_batches(store: TableStore, payloads: DataFrame) -> DataFrame:
+    """The payloads of the landing dates whose count or checksum differs from the ledger's."""
+    if not store.has(BATCH_TOTALS):
+        return payloads
+    commits = store.read(BATCH_TOTALS).groupBy("batch_date")
+    recorded = commits.agg(F.sum("payloads"), F.bit_xor("checksum"))
+    differing = _batch_totals(payloads).subtract(recorded)
+    return _landed_on(payloads, sorted(row.batch_date for row in differing.collect()))
+
+
+def _landed_on(payloads: DataFrame, dates: list[date]) -> DataFrame:
+    if not dates:
+        return payloads.limit(0)
+    landed_at = F.col("landed_at")
+    begin, end = midnight(F.lit(dates[0])), midnight(F.lit(dates[-1] + timedelta(days=1)))
+    in_range = payloads.where((landed_at >= begin) & (landed_at < end))
+    return in_range.where(landed_at.cast("date").isin(dates))
+
+
 def load_landed_batches(
     store: TableStore,
     payloads: DataFrame,
@@ -153,15 +191,13 @@ def load_landed_batches(
     """
     if days_per_commit < 1:
         raise ValueError("days_per_commit must be at least 1")
-    landed_at = F.col("landed_at")
-    pending = payloads.join(store.read(LEDGER), "payload_id", "left_anti")
-    dates = sorted(row[0] for row in pending.select(landed_at.cast("date")).distinct().collect())
+    offered = unfinished_batches(store, payloads)
+    pending = offered.join(store.read_period(LEDGER, offered), "payload_id", "left_anti")
+    dates = sorted(row[0] for row in pending.selectExpr("date(landed_at)").distinct().collect())
     for start in range(0, len(dates), days_per_commit):
         group = dates[start : start + days_per_commit]
         logger.info("loading the payloads that landed from %s to %s", group[0], group[-1])
-        begin, end = midnight(F.lit(group[0])), midnight(F.lit(group[-1] + timedelta(days=1)))
-        batch = payloads.where((landed_at >= begin) & (landed_at < end))
-        load_payloads(store, batch, options, LoadOrder.LANDING_DATE)
+        load_payloads(store, _landed_on(payloads, group), options, LoadOrder.LANDING_DATE)
     return dates
 
 

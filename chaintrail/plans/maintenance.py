@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintrail.operators.admission import with_lateness
 from chaintrail.operators.joins import splittable_join
+from chaintrail.operators.periods import Period
 from chaintrail.operators.sequences import stretches
 from chaintrail.operators.status import change_log, link_runs, links_affected_by, log_corrections
 from chaintrail.operators.timeline import Timeline
@@ -18,6 +21,8 @@ from chaintrail.sources.scratch import materialize
 from chaintrail.sources.store import TableStore, new_store
 from chaintrail.tables import FEED, LOG, METRICS, READING, RUN, SERIES, Table, typed
 
+logger = logging.getLogger(__name__)
+
 REPAIRS = Table("log_repairs", typed(*READING, *METRICS, action="string"))
 COMPACT_LOG = Table(
     "network_status_compact",
@@ -29,13 +34,16 @@ COMPACT_LOG = Table(
 def repair_log(store: TableStore, runs: DataFrame, rows: DataFrame, late: DataFrame) -> DataFrame:
     """Put the `late` runs, which the stored log skipped, in their place among all `runs`.
 
-    Only the late runs and their successors are looked at. Returns the inserts and deletes, which
-    are also kept in `log_repairs`. They come from a comparison with the stored log, so there are
-    none when it has already been repaired.
+    Of `rows` and the log, only the dates of the late runs and their neighbours are read. Returns
+    the inserts and deletes, which are also kept in `log_repairs`. They come from a comparison with
+    the stored log, so there are none when it has already been repaired.
     """
     with store.transaction() as transaction:
         affected = transaction.scratch.save(links_affected_by(link_runs(runs), late))
-        corrections = log_corrections(store.read(LOG), rows, affected)
+        times = affected.selectExpr("explode(array(scrape_time, previous_time)) AS scrape_time")
+        period = Period.of(times.dropna())
+        logged, staged = store.read_period(LOG, period), rows.where(period.times())
+        corrections = log_corrections(logged, staged, affected)
         corrections = transaction.append(REPAIRS, corrections).result()
         transaction.append(LOG, stamp_times(corrections.where("action = 'insert'")))
         transaction.delete(LOG, corrections.where("action = 'delete'").select(*LOG.key))
@@ -46,14 +54,30 @@ def repair_skipped_runs(store: TableStore, staged: DataFrame) -> DataFrame:
     """`repair_log` for the runs that the status loader has skipped as stale.
 
     A run can only be placed between two that the loader applied, since the snapshots from before
-    the store was created are unknown. `staged` must still hold the rows of all three.
+    the store was created are unknown. `staged` must still hold the rows of all three. The other
+    stale runs are counted in a warning, and `unplaceable_runs` lists them.
     """
-    listed, time = store.read(STATUS_RUNS), F.col("scrape_time")
-    applied = listed.where("reason IS NULL").select(*RUN)
-    spans = applied.groupBy(*FEED).agg(F.min(time).alias("first"), F.max(time).alias("last"))
-    skipped = splittable_join(listed.where(F.col("reason") == STALE), spans, FEED)
-    late = skipped.where("scrape_time BETWEEN first AND last").select(*RUN)
-    return repair_log(store, applied.union(late), staged, late)
+    if count := unplaceable_runs(store).count():
+        logger.warning("%d stale runs lie outside the applied ones; see unplaceable_runs", count)
+    late = _stale_runs(store).where("placeable").select(*RUN)
+    return repair_log(store, _applied_runs(store).union(late), staged, late)
+
+
+def unplaceable_runs(store: TableStore) -> DataFrame:
+    """The stale runs that a repair leaves out, because a neighbouring snapshot is unknown."""
+    return _stale_runs(store).where("NOT placeable").select(*RUN)
+
+
+def _applied_runs(store: TableStore) -> DataFrame:
+    return store.read(STATUS_RUNS).where("reason IS NULL").select(*RUN)
+
+
+def _stale_runs(store: TableStore) -> DataFrame:
+    ends = F.expr("min(scrape_time) AS first"), F.expr("max(scrape_time) AS last")
+    spans = _applied_runs(store).groupBy(*FEED).agg(*ends)
+    stale = store.read(STATUS_RUNS).where(F.col("reason") == STALE)
+    placeable = "(scrape_time BETWEEN first AND last) IS TRUE AS placeable"
+    return splittable_join(stale, spans, FEED, "left").selectExpr(*RUN, placeable)
 
 
 def compact_log(store: TableStore, log: DataFrame) -> None:

@@ -23,7 +23,14 @@ from chaintrail.operators.parsing import (
 )
 from chaintrail.operators.validation import payload_problems
 from chaintrail.plans.ingest import QUARANTINE
-from chaintrail.sources.archive import ARCHIVE, archive_name, archive_payloads, unseen_payloads
+from chaintrail.sources.archive import (
+    ARCHIVE,
+    EXTENSION,
+    PREFIX,
+    archive_name,
+    archive_payloads,
+    unseen_payloads,
+)
 from chaintrail.sources.catalog import read_table, spread
 from chaintrail.sources.store import TableStore, new_store
 from chaintrail.tables import METRICS, PAYLOADS, RUN
@@ -73,7 +80,9 @@ def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, PAYLOADS))
 
 
-def payload_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_archive(
+    spark: SparkSession, data_dir: str, prefix: str = PREFIX, extension: str = EXTENSION
+) -> DataFrame:
     """Archive all payloads, and list each with the size and SHA-256 of its body as read back."""
     store = new_store(spark, "archive")
     archive_payloads(store, read_table(spark, data_dir, PAYLOADS))
@@ -81,7 +90,7 @@ def payload_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         "payload_id",
         *RUN,
         "scrape_date",
-        archive_name(F.col("scrape_time")).alias("archive_name"),
+        archive_name(F.col("scrape_time"), prefix, extension).alias("archive_name"),
         F.octet_length("body").cast("bigint").alias("body_bytes"),
         F.sha2("body", 256).alias("body_sha256"),
     )

@@ -59,13 +59,14 @@ class TableWriter:
 
     def apply_currencies(self, series: Timeline, rows: DataFrame, with_history: bool) -> None:
         """Upsert the dimension and append the versions never seen before."""
-        if with_history:
-            unseen = new_versions(self.stored(HISTORY), first_sightings(rows))
+        unseen = new_versions(self.stored(HISTORY), first_sightings(rows))
+        if with_history and self.must_write(HISTORY, unseen):
             self.add(HISTORY, stamp_times(unseen, self.load_time))
         merged = upsert_snapshots(series, self.stored(CURRENCY), rows)
-        untouched = F.when(F.isnull("scrape_time"), F.col("db_update_time"))
-        stamp = untouched.otherwise(update_time(self.load_time))
-        self.transaction.replace(CURRENCY, merged.withColumn("db_update_time", stamp))
+        if self.must_write(CURRENCY, merged.where("scrape_time IS NOT NULL")):
+            untouched = F.when(F.isnull("scrape_time"), F.col("db_update_time"))
+            stamp = untouched.otherwise(update_time(self.load_time))
+            self.transaction.replace(CURRENCY, merged.withColumn("db_update_time", stamp))
 
     def apply_status(self, feeds: Timeline, runs: DataFrame, rows: DataFrame) -> Future[DataFrame]:
         """Append changes to the log and replace the latest rows. Gives the rows that it logged."""
@@ -87,6 +88,10 @@ class TableWriter:
         progress = times.union(self.stored(FEED_PROGRESS)).groupBy(*FEED).agg(newest)
         self.transaction.replace(FEED_PROGRESS, progress)
 
+    def must_write(self, table: Table, changes: DataFrame) -> bool:
+        """Whether there are changes, or the table has yet to be made."""
+        return self.afresh or not self.transaction.store.has(table) or not changes.isEmpty()
+
     def stored(self, table: Table) -> DataFrame:
         """The rows that this load starts from."""
         store = self.transaction.store

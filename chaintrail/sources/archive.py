@@ -11,12 +11,14 @@ from chaintrail.sources.scratch import Scratch
 from chaintrail.sources.store import TableStore
 from chaintrail.tables import PAYLOADS, Table, typed
 
+PREFIX, EXTENSION = "api", "json"
+
 # It shares the name of the incoming table, so whatever reads payloads can read an archive.
 ARCHIVE = Table(
     PAYLOADS.name,
     typed(*PAYLOADS.columns, "scrape_date"),
     key=PAYLOADS.key,
-    partition_by=["scrape_date"],
+    dated=True,
 )
 
 
@@ -25,17 +27,20 @@ def unseen_payloads(
 ) -> DataFrame:
     """The payloads whose id is not in `table`.
 
-    The ids are compared on their own first. Bodies pass through a join only when some payload
-    really has been seen, and then only once.
+    The ids are compared on their own first, with those of the same scrape dates. Bodies pass
+    through a join only when some payload really has been seen, and then only those that landed
+    among the new ones.
     """
     if not store.has(table):
         return payloads
-    ids = payloads.select("payload_id")
-    seen = within_range_of(store.read(table), ids, ids.columns)
-    repeats = ids.join(seen, "payload_id", "left_semi")
+    offered = payloads.select("payload_id", "scrape_time", "landed_at")
+    repeats = offered.join(store.read_period(table, offered), "payload_id", "left_semi")
     if repeats.isEmpty():
         return payloads
-    return scratch.save(payloads.join(repeats, "payload_id", "left_anti"))
+    repeats = scratch.save(repeats.select("payload_id"))
+    new = offered.join(repeats, "payload_id", "left_anti")
+    recent = within_range_of(payloads, new, ["landed_at"])
+    return scratch.save(recent.join(repeats, "payload_id", "left_anti"))
 
 
 def archive_payloads(store: TableStore, payloads: DataFrame) -> None:
@@ -46,6 +51,6 @@ def archive_payloads(store: TableStore, payloads: DataFrame) -> None:
             transaction.append(ARCHIVE, payloads.select(*PAYLOADS.columns, scrape_date()))
 
 
-def archive_name(time: Column, prefix: str = "api", extension: str = "json") -> Column:
+def archive_name(time: Column, prefix: str = PREFIX, extension: str = EXTENSION) -> Column:
     """The file name of a response fetched at `time`: '<prefix>_<epoch seconds>.<extension>'."""
     return F.concat(F.lit(f"{prefix}_"), epoch_seconds(time).cast("string"), F.lit(f".{extension}"))

@@ -1,74 +1,171 @@
-"""The scraper's own layout: `<root>/<feed_id>/api_<epoch seconds>.json`, one file per run."""
+"""The scraper's own layout: one file `<prefix>_<epoch seconds>.<extension>` per run."""
 
 from __future__ import annotations
 
+import logging
 import posixpath
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintrail.functions.times import SECOND, as_utc, epoch_micros, from_epoch_micros
 from chaintrail.functions.workers import ship_with_tasks
-from chaintrail.sources.archive import archive_name
+from chaintrail.sources.archive import EXTENSION, PREFIX, archive_name
 from chaintrail.sources.catalog import file_stream_options
 from chaintrail.sources.files import Folder
-from chaintrail.tables import FEED
+from chaintrail.sources.scratch import materialize
+from chaintrail.tables import FEED, RUN
 
 ship_with_tasks(__name__)
+logger = logging.getLogger(__name__)
 
-_LANDED_FILE = r"/(-?\d+)/api_(\d{1,12})\.json\z"
-_READ_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "api_*.json"}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_landing(spark: SparkSession, root: str) -> DataFrame:
-    """One payload per landed file, with its `file_name`. Empty and other files are passed over."""
-    return _as_payloads(spark.read.load(root, "binaryFile", _FILE_SCHEMA, **_READ_OPTIONS))
+@dataclass(frozen=True)
+class Landing:
+    """Where scrapers leave their files.
+
+    Attributes:
+        source: a root with a folder `<feed_id>` per feed, or flat folders with their feed ids.
+    """
+
+    source: str | Mapping[str, int]
+    prefix: str = PREFIX
+    extension: str = EXTENSION
+
+    def scan(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        """Account for every visible file, as a payload or as a stray.
+
+        A payload also has its `file_name` and `body_bytes`. Its id depends on its size and
+        modification time, so a file that was caught half-written comes again once it is complete.
+        An empty file counts as landed at its scrape time. A stray has a `path` and a `reason`.
+        """
+        files = spark.read.load(self._folders, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+        # Spark lists empty files, but its scans skip them.
+        filled = files.select(_decoded("_metadata.file_path"), F.lit(True).alias("filled"))
+        listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+        reason = F.when(F.isnull("scrape_time"), "bad_name").when(F.isnull("feed_id"), "no_feed")
+        unread = materialize(
+            self._identify(listed.select(_decoded("uri")).join(filled, "path", "left"))
+            .withColumn("reason", reason)
+            .where("filled IS NULL OR reason IS NOT NULL")
+        )
+        empty = unread.where("reason IS NULL").selectExpr(
+            "*", "scrape_time AS landed_at", "'' AS body", "0L AS body_bytes"
+        )
+        strays = unread.where("reason IS NOT NULL").select("path", "reason")
+        if example := strays.first():
+            logger.warning("%d files are no payloads, such as %s (%s)", strays.count(), *example)
+        return self._read(files).union(_as_payloads(empty)), strays
+
+    def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
+        """The payloads of one root or folder as a stream, oldest file first.
+
+        Spark delivers each path once and skips empty files, so writers should rename finished files
+        into place. `start_landing_ingest` does not depend on that.
+        """
+        (folder,) = self._folders
+        options = file_stream_options(files_per_batch) | {"recursiveFileLookup": True}
+        return self._read(spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **options))
+
+    @property
+    def _folders(self) -> list[str]:
+        return [self.source] if isinstance(self.source, str) else list(self.source)
+
+    def _read(self, files: DataFrame) -> DataFrame:
+        # From the metadata, so that a filter on these skips files without opening them.
+        described = files.select(
+            _decoded("_metadata.file_path"),
+            as_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
+            F.col("_metadata.file_size").alias("body_bytes"),
+            F.col("content").cast("string").alias("body"),
+        )
+        return _as_payloads(self._identify(described).dropna(subset=RUN))
+
+    def _identify(self, files: DataFrame) -> DataFrame:
+        """Add the `feed_id` and `scrape_time` that a `path` stands for, or null."""
+        name = rf"/{re.escape(self.prefix)}_(\d{{1,12}})\.{re.escape(self.extension)}\z"
+        seconds = F.regexp_extract("path", name, 1).try_cast("bigint")
+        files = files.withColumn("scrape_time", from_epoch_micros(seconds * SECOND))
+        if isinstance(self.source, str):
+            parent = F.regexp_extract("path", r"/(-?\d+)/[^/]*\z", 1)
+            return files.withColumn("feed_id", parent.try_cast("bigint"))
+        spark = files.sparkSession
+        uris = [Folder(spark, folder).escaped_uri for folder in self.source]
+        feeds = pa.table({"uri": uris, "feed_id": list(self.source.values())})
+        feeds = spark.createDataFrame(feeds, "uri string, feed_id bigint")
+        files = files.withColumn("folder", F.regexp_replace("path", r"/[^/]*\z", ""))
+        return files.join(feeds.select(_decoded("uri").alias("folder"), *FEED), "folder", "left")
+
+
+def read_landing(
+    spark: SparkSession,
+    root: str,
+    feed_id: int | None = None,
+    prefix: str = PREFIX,
+    extension: str = EXTENSION,
+) -> DataFrame:
+    """The payloads of `Landing.scan`. With a `feed_id`, `root` is that feed's flat folder."""
+    return Landing(root if feed_id is None else {root: feed_id}, prefix, extension).scan(spark)[0]
 
 
 def stream_landing(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """`read_landing` as a stream, oldest file first."""
-    options = _READ_OPTIONS | file_stream_options(files_per_batch)
-    return _as_payloads(spark.readStream.load(root, "binaryFile", _FILE_SCHEMA, **options))
+    """`Landing.stream` for a root with a folder per feed and the usual names."""
+    return Landing(root).stream(spark, files_per_batch)
 
 
-def _as_payloads(files: DataFrame) -> DataFrame:
-    """Feed and time come from the path. So does the id, which makes a file load only once."""
-    feed, seconds = (
-        F.regexp_extract("path", _LANDED_FILE, group).try_cast("bigint")
-        for group in (1, 2)
-    )
-    return files.where(feed.isNotNull()).select(
-        F.xxhash64(feed, seconds).alias("payload_id"),
-        feed.alias("feed_id"),
-        from_epoch_micros(seconds * SECOND).alias("scrape_time"),
-        # From the metadata, so that a filter on it skips files without opening them.
-        as_utc(F.col("_metadata.file_modification_time")).alias("landed_at"),
-        F.col("content").cast("string").alias("body"),
-        "_metadata.file_name",
-    )
+def write_landing(
+    payloads: DataFrame, root: str, prefix: str = PREFIX, extension: str = EXTENSION
+) -> int:
+    """Write the payloads that have a body as raw files, in a folder per feed, and count them."""
+    files = name_files(payloads.where(F.col("body") != ""), prefix, extension)
+    return write_files(files.withColumn("path", F.concat_ws("/", *FEED, "name")), root)
 
 
-def write_landing(payloads: DataFrame, root: str) -> int:
-    """Write payloads as raw files, from the executors, and return the number of files.
+def name_files(payloads: DataFrame, prefix: str = PREFIX, extension: str = EXTENSION) -> DataFrame:
+    """The `feed_id`, `name` and `body` of the files that a scraper would have left.
 
-    Payloads without a body, or without a time since 1970, have no file. Of those that share a feed
-    and a second, the latest wins, and then the highest id.
+    Payloads without a time since 1970 have no file. Of those that share a feed and a second, the
+    latest wins, and then the highest id.
     """
     time = F.col("scrape_time")
-    files = (
-        payloads.where((epoch_micros(time) >= 0) & (F.col("body") != ""))
-        .groupBy(*FEED, archive_name(time).alias("name"))
+    return (
+        payloads.where(epoch_micros(time) >= 0)
+        .groupBy(*FEED, archive_name(time, prefix, extension).alias("name"))
         .agg(F.max_by("body", F.struct(time, "payload_id")).alias("body"))
-        .select(F.concat_ws("/", *FEED, "name").alias("path"), F.col("body").cast("binary"))
     )
-    write = partial(_write_files, Folder(payloads.sparkSession, root).create().escaped_uri)
-    return files.mapInArrow(write, "path string").count()
+
+
+def write_files(files: DataFrame, root: str) -> int:
+    """Write each `body` to its `path` under `root`, from the executors. Null is an empty file."""
+    write = partial(_write_files, Folder(files.sparkSession, root).create().escaped_uri)
+    contents = files.selectExpr("path", "binary(coalesce(body, '')) AS body")
+    return contents.mapInArrow(write, "path string").count()
+
+
+def _decoded(uri: str) -> Column:
+    """An address in one spelling: without percent escapes, and with no empty host."""
+    unescaped = F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
+    return F.replace(unescaped, F.lit(":///"), F.lit(":/")).alias("path")
+
+
+def _as_payloads(files: DataFrame) -> DataFrame:
+    return files.selectExpr(
+        "xxhash64(feed_id, scrape_time, body_bytes, landed_at) AS payload_id",
+        *RUN,
+        "landed_at",
+        "body",
+        "substring_index(path, '/', -1) AS file_name",
+        "body_bytes",
+    )
 
 
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

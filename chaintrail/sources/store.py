@@ -1,6 +1,6 @@
 """Parquet tables that change together or not at all.
 
-    <root>/<table>/load=<commit>-<id>/    the Parquet files of one write
+    <root>/<table>/load=<commit>-<id>/    the Parquet files of one write, perhaps by date
     <root>/_commits/<commit>.json         which loads make up each table
 
 Every write goes to a new folder and becomes visible when the commit file that names it appears.
@@ -21,10 +21,12 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from chaintrail.functions.times import scrape_date
 from chaintrail.operators.joins import splittable_join, within_range_of
+from chaintrail.operators.periods import Period
 from chaintrail.sources.files import Folder
 from chaintrail.sources.scratch import Scratch, new_folder
 from chaintrail.tables import Table
@@ -59,6 +61,14 @@ def _commit_file(number: int) -> str:
     return f"{COMMITS}/{number:010d}.json"
 
 
+def _has_hidden_date(table: Table) -> bool:
+    return table.dated and "scrape_date" not in table.types
+
+
+def _reader(spark: SparkSession, table: Table) -> DataFrameReader:
+    return spark.read.schema(table.ddl + (", scrape_date date" if _has_hidden_date(table) else ""))
+
+
 class TableStore:
     """The tables under one root, as of the newest commit at the time of opening."""
 
@@ -75,28 +85,34 @@ class TableStore:
         """Whether the table was ever written, even if without rows."""
         return table.name in self.commit.loads
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's committed rows; none if it was never written."""
+    def read(self, table: Table, dates: Column | None = None) -> DataFrame:
+        """The table's committed rows; none if it was never written.
+
+        For a dated table, a condition on `scrape_date` selects the folders that are opened.
+        """
         if not self.has(table):
             return table.empty(self.spark)
-        return self.read_loads(table, self.commit.loads[table.name]).select(table.columns)
+        rows = self.read_loads(table, self.commit.loads[table.name])
+        return (rows if dates is None else rows.where(dates)).select(table.columns)
 
-    def read_period(self, table: Table, batch: DataFrame) -> DataFrame:
-        """The table's committed rows within the span of `scrape_time` that `batch` covers."""
-        rows = self.read(table)
-        return within_range_of(rows, batch, ["scrape_time"]) if self.has(table) else rows
+    def read_period(self, table: Table, batch: DataFrame | Period) -> DataFrame:
+        """The table's committed rows within the `Period` of a batch."""
+        if not self.has(table):
+            return table.empty(self.spark)
+        period = batch if isinstance(batch, Period) else Period.of(batch)
+        return self.read(table, period.dates() if table.dated else None).where(period.times())
 
     def read_loads(self, table: Table, loads: Collection[str]) -> DataFrame:
-        """The committed rows in some of a table's loads, with their `load` and `file_name`."""
+        """The committed rows in some of a table's loads, with their `load` and `file` in it."""
         base = self.root.path(table.name)
-        reader = self.spark.read.schema(table.ddl).option("basePath", base)
-        rows = reader.parquet(*(f"{base}/{load}" for load in loads)).select(
-            *table.columns,
-            F.regexp_extract("_metadata.file_path", ".*/(load=[^/]+)/", 1).alias("load"),
-            "_metadata.file_name",
+        reader = _reader(self.spark, table).option("basePath", base)
+        load, file = (
+            F.regexp_extract("_metadata.file_path", ".*/(load=[^/]+)/(.*)", part) for part in (1, 2)
         )
-        retired = [file for load in loads for file in self.commit.retired.get(load, [])]
-        return rows.where(~F.col("file_name").isin(retired)) if retired else rows
+        rows = reader.parquet(*(f"{base}/{name}" for name in loads))
+        rows = rows.withColumns({"load": load, "file": file})
+        retired = [name for each in loads for name in self.commit.retired.get(each, [])]
+        return rows.where(~F.col("file").isin(retired)) if retired else rows
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -129,7 +145,8 @@ class TableStore:
             sizes = self.commit.loads[table.name]
             small = [load for load, size in sizes.items() if size < SMALL_LOAD_BYTES]
             if len(small) >= MAX_SMALL_LOADS:
-                rows = self.read_loads(table, small).hint("rebalance", *table.partition_by)
+                rows = self.read_loads(table, small)
+                rows = rows.hint("rebalance", *(["scrape_date"] if table.dated else []))
                 with self.transaction() as transaction:
                     transaction.replace(table, rows, small)
 
@@ -190,14 +207,16 @@ class Transaction:
         if not self.store.has(table):
             return
         stored = self.store.read_loads(table, self.store.commit.loads[table.name])
+        if table.dated and "scrape_time" in keys.columns:
+            stored = stored.where(Period.of(keys).dates())
         candidates = within_range_of(stored, keys, keys.columns)
         hits = splittable_join(candidates, keys, keys.columns, "left_semi")
         # At most one row per file of the table, which Spark has already listed to plan the scan.
-        files = hits.select("load", "file_name").distinct().collect()
+        files = hits.select("load", "file").distinct().collect()
         for load, name in files:
             self._commit.retired.setdefault(load, []).append(name)
         if files:
-            affected = stored.where(F.col("file_name").isin([name for _, name in files]))
+            affected = stored.where(F.col("file").isin([name for _, name in files]))
             self.append(table, splittable_join(affected, keys, keys.columns, "left_anti"))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
@@ -220,10 +239,14 @@ class Transaction:
 
     def _write(self, table: Table, rows: DataFrame, path: str) -> DataFrame:
         rows = table.conform(rows)
-        if order := [*table.partition_by, *table.sort_by]:
+        folders = ["scrape_date"] if table.dated else []
+        if _has_hidden_date(table):
+            # Otherwise every task would leave a small file for every date.
+            rows = rows.select("*", scrape_date()).hint("rebalance", *folders)
+        if order := [*folders, *table.sort_by]:
             rows = rows.sortWithinPartitions(*order)
-        rows.write.parquet(path, partitionBy=list(table.partition_by))
-        return self.store.spark.read.schema(table.ddl).parquet(path)
+        rows.write.parquet(path, partitionBy=folders)
+        return _reader(self.store.spark, table).parquet(path).select(table.columns)
 
 
 def new_store(spark: SparkSession, label: str) -> TableStore:

@@ -5,14 +5,17 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chaintrail.operators.admission import LoadOrder
-from chaintrail.plans.ingest import LEDGER, LoadOptions, apply_payloads
+from chaintrail.plans.folders import record_strays
+from chaintrail.plans.ingest import LEDGER, LoadOptions, apply_payloads, unfinished_batches
 from chaintrail.plans.writers import TableWriter
 from chaintrail.sources.archive import archive_payloads, unseen_payloads
 from chaintrail.sources.catalog import stack_stored, stream_table
-from chaintrail.sources.store import Transaction
+from chaintrail.sources.landing import Landing
+from chaintrail.sources.store import TableStore, Transaction
 from chaintrail.streaming.sink import StoreSink, run_to_end
 from chaintrail.tables import PAYLOADS
 
@@ -23,13 +26,41 @@ def start_ingest(payloads: DataFrame, sink: StoreSink, with_history: bool = True
     Bad, replayed and late payloads go to the ledger and never stop the stream. Within a batch,
     payloads count in the order in which they landed, so batch sizes don't affect the result.
     """
-    options = LoadOptions(with_history=with_history, on_error="skip")
+    return sink.start(payloads, partial(_load, with_history), prepare=_archived)
 
-    def load(transaction: Transaction, batch: DataFrame) -> None:
-        pending = unseen_payloads(transaction.store, LEDGER, batch, transaction.scratch)
-        apply_payloads(TableWriter(transaction), pending, LoadOrder.LANDING_TIME, options)
 
-    return sink.start(payloads, load, before=archive_payloads)
+def start_landing_ingest(
+    spark: SparkSession,
+    landing: Landing,
+    sink: StoreSink,
+    with_history: bool = True,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """`start_ingest` for raw files. A batch takes all that has landed up to its newest file.
+
+    So files with one modification time are never divided between batches, and empty files and
+    those completed after Spark first saw them come with the next batch.
+    """
+
+    def gather(store: TableStore, batch: DataFrame) -> DataFrame:
+        newest = F.lit(batch.selectExpr("string(max(landed_at))").first()[0]).cast("timestamp_ntz")
+        files, strays = landing.scan(spark)
+        record_strays(store, strays)
+        due = files.where((F.col("landed_at") <= newest) | (F.col("body_bytes") == 0))
+        return _archived(store, unfinished_batches(store, due))
+
+    return sink.start(landing.stream(spark, files_per_batch), partial(_load, with_history), gather)
+
+
+def _archived(store: TableStore, batch: DataFrame) -> DataFrame:
+    archive_payloads(store, batch)
+    return batch
+
+
+def _load(with_history: bool, transaction: Transaction, batch: DataFrame) -> None:
+    order = LoadOrder.FILE_TIME if "file_name" in batch.columns else LoadOrder.LANDING_TIME
+    pending = unseen_payloads(transaction.store, LEDGER, batch, transaction.scratch)
+    apply_payloads(TableWriter(transaction), pending, order, LoadOptions(with_history, "skip"))
 
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,12 +38,12 @@ class StoreSink:
         self,
         stream: DataFrame,
         apply: Callable[[Transaction, DataFrame], None],
-        before: Callable[[TableStore, DataFrame], None] | None = None,
+        prepare: Callable[[TableStore, DataFrame], DataFrame] | None = None,
     ) -> StreamingQuery:
         """Run `apply` on each batch in one transaction.
 
-        For a stream that aggregates, a batch holds the groups that changed. `before` runs ahead of
-        the transaction; what it commits by itself must be safe to repeat.
+        For a stream that aggregates, a batch holds the groups that changed. `prepare` runs ahead
+        of the transaction and gives the rows to apply; what it commits must be safe to repeat.
         """
         spark = stream.sparkSession
 
@@ -53,8 +53,8 @@ class StoreSink:
                 # Stateful operators advance only if their output is consumed.
                 batch.write.format("noop").mode("append").save()
                 return
-            if before:
-                before(store, batch)
+            if prepare:
+                batch = prepare(store, batch)
             with store.transaction() as transaction:
                 apply(transaction, batch)
                 transaction.record_progress(stream_id, batch_id)

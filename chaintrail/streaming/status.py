@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,16 +33,23 @@ _RECORD = Table("record", typed("symbol", *METRICS))
 
 # Every usable snapshot is kept whole, since a late one must be compared with its neighbours.
 SNAPSHOTS = Table(
-    "status_snapshots", typed(*_SNAPSHOT, records=f"array<struct<{_RECORD.ddl}>>"), key=PAYLOADS.key
+    "status_snapshots",
+    typed(*_SNAPSHOT, records=f"array<struct<{_RECORD.ddl}>>"),
+    key=PAYLOADS.key,
+    dated=True,
+)
+# The last of each feed's snapshots, which is all that an arrival on time is compared with.
+LOGGED_UNTIL = Table("logged_until", typed(*RUN), key=FEED)
+LIVE_LOG = Table(
+    "live_status_log", typed(*READING, *METRICS), key=READING, sort_by=LOG.sort_by, dated=True
 )
-LIVE_LOG = Table("live_status_log", typed(*READING, *METRICS), key=READING, sort_by=LOG.sort_by)
 
 # Which snapshot is each feed's newest. An empty one has no rows to tell.
 NEWEST = Table("newest_snapshots", typed(*_SNAPSHOT), key=FEED)
 LIVE_LATEST = Table(
     "live_status_latest", typed(*SERIES, "payload_id", "scrape_time", *METRICS), key=SERIES
 )
-TABLES = (SNAPSHOTS, LIVE_LOG, NEWEST, LIVE_LATEST)
+TABLES = (SNAPSHOTS, LOGGED_UNTIL, LIVE_LOG, NEWEST, LIVE_LATEST)
 
 
 def _usable_snapshots(batch: DataFrame) -> DataFrame:
@@ -51,10 +58,20 @@ def _usable_snapshots(batch: DataFrame) -> DataFrame:
     return select_parsed(parsed, F.col("status_ok"), *_SNAPSHOT, records.alias("records"))
 
 
-def _neighbourhood(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Per feed with arrivals, the known runs from the last one before its earliest arrival on."""
-    earliest = first_runs(arrived).withColumnRenamed("scrape_time", "earliest")
-    runs = splittable_join(known.select(*RUN), earliest, FEED)
+def _neighbourhood(transaction: Transaction, feeds: DataFrame) -> DataFrame:
+    """The stored runs of some feeds, from the last one before their `earliest` arrival on."""
+
+    def runs_on(dates: Column, wanted: DataFrame) -> DataFrame:
+        stored = transaction.store.read(SNAPSHOTS, dates).select(*RUN)
+        return transaction.scratch.save(splittable_join(stored, wanted, FEED))
+
+    day_before = feeds.selectExpr("unix_date(date(min(earliest))) - 1").first()[0]
+    recent = F.col("scrape_date") >= F.date_from_unix_date(F.lit(day_before))
+    runs = runs_on(recent, feeds)
+    # Only after a pause of over a day is a predecessor looked for among the older dates.
+    paused = splittable_join(feeds, runs.where("scrape_time < earliest"), FEED, "left_anti")
+    if not paused.isEmpty():
+        runs = runs.union(runs_on(~recent, paused))
     since = runs.where("scrape_time >= earliest").select(*RUN)
     return since.union(last_runs(runs.where("scrape_time < earliest")))
 
@@ -63,14 +80,23 @@ def _correct_log(transaction: Transaction, batch: DataFrame) -> None:
     """Compute the log rows of the arrived runs and of their successors anew."""
     store, save = transaction.store, transaction.scratch.save
     arrived = transaction.append(SNAPSHOTS, _usable_snapshots(batch)).result()
-    runs = arrived.select(*RUN).union(_neighbourhood(store.read(SNAPSHOTS), arrived)).distinct()
-    links = save(links_affected_by(link_runs(runs, save=save), arrived))
+    logged = store.read(LOGGED_UNTIL)
+    transaction.replace(LOGGED_UNTIL, last_runs(arrived.select(*RUN).union(logged)))
+
+    earliest = first_runs(arrived).withColumnRenamed("scrape_time", "earliest")
+    feeds = splittable_join(earliest, logged, FEED)
+    runs = arrived.select(*RUN).union(feeds.where("earliest > scrape_time").select(*RUN))
+    late = feeds.where("earliest <= scrape_time").drop("scrape_time")
+    if any_late := not late.isEmpty():
+        runs = runs.union(_neighbourhood(transaction, late))
+    links = save(links_affected_by(link_runs(runs.distinct(), save=save), arrived))
 
     needed = links.selectExpr(*FEED, "explode(array(scrape_time, previous_time)) AS scrape_time")
     snapshots = arrived.union(rows_of(store.read_period(SNAPSHOTS, needed), needed))
     rows = snapshot_rows(first_deliveries(snapshots), METRICS)
     transaction.append(LIVE_LOG, change_log(rows, links))
-    transaction.delete(LIVE_LOG, links.select(*RUN))
+    if any_late:
+        transaction.delete(LIVE_LOG, links.select(*RUN))
 
 
 def _replace_latest(transaction: Transaction, batch: DataFrame) -> None:

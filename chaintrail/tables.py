@@ -51,14 +51,14 @@ class Table:
     """A named, typed table.
 
     Files are sorted by `sort_by`, so that Parquet statistics can skip data for filters on those
-    columns, and are divided into folders by `partition_by`.
+    columns. A `dated` table is divided into folders by the UTC date of `scrape_time`.
     """
 
     name: str
     types: Mapping[str, str]
     key: Sequence[str] = ()
     sort_by: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
+    dated: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -90,6 +90,7 @@ LOG = Table(
     typed(*READING, *METRICS, "db_update_time"),
     key=READING,
     sort_by=["symbol", "feed_id", "scrape_time"],
+    dated=True,
 )
 LATEST = Table("network_status_latest", LOG.types, key=SERIES, sort_by=["symbol"])
 
