@@ -14,19 +14,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintrail.operators.validation import payload_problems
-from chaintrail.plans import ingest, loaders, maintenance
+from chaintrail.plans import folders, ingest, loaders, maintenance
 from chaintrail.plans.export import database_export
+from chaintrail.plans.importing import import_tables
 from chaintrail.plans.payloads import quarantine_payloads
 from chaintrail.plans.writers import FEED_PROGRESS, create_tables
 from chaintrail.reports import REPORTS
 from chaintrail.session import build_session
-from chaintrail.sources.archive import ARCHIVE, archive_payloads
+from chaintrail.sources.archive import ARCHIVE, EXTENSION, PREFIX, archive_payloads
 from chaintrail.sources.catalog import read_table, read_tables, stream_parquet, table_path
 from chaintrail.sources.database import Database
-from chaintrail.sources.landing import read_landing, stream_landing, write_landing
+from chaintrail.sources.landing import Landing, write_landing
 from chaintrail.sources.store import TableStore
 from chaintrail.streaming import monitoring, staged, status
-from chaintrail.streaming.ingest import start_ingest
+from chaintrail.streaming.ingest import start_ingest, start_landing_ingest
 from chaintrail.streaming.sink import StoreSink
 from chaintrail.tables import (
     CURRENCY,
@@ -62,7 +63,10 @@ STORE_TABLES = (
     ARCHIVE,
     FEED_PROGRESS,
     ingest.LEDGER,
+    ingest.BATCH_TOTALS,
     ingest.QUARANTINE,
+    folders.FILE_LEDGER,
+    folders.STRAY_FILES,
     loaders.CURRENCY_RUNS,
     loaders.STATUS_RUNS,
     maintenance.REPAIRS,
@@ -75,6 +79,7 @@ STORE_READERS: dict[str, Callable[[TableStore], DataFrame]] = {
     **{table.name: partial(TableStore.read, table=table) for table in STORE_TABLES},
     "uptime_sessions": monitoring.uptime_sessions,
     "distinct_deliveries": monitoring.distinct_deliveries,
+    "unplaceable_runs": maintenance.unplaceable_runs,
 }
 
 _ARGUMENTS = {
@@ -84,6 +89,11 @@ _ARGUMENTS = {
         "default": "parquet",
         "help": "a payload table, or the scraper's <feed_id>/api_<seconds>.json files",
     },
+    "--feed-id": {"type": int, "help": "the feed of a flat folder, or of tables that name none"},
+    "--prefix": {"default": PREFIX, "help": "how the names of raw files begin"},
+    "--extension": {"default": EXTENSION, "help": "how the names of raw files end"},
+    "--folder": {"required": True, "action": "append", "nargs": 2, "metavar": ("FEED_ID", "PATH")},
+    "--table": {"action": "append", "nargs": 2, "metavar": ("STORED_TABLE", "NAME_IN_DATABASE")},
     "--root": {"required": True, "help": "the root of the store"},
     "--data": {"required": True, "help": "a folder of <table>.parquet, or the root of a store"},
     "--start-from": {"help": "a data folder whose rows fill the tables that the store lacks"},
@@ -107,13 +117,20 @@ _ARGUMENTS = {
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Archive payloads and load them into the stored tables."""
-    ingest.load_payloads(_open_store(spark, args), _payloads(spark, args), _options(args))
+    store = _open_store(spark, args)
+    ingest.load_payloads(store, _payloads(store, args), _options(args))
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Load newly landed payloads, in batches by landing date."""
-    store, payloads = _open_store(spark, args), _payloads(spark, args)
-    ingest.load_landed_batches(store, payloads, _options(args), args.days_per_commit)
+    store = _open_store(spark, args)
+    ingest.load_landed_batches(store, _payloads(store, args), _options(args), args.days_per_commit)
+
+
+def _load_folders(spark: SparkSession, args: Namespace) -> None:
+    """Load scrapers' flat folders of raw files, and list what became of each file."""
+    landing = Landing({path: int(feed) for feed, path in args.folder}, args.prefix, args.extension)
+    _deliver(folders.load_folders(_open_store(spark, args), landing, _options(args)), args)
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
@@ -125,12 +142,13 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep the stored tables current as payloads land."""
     _open_store(spark, args)
+    sink, limit = StoreSink(args.root, args.checkpoint, args.interval), args.files_per_batch
     if args.format == "files":
-        payloads = stream_landing(spark, args.input, args.files_per_batch)
+        query = start_landing_ingest(spark, _landing(args), sink, args.with_history, limit)
     else:
-        payloads = stream_parquet(spark, args.input, PAYLOADS, args.files_per_batch)
-    sink = StoreSink(args.root, args.checkpoint, args.interval)
-    start_ingest(payloads, sink, args.with_history).awaitTermination()
+        payloads = stream_parquet(spark, args.input, PAYLOADS, limit)
+        query = start_ingest(payloads, sink, args.with_history)
+    query.awaitTermination()
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
@@ -161,17 +179,20 @@ def _load_status(spark: SparkSession, args: Namespace) -> None:
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Archive payloads without loading them."""
-    archive_payloads(TableStore(spark, args.root), _payloads(spark, args))
+    store = TableStore(spark, args.root)
+    archive_payloads(store, _payloads(store, args))
 
 
 def _unpack(spark: SparkSession, args: Namespace) -> None:
     """Write a data folder's payloads as one raw file per run."""
-    print(write_landing(read_table(spark, args.data, PAYLOADS), args.target), "files written")
+    payloads = read_table(spark, args.data, PAYLOADS)
+    print(write_landing(payloads, args.target, args.prefix, args.extension), "files written")
 
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Quarantine faulty payloads, and report the problems of the newly found ones."""
-    faulty = quarantine_payloads(TableStore(spark, args.root), _payloads(spark, args))
+    store = TableStore(spark, args.root)
+    faulty = quarantine_payloads(store, _payloads(store, args))
     _deliver(payload_problems(faulty), args)
 
 
@@ -194,10 +215,13 @@ def _compact_log(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Copy the stored tables into a database, and summarise what arrived."""
-    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    properties = {name: value for name, value in login.items() if value}
-    database = Database(spark, args.url, properties) if args.url else None
-    _deliver(database_export(spark, args.data, database), args)
+    _deliver(database_export(spark, args.data, _database(spark, args)), args)
+
+
+def _import(spark: SparkSession, args: Namespace) -> None:
+    """Create a store's four tables from those of a database."""
+    store, names = TableStore(spark, args.root), dict(args.table or [])
+    import_tables(_database(spark, args), store, names, args.feed_id)
 
 
 def _show(spark: SparkSession, args: Namespace) -> None:
@@ -214,7 +238,8 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     _deliver(REPORTS[args.report](spark, args.data, **parameters), args)
 
 
-_PAYLOAD_SOURCE = ["--input", "--format"]
+_FILE_NAMES = ["--prefix", "--extension"]
+_PAYLOAD_SOURCE = ["--input", "--format", "--feed-id", *_FILE_NAMES]
 _LOADING = ["--no-history", "--on-error", "--stamp-now"]
 _STREAMING = ["--root", "--checkpoint", "--interval", "--files-per-batch"]
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], list[str]]] = {
@@ -223,6 +248,10 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], list[str]]
         _catch_up,
         [*_PAYLOAD_SOURCE, "--root", "--start-from", *_LOADING, "--days-per-commit"],
     ),
+    "load-folders": (
+        _load_folders,
+        ["--folder", *_FILE_NAMES, "--root", "--start-from", *_LOADING, "--output"],
+    ),
     "rebuild": (_rebuild, ["--data", "--root", *_LOADING]),
     "stream": (_stream, [*_PAYLOAD_SOURCE, *_STREAMING, "--start-from", "--no-history"]),
     "watch": (_watch, ["view", "--data", *_STREAMING]),
@@ -232,12 +261,13 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], list[str]]
     ),
     "load-status": (_load_status, ["--data", "--root", "--start-from", "--stamp-now"]),
     "archive": (_archive, [*_PAYLOAD_SOURCE, "--root"]),
-    "unpack": (_unpack, ["--data", "--target"]),
+    "unpack": (_unpack, ["--data", "--target", *_FILE_NAMES]),
     "validate": (_validate, [*_PAYLOAD_SOURCE, "--root", "--output"]),
     "repair": (_repair, ["--data", "--root", "--output"]),
     "list-unused": (_list_unused, ["--root"]),
     "compact-log": (_compact_log, ["--data", "--root"]),
     "export": (_export, ["--data", "--url", "--user", "--output"]),
+    "import": (_import, ["--url", "--user", "--table", "--feed-id", "--root"]),
     "show": (_show, ["table", "--root", "--output"]),
     "report": (_report, ["report", "--data", "--symbol", "--output"]),
 }
@@ -252,10 +282,23 @@ def _open_store(
     return store
 
 
-def _payloads(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.format == "files":
-        return read_landing(spark, args.input)
-    return spark.read.schema(PAYLOADS.ddl).parquet(args.input)
+def _landing(args: Namespace) -> Landing:
+    source = args.input if args.feed_id is None else {args.input: args.feed_id}
+    return Landing(source, args.prefix, args.extension)
+
+
+def _payloads(store: TableStore, args: Namespace) -> DataFrame:
+    if args.format == "parquet":
+        return store.spark.read.schema(PAYLOADS.ddl).parquet(args.input)
+    payloads, strays = _landing(args).scan(store.spark)
+    folders.record_strays(store, strays)
+    return payloads
+
+
+def _database(spark: SparkSession, args: Namespace) -> Database | None:
+    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    properties = {name: value for name, value in login.items() if value}
+    return Database(spark, args.url, properties) if args.url else None
 
 
 def _load_time(args: Namespace) -> datetime | None:
@@ -286,6 +329,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     names_symbol = getattr(args, "symbol", None) is not None
     if names_symbol and "symbol" not in inspect.signature(REPORTS[args.report]).parameters:
         parser.error(f"{args.report} takes no --symbol")
+    if args.command == "import" and not args.url:
+        parser.error("import needs --url")
     return args
 
 

@@ -91,7 +91,7 @@ def test_an_export_mends_doubled_altered_and_surplus_rows_and_then_writes_nothin
 
 
 def test_an_export_fails_if_an_existing_table_drops_digits(spark, database):
-    types = {name: database.column_type(kind) for name, kind in LOG.types.items()}
+    types = {name: database.dialect.column_type(kind) for name, kind in LOG.types.items()}
     columns = ", ".join(f"{n} {kind}" for n, kind in (types | {"reward": "DECIMAL(9,2)"}).items())
     database.execute(f"CREATE TABLE {LOG.name} ({columns})")
     with pytest.raises(ExportMismatchError):
