@@ -45,7 +45,7 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and return their pieces with ids, checksum and place in a sequence."""
+    """Tokenise the documents, and return their pieces with ids, checksum and place."""
     pieces = pack_documents(spread(docs), Encoder.from_file(TOKENIZER, PACKING_END_ID))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
