@@ -164,7 +164,8 @@ def _stretches(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
     pieces.sort(key=lambda piece: len(piece[1]))
     while pieces:
         width = _HISTORY + math.ceil((len(pieces[-1][1]) - _HISTORY) / _BLOCK) * _BLOCK
-        texts, group = zip(*(pieces.pop() for _ in range(min(len(pieces), _BYTES_IN_STEP // width))))
+        count = min(len(pieces), _BYTES_IN_STEP // width)
+        texts, group = zip(*(pieces.pop() for _ in range(count)), strict=True)
         lanes = np.frombuffer(b"".join(piece.ljust(width) for piece in group), np.uint8)
         lengths = np.array([len(piece) - _HISTORY for piece in group])
         yield np.array(texts), lengths, lanes.reshape(-1, width)

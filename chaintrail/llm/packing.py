@@ -147,8 +147,8 @@ def _ranked_in_class(classed: DataFrame) -> DataFrame:
     reach = F.sum("count").over(Window.partitionBy("class").orderBy("lane"))
     lanes = classed.groupBy("class", "lane").count().withColumn("before", reach - F.col("count"))
     in_lane = Window.partitionBy("class", "lane").orderBy("doc_id", "start", "length", "key")
-    rank = F.col("before") + F.row_number().over(in_lane) - 1
-    return classed.join(lanes, ["class", "lane"]).select("key", "class", "length", rank.alias("rank"))
+    rank = (F.col("before") + F.row_number().over(in_lane) - 1).alias("rank")
+    return classed.join(lanes, ["class", "lane"]).select("key", "class", "length", rank)
 
 
 def _first_fit(leftovers: pa.Table, capacity: int) -> Columns:

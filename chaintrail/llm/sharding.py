@@ -37,8 +37,8 @@ class ShuffleOptions:
 
 def shuffle_documents(docs: DataFrame, options: ShuffleOptions = ShuffleOptions()) -> DataFrame:
     """Each document as a struct `row`, with its `shard` and its gapless `slot` there."""
-    rows = keyed(docs)
-    buckets = max(options.min_buckets, parts_for(text_bytes(docs, _ROW_BYTES), options.bucket_bytes))
+    rows, size = keyed(docs), text_bytes(docs, _ROW_BYTES)
+    buckets = max(options.min_buckets, parts_for(size, options.bucket_bytes))
     bucket = F.pmod(F.xxhash64(F.lit(options.seed), "key"), F.lit(buckets))
     scattered = rows.withColumn("bucket", bucket)
 

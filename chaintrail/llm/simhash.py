@@ -63,7 +63,7 @@ def drop_near_duplicates(docs: DataFrame, options: SimHashOptions = SimHashOptio
 
 
 def link_fingerprints(prints: DataFrame, options: SimHashOptions = SimHashOptions()) -> DataFrame:
-    """For distinct values of `fingerprint`, the least one they are linked to, if less, as `root`."""
+    """Give each distinct `fingerprint` the least of its group as `root`. Roots get no row."""
     grid = _CountGrid.for_corpus(prints.count(), options)
     placed = prints.select("fingerprint", grid.cell(F.col("fingerprint")).alias("cell"))
     with Scratch(prints.sparkSession) as scratch:
@@ -76,9 +76,9 @@ def link_fingerprints(prints: DataFrame, options: SimHashOptions = SimHashOption
         )
         visits = (
             tiles.withColumn("step", F.explode(F.lit(grid.steps())))
-            .selectExpr("cell + step AS cell", "if(step = 0, tile, 0) AS first", "members AS guests")
+            .selectExpr("cell + step AS cell", "if(step = 0, tile, 0) AS first", "members")
             .join(cells, "cell")
-            .selectExpr("cell", "explode(sequence(first, tiles - 1)) AS tile", "guests")
+            .selectExpr("cell", "explode(sequence(first, tiles - 1)) AS tile", "members AS guests")
         )
         pairs = visits.join(tiles, ["cell", "tile"]).select("guests", "members")
         links = map_partitions(

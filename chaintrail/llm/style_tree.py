@@ -58,7 +58,9 @@ class StyleTreeOptions:
     main_branch_share: float = 0.25
 
 
-def extract_main_text(pages: DataFrame, options: StyleTreeOptions = StyleTreeOptions()) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, options: StyleTreeOptions = StyleTreeOptions()
+) -> DataFrame:
     """For each row of `page_id`, `url` and `html`: the first two, and the remaining `text`.
 
     The text is the page's remaining blocks in their order, one space apart.
@@ -70,9 +72,8 @@ def extract_main_text(pages: DataFrame, options: StyleTreeOptions = StyleTreeOpt
     removals = materialize(splittable_join(layouts, noise, ["node"], "left_semi"))
     by_layout = removals.groupBy("layout").agg(F.collect_list("node").alias("removed"))
     kept = "filter(blocks, block -> removed IS NULL OR NOT array_contains(removed, block.node))"
-    return parsed.join(broadcast_if_small(by_layout, removals.count()), "layout", "left").selectExpr(
-        "page_id", "url", f"array_join({kept}.text, ' ') AS text"
-    )
+    judged = parsed.join(broadcast_if_small(by_layout, removals.count()), "layout", "left")
+    return judged.selectExpr("page_id", "url", f"array_join({kept}.text, ' ') AS text")
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -87,7 +88,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return map_texts(source, parse, _PARSED).withColumn("key", F.monotonically_increasing_id())
 
 
-def build_style_tree(parsed: DataFrame, options: StyleTreeOptions = StyleTreeOptions()) -> DataFrame:
+def build_style_tree(
+    parsed: DataFrame, options: StyleTreeOptions = StyleTreeOptions()
+) -> DataFrame:
     """The nodes of all sites, from saved `parse_pages`. Copies of a page on one site count once.
 
     A node has its `path`, `pages`, the importance of its `presentation` and `content`, their blend

@@ -44,7 +44,9 @@ from chaintrail.sources.files import Folder
 MANIFEST, CATALOG = "manifest.json", "catalog"
 LOCATIONS = "doc_id long, shard long, offset long, n_tokens long"
 
-_ENTRY = np.dtype([("fingerprint", "<u4"), ("shard", "<u4"), ("offset", "<i8"), ("n_tokens", "<i8")])
+_ENTRY = np.dtype(
+    [("fingerprint", "<u4"), ("shard", "<u4"), ("offset", "<i8"), ("n_tokens", "<i8")]
+)
 _HEADER_BYTES = 8
 _TOKENS_PER_BATCH = 2**21
 
@@ -161,7 +163,8 @@ def write_token_store(
 
     texts = texts_of(keyed(docs))
     shards = max(cores, parts_for(text_bytes(texts, per_row=8), shard_bytes))
-    ordered = texts.repartitionByRange(shards, "doc_id", "key").sortWithinPartitions("doc_id", "key")
+    order = ["doc_id", "key"]
+    ordered = texts.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     _write_shards(store, ordered, encoder).write.parquet(folder.path(CATALOG))
 
     catalog = store.catalog(spark)

@@ -162,8 +162,9 @@ def _distinct_examples(texts: DataFrame, labels: DataFrame) -> DataFrame:
         hashes, counts = words.hashes(), (words.counts - _SHINGLE_WORDS + 1).clip(0)
         shingles = window_hashes(hashes, _SHINGLE_WORDS)[words.windows(_SHINGLE_WORDS)]
         least = per_segment(np.minimum, shingles, bounds_of(counts), np.uint64)
-        signature = np.where(counts > 0, least, per_segment(np.add, hashes, words.bounds, np.uint64))
-        return {"key": batch["key"], "label": batch["label"], "signature": signature.view(np.int64)}
+        whole = per_segment(np.add, hashes, words.bounds, np.uint64)
+        signature = np.where(counts > 0, least, whole).view(np.int64)
+        return {"key": batch["key"], "label": batch["label"], "signature": signature}
 
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("label"))
     labelled = texts.join(broadcast_if_small(known), "doc_id")
@@ -186,5 +187,7 @@ def _fit_trees(described: DataFrame, options: ToxicityOptions) -> PipelineModel:
         fitting, calibrating = fitting.where("NOT calibrates"), calibrating.where("calibrates")
     booster = GBTClassifier(maxIter=options.trees, maxDepth=options.depth, stepSize=0.3, seed=0)
     trees = booster.fit(fitting).setPredictionCol("")
-    calibration = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="score")
+    calibration = IsotonicRegression(
+        featuresCol="probability", featureIndex=1, predictionCol="score"
+    )
     return PipelineModel([trees, calibration.fit(trees.transform(calibrating))])

@@ -94,7 +94,8 @@ class Words:
 
     def cut_at(self, cuts: np.ndarray) -> Words:
         """Divide words further at ascending byte positions that lie strictly inside them."""
-        starts, ends = (np.sort(np.append(e, cuts), kind="stable") for e in (self.starts, self.ends))
+        starts = np.sort(np.append(self.starts, cuts), kind="stable")
+        ends = np.sort(np.append(self.ends, cuts), kind="stable")
         first_bytes = np.append(self.starts, len(self.data))[self.bounds]
         return Words(self.data, starts, ends, self.bounds + np.searchsorted(cuts, first_bytes))
 

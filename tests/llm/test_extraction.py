@@ -27,7 +27,8 @@ SINGLE_PAGES = {
     "": "",
     "plain &amp; simple &#233; &lt;p&gt;": "plain & simple é <p>",
     "<title>T</title><script>a='</p>'</script><style>p{}</style><!-- c --><p>x": "x",
-    "<p>in<b>line</b>\n  text<br>next<p><i>open<li>item<table><td>a<td>b": "inline text next open item a b",
+    "<p>in<b>line</b>\n  text<br>next": "inline text next",
+    "<p><i>open<li>item<table><td>a<td>b": "open item a b",
     "<![odd[ x ]]><p>kept</p></div></p><p hidden>no</p><p style='display: none'>no": "kept",
     "<div>" * 3_000 + "deep": "deep",
     f"<p>{prose(1, 250_000)}": prose(1, 250_000),
@@ -62,8 +63,10 @@ def test_single_odd_and_repeated_pages(spark):
 
 def test_entropy_alone_removes_a_template_but_not_on_other_sites_or_from_copies(spark, monkeypatch):
     monkeypatch.setattr("chaintrail.llm.corpus.BROADCAST_ROWS", 0)
-    stories = [prose(100 + min(n, 9), 60) for n in range(200)]
-    rows = [(n, f"https://News.example:80/{n}", unmarked_page(min(n, 9), stories[n])) for n in range(200)]
+    editions = [min(n, 9) for n in range(200)]
+    stories = [prose(100 + edition, 60) for edition in editions]
+    sources = map(unmarked_page, editions, stories)
+    rows = [(n, f"https://News.example:80/{n}", source) for n, source in enumerate(sources)]
     rows += [(n, "http://other.example/", f"<div><p>{prose(-1, 30)}</p></div>") for n in (200, 201)]
     found = extract_main_text(pages(spark, rows), StyleTreeOptions(furniture_weight=1.0))
     expected = [f"{story} All rights reserved" for story in stories] + [prose(-1, 30)] * 2

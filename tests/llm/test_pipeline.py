@@ -13,7 +13,7 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
-from tests.support import rows_of, values_of
+from tests.support import values_of
 
 QUERIES = [
     queries.quality_rules,
@@ -38,8 +38,10 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         202: f"{prose(202, 80)} {prose(101, 60)}",
         203: f"{prose(203, 80)} {prose(999, 10)}",
     }
-    pq.write_table(pa.table({"item_id": [1], "text": [prose(999, 30)]}), tmp_path / "benchmark.parquet")
-    pq.write_table(pa.table({"doc_id": list(clean), "quality": [1] * 30}), tmp_path / "labels.parquet")
+    benchmark = pa.table({"item_id": [1], "text": [prose(999, 30)]})
+    labels = pa.table({"doc_id": list(clean), "quality": [1] * len(clean)})
+    pq.write_table(benchmark, tmp_path / "benchmark.parquet")
+    pq.write_table(labels, tmp_path / "labels.parquet")
     docs = with_clashing_columns(documents(spark, [*(clean | planted).items(), *ODD_DOCUMENTS]))
 
     results = [docs]
@@ -61,7 +63,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 
 
 def test_a_run_packs_most_of_the_sample_corpus(spark, small_dir):
-    assert 120 < len({row["doc_id"] for row in rows_of(corpus_pipeline.run(spark, small_dir))}) < 200
+    assert 120 < len(set(values_of(corpus_pipeline.run(spark, small_dir), "doc_id"))) < 200
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)

@@ -64,7 +64,8 @@ def test_the_score_is_the_mean_log_ratio_of_smoothed_ngram_counts(spark):
     ]
     docs, trusted = documents(spark, texts.items()), [(1, ""), (1, ""), (None, ""), (9, "")]
     verdicts = judge_quality(docs, fit_log_ratios(docs, documents(spark, trusted)))
-    assert [score for _, score in values_of(verdicts, "doc_id", "log_ratio")] == pytest.approx(expected)
+    scores = [score for _, score in values_of(verdicts, "doc_id", "log_ratio")]
+    assert scores == pytest.approx(expected)
 
 
 def test_junk_that_meets_the_base_rules_is_dropped_also_without_a_broadcast(spark, monkeypatch):

@@ -28,13 +28,14 @@ def fingerprint(text):
     words = words_of(lower_ascii(text))
     shingles = windows_of(words, min(3, len(words))) if words else []
     hashes = np.array([xxhash.xxh64(" ".join(s), seed=42).intdigest() for s in shingles], "u8")
-    return sum(1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes & 1 << bit) > len(hashes))
+    votes = {1 << bit: np.count_nonzero(hashes & 1 << bit) for bit in range(64)}
+    return sum(bit for bit, count in votes.items() if 2 * count > len(hashes))
 
 
 def components(prints, radius):
     groups = {}
     for value in set(prints):
-        near = (groups[other] for other in groups if ((value ^ other) % 2**64).bit_count() <= radius)
+        near = (groups[seen] for seen in groups if ((value ^ seen) % 2**64).bit_count() <= radius)
         group = frozenset([value]).union(*near)
         groups.update(dict.fromkeys(group, group))
     return groups
@@ -45,7 +46,8 @@ def brute_force(rows):
     groups = components((value for _, value in prints), 2)
     for doc_id, value in prints:
         ids = (other for other, its in prints if its in groups[value] and other is not None)
-        yield {"doc_id": doc_id, "fingerprint": f"{value:016x}", "component_id": min(ids, default=None)}
+        least = min(ids, default=None)
+        yield {"doc_id": doc_id, "fingerprint": f"{value:016x}", "component_id": least}
 
 
 @pytest.mark.parametrize("radius, tile_size", [(2, 512), (2, 2), (5, 30)])
@@ -54,7 +56,8 @@ def test_tiles_lose_no_link_of_chains_or_crowds(spark, radius, tile_size):
     for _ in range(30):
         value = centre = random.getrandbits(64)
         for _ in range(12):
-            value ^= sum(1 << bit for bit in random.sample(range(64), random.randint(1, radius + 1)))
+            flipped = random.sample(range(64), random.randint(1, radius + 1))
+            value ^= sum(1 << bit for bit in flipped)
             prints |= {value, centre ^ 1 << random.randrange(64)}
     signed = np.array(list(prints), np.uint64).view(np.int64).tolist()
     groups = components(signed, radius)

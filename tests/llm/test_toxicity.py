@@ -15,7 +15,7 @@ from tests.llm.support import (
     sample_rows,
     with_clashing_columns,
 )
-from tests.support import rows_of, values_of
+from tests.support import values_of
 
 
 def labels_of(spark, rows):
@@ -50,7 +50,8 @@ def test_every_odd_row_gets_a_low_score(spark, model):
 @pytest.mark.parametrize("labels, share", [([], 0.25), ([(4, 0), (5, 0)], 0.125)])
 def test_without_both_classes_all_get_the_smoothed_share(spark, labels, share):
     docs = documents(spark, ODD_DOCUMENTS)
-    assert set(values_of(fit_toxicity(docs, labels_of(spark, labels)).score(docs), "score")) == {share}
+    scores = fit_toxicity(docs, labels_of(spark, labels)).score(docs)
+    assert set(values_of(scores, "score")) == {share}
 
 
 def test_features_of_address_shouting_and_obfuscation():
@@ -71,8 +72,8 @@ def test_features_of_address_shouting_and_obfuscation():
 
 def test_held_out_documents_are_classified_well_and_calibrated(spark, large_dir):
     labels = {row["doc_id"]: row["toxic"] for row in sample_rows(large_dir, "labels")}
-    rows = rows_of(toxicity_scores(spark, large_dir).where("held_out"))
-    rows = [(labels[r["doc_id"]], r["predicted"], r["score"]) for r in rows if r["doc_id"] in labels]
-    toxic, predicted, scores = np.array(rows).T
+    held_out = toxicity_scores(spark, large_dir).where("held_out")
+    rows = values_of(held_out, "doc_id", "predicted", "score")
+    toxic, predicted, scores = np.array([(labels[n], *rest) for n, *rest in rows if n in labels]).T
     assert predicted[toxic == 1].mean() > 0.9 and toxic[predicted == 1].mean() > 0.9
     assert np.mean((scores - toxic) ** 2) < 0.02
