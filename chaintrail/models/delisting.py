@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from chaintrail.functions.times import DAY, hours, micros_between
 from chaintrail.models.linear import fit_logistic, sigmoid
 from chaintrail.sources.catalog import read_tables
-from chaintrail.sources.scratch import materialize
+from chaintrail.sources.scratch import Scratch, materialize
 from chaintrail.tables import LATEST, LOG, SERIES
 
 HORIZON_DAYS = 7
 # A coin is active at a moment if it was logged within this many days before.
 ACTIVE_DAYS = 3
 
-FEATURES = ["week_trend", "recent_trend", "steadiness", "drawdown"]
+FEATURES = ["week_trend", "recent_trend", "steadiness", "drawdown", "earlier_trend"]
 _PENALTY = 0.02
 
 
@@ -36,7 +36,7 @@ def _features() -> list[Column]:
         "steadiness": F.signum(trend) * F.regr_r2(level, -age),
         "drawdown": F.tanh(F.max(level) - newest),
     }
-    return [F.coalesce(features[name], F.lit(0.0)).alias(name) for name in FEATURES]
+    return [F.coalesce(value, F.lit(0.0)).alias(name) for name, value in features.items()]
 
 
 def active_weeks(log: DataFrame, cut: Column) -> DataFrame:
@@ -57,11 +57,14 @@ def risks_at(log: DataFrame, cut: Column) -> DataFrame:
 
     While the log offers no examples of both outcomes, the risk simply rises as difficulty falls.
     """
-    active = materialize(active_weeks(log, cut))
-    survivors = active.selectExpr(*SERIES, "weeks + 1 AS weeks", "0 AS label")
-    examples = active.where("weeks > 0").join(survivors, [*SERIES, "weeks"], "left")
-    examples = examples.fillna({"label": 1})
-    risk = fit_logistic(examples, FEATURES, _PENALTY)
+    weekly, moment = materialize(active_weeks(log, cut)), [*SERIES, "weeks"]
+    # The week before tells a lasting decline from a dip.
+    earlier = weekly.selectExpr(*SERIES, "weeks - 1 AS weeks", "week_trend AS earlier_trend")
+    active = weekly.join(earlier, moment, "left").fillna({"earlier_trend": 0.0})
+    survivors = weekly.selectExpr(*SERIES, "weeks + 1 AS weeks", "0 AS label")
+    examples = active.where("weeks > 0").join(survivors, moment, "left").fillna({"label": 1})
+    with Scratch(log.sparkSession) as scratch:
+        risk = fit_logistic(scratch.save(examples), FEATURES, _PENALTY)
     if risk is None:
         risk = sigmoid(-F.col("week_trend"))
     return active.where("weeks = 0").select(*SERIES, risk.alias("risk"))
