@@ -43,7 +43,7 @@ _SLOTS_PER_CHUNK = 2**11
 _PSEUDO_COUNT = 0.2
 # Logits are stored as 8-bit multiples of this.
 _LOGIT_UNIT = 0.1
-_MIXER_RATE = 0.015
+_MIXER_RATE = 0.005
 _MAP_RATE = 0.002
 _MAP_LEVELS = 12
 _MULTIPLIER = 0x9E3779B97F4A7C15
