@@ -1,6 +1,7 @@
 """Each operator applied to a whole table of a data folder, with the settings used in production.
 
 The results are compact: texts and ids are reduced to checksums that another system can verify.
+A row without an id is never held out.
 """
 
 from __future__ import annotations
@@ -118,3 +119,17 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         "CAST(NULL AS int) AS grown_shard",
     )
+
+
+QUERIES = (
+    quality_rules,
+    html_extraction,
+    benchmark_decontamination,
+    substring_dedup,
+    token_output,
+    simhash_dedup,
+    toxicity_scores,
+    language_model_scores,
+    harmonic_packing,
+    shuffled_shards,
+)

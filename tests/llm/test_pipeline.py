@@ -5,7 +5,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from chaintrail.llm import queries
+from chaintrail.llm import __main__ as command_line
+from chaintrail.llm.queries import QUERIES
 from tests.llm.support import (
     ODD_DOCUMENTS,
     documents,
@@ -15,20 +16,6 @@ from tests.llm.support import (
 )
 from tests.support import values_of
 
-QUERIES = [
-    queries.quality_rules,
-    queries.html_extraction,
-    queries.benchmark_decontamination,
-    queries.substring_dedup,
-    queries.token_output,
-    queries.simhash_dedup,
-    queries.toxicity_scores,
-    queries.language_model_scores,
-    queries.harmonic_packing,
-    queries.shuffled_shards,
-    corpus_pipeline.run,
-]
-
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     clean = {n: prose(n, 200) for n in range(100, 130)}
@@ -66,9 +53,15 @@ def test_a_run_packs_most_of_the_sample_corpus(spark, small_dir):
     assert 120 < len(set(values_of(corpus_pipeline.run(spark, small_dir), "doc_id"))) < 200
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda q: q.__name__)
 def test_empty_tables_give_empty_results(spark, small_dir, tmp_path, query):
     for table in ("documents", "pages", "labels", "benchmark"):
         schema = pq.read_schema(f"{small_dir}/{table}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{table}.parquet")
     assert query(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_line_writes_a_result(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda _: spark)
+    command_line.main(["quality_rules", "--data", small_dir, "--output", f"{tmp_path}/verdicts"])
+    assert pq.read_table(tmp_path / "verdicts").num_rows == 200
