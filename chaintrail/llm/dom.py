@@ -118,7 +118,7 @@ class _PageReader(HTMLParser):
         names = " ".join(value for key, value in attrs if value and key in ("class", "id", "role"))
         names = without_numbers(names.lower()) if names else ""
         hidden = any(key == "hidden" or key == "style" and _hides(value) for key, value in attrs)
-        marked = hidden or bool(names and not self._open["pre"] and FURNITURE_NAME.search(names))
+        marked = hidden or bool(names) and self._names_furniture(tag, names)
         is_block = tag in TEXT_BLOCKS or tag in CONTAINERS
         if is_block and not self._unseen:
             self._end_implied(tag)
@@ -128,9 +128,10 @@ class _PageReader(HTMLParser):
             element.children.append(f"{tag} {names}")
             if marked or (names or tag in CONTAINERS) and len(element.path) < MAX_DEPTH:
                 element = self._add_element(element, tag, names, marked)
-        if tag == "h1" and element.in_article and not element.furniture:
-            self._article_has_title = True
         self._stack.append((tag, element))
+        if tag == "h1" and not self._article_has_title:
+            self._free_open_article()
+            self._article_has_title = element.in_article and not element.furniture
         self._open[tag] += 1
         self._unseen += tag in UNSEEN
 
@@ -155,6 +156,22 @@ class _PageReader(HTMLParser):
         """Browsers read `<![...]>` as a comment, where the base class may raise an error."""
         return self.parse_bogus_comment(start, report)
 
+    def _names_furniture(self, tag: str, names: str) -> bool:
+        # An article's own classes tell its topics and settings, as in "tag-social comments-open".
+        if tag in ("article", "main"):
+            return any(map(FURNITURE_NAME.fullmatch, names.split()))
+        if self._open["article"]:
+            names = names.replace("header", "")
+        return not self._open["pre"] and bool(FURNITURE_NAME.search(names))
+
+    def _free_open_article(self) -> None:
+        """The article with the page's title is its main text, whatever its wrappers are called."""
+        tags = [tag for tag, _ in self._stack] if self._open["article"] else []
+        inside = [element for _, element in self._stack[tags.index("article") :]] if tags else []
+        if inside and inside[0].furniture not in (None, "article"):
+            for element in inside:
+                element.furniture, element.in_article, element.is_article = None, True, True
+
     def _end_implied(self, tag: str) -> None:
         if self._open["p"]:
             self.handle_endtag("p")
@@ -169,9 +186,7 @@ class _PageReader(HTMLParser):
         place = parent.namesakes[label] = parent.namesakes.get(label, 0) + (tag in CONTAINERS)
         node = stable_hash(f"{parent.path[-1]} {label} {place}")
         element = Element((*parent.path[:MAX_DEPTH], node), parent.furniture, parent.in_article)
-        if parent.in_article and (tag == "header" or names.endswith("header")):
-            element.is_article = parent.is_article
-        elif marked or tag in FURNITURE_TAGS:
+        if marked or tag in FURNITURE_TAGS and not (tag == "header" and self._open["article"]):
             element.furniture = tag
         elif tag == "main" or tag == "article" and parent.furniture in (None, "form"):
             element.furniture, element.in_article, element.is_article = None, True, True

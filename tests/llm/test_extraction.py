@@ -35,6 +35,8 @@ SINGLE_PAGES = {
     f"<ul><li><a>Home</a><li><a>Shop</a></ul><div><p>{STORY} <a>link</a></div>": f"{STORY} link",
     f"<form><label>Name</label><article><p>{STORY}</article></form>": STORY,
     f"<div class='has-sidebar'><p>{STORY}</p><div id='sidebar'>More</div></div>": STORY,
+    "<div class='sidebar-left'>Menu<article class='tag-social'><h1>T</h1><p>Text": "T Text",
+    "<main><p>Text</p><article class='comment'><h1>First!</h1></article></main>": "Text",
     f"""<header>Site</header><div class="cookie-notice">Accept</div><div class="x">Teaser</div>
     <article><header><h1>Title</h1></header><p>{STORY}<div class="ad">Buy</div><p>End
     <section id="comments"><article><p>{prose(2, 200)}</article></section></article>
