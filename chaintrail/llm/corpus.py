@@ -3,6 +3,7 @@
 A table of documents has at least `doc_id` and `text`. Unless an operator says otherwise:
 
 - a null text is an empty text, and a text of any length is processed whole;
+- bytes that are not UTF-8 count as letters, or where characters matter as U+FFFD;
 - every row is a document of its own, also if its `doc_id` is null or repeated;
 - an empty table gives an empty result with the usual columns;
 - other columns, whatever their names, are never read. Filters pass them on unchanged.
@@ -19,7 +20,7 @@ from chaintrail.sources.catalog import spread
 from chaintrail.sources.scratch import materialize
 
 # The most rows of a few numbers each that are sent to every executor.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 1_000_000
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

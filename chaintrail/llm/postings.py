@@ -30,7 +30,7 @@ from chaintrail.sources.scratch import materialize
 
 # A row has either a term and its positions, or the list of its segment's documents.
 INDEX_SCHEMA = """
-    segment long, term string, positions binary,
+    segment long, term binary, positions binary,
     documents array<struct<key:long,doc_id:long,n_words:long>>
 """
 _MATCHES = "key long, doc_id long, item_id string, start long, end long, exact boolean"
@@ -118,7 +118,7 @@ class _Phrases:
         widths = np.minimum(words.counts, window)
         counts = np.where(widths > 0, words.counts - widths + 1, 0)
         items, firsts = owners(bounds_of(counts)), ranges(words.bounds[:-1], counts)
-        item_ids, terms = queries["item_id"].combine_chunks(), terms.cast(pa.string())
+        item_ids = queries["item_id"].combine_chunks()
         return cls(item_ids, terms, sequence.astype(np.int64), items, firsts, widths[items])
 
 
@@ -150,7 +150,7 @@ def _search_block(index: DataFrame, queries: DataFrame, options: SearchOptions)
     spark = index.sparkSession
     phrases = _Phrases.of(queries.toArrow(), options.window)
     numbered = pa.table({"term": phrases.terms, "number": np.arange(len(phrases.terms))})
-    terms = spark.createDataFrame(numbered, "term string, number long")
+    terms = spark.createDataFrame(numbered, "term binary, number long")
     lists = index.join(broadcast_if_small(terms, len(numbered)), "term")
     segments = lists.select("segment", "number", "positions").unionByName(
         index.where("term IS NULL").select("segment", "documents"), allowMissingColumns=True

@@ -236,8 +236,9 @@ def _trim(column: pa.Array, repeats: pa.ListArray) -> Columns:
     removed = pa.StructArray.from_arrays([starts - shift, ends - shift], ["start", "end"])
     n_removed = count_true(gone, words.bounds)
     remaining = _remaining_texts(texts, words, gone)
+    texts = [new if lost else old for old, new, lost in zip(texts, remaining, n_removed)]
     return {
-        "text": [new if lost else old for old, new, lost in zip(texts, remaining, n_removed)],
+        "text": pa.array(texts, pa.large_binary()),
         "n_words": words.counts,
         "n_removed": n_removed,
         "removed": pa.ListArray.from_arrays(np.searchsorted(starts, words.bounds), removed),

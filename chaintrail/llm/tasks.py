@@ -94,7 +94,9 @@ def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     def array(values, kind: pa.DataType) -> pa.Array:
         if isinstance(values, pa.ChunkedArray):
             values = values.combine_chunks()
-        return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+        if not isinstance(values, pa.Array):
+            return pa.array(values, kind)
+        return values.cast(options=pc.CastOptions(kind, allow_invalid_utf8=True))
 
     return pa.record_batch([array(columns[f.name], f.type) for f in layout], schema=layout)
 

@@ -135,7 +135,8 @@ def _features(docs: DataFrame, lexicon: Lexicon, own_evidence: Column) -> Column
         return {"values": list(np.column_stack(list(features.values())))}
 
     function = text_function(docs.sparkSession, evaluate, "values array<double>")
-    return array_to_vector(function("text", own_evidence)["values"]).alias("features")
+    values = function(F.make_valid_utf8("text"), own_evidence)["values"]
+    return array_to_vector(values).alias("features")
 
 
 def _among(hashes: np.ndarray, listed: str) -> np.ndarray:

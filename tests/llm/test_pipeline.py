@@ -29,7 +29,11 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     labels = pa.table({"doc_id": list(clean), "quality": [1] * len(clean)})
     pq.write_table(benchmark, tmp_path / "benchmark.parquet")
     pq.write_table(labels, tmp_path / "labels.parquet")
-    docs = with_clashing_columns(documents(spark, [*(clean | planted).items(), *ODD_DOCUMENTS]))
+    damaged = documents(spark, [(1_000, f"{prose(1_000, 80)} {prose(102, 20)}")]).selectExpr(
+        "doc_id", "concat(CAST(X'FFC3' AS string), text) AS text"
+    )
+    docs = documents(spark, [*(clean | planted).items(), *ODD_DOCUMENTS]).union(damaged)
+    docs = with_clashing_columns(docs)
 
     results = [docs]
     for name, stage in corpus_pipeline.STAGES:
@@ -38,6 +42,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     *filtered, pieces = (result.where("doc_id BETWEEN 100 AND 999") for result in results[1:])
 
     assert all(result.dtypes == docs.dtypes for result in filtered)
+    assert values_of(results[-2].where("NOT is_valid_utf8(text)"), "doc_id") == [1_000]
     trimmed = {202: prose(202, 80)}
     assert [dict(values_of(result, "doc_id", "text")) for result in filtered] == [
         clean | {n: planted[n] for n in (201, 202, 203)},
