@@ -36,7 +36,15 @@ from chaintrail.llm.arrays import (
     run_bounds,
 )
 from chaintrail.llm.corpus import keyed, parts_for, shuffle_partitions, text_bytes, texts_of
-from chaintrail.llm.tasks import MEGABYTE, Columns, map_groups, map_texts, text_function
+from chaintrail.llm.tasks import (
+    MEGABYTE,
+    Columns,
+    by_size,
+    map_groups,
+    map_partitions,
+    map_texts,
+    text_function,
+)
 from chaintrail.llm.words import Words, utf8, window_hashes
 
 # Where a super-k-mer comes from. One that is a `known_repeat` travels without its words.
@@ -44,6 +52,7 @@ _ORIGIN = np.dtype(
     [("key", "<i8"), ("doc_id", "<i8"), ("start", "<i4"), ("words", "<i4"), ("known_repeat", "?")]
 )
 _CELLS_PER_BUCKET = 16
+_CELLS_PER_TASK = 1_000_000
 _TRIMMED = "text string, n_words long, n_removed long, removed array<struct<start:int,end:int>>"
 
 
@@ -142,13 +151,20 @@ def _plan_routes(texts: DataFrame, options: SubstringOptions) -> _Router:
     buckets = max(buckets, 4 * shuffle_partitions(texts.sparkSession))
     router = _Router(options, buckets, np.empty(0, np.int64))
 
-    def tally(batch: pa.RecordBatch) -> Columns:
-        words = Words.split(utf8(batch["text"]))
-        minimisers = router.minimisers(words.hashes(), words.windows(options.window))
-        cells, windows = np.unique(router.cells(minimisers), return_counts=True)
-        return {"cell": cells, "windows": windows}
-
-    tallies = map_texts(texts.select("text"), tally, "cell long, windows long")
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        cells = windows = np.empty(0, np.int64)
+        for batch in by_size(batches, options.bucket_bytes):
+            words = Words.split(utf8(batch["text"]))
+            found = router.cells(router.minimisers(words.hashes(), words.windows(options.window)))
+            runs = run_bounds(found)
+            cells, places = np.unique(np.append(cells, found[runs[:-1]]), return_inverse=True)
+            windows = np.bincount(places, np.append(windows, np.diff(runs))).astype(np.int64)
+            if len(cells) > _CELLS_PER_TASK:
+                yield {"cell": cells, "windows": windows}
+                cells = windows = np.empty(0, np.int64)
+        yield {"cell": cells, "windows": windows}
+
+    tallies = map_partitions(texts.select("text"), tally, "cell long, windows long")
     loads = tallies.groupBy("cell").agg(F.sum("windows").alias("windows")).persist()
     share = (loads.select(F.sum("windows")).first()[0] or 0) / buckets
     crowded = loads.where(F.col("windows") > share).select("cell").toArrow()["cell"].to_numpy()
