@@ -197,20 +197,26 @@ def _pack(batch: pa.RecordBatch, router: _Router) -> Columns:
     buckets, origins, firsts = buckets[order], origins[order], firsts[order]
     travelling = ~origins["known_repeat"]
     strings = words.phrases(firsts[travelling], origins["words"][travelling])
-    parcels, compress = run_bounds(buckets), zstandard.ZstdCompressor(level=1).compress
+    parcels, compress = run_bounds(buckets), zstandard.ZstdCompressor(level=3).compress
     packed = [
-        compress(origins[start:end].tobytes() + b" ".join(islice(strings, count)))
+        compress(_byte_planes(origins[start:end]) + b" ".join(islice(strings, count)))
         for start, end, count in zip(parcels, parcels[1:], count_true(travelling, parcels))
     ]
     return {"bucket": buckets[parcels[:-1]], "strings": np.diff(parcels), "packed": packed}
 
 
+def _byte_planes(origins: np.ndarray) -> bytes:
+    """The first byte of every record, then the second, and so on, which compresses far better."""
+    return origins.view(np.uint8).reshape(len(origins), -1).T.tobytes()
+
+
 def _unpack(parcels: pa.Table) -> tuple[np.ndarray, Words]:
     origins, strings, decompress = [], [], zstandard.ZstdDecompressor().decompress
     for count, packed in zip(parcels["strings"].to_pylist(), parcels["packed"], strict=True):
         content = decompress(packed.as_py())
-        origins.append(content[: count * _ORIGIN.itemsize])
-        strings.append(content[count * _ORIGIN.itemsize :])
+        planes = np.frombuffer(content, np.uint8, count * _ORIGIN.itemsize)
+        origins.append(planes.reshape(-1, count).T.tobytes())
+        strings.append(content[len(planes) :])
     return np.frombuffer(b"".join(origins), _ORIGIN), Words.split(strings)
 
 
