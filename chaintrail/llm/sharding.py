@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from chaintrail.llm.arrays import bounds_of, mix
 from chaintrail.llm.corpus import keyed, parts_for, text_bytes
-from chaintrail.llm.tasks import MEGABYTE, Columns, map_groups
+from chaintrail.llm.tasks import MEGABYTE, Columns, map_buckets
 
 # What a row is assumed to hold besides its text.
 _ROW_BYTES = 256
@@ -58,7 +58,7 @@ def shuffle_documents(docs: DataFrame, options: ShuffleOptions = ShuffleOptions(
         return {"shard": shards, "slot": slots, "row": group["row"].take(order)}
 
     schema = f"shard int, slot long, {rows.select('row').schema.toNullable().toDDL()}"
-    return map_groups(scattered, "bucket", shuffle, schema)
+    return map_buckets(scattered, shuffle, schema)
 
 
 def write_shards(

@@ -40,7 +40,7 @@ from chaintrail.llm.tasks import (
     MEGABYTE,
     Columns,
     by_size,
-    map_groups,
+    map_buckets,
     map_partitions,
     map_texts,
     text_function,
@@ -107,11 +107,8 @@ def _trimmed(docs: DataFrame, options: SubstringOptions) -> DataFrame:
         "bucket long, strings int, packed binary",
         options.bucket_bytes,
     )
-    repeats = map_groups(
-        parcels,
-        "bucket",
-        lambda bucket: _repeats_in(bucket, options.window),
-        "key long, start int, end int",
+    repeats = map_buckets(
+        parcels, lambda bucket: _repeats_in(bucket, options.window), "key long, start int, end int"
     )
     # A document has at most one range per window.
     by_document = repeats.groupBy("key").agg(F.expr("collect_list((start, end)) AS repeats"))

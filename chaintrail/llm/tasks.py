@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 import chaintrail
 from chaintrail.llm.arrays import chunks
+from chaintrail.llm.corpus import shuffle_partitions
 from chaintrail.sources.files import OwnedFolder
 from chaintrail.sources.scratch import shared_folder
 
@@ -63,6 +64,13 @@ def map_groups(
     return rows.groupBy(key).applyInArrow(apply, schema)
 
 
+def map_buckets(rows: DataFrame, function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+    """`map_groups` for a `bucket` numbered from zero. Dealt out in turn, they load tasks evenly."""
+    numbered = rows.withColumn("bucket", F.col("bucket").cast("int"))
+    dealt = numbered.repartitionById(shuffle_partitions(rows.sparkSession), "bucket")
+    return map_groups(dealt, "bucket", function, schema)
+
+
 def text_function(
     spark: SparkSession, function: Callable[..., Columns], schema: str
 ) -> Callable[..., Column]:
