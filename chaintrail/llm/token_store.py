@@ -20,10 +20,11 @@ the order of the input. An id leads to its first row; `TokenStore.unkeyed` locat
 from __future__ import annotations
 
 import json
+import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import lru_cache
 from urllib.parse import quote
 
@@ -56,19 +57,20 @@ class TokenStore:
     """Reads a store. `open` and `get` need no Spark session, so a data loader can use them."""
 
     uri: str
+    # Keeps a cache from confusing the store with an earlier one at the same address.
+    edition: str
     id_type: str
     index_parts: int = 0
     # For each shard, the ids in all shards before it.
-    shard_starts: tuple[int, ...] = ()
+    shard_starts: Sequence[int] = field(default=(), compare=False, repr=False)
 
     @classmethod
     def open(cls, uri: str) -> TokenStore:
         with _reading(uri, MANIFEST) as file:
-            manifest = json.loads(file.read())
-        return cls(uri, **manifest | {"shard_starts": tuple(manifest["shard_starts"])})
+            return cls(uri, **json.loads(file.read()))
 
     def get(self, doc_id: int) -> np.ndarray | None:
-        """A document's ids, or none. With its hash function cached, this takes two small reads."""
+        """A document's ids, or none. With its hash function cached, it takes three reads."""
         keys = np.array([doc_id])
         found, entries = self._entries(int(self._parts(keys)[0]), keys)
         if not len(found):
@@ -159,7 +161,8 @@ def write_token_store(
     folder, cores = Folder(spark, path).create(), spark.sparkContext.defaultParallelism
     if folder.exists(CATALOG):
         raise FileExistsError(f"{path} already holds a token store, or a part of one")
-    store = TokenStore(folder.uri, "<u2" if encoder.largest_id() < 2**16 else "<u4")
+    id_type = "<u2" if encoder.largest_id() < 2**16 else "<u4"
+    store = TokenStore(folder.uri, uuid.uuid4().hex, id_type)
 
     texts = texts_of(keyed(docs))
     shards = max(cores, parts_for(text_bytes(texts, per_row=8), shard_bytes))
@@ -173,7 +176,7 @@ def write_token_store(
     sizes = np.zeros(numbers.max(initial=0) + 1, np.int64)
     sizes[numbers] = tokens
     parts = max(cores, parts_for(documents.sum(), keys_per_part))
-    store = replace(store, index_parts=parts, shard_starts=tuple(bounds_of(sizes)[:-1].tolist()))
+    store = replace(store, index_parts=parts, shard_starts=bounds_of(sizes)[:-1].tolist())
     _write_index(store, _first_rows(catalog))
 
     manifest = {name: value for name, value in asdict(store).items() if name != "uri"}
@@ -280,4 +283,4 @@ def _writing(uri: str, name: str) -> Iterator[pa.NativeFile]:
 
 def _file_system(uri: str) -> tuple[FileSystem, str]:
     """Spark spells addresses without percent escapes, and Arrow with them."""
-    return FileSystem.from_uri(uri if uri.startswith("/") else quote(uri, safe=":/@"))
+    return FileSystem.from_uri(quote(uri, safe=":/@") if ":/" in uri else os.path.abspath(uri))
