@@ -19,7 +19,7 @@ from chaintrail.llm.words import Words, byte_class, utf8
 
 # In DataFrames, a run of ids is a binary value of this type.
 TOKEN = np.dtype("<u4")
-ENCODING_BATCH_BYTES = 4 * MEGABYTE
+ENCODING_BATCH_BYTES = 2 * MEGABYTE
 
 # A tokenizer with just these steps drops white space and never joins a letter to punctuation.
 _WORD_WISE_NORMALIZERS = [
@@ -36,7 +36,7 @@ _WORD_WISE_SPLIT = {
 _CLOSING_MARKS = ".,;:!?"
 _IS_CLOSING_MARK = byte_class(f"[{_CLOSING_MARKS}]".encode())
 _IS_LETTER = byte_class(rb"[A-Za-z]")
-_CACHED_WORDS = 800_000
+_CACHED_WORDS = 550_000
 # The library's results take some hundred bytes per token.
 _BYTES_PER_CALL = 65_536
 
@@ -61,6 +61,8 @@ class Encoder:
 
         No special tokens are added and nothing is truncated. A null text is empty.
         """
+        # The word cache fills much of a worker's share, so Arrow must not hoard freed memory.
+        pa.default_memory_pool().release_unused()
         ids, bounds = _loaded(self.definition).encode(utf8(texts))
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
