@@ -5,8 +5,8 @@ class k takes exactly k pieces (Lee and Lee, "A Simple On-Line Bin-Packing Algor
 piece's sequence thus follows from its rank in its class, and workers fill sequences independently.
 
 On its own the scheme may leave half a sequence empty. So a document that would fill its share
-badly is cut at the next smaller share, and the few pieces that complete no sequence of their class,
-fewer than k of each, are packed together first-fit.
+badly is cut at the next smaller share, and the last, incomplete sequences of different classes
+are combined where they fit together.
 
 The rules of `corpus` apply to odd rows: an empty document is a piece of one end id.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from chaintrail.llm.arrays import bounds_of
 from chaintrail.llm.corpus import broadcast_if_small, parts_for
-from chaintrail.llm.tasks import Columns, map_groups, map_texts
+from chaintrail.llm.tasks import Columns, map_texts
 from chaintrail.llm.tokenizing import ENCODING_BATCH_BYTES, TOKEN, Encoder, id_runs
 from chaintrail.sources.scratch import materialize
 
@@ -97,24 +97,18 @@ def place_pieces(pieces: DataFrame, options: PackingOptions = PackingOptions())
     )
     ranked = materialize(_ranked_in_class(_spread_crowded_lanes(classed, lanes, options)))
 
-    # There are at most twice the square root of the capacity of classes.
-    sizes = sorted(ranked.groupBy("class").count().collect())
-    firsts = bounds_of(np.array([size // k for k, size in sizes], np.int64)).tolist()
-    spans = [(k, firsts[n], firsts[n + 1]) for n, (k, _) in enumerate(sizes)]
-    spans = pieces.sparkSession.createDataFrame(spans, "class long, first long, next long")
-    numbered = ranked.join(F.broadcast(spans), "class")
-    numbered = numbered.withColumn("sequence_id", F.expr("first + rank DIV class"))
-
-    before = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("rank"))
-    full = numbered.where("sequence_id < next")
-    full = full.select("key", "sequence_id", (before - F.col("length")).alias("offset"))
-    rest = map_groups(
-        numbered.where("sequence_id = next").withColumn("first", F.lit(firsts[-1])),
-        "first",
-        lambda leftovers: _first_fit(leftovers, options.capacity),
-        "key long, sequence_id long, offset long",
+    bins = ranked.withColumn("bin", F.expr("rank DIV class"))
+    reach = F.sum("length").over(Window.partitionBy("class", "bin").orderBy("rank"))
+    layout = (
+        bins.withColumn("reach", reach)
+        .join(F.broadcast(_plan_classes(ranked, options.capacity)), "class")
+        .selectExpr(
+            "key",
+            "if(bin < full_bins, first_sequence + bin, last_sequence) AS sequence_id",
+            "if(bin < full_bins, 0, last_offset) + reach - length AS offset",
+        )
     )
-    placed = saved.join(broadcast_if_small(full.union(rest), count), "key")
+    placed = saved.join(broadcast_if_small(layout, count), "key")
     return placed.select("piece.*", "sequence_id", "offset")
 
 
@@ -151,13 +145,20 @@ def _ranked_in_class(classed: DataFrame) -> DataFrame:
     return classed.join(lanes, ["class", "lane"]).select("key", "class", "length", rank)
 
 
-def _first_fit(leftovers: pa.Table, capacity: int) -> Columns:
-    leftovers = leftovers.sort_by([("length", "descending"), ("rank", "ascending")])
-    used, sequences, offsets = np.zeros(len(leftovers), np.int64), [], []
-    for length in leftovers["length"].to_pylist():
-        sequence = int(np.argmax(used <= capacity - length))
-        sequences.append(sequence)
-        offsets.append(used[sequence])
-        used[sequence] += length
-    numbers = leftovers["first"].to_numpy() + np.array(sequences)
-    return {"key": leftovers["key"], "sequence_id": numbers, "offset": offsets}
+def _plan_classes(ranked: DataFrame, capacity: int) -> DataFrame:
+    """Where each class's full bins start, and where its incomplete bin goes, first-fit decreasing.
+
+    The classes are at most twice the square root of the capacity, whatever the number of pieces.
+    """
+    sizes = ranked.groupBy("class").agg(F.expr("count(*) DIV class AS full_bins"))
+    rest = F.expr("sum(if(rank DIV class < full_bins, 0, length)) AS rest")
+    classes = ranked.join(F.broadcast(sizes), "class").groupBy(sizes.columns).agg(rest).collect()
+
+    all_full, first, used, plans = sum(row.full_bins for row in classes), 0, [0] * len(classes), []
+    for k, full_bins, tokens in sorted(classes, key=lambda row: (-row.rest, row["class"])):
+        shared = next(n for n, taken in enumerate(used) if taken + tokens <= capacity)
+        plans.append((k, full_bins, first, all_full + shared, used[shared]))
+        first += full_bins
+        used[shared] += tokens
+    schema = "class long, full_bins long, first_sequence long, last_sequence long, last_offset long"
+    return ranked.sparkSession.createDataFrame(plans, schema)
