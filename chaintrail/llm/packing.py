@@ -13,6 +13,7 @@ The rules of `corpus` apply to odd rows: an empty document is a piece of one end
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,7 +35,8 @@ class PackingOptions:
     # The largest part of its share that a piece may leave empty. From a half on, only documents
     # longer than a sequence are cut.
     max_waste: float = 0.05
-    # The pieces that are ranked together, on average. A class is spread over all such lanes.
+    # The pieces that are ranked together, on average. A class is spread over all such lanes. They
+    # grow in a vast corpus, so that there are never more lanes than pieces in one.
     lane_pieces: int = 2_000
 
 
@@ -89,13 +91,14 @@ def place_pieces(pieces: DataFrame, options: PackingOptions = PackingOptions())
         pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("key"))
     )
     count = saved.count()
-    lanes = parts_for(count, options.lane_pieces)
+    lane_pieces = max(options.lane_pieces, math.isqrt(count))
+    lanes = parts_for(count, lane_pieces)
     classed = saved.select("key", "piece.doc_id", "piece.start", "piece.length").selectExpr(
         "*",
         f"{options.capacity} DIV length AS class",
         f"pmod(xxhash64(doc_id, start), {lanes}) AS lane",
     )
-    ranked = materialize(_ranked_in_class(_spread_crowded_lanes(classed, lanes, options)))
+    ranked = materialize(_ranked_in_class(_spread_crowded_lanes(classed, lanes, lane_pieces)))
 
     bins = ranked.withColumn("bin", F.expr("rank DIV class"))
     reach = F.sum("length").over(Window.partitionBy("class", "bin").orderBy("rank"))
@@ -128,9 +131,9 @@ def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int = 0) -> Dat
     )
 
 
-def _spread_crowded_lanes(classed: DataFrame, lanes: int, options: PackingOptions) -> DataFrame:
+def _spread_crowded_lanes(classed: DataFrame, lanes: int, lane_pieces: int) -> DataFrame:
     """Deal out by row the lanes that a much repeated or null `doc_id` has overfilled."""
-    crowded = classed.groupBy("lane").count().where(F.col("count") > 4 * options.lane_pieces)
+    crowded = classed.groupBy("lane").count().where(F.col("count") > 4 * lane_pieces)
     lane = F.expr(f"if(count IS NULL, lane, pmod(xxhash64(key), {lanes}))")
     marked = classed.join(broadcast_if_small(crowded, lanes), "lane", "left")
     return marked.withColumn("lane", lane).drop("count")
