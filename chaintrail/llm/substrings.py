@@ -46,6 +46,7 @@ from chaintrail.llm.tasks import (
     text_function,
 )
 from chaintrail.llm.words import Words, utf8, window_hashes
+from chaintrail.sources.scratch import Scratch
 
 # Where a super-k-mer comes from. One that is a `known_repeat` travels without its words.
 _ORIGIN = np.dtype(
@@ -143,30 +144,45 @@ class _Router:
 
 
 def _plan_routes(texts: DataFrame, options: SubstringOptions) -> _Router:
-    """Find the cells that alone hold over a bucket's share. They are fewer than the buckets."""
+    """Find all cells that alone hold over a bucket's share, and none with under half of that.
+
+    A task reports only the cells that hold over half a bucket's share of its own windows, so no
+    cell's total falls short by more than half a share.
+    """
     buckets = parts_for(text_bytes(texts), options.bucket_bytes)
     buckets = max(buckets, 4 * shuffle_partitions(texts.sparkSession))
     router = _Router(options, buckets, np.empty(0, np.int64))
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        cells = windows = np.empty(0, np.int64)
-        for batch in by_size(batches, options.bucket_bytes):
-            words = Words.split(utf8(batch["text"]))
-            found = router.cells(router.minimisers(words.hashes(), words.windows(options.window)))
-            runs = run_bounds(found)
-            cells, places = np.unique(np.append(cells, found[runs[:-1]]), return_inverse=True)
-            windows = np.bincount(places, np.append(windows, np.diff(runs))).astype(np.int64)
-            if len(cells) > _CELLS_PER_TASK:
-                yield {"cell": cells, "windows": windows}
-                cells = windows = np.empty(0, np.int64)
-        yield {"cell": cells, "windows": windows}
-
-    tallies = map_partitions(texts.select("text"), tally, "cell long, windows long")
-    loads = tallies.groupBy("cell").agg(F.sum("windows").alias("windows")).persist()
-    share = (loads.select(F.sum("windows")).first()[0] or 0) / buckets
-    crowded = loads.where(F.col("windows") > share).select("cell").toArrow()["cell"].to_numpy()
-    loads.unpersist()
-    return replace(router, crowded_cells=crowded)
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for cells, windows in _tally(batches, router):
+            notable = 2 * buckets * windows > windows.sum()
+            yield {"cell": cells[notable], "windows": windows[notable]}
+            yield {"cell": [None], "windows": [windows[~notable].sum()]}
+
+    with Scratch(texts.sparkSession) as scratch:
+        reports = map_partitions(texts.select("text"), report, "cell long, windows long")
+        loads = scratch.save(reports.groupBy("cell").agg(F.sum("windows").alias("windows")))
+        share = (loads.select(F.sum("windows")).first()[0] or 0) / buckets
+        crowded = loads.dropna().where(F.col("windows") > share / 2).toArrow()
+    return replace(router, crowded_cells=crowded["cell"].to_numpy())
+
+
+def _tally(
+    batches: Iterator[pa.RecordBatch], router: _Router
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cells and their numbers of windows, for as much of a task's text at a time as fits."""
+    cells = windows = np.empty(0, np.int64)
+    for batch in by_size(batches, router.options.bucket_bytes):
+        words = Words.split(utf8(batch["text"]))
+        firsts = words.windows(router.options.window)
+        found = router.cells(router.minimisers(words.hashes(), firsts))
+        runs = run_bounds(found)
+        cells, places = np.unique(np.append(cells, found[runs[:-1]]), return_inverse=True)
+        windows = np.bincount(places, np.append(windows, np.diff(runs))).astype(np.int64)
+        if len(cells) > _CELLS_PER_TASK:
+            yield cells, windows
+            cells = windows = np.empty(0, np.int64)
+    yield cells, windows
 
 
 def _pack(batch: pa.RecordBatch, router: _Router) -> Columns:
