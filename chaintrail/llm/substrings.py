@@ -6,8 +6,8 @@ windows mostly share theirs and travel as one string, a super-k-mer, which shuff
 three times rather than once per window (Deorowicz et al., "KMC 2", 2015). A bucket unpacks its
 strings, sorts the windows and compares their bytes, so the result is exact.
 
-Two things keep buckets small. Of equal strings in a batch only the earliest document's travel; the
-others are known to be repeats. And windows of a very frequent minimiser go by their own hash.
+Two things keep buckets small. A string that its task has met in an earlier document is known to be
+a repeat and does not travel. And windows of a very frequent minimiser go by their own hash.
 
 The rules of `corpus` apply to odd rows. Only a smaller `doc_id` counts as earlier, so rows of one
 id leave each other alone, and a row without an id neither loses words nor causes a loss.
@@ -15,6 +15,7 @@ id leave each other alone, and a row without an id neither loses words nor cause
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import islice
@@ -42,7 +43,6 @@ from chaintrail.llm.tasks import (
     by_size,
     map_buckets,
     map_partitions,
-    map_texts,
     text_function,
 )
 from chaintrail.llm.words import Words, utf8, window_hashes
@@ -52,6 +52,9 @@ from chaintrail.sources.scratch import Scratch
 _ORIGIN = np.dtype(
     [("key", "<i8"), ("doc_id", "<i8"), ("start", "<i4"), ("words", "<i4"), ("known_repeat", "?")]
 )
+# Roughly the information in a word of prose.
+_BITS_PER_WORD = 11
+_REMEMBERED_BYTES = 4 * MEGABYTE
 _CELLS_PER_BUCKET = 16
 _CELLS_PER_TASK = 1_000_000
 _TRIMMED = "text string, n_words long, n_removed long, removed array<struct<start:int,end:int>>"
@@ -62,14 +65,19 @@ class SubstringOptions:
     """Only `window` affects the result."""
 
     window: int = 13
-    minimiser: int = 3
+    # By default three words, and more in a corpus so large that many such runs are frequent.
+    minimiser: int | None = None
     # The input text per bucket, and per batch that is packed at once.
     bucket_bytes: int = 4 * MEGABYTE
 
     def __post_init__(self) -> None:
-        if not 1 <= self.minimiser <= self.window:
+        if not 1 <= (self.window if self.minimiser is None else self.minimiser) <= self.window:
             raise ValueError("the minimiser must have between one word and those of a window")
 
+    def minimiser_for(self, corpus_bytes: int) -> int:
+        fitting = max(3, math.ceil(corpus_bytes.bit_length() / _BITS_PER_WORD))
+        return self.minimiser or min(self.window, fitting)
+
 
 def find_repeats(docs: DataFrame, options: SubstringOptions = SubstringOptions()) -> DataFrame:
     """Per document: `doc_id`, the remaining `text`, `n_words`, `n_removed` and what was `removed`.
@@ -102,12 +110,12 @@ def _trimmed(docs: DataFrame, options: SubstringOptions) -> DataFrame:
     spark, rows = docs.sparkSession, keyed(docs)
     texts = texts_of(rows).where("doc_id IS NOT NULL")
     router = spark.sparkContext.broadcast(_plan_routes(texts, options))
-    parcels = map_texts(
-        texts,
-        lambda batch: _pack(batch, router.value),
-        "bucket long, strings int, packed binary",
-        options.bucket_bytes,
-    )
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        met = _RepeatedStrings()
+        return (_pack(batch, router.value, met) for batch in by_size(batches, options.bucket_bytes))
+
+    parcels = map_partitions(texts, pack, "bucket long, strings int, packed binary")
     repeats = map_buckets(
         parcels, lambda bucket: _repeats_in(bucket, options.window), "key long, start int, end int"
     )
@@ -149,8 +157,9 @@ def _plan_routes(texts: DataFrame, options: SubstringOptions) -> _Router:
     A task reports only the cells that hold over half a bucket's share of its own windows, so no
     cell's total falls short by more than half a share.
     """
-    buckets = parts_for(text_bytes(texts), options.bucket_bytes)
-    buckets = max(buckets, 4 * shuffle_partitions(texts.sparkSession))
+    size = text_bytes(texts)
+    buckets = max(parts_for(size, options.bucket_bytes), 4 * shuffle_partitions(texts.sparkSession))
+    options = replace(options, minimiser=options.minimiser_for(size))
     router = _Router(options, buckets, np.empty(0, np.int64))
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -185,7 +194,32 @@ def _tally(
     yield cells, windows
 
 
-def _pack(batch: pa.RecordBatch, router: _Router) -> Columns:
+class _RepeatedStrings:
+    """Tells which of a task's strings an earlier document has. It remembers the repeated ones."""
+
+    def __init__(self) -> None:
+        self._earliest: dict[bytes, int] = {}
+        self._hashes = np.empty(0, np.uint64)
+
+    def find(
+        self, words: Words, firsts: np.ndarray, origins: np.ndarray, hashes: np.ndarray
+    ) -> np.ndarray:
+        classes = words.phrase_classes(firsts, origins["words"], hashes)
+        known = _follows_another(classes, origins["doc_id"])
+        notable = np.isin(hashes, self._hashes)
+        # Once the memory is full it keeps what it has: the most frequent strings were met early.
+        if sum(map(len, self._earliest)) < _REMEMBERED_BYTES:
+            notable |= np.bincount(classes)[classes] > 1
+        places = np.flatnonzero(notable & ~known)
+        strings = words.phrases(firsts[places], origins["words"][places])
+        for place, string, doc_id in zip(places, strings, origins["doc_id"][places].tolist()):
+            self._earliest[string] = min(doc_id, self._earliest.get(string, doc_id))
+            known[place] = self._earliest[string] < doc_id
+        self._hashes = np.union1d(self._hashes, hashes[places])
+        return known
+
+
+def _pack(batch: pa.RecordBatch, router: _Router, met: _RepeatedStrings) -> Columns:
     """A batch's super-k-mers, as one compressed parcel for each bucket that gets any."""
     window = router.options.window
     words = Words.split(utf8(batch["text"])).single_spaced()
@@ -202,8 +236,7 @@ def _pack(batch: pa.RecordBatch, router: _Router) -> Columns:
     origins["start"] = firsts - words.bounds[documents]
     origins["words"] = np.diff(runs) + window - 1
     run_hashes = per_segment(np.add, hashes, runs, np.uint64)
-    classes = words.phrase_classes(firsts, origins["words"], run_hashes)
-    origins["known_repeat"] = _follows_another(classes, origins["doc_id"])
+    origins["known_repeat"] = met.find(words, firsts, origins, run_hashes)
 
     buckets = np.where(origins["known_repeat"], mix(origins["key"]), routes) % router.buckets
     order = np.argsort(buckets, kind="stable")

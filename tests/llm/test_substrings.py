@@ -2,6 +2,7 @@ from itertools import groupby
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from chaintrail.llm import substrings
@@ -72,12 +73,26 @@ def test_a_passage_that_every_document_has_is_spread_over_the_buckets(spark):
     rows, options = sharing_a_passage(400), SubstringOptions(bucket_bytes=1_000)
     texts = texts_of(keyed(documents(spark, rows)))
     router = substrings._plan_routes(texts, options)
-    parcels = substrings._pack(texts.toArrow().combine_chunks().to_batches()[0], router)
+    (batch,) = texts.toArrow().combine_chunks().to_batches()
+    parcels = substrings._pack(batch, router, substrings._RepeatedStrings())
     sizes = [len(packed) for packed in parcels["packed"]]
     assert len(router.crowded_cells) and max(sizes) < 2.5 * np.mean(sizes)
     assert_like_brute_force(spark, rows, options)
 
 
+def test_copies_in_later_batches_of_a_task_travel_only_if_they_are_earlier():
+    router = substrings._Router(SubstringOptions(minimiser=3), 1, np.empty(0, np.int64))
+    met = substrings._RepeatedStrings()
+
+    def words_sent(*doc_ids):
+        batch = pa.record_batch({"key": doc_ids, "doc_id": doc_ids, "text": [prose(0, 99)] * 2})
+        _, words = substrings._unpack(pa.table(substrings._pack(batch, router, met)))
+        return len(words)
+
+    first, later, earlier = words_sent(5, 6), words_sent(7, 8), words_sent(1, 9)
+    assert (later, earlier) == (0, first) and 99 < first < 4 * 99
+
+
 def test_removal_keeps_spacing_and_columns_and_drops_emptied_documents(spark):
     passage = prose(0, 13)
     rows = [(1, f" {passage}\n"), (2, f"né\n\nb {passage}  c\td"), (3, passage), (4, None), (5, "")]
