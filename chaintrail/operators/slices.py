@@ -66,16 +66,18 @@ def find_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     limit = slice_rows(rows.sparkSession)
     key_hash = f"xxhash64({', '.join(keys)})"
     plain = [name for name, kind in rows.select(*keys).dtypes if kind in ("bigint", "string")]
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size")).where(f"size > {limit}")
-    sizes = sizes.selectExpr(f"{key_hash} AS key", "size", *plain)
-    heavy = sizes.orderBy(F.desc("size")).limit(MAX_SLICES).collect()
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("rows_of_key"))
+    sizes = counted.selectExpr(
+        f"{key_hash} AS key", f"struct({', '.join(plain)}) AS plain", "rows_of_key AS size"
+    )
+    heavy = sizes.where(f"size > {limit}").orderBy(F.desc("size")).limit(MAX_SLICES).collect()
     if not heavy:
         return None
 
     is_heavy = F.expr(f"{key_hash} IN ({', '.join(f'{row.key}L' for row in heavy)})")
     # The hash tells combinations apart, but only tests of single columns let a scan skip data.
     for name in plain:
-        values = {row[name] for row in heavy}
+        values = {row.plain[name] for row in heavy}
         listed = F.col(name).isin(sorted(values - {None}))
         is_heavy &= listed | F.isnull(name) if None in values else listed
     positions = rows.where(is_heavy).select(*keys, *order)
