@@ -36,7 +36,8 @@ logger = logging.getLogger(__name__)
 COMMITS = "_commits"
 
 # When a table has this many loads below this size, they are merged. So frequent small commits don't
-# slow readers down, and no merge handles more than the product of the two.
+# slow readers down. Each retired file raises its load's limit by as much again, so the list of them
+# is cleared at a cost in proportion to the corrections that made it.
 MAX_SMALL_LOADS = 16
 SMALL_LOAD_BYTES = 64 * 2**20
 
@@ -142,8 +143,11 @@ class TableStore:
 
     def _merge_small_loads(self, tables: Collection[Table]) -> None:
         for table in tables:
-            sizes = self.commit.loads[table.name]
-            small = [load for load, size in sizes.items() if size < SMALL_LOAD_BYTES]
+            small = [
+                load
+                for load, size in self.commit.loads[table.name].items()
+                if size < SMALL_LOAD_BYTES * (1 + len(self.commit.retired.get(load, [])))
+            ]
             if len(small) >= MAX_SMALL_LOADS:
                 rows = self.read_loads(table, small)
                 rows = rows.hint("rebalance", *(["scrape_date"] if table.dated else []))
