@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -30,7 +31,6 @@ from chaintrail.tables import (
     LATEST,
     LOG,
     METRICS,
-    READING,
     RUN,
     SCRAPE_RUNS,
     SERIES,
@@ -67,16 +67,21 @@ def preview_currency_merge(staged: DataFrame, currency: DataFrame, history: Data
     )
 
 
-def explain_changes(snapshot: DataFrame, latest: DataFrame) -> DataFrame:
+def explain_changes(
+    snapshot: DataFrame,
+    latest: DataFrame,
+    keys: Sequence[str] = SERIES,
+    metrics: Sequence[str] = METRICS,
+) -> DataFrame:
     """The rows of one snapshot per feed that would be logged: 'new', 'changed' or 'null_metric'."""
     stored = F.col("stored")
     # False if some metric differs; otherwise null if some metric is null on either side.
-    equal = reduce(and_, (stored[metric] == F.col(metric) for metric in METRICS))
+    equal = reduce(and_, (stored[metric] == F.col(metric) for metric in metrics))
     reason = F.when(stored.isNull(), "new").when(~equal, "changed")
     reason = reason.when(equal.isNull(), "null_metric")
     return (
-        snapshot.join(latest.select(*SERIES, F.struct(*METRICS).alias("stored")), SERIES, "left")
-        .select(*READING, *METRICS, reason.alias("reason"))
+        snapshot.join(latest.select(*keys, F.struct(*metrics).alias("stored")), list(keys), "left")
+        .select(*snapshot.columns, reason.alias("reason"))
         .where("reason IS NOT NULL")
     )
 
