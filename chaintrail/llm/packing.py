@@ -111,8 +111,7 @@ def place_pieces(pieces: DataFrame, options: PackingOptions = PackingOptions())
             "if(bin < full_bins, 0, last_offset) + reach - length AS offset",
         )
     )
-    placed = saved.join(broadcast_if_small(layout, count), "key")
-    return placed.select("piece.*", "sequence_id", "offset")
+    return saved.join(layout, "key").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
