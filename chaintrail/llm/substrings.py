@@ -239,7 +239,8 @@ def _pack(batch: pa.RecordBatch, router: _Router, met: _RepeatedStrings) -> Colu
     origins["known_repeat"] = met.find(words, firsts, origins, run_hashes)
 
     buckets = np.where(origins["known_repeat"], mix(origins["key"]), routes) % router.buckets
-    order = np.argsort(buckets, kind="stable")
+    order = _join_known_repeats(origins)
+    order = order[np.argsort(buckets[order], kind="stable")]
     buckets, origins, firsts = buckets[order], origins[order], firsts[order]
     travelling = ~origins["known_repeat"]
     strings = words.phrases(firsts[travelling], origins["words"][travelling])
@@ -251,6 +252,17 @@ def _pack(batch: pa.RecordBatch, router: _Router, met: _RepeatedStrings) -> Colu
     return {"bucket": buckets[parcels[:-1]], "strings": np.diff(parcels), "packed": packed}
 
 
+def _join_known_repeats(origins: np.ndarray) -> np.ndarray:
+    """Stretch the first of consecutive known repeats over the rest, and list what is left."""
+    known, keys = origins["known_repeat"], origins["key"]
+    absorbed = np.zeros(len(origins), bool)
+    absorbed[1:] = known[1:] & known[:-1] & (keys[1:] == keys[:-1])
+    left = np.flatnonzero(~absorbed)
+    ends = np.maximum.reduceat(origins["start"] + origins["words"], left)
+    origins["words"][left] = ends - origins["start"][left]
+    return left
+
+
 def _byte_planes(origins: np.ndarray) -> bytes:
     """The first byte of every record, then the second, and so on, which compresses far better."""
     return origins.view(np.uint8).reshape(len(origins), -1).T.tobytes()
