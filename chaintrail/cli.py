@@ -25,6 +25,7 @@ from chaintrail.sources.archive import ARCHIVE, EXTENSION, PREFIX, archive_paylo
 from chaintrail.sources.catalog import read_table, read_tables, stream_parquet, table_path
 from chaintrail.sources.database import Database
 from chaintrail.sources.landing import Landing, write_landing
+from chaintrail.sources.scratch import temporary_tables
 from chaintrail.sources.store import TableStore
 from chaintrail.streaming import monitoring, staged, status
 from chaintrail.streaming.ingest import start_ingest, start_landing_ingest
@@ -215,7 +216,8 @@ def _compact_log(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Copy the stored tables into a database, and summarise what arrived."""
-    _deliver(database_export(spark, args.data, _database(spark, args)), args)
+    with temporary_tables(spark):
+        _deliver(database_export(spark, args.data, _database(spark, args)), args)
 
 
 def _import(spark: SparkSession, args: Namespace) -> None:
@@ -235,7 +237,8 @@ def _show(spark: SparkSession, args: Namespace) -> None:
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run a report."""
     parameters = {} if args.symbol is None else {"symbol": args.symbol}
-    _deliver(REPORTS[args.report](spark, args.data, **parameters), args)
+    with temporary_tables(spark):
+        _deliver(REPORTS[args.report](spark, args.data, **parameters), args)
 
 
 _FILE_NAMES = ["--prefix", "--extension"]

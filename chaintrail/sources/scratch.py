@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import itertools
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +18,9 @@ from chaintrail.sources.files import OwnedFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder of the innermost `temporary_tables` block of this thread.
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
@@ -35,7 +41,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """The address of an unused folder on shared storage."""
-    return OwnedFolder(spark, shared_folder(spark), label).uri
+    return _owned_folder(spark, label).uri
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove all intermediate tables and `new_folder`s of a block at its end, also on an error.
+
+    A lazy result that reads them must be written elsewhere, or collected, inside the block.
+    """
+    folder = _owned_folder(spark, "job")
+    outer = _block_folder.set(folder.uri)
+    try:
+        yield
+    finally:
+        _block_folder.reset(outer)
+        folder.remove()
+
+
+def _owned_folder(spark: SparkSession, label: str) -> OwnedFolder:
+    return OwnedFolder(spark, _block_folder.get() or shared_folder(spark), label)
 
 
 class Scratch:
@@ -43,7 +68,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = OwnedFolder(spark, shared_folder(spark), "scratch")
+        self._folder = _owned_folder(spark, "scratch")
         self._numbers = itertools.count()
 
     def save(self, rows: DataFrame) -> DataFrame:
@@ -60,5 +85,5 @@ class Scratch:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Save rows that a lazily evaluated result will read. Like a checkpoint, the files stay."""
+    """Save rows that a lazy result will read. Outside `temporary_tables`, the files stay."""
     return Scratch(rows.sparkSession).save(rows)
