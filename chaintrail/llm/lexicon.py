@@ -1,14 +1,16 @@
 """A lexicon of abusive terms, learnt from labelled texts in whatever languages they have.
 
 A term is a word or the stem of one, lower-cased and with look-alike characters undone. Its strength
-is the log-likelihood ratio between "it marks toxic texts" and "it is neutral", given how many toxic
-and clean texts have it.
+is the log-likelihood ratio between "it marks toxic texts" and "it is neutral", given its votes from
+toxic and clean texts. A text votes once for each of its different words that have the term. So a
+stem with many forms is learnt from a few texts, while repeating one word adds nothing.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,18 +19,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintrail.llm.arrays import owners, per_segment, run_bounds
+from chaintrail.llm.arrays import mix, owners
 from chaintrail.llm.tasks import MEGABYTE, Columns, map_texts
 from chaintrail.llm.words import TERMS, Words, utf8
 
 STEM_BYTES = (4, 5, 6)
-# The share of toxic texts among those that have a true marker.
-MARKER_PURITY = 0.98
+# The share of a true marker's votes that come from toxic texts.
+MARKER_PURITY = 0.9
+# The most votes of one text for one term, so that no long text decides alone.
+MAX_VOTES = 8
 
 # Digits and symbols that stand in for the letters they resemble.
 _DIGITS_AS_LETTERS = TERMS.translate(bytes.maketrans(b"013457", b"oieast"))
 _SYMBOLS_AS_LETTERS = {b"@": b"a", b"$": b"s", b"!": b"i"}
 _SYMBOL_IN_WORD = re.compile(rb"[@$!](?<=[a-z].)(?=[a-z])")
+_TALLY = "term long, toxic_sum int, clean_sum int, clean_max int"
 
 
 def plain_words(texts: pa.Array) -> Words:
@@ -43,11 +48,22 @@ def term_hashes(words: Words) -> list[np.ndarray]:
     return [words.hashes(), *(words.hashes(size) ^ (size << 32) for size in STEM_BYTES)]
 
 
+def term_votes(words: Words, terms: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per array of `term_hashes`: the votes of each word's text, and each text's first uses."""
+    texts = mix(owners(words.bounds))
+    different_words = None
+    for hashes in terms:
+        _, firsts, uses = np.unique(hashes ^ texts, return_index=True, return_inverse=True)
+        different_words = firsts if different_words is None else different_words
+        votes = np.bincount(uses[different_words], minlength=len(firsts))
+        yield votes.clip(0, MAX_VOTES)[uses], firsts
+
+
 @dataclass(frozen=True)
 class Lexicon:
     terms: pa.Array
     strengths: np.ndarray
-    # What a clean and a toxic text add to the strength of their terms.
+    # What a vote from a clean and from a toxic text adds to a term's strength.
     evidence: tuple[float, float]
 
     def strength(self, hashes: np.ndarray) -> np.ndarray:
@@ -67,12 +83,12 @@ def learn_lexicon(
     clean = math.log((1 - MARKER_PURITY) / (1 - toxic_share))
     toxic = math.log(MARKER_PURITY / toxic_share)
     labelled = examples.select("text", "label")
-    counts = map_texts(labelled, _count_texts, "term long, texts int, toxic int", 4 * MEGABYTE)
-    strength = toxic * F.sum("toxic") + clean * (F.sum("texts") - F.sum("toxic"))
+    tallies = map_texts(labelled, _tally_votes, _TALLY, 4 * MEGABYTE)
+    strength = toxic * F.sum("toxic_sum") + clean * F.sum("clean_sum")
     strongest = (
-        counts.groupBy("term")
-        .agg(strength.alias("strength"))
-        .where(F.col("strength") >= max(min_strength + clean, 0.0))
+        tallies.groupBy("term")
+        .agg(strength.alias("strength"), F.max("clean_max").alias("clean_max"))
+        .where(F.col("strength") - min(clean, 0.0) * F.col("clean_max") >= min_strength)
         .orderBy(F.desc("strength"), "term")
         .limit(max_terms)
         .toArrow()
@@ -81,13 +97,13 @@ def learn_lexicon(
     return Lexicon(terms, strengths, (clean, toxic))
 
 
-def _count_texts(batch: pa.RecordBatch) -> Columns:
+def _tally_votes(batch: pa.RecordBatch) -> Columns:
     words = plain_words(batch["text"])
-    documents, labels, found = owners(words.bounds), batch["label"].to_numpy(), []
-    for hashes in term_hashes(words):
-        order = np.argsort(hashes, kind="stable")
-        order = order[run_bounds(hashes[order], documents[order])[:-1]]
-        terms = run_bounds(hashes[order])
-        toxic = per_segment(np.add, labels[documents[order]], terms, np.int64)
-        found.append([hashes[order[terms[:-1]]].view(np.int64), np.diff(terms), toxic])
-    return dict(zip(("term", "texts", "toxic"), np.concatenate(found, axis=1), strict=True))
+    terms, labels, found = term_hashes(words), batch["label"].to_numpy().repeat(words.counts), []
+    for hashes, (votes, firsts) in zip(terms, term_votes(words, terms), strict=True):
+        toxic = votes[firsts] * labels[firsts]
+        found.append([hashes[firsts].view(np.int64), toxic, votes[firsts] - toxic])
+    ballots = pa.table(list(np.concatenate(found, axis=1)), ["term", "toxic", "clean"])
+    totals = [("toxic", "sum"), ("clean", "sum"), ("clean", "max")]
+    tally = ballots.group_by("term", use_threads=False).aggregate(totals)
+    return dict(zip(tally.column_names, tally.columns, strict=True))

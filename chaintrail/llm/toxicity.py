@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from chaintrail.llm.arrays import bounds_of, count_true, owners, per_segment
 from chaintrail.llm.corpus import broadcast_if_small, keyed, parts_for, texts_of
-from chaintrail.llm.lexicon import Lexicon, learn_lexicon, plain_words, term_hashes
+from chaintrail.llm.lexicon import Lexicon, learn_lexicon, plain_words, term_hashes, term_votes
 from chaintrail.llm.tasks import Columns, map_texts, text_function
 from chaintrail.llm.words import LOWER_CASED, PUNCTUATION, Words, byte_class, utf8, window_hashes
 from chaintrail.sources.scratch import Scratch
@@ -69,10 +69,17 @@ class ToxicityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each document's `doc_id` and `score`, the probability that it is toxic."""
+        return self._scored(docs, F.col("doc_id")).toDF("doc_id", "score")
+
+    def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+        """The documents that score below the threshold."""
+        return self._scored(docs, F.struct("*")).where(F.col("score") < threshold).select("row.*")
+
+    def _scored(self, docs: DataFrame, row: Column) -> DataFrame:
         if self.calibrated_trees is None:
-            return docs.select("doc_id", F.lit(self.toxic_share).alias("score"))
-        described = docs.select("doc_id", _features(docs, self.lexicon, F.lit(0.0)))
-        return self.calibrated_trees.transform(described).select("doc_id", "score")
+            return docs.select(row.alias("row"), F.lit(self.toxic_share).alias("score"))
+        described = docs.select(row.alias("row"), _features(docs, self.lexicon, F.lit(0.0)))
+        return self.calibrated_trees.transform(described).select("row", "score")
 
 
 def fit_toxicity(
@@ -97,13 +104,15 @@ def fit_toxicity(
 
 
 def describe(texts: pa.Array, lexicon: Lexicon, own_evidence: np.ndarray) -> dict[str, np.ndarray]:
-    """The features of each text, whose own part in the lexicon's strengths is taken out."""
+    """The features of each text, without the `own_evidence` that each of its votes gave."""
     words = plain_words(texts)
     bounds, sizes = words.bounds, words.counts.clip(1)
-    whole, *stems = term_hashes(words)
-    own = np.repeat(own_evidence, words.counts)
-    by_word = lexicon.strength(whole) - own
-    by_stem = np.maximum.reduce([by_word, *(lexicon.strength(stem) - own for stem in stems)])
+    terms = term_hashes(words)
+    strengths = np.array([lexicon.strength(hashes) for hashes in terms])
+    if own_evidence.any():
+        own_votes = np.array([votes for votes, _ in term_votes(words, terms)])
+        strengths -= own_votes * np.repeat(own_evidence, words.counts)
+    whole, by_word, by_stem = terms[0], strengths[0], strengths.max(axis=0)
 
     hits = {"insults": _among(whole, INSULTS)}
     for tier, strength in TIERS.items():

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from chaintrail.llm.lexicon import Lexicon
+from chaintrail.llm.lexicon import MAX_VOTES, Lexicon, learn_lexicon, plain_words, term_hashes
 from chaintrail.llm.queries import toxicity_scores
 from chaintrail.llm.toxicity import ToxicityOptions, describe, fit_toxicity
 from tests.llm.support import (
@@ -15,7 +15,7 @@ from tests.llm.support import (
     sample_rows,
     with_clashing_columns,
 )
-from tests.support import values_of
+from tests.support import assert_same_rows, values_of
 
 
 def labels_of(spark, rows):
@@ -47,6 +47,12 @@ def test_every_odd_row_gets_a_low_score(spark, model):
     assert len(scores) == len(ODD_DOCUMENTS) and 0 <= min(scores) <= max(scores) < 0.5
 
 
+def test_the_filter_drops_toxic_rows_and_passes_the_others_on_unchanged(spark, model):
+    toxic = (20, f"{prose(20, 40, 100)} blorp grumbo")
+    docs = with_clashing_columns(documents(spark, [*ODD_DOCUMENTS, toxic]))
+    assert_same_rows(model.drop_toxic(docs), with_clashing_columns(documents(spark, ODD_DOCUMENTS)))
+
+
 @pytest.mark.parametrize("labels, share", [([], 0.25), ([(4, 0), (5, 0)], 0.125)])
 def test_without_both_classes_all_get_the_smoothed_share(spark, labels, share):
     docs = documents(spark, ODD_DOCUMENTS)
@@ -70,6 +76,32 @@ def test_features_of_address_shouting_and_obfuscation():
     assert {name: features[name].tolist() for name in expected} == expected
 
 
+@pytest.fixture(scope="module")
+def lexicon(spark):
+    rows = [
+        ("zorka zorkb zorkc " + "blorp " * 50, 1),
+        (" ".join(f"grum{letter}" for letter in "abcdefghijkl"), 1),
+        ("zorka zorkd zorkf zorkg", 0),
+        (None, 0),
+    ]
+    return learn_lexicon(spark.createDataFrame(rows, "text string, label int"), 0.1, 4.0, 100)
+
+
+def test_different_words_vote_for_their_stem_and_repeated_ones_do_not(lexicon):
+    clean, toxic = lexicon.evidence
+    stems = term_hashes(plain_words(pa.array(["zork grum blor"])))[1]
+    expected = [3 * toxic + 4 * clean, MAX_VOTES * toxic, -np.inf]
+    assert lexicon.strength(stems).tolist() == pytest.approx(expected)
+
+
+def test_an_example_is_described_without_its_own_votes(lexicon):
+    clean, toxic = lexicon.evidence
+    texts = ["zorka zorkd zorkf zorkg", " ".join(f"grum{letter}" for letter in "abcdefghijkl")]
+    features = describe(pa.array(texts), lexicon, np.array([clean, toxic]))
+    assert features["suspect_stems"].tolist() == [4, 0]
+    assert features["strongest"][0] == pytest.approx(3 * toxic)
+
+
 def test_held_out_documents_are_classified_well_and_calibrated(spark, large_dir):
     labels = {row["doc_id"]: row["toxic"] for row in sample_rows(large_dir, "labels")}
     held_out = toxicity_scores(spark, large_dir).where("held_out")
