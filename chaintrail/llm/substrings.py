@@ -18,15 +18,16 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintrail.llm.arrays import (
+    binary_array,
     bounds_of,
     count_true,
     covered,
@@ -52,6 +53,9 @@ from chaintrail.sources.scratch import Scratch
 _ORIGIN = np.dtype(
     [("key", "<i8"), ("doc_id", "<i8"), ("start", "<i4"), ("words", "<i4"), ("known_repeat", "?")]
 )
+# The strings from which a parcel is worth compressing by itself. In a vast corpus nearly every
+# string of a batch has another bucket, and is left to the compression of the shuffle.
+_LARGE_PARCEL = 8
 # Roughly the information in a word of prose.
 _BITS_PER_WORD = 11
 _REMEMBERED_BYTES = 4 * MEGABYTE
@@ -220,7 +224,7 @@ class _RepeatedStrings:
 
 
 def _pack(batch: pa.RecordBatch, router: _Router, met: _RepeatedStrings) -> Columns:
-    """A batch's super-k-mers, as one compressed parcel for each bucket that gets any."""
+    """A batch's super-k-mers, as one parcel for each bucket that gets any."""
     window = router.options.window
     words = Words.split(utf8(batch["text"])).single_spaced()
     word_hashes, windows = words.hashes(), words.windows(window)
@@ -241,15 +245,25 @@ def _pack(batch: pa.RecordBatch, router: _Router, met: _RepeatedStrings) -> Colu
     buckets = np.where(origins["known_repeat"], mix(origins["key"]), routes) % router.buckets
     order = _join_known_repeats(origins)
     order = order[np.argsort(buckets[order], kind="stable")]
-    buckets, origins, firsts = buckets[order], origins[order], firsts[order]
-    travelling = ~origins["known_repeat"]
-    strings = words.phrases(firsts[travelling], origins["words"][travelling])
-    parcels, compress = run_bounds(buckets), zstandard.ZstdCompressor(level=3).compress
-    packed = [
-        compress(_byte_planes(origins[start:end]) + b" ".join(islice(strings, count)))
-        for start, end, count in zip(parcels, parcels[1:], count_true(travelling, parcels))
-    ]
-    return {"bucket": buckets[parcels[:-1]], "strings": np.diff(parcels), "packed": packed}
+    bounds = run_bounds(buckets[order])
+    packed = _wrap(words, firsts[order], origins[order], bounds)
+    return {"bucket": buckets[order[bounds[:-1]]], "strings": np.diff(bounds), "packed": packed}
+
+
+def _wrap(words: Words, firsts: np.ndarray, origins: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each parcel's bytes: its origins, and then its travelling strings with a space after each."""
+    travelling, sizes = ~origins["known_repeat"], np.zeros(len(origins), np.int64)
+    firsts, widths = firsts[travelling], origins["words"][travelling]
+    sizes[travelling] = words.ends[firsts + widths - 1] - words.starts[firsts] + 1
+    text = b" ".join([*words.phrases(firsts, widths), b""])
+    heads = binary_array(origins.tobytes(), bounds * _ORIGIN.itemsize)
+    bodies = binary_array(text, bounds_of(sizes)[bounds])
+    joined = pc.binary_join_element_wise(heads, bodies, pa.scalar(b"", heads.type))
+
+    packed, compress = joined.to_numpy(zero_copy_only=False), zstandard.ZstdCompressor(3).compress
+    for n in np.flatnonzero(np.diff(bounds) >= _LARGE_PARCEL):
+        packed[n] = compress(_byte_planes(origins[bounds[n] : bounds[n + 1]]) + bodies[n].as_py())
+    return packed
 
 
 def _join_known_repeats(origins: np.ndarray) -> np.ndarray:
@@ -269,9 +283,16 @@ def _byte_planes(origins: np.ndarray) -> bytes:
 
 
 def _unpack(parcels: pa.Table) -> tuple[np.ndarray, Words]:
-    origins, strings, decompress = [], [], zstandard.ZstdDecompressor().decompress
-    for count, packed in zip(parcels["strings"].to_pylist(), parcels["packed"], strict=True):
-        content = decompress(packed.as_py())
+    counts, packed = parcels["strings"].to_numpy(), parcels["packed"].to_numpy()
+    small = counts < _LARGE_PARCEL
+    heads, sizes = counts * _ORIGIN.itemsize, pc.binary_length(parcels["packed"]).to_numpy()
+    extents = np.column_stack([heads, sizes - heads])[small]
+    in_head = np.tile([True, False], len(extents)).repeat(extents.ravel())
+    plain = np.frombuffer(b"".join(packed[small]), np.uint8)
+    origins, strings = [plain[in_head].tobytes()], [plain[~in_head].tobytes()]
+
+    decompress = zstandard.ZstdDecompressor().decompress
+    for count, content in zip(counts[~small], map(decompress, packed[~small]), strict=True):
         planes = np.frombuffer(content, np.uint8, count * _ORIGIN.itemsize)
         origins.append(planes.reshape(-1, count).T.tobytes())
         strings.append(content[len(planes) :])

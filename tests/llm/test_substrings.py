@@ -93,6 +93,21 @@ def test_copies_in_later_batches_of_a_task_travel_only_if_they_are_earlier():
     assert (later, earlier) == (0, first) and 99 < first < 4 * 99
 
 
+@pytest.mark.parametrize("buckets", [1, 40, 2**25])
+def test_parcels_of_every_size_deliver_each_string_with_its_origin(buckets):
+    texts = {n: prose(n % 9, 25 * (n % 9)) for n in range(12)}
+    batch = pa.record_batch({"key": [*texts], "doc_id": [*texts], "text": [*texts.values()]})
+    router = substrings._Router(SubstringOptions(minimiser=3), buckets, np.empty(0, np.int64))
+    parcels = substrings._pack(batch, router, substrings._RepeatedStrings())
+    origins, words = substrings._unpack(pa.table(parcels))
+
+    sent = origins[~origins["known_repeat"]][["key", "start", "words"]].tolist()
+    expected = [word for n, at, size in sent for word in words_of(texts[n])[at : at + size]]
+    assert words.data.decode().split() == expected
+    windows = sum(len(windows_of(words_of(text), 13)) for text in texts.values())
+    assert (origins["words"] - 12).sum() == windows
+
+
 def test_removal_keeps_spacing_and_columns_and_drops_emptied_documents(spark):
     passage = prose(0, 13)
     rows = [(1, f" {passage}\n"), (2, f"né\n\nb {passage}  c\td"), (3, passage), (4, None), (5, "")]
