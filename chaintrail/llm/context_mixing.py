@@ -7,9 +7,9 @@ corrects the result by how sure it is. Mixer and map learn online along each tex
 bits already coded, so the probabilities form a true code (Mahoney, "Adaptive Weighing of Context
 Models for Lossless Data Compression", 2005).
 
-Counts are sums, so all training texts are counted in parallel, into a table of a fixed size. Every
-text starts from the same weights, so its score depends on no other scored text. For speed, many
-texts advance in step, and the weights are updated once per block of bytes.
+Counts are sums, so all training texts are counted in parallel, into a table that is sized for them
+beforehand. Every text starts from the same weights, so its score depends on no other scored text.
+For speed, many texts advance in step, and the weights are updated once per block of bytes.
 
 A text is modelled as its words with A-Z lower-cased, one space apart, and then an end mark.
 """
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 import numpy as np
@@ -40,6 +40,8 @@ _BYTES_IN_STEP = 2**18
 # A slot counts the 16 half bytes that may follow a context, which gives the counts of all 15 bits.
 _NIBBLES = 16
 _SLOTS_PER_CHUNK = 2**11
+# By Heaps' law, distinct contexts grow about as the square root of the number of words.
+_SLOTS_PER_ROOT_WORD = 10
 _PSEUDO_COUNT = 0.2
 # Logits are stored as 8-bit multiples of this.
 _LOGIT_UNIT = 0.1
@@ -56,6 +58,13 @@ class Contexts:
     orders: tuple[int, ...] = (2, 4, 6)
     # Each context has 2^slot_bits slots of 64 bytes.
     slot_bits: int = 17
+    # Bounds the table that every worker holds: with four contexts, to 256 MB.
+    max_slot_bits: int = 20
+
+    def grown_for(self, words: int) -> Contexts:
+        """Twice the slots for four times the training words, as their vocabulary grows."""
+        wanted = (_SLOTS_PER_ROOT_WORD * math.isqrt(words)).bit_length()
+        return replace(self, slot_bits=max(self.slot_bits, min(wanted, self.max_slot_bits)))
 
     def __len__(self) -> int:
         return len(self.orders) + 1

@@ -53,9 +53,9 @@ def score_documents(
     ends = training.count()
     tokens, vocabulary = words + ends, distinct + (ends > 0)
 
-    models = docs.sparkSession.sparkContext.broadcast(
-        (train_mixing_model(training, contexts), _most_frequent(counts, frequent_words))
-    )
+    mixing = train_mixing_model(training, contexts.grown_for(words))
+    frequent = _most_frequent(counts, frequent_words)
+    models = docs.sparkSession.sparkContext.broadcast((mixing, frequent))
     scored = map_texts(
         docs.select("doc_id", "text"),
         lambda batch: _score(batch, *models.value),

@@ -81,6 +81,18 @@ def test_a_score_depends_neither_on_partitions_nor_on_other_texts(spark, model):
     assert together[3] > 1.3 * together[1]
 
 
+def test_the_table_grows_with_the_training_texts_up_to_its_bound():
+    sizes = [Contexts().grown_for(words).slot_bits for words in (0, 2**27, 2**29, 2**31, 2**50)]
+    assert sizes == [17, 17, 18, 19, 20]
+
+
+def test_a_grown_table_codes_new_text_better_than_a_crowded_one(spark):
+    crowded, training = Contexts(slot_bits=6), documents(spark, TRAINING)
+    sized = (crowded, crowded.grown_for(30_000))
+    before, after = (bits(train_mixing_model(training, c), prose(500, 300))[0] for c in sized)
+    assert after < 0.9 * before
+
+
 def test_odd_rows_with_most_words_looked_up_by_join(spark):
     rows, training = [*ODD_DOCUMENTS, LONG_DOCUMENT], ODD_DOCUMENTS[::2] + TRAINING[:5]
     frames = (with_clashing_columns(documents(spark, part)) for part in (rows, training))
