@@ -8,6 +8,9 @@ stages do with null, empty, repeated and very long rows, and each operator adds
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +20,11 @@ from chaintrail.llm.packing import pack_documents
 from chaintrail.llm.quality import drop_low_quality, fit_log_ratios
 from chaintrail.llm.queries import PACKING_END_ID, TOKENIZER, trusted_documents
 from chaintrail.llm.simhash import drop_near_duplicates
+from chaintrail.llm.stages import apply_stages, write_stages
 from chaintrail.llm.substrings import remove_repeats
 from chaintrail.llm.tokenizing import Encoder
+from chaintrail.session import build_session
 from chaintrail.sources.catalog import spread
-from chaintrail.sources.scratch import Scratch, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +65,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a data folder's documents. Each result is written and read again."""
-    docs = read(spark, sf_dir, "documents")
-    *filters, (_, pack) = STAGES
-    with Scratch(spark) as scratch:
-        for _, stage in filters:
-            docs = scratch.save(stage(spark, docs, sf_dir))
-        return materialize(pack(spark, docs, sf_dir))
+    return apply_stages(spark, STAGES, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write every stage's result and list its rows. Run it again to go on after a stop."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="a folder of <table>.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the stages' results")
+    args = parser.parse_args(argv)
+    for stage in write_stages(build_session("corpus pipeline"), STAGES, args.data, args.output):
+        print(f"{stage.name}: {stage.rows} rows in {stage.result}")
+
+
+if __name__ == "__main__":
+    main()
