@@ -1,24 +1,40 @@
-"""Run a corpus operator over a data folder and write its result as Parquet."""
+"""Run a corpus job, or an operator's report on every document, over a data folder."""
 
 from __future__ import annotations
 
-from argparse import ArgumentParser
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
+from chaintrail.llm.jobs import JOBS
 from chaintrail.llm.queries import QUERIES
 from chaintrail.session import build_session
+from chaintrail.sources.catalog import spread
+from chaintrail.sources.scratch import temporary_tables
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
+    """Parse a command line; `run` is the chosen job or report."""
     parser = ArgumentParser(prog="python -m chaintrail.llm", description=__doc__)
-    commands = parser.add_subparsers(dest="name", required=True, metavar="QUERY")
-    for query in QUERIES:
-        command = commands.add_parser(query.__name__, help=query.__doc__, description=query.__doc__)
-        command.set_defaults(query=query)
+    commands = parser.add_subparsers(dest="name", required=True, metavar="COMMAND")
+    for run in (*JOBS, *QUERIES):
+        command = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
         command.add_argument("--data", required=True, help="a folder of <table>.parquet")
         command.add_argument("--output", required=True, help="a new folder for the result")
-    args = parser.parse_args(argv)
-    args.query(build_session(f"chaintrail {args.name}"), args.data).write.parquet(args.output)
+        if run in JOBS:
+            command.add_argument("--documents", help="a table to take instead of that in --data")
+    return parser.parse_args(argv)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = parse_arguments(argv)
+    spark = build_session(f"chaintrail {args.name}")
+    with temporary_tables(spark):
+        if args.run in JOBS:
+            docs = spark.read.parquet(args.documents or f"{args.data}/documents.parquet")
+            args.run(spread(docs), args.data, args.output)
+        else:
+            args.run(spark, args.data).write.parquet(args.output)
 
 
 if __name__ == "__main__":
