@@ -3,8 +3,8 @@
 A window is a run of words, and its minimiser is the least hash of the shorter runs inside it.
 Equal windows have equal minimisers, so they meet if the minimiser chooses the bucket. Neighbouring
 windows mostly share theirs and travel as one string, a super-k-mer, which shuffles each word about
-three times rather than once per window (Deorowicz et al., "KMC 2", 2015). A bucket unpacks its
-strings, sorts the windows and compares their bytes, so the result is exact.
+three times rather than once per window (Deorowicz et al., "KMC 2", 2015). The strings are packed
+(`parcels`). A bucket sorts their windows and compares them word by word, so the result is exact.
 
 Two things keep buckets small. A string that its task has met in an earlier document is known to be
 a repeat and does not travel. And windows of a very frequent minimiser go by their own hash.
@@ -21,13 +21,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintrail.llm.arrays import (
-    binary_array,
     bounds_of,
     count_true,
     covered,
@@ -37,7 +35,14 @@ from chaintrail.llm.arrays import (
     ranges,
     run_bounds,
 )
-from chaintrail.llm.corpus import keyed, parts_for, shuffle_partitions, text_bytes, texts_of
+from chaintrail.llm.corpus import keyed, parts_for, shuffle_partitions, texts_of
+from chaintrail.llm.parcels import (
+    PARCEL_SCHEMA,
+    learn_codebook,
+    open_parcels,
+    pack_strings,
+    wrap_parcels,
+)
 from chaintrail.llm.tasks import (
     MEGABYTE,
     Columns,
@@ -53,9 +58,6 @@ from chaintrail.sources.scratch import Scratch
 _ORIGIN = np.dtype(
     [("key", "<i8"), ("doc_id", "<i8"), ("start", "<i4"), ("words", "<i4"), ("known_repeat", "?")]
 )
-# The strings from which a parcel is worth compressing by itself. In a vast corpus nearly every
-# string of a batch has another bucket, and is left to the compression of the shuffle.
-_LARGE_PARCEL = 8
 # Roughly the information in a word of prose.
 _BITS_PER_WORD = 11
 _REMEMBERED_BYTES = 4 * MEGABYTE
@@ -113,13 +115,14 @@ def remove_repeats(docs: DataFrame, options: SubstringOptions = SubstringOptions
 def _trimmed(docs: DataFrame, options: SubstringOptions) -> DataFrame:
     spark, rows = docs.sparkSession, keyed(docs)
     texts = texts_of(rows).where("doc_id IS NOT NULL")
-    router = spark.sparkContext.broadcast(_plan_routes(texts, options))
+    codebook, size = learn_codebook(texts)
+    plan = spark.sparkContext.broadcast((_plan_routes(texts, size, options), codebook))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        met = _RepeatedStrings()
-        return (_pack(batch, router.value, met) for batch in by_size(batches, options.bucket_bytes))
+        met, batches = _RepeatedStrings(), by_size(batches, options.bucket_bytes)
+        return wrap_parcels((_pack(batch, *plan.value, met) for batch in batches), _ORIGIN)
 
-    parcels = map_partitions(texts, pack, "bucket long, strings int, packed binary")
+    parcels = map_partitions(texts, pack, PARCEL_SCHEMA)
     repeats = map_buckets(
         parcels, lambda bucket: _repeats_in(bucket, options.window), "key long, start int, end int"
     )
@@ -155,13 +158,12 @@ class _Router:
         return np.where(crowded, own_hashes, minimisers)
 
 
-def _plan_routes(texts: DataFrame, options: SubstringOptions) -> _Router:
+def _plan_routes(texts: DataFrame, size: int, options: SubstringOptions) -> _Router:
     """Find all cells that alone hold over a bucket's share, and none with under half of that.
 
     A task reports only the cells that hold over half a bucket's share of its own windows, so no
     cell's total falls short by more than half a share.
     """
-    size = text_bytes(texts)
     buckets = max(parts_for(size, options.bucket_bytes), 4 * shuffle_partitions(texts.sparkSession))
     options = replace(options, minimiser=options.minimiser_for(size))
     router = _Router(options, buckets, np.empty(0, np.int64))
@@ -223,8 +225,10 @@ class _RepeatedStrings:
         return known
 
 
-def _pack(batch: pa.RecordBatch, router: _Router, met: _RepeatedStrings) -> Columns:
-    """A batch's super-k-mers, as one parcel for each bucket that gets any."""
+def _pack(
+    batch: pa.RecordBatch, router: _Router, codebook: pa.Array, met: _RepeatedStrings
+) -> Columns:
+    """A batch's super-k-mers, packed and each with its bucket."""
     window = router.options.window
     words = Words.split(utf8(batch["text"])).single_spaced()
     word_hashes, windows = words.hashes(), words.windows(window)
@@ -243,27 +247,10 @@ def _pack(batch: pa.RecordBatch, router: _Router, met: _RepeatedStrings) -> Colu
     origins["known_repeat"] = met.find(words, firsts, origins, run_hashes)
 
     buckets = np.where(origins["known_repeat"], mix(origins["key"]), routes) % router.buckets
-    order = _join_known_repeats(origins)
-    order = order[np.argsort(buckets[order], kind="stable")]
-    bounds = run_bounds(buckets[order])
-    packed = _wrap(words, firsts[order], origins[order], bounds)
-    return {"bucket": buckets[order[bounds[:-1]]], "strings": np.diff(bounds), "packed": packed}
-
-
-def _wrap(words: Words, firsts: np.ndarray, origins: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Each parcel's bytes: its origins, and then its travelling strings with a space after each."""
-    travelling, sizes = ~origins["known_repeat"], np.zeros(len(origins), np.int64)
-    firsts, widths = firsts[travelling], origins["words"][travelling]
-    sizes[travelling] = words.ends[firsts + widths - 1] - words.starts[firsts] + 1
-    text = b" ".join([*words.phrases(firsts, widths), b""])
-    heads = binary_array(origins.tobytes(), bounds * _ORIGIN.itemsize)
-    bodies = binary_array(text, bounds_of(sizes)[bounds])
-    joined = pc.binary_join_element_wise(heads, bodies, pa.scalar(b"", heads.type))
-
-    packed, compress = joined.to_numpy(zero_copy_only=False), zstandard.ZstdCompressor(3).compress
-    for n in np.flatnonzero(np.diff(bounds) >= _LARGE_PARCEL):
-        packed[n] = compress(_byte_planes(origins[bounds[n] : bounds[n + 1]]) + bodies[n].as_py())
-    return packed
+    left = _join_known_repeats(origins)
+    widths = np.where(origins["known_repeat"], 0, origins["words"])
+    strings = pack_strings(words, firsts[left], widths[left], origins[left], codebook)
+    return strings | {"bucket": buckets[left]}
 
 
 def _join_known_repeats(origins: np.ndarray) -> np.ndarray:
@@ -277,35 +264,13 @@ def _join_known_repeats(origins: np.ndarray) -> np.ndarray:
     return left
 
 
-def _byte_planes(origins: np.ndarray) -> bytes:
-    """The first byte of every record, then the second, and so on, which compresses far better."""
-    return origins.view(np.uint8).reshape(len(origins), -1).T.tobytes()
-
-
-def _unpack(parcels: pa.Table) -> tuple[np.ndarray, Words]:
-    counts, packed = parcels["strings"].to_numpy(), parcels["packed"].to_numpy()
-    small = counts < _LARGE_PARCEL
-    heads, sizes = counts * _ORIGIN.itemsize, pc.binary_length(parcels["packed"]).to_numpy()
-    extents = np.column_stack([heads, sizes - heads])[small]
-    in_head = np.tile([True, False], len(extents)).repeat(extents.ravel())
-    plain = np.frombuffer(b"".join(packed[small]), np.uint8)
-    origins, strings = [plain[in_head].tobytes()], [plain[~in_head].tobytes()]
-
-    decompress = zstandard.ZstdDecompressor().decompress
-    for count, content in zip(counts[~small], map(decompress, packed[~small]), strict=True):
-        planes = np.frombuffer(content, np.uint8, count * _ORIGIN.itemsize)
-        origins.append(planes.reshape(-1, count).T.tobytes())
-        strings.append(content[len(planes) :])
-    return np.frombuffer(b"".join(origins), _ORIGIN), Words.split(strings)
-
-
 def _repeats_in(parcels: pa.Table, window: int) -> Columns:
     """The word ranges whose windows this bucket also holds from an earlier document."""
-    origins, words = _unpack(parcels)
+    origins, words = open_parcels(parcels, _ORIGIN)
     known, origins = origins[origins["known_repeat"]], origins[~origins["known_repeat"]]
     string_starts, window_counts = bounds_of(origins["words"])[:-1], origins["words"] - window + 1
     firsts, strings = ranges(string_starts, window_counts), owners(bounds_of(window_counts))
-    classes = words.phrase_classes(firsts, window, window_hashes(words.hashes(), window)[firsts])
+    classes = _window_classes(words, firsts, window, window_hashes(mix(words), window)[firsts])
     repeated = _follows_another(classes, origins["doc_id"][strings])
 
     firsts, strings = firsts[repeated], strings[repeated]
@@ -318,6 +283,21 @@ def _repeats_in(parcels: pa.Table, window: int) -> Columns:
     return {"key": spans["key"], "start": spans["start"], "end": spans["start"] + spans["words"]}
 
 
+def _window_classes(
+    words: np.ndarray, firsts: np.ndarray, width: int, hashes: np.ndarray
+) -> np.ndarray:
+    """Number windows of numbered words so that two share a number exactly if they are equal.
+
+    They are sorted by hash. Should two different windows share one, they are sorted by their words.
+    """
+    _, leaders, classes = np.unique(hashes, return_index=True, return_inverse=True)
+    followers = np.flatnonzero(leaders[classes] != np.arange(len(classes)))
+    these, those = firsts[followers], firsts[leaders[classes[followers]]]
+    if all(np.array_equal(words[these + n], words[those + n]) for n in range(width)):
+        return classes
+    return np.unique(sliding_window_view(words, width)[firsts], axis=0, return_inverse=True)[1]
+
+
 def _follows_another(classes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     earliest = np.full(len(classes), np.iinfo(np.int64).max)
     np.minimum.at(earliest, classes, np.ascontiguousarray(doc_ids))

@@ -99,10 +99,13 @@ class Words:
         first_bytes = np.append(self.starts, len(self.data))[self.bounds]
         return Words(self.data, starts, ends, self.bounds + np.searchsorted(cuts, first_bytes))
 
+    def to_arrow(self) -> pa.Array:
+        """Each word as a binary value."""
+        return binary_array(self.data.translate(None, b" "), bounds_of(self.ends - self.starts))
+
     def vocabulary(self) -> tuple[pa.Array, np.ndarray]:
         """The distinct words, and for each word its place among them."""
-        letters = self.data.translate(None, b" ")
-        encoded = binary_array(letters, bounds_of(self.ends - self.starts)).dictionary_encode()
+        encoded = self.to_arrow().dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy()
 
     def hashes(self, prefix: int | None = None) -> np.ndarray:

@@ -7,6 +7,7 @@ import pytest
 
 from chaintrail.llm import substrings
 from chaintrail.llm.corpus import keyed, texts_of
+from chaintrail.llm.parcels import learn_codebook, open_parcels, wrap_parcels
 from chaintrail.llm.queries import substring_dedup
 from chaintrail.llm.sql import WORDS_WITHOUT_REPEATS
 from chaintrail.llm.substrings import SubstringOptions, find_repeats, remove_repeats
@@ -24,6 +25,20 @@ from tests.llm.support import (
 from tests.support import assert_same_rows, rows_of
 
 
+def codebook_of(text):
+    return pa.array(sorted({word.encode() for word in words_of(text)}), pa.large_binary())
+
+
+def parcels_of(batches, router, codebook, met, **options):
+    strings = (substrings._pack(batch, router, codebook, met) for batch in batches)
+    parcels = map(pa.table, wrap_parcels(strings, substrings._ORIGIN, **options))
+    return pa.concat_tables(parcels, promote_options="default")
+
+
+def packed_and_opened(*arguments, **options):
+    return open_parcels(parcels_of(*arguments, **options), substrings._ORIGIN)
+
+
 def brute_force(rows, width):
     earliest = {}
     for doc_id, text in rows:
@@ -72,10 +87,11 @@ def test_dense_repeats_across_many_batches(spark, window, minimiser):
 def test_a_passage_that_every_document_has_is_spread_over_the_buckets(spark):
     rows, options = sharing_a_passage(400), SubstringOptions(bucket_bytes=1_000)
     texts = texts_of(keyed(documents(spark, rows)))
-    router = substrings._plan_routes(texts, options)
+    codebook, size = learn_codebook(texts)
+    router = substrings._plan_routes(texts, size, options)
     (batch,) = texts.toArrow().combine_chunks().to_batches()
-    parcels = substrings._pack(batch, router, substrings._RepeatedStrings())
-    sizes = [len(packed) for packed in parcels["packed"]]
+    parcels = parcels_of([batch], router, codebook, substrings._RepeatedStrings()).to_pylist()
+    sizes = [len(parcel["records"] + parcel["codes"] + parcel["spelt"]) for parcel in parcels]
     assert len(router.crowded_cells) and max(sizes) < 2.5 * np.mean(sizes)
     assert_like_brute_force(spark, rows, options)
 
@@ -86,7 +102,7 @@ def test_copies_in_later_batches_of_a_task_travel_only_if_they_are_earlier():
 
     def words_sent(*doc_ids):
         batch = pa.record_batch({"key": doc_ids, "doc_id": doc_ids, "text": [prose(0, 99)] * 2})
-        _, words = substrings._unpack(pa.table(substrings._pack(batch, router, met)))
+        _, words = packed_and_opened([batch], router, codebook_of(""), met)
         return len(words)
 
     first, later, earlier = words_sent(5, 6), words_sent(7, 8), words_sent(1, 9)
@@ -94,20 +110,36 @@ def test_copies_in_later_batches_of_a_task_travel_only_if_they_are_earlier():
 
 
 @pytest.mark.parametrize("buckets", [1, 40, 2**25])
-def test_parcels_of_every_size_deliver_each_string_with_its_origin(buckets):
+@pytest.mark.parametrize("known_words", [0, 1_000, 50_000], ids=["spelt", "mixed", "coded"])
+@pytest.mark.parametrize("gathered", [0, 2**20], ids=["each batch", "all batches"])
+def test_parcels_of_every_size_deliver_each_string_with_its_origin(buckets, known_words, gathered):
     texts = {n: prose(n % 9, 25 * (n % 9)) for n in range(12)}
     batch = pa.record_batch({"key": [*texts], "doc_id": [*texts], "text": [*texts.values()]})
     router = substrings._Router(SubstringOptions(minimiser=3), buckets, np.empty(0, np.int64))
-    parcels = substrings._pack(batch, router, substrings._RepeatedStrings())
-    origins, words = substrings._unpack(pa.table(parcels))
+    codebook, met = codebook_of(prose(-1, known_words)), substrings._RepeatedStrings()
+    batches = [batch[:1], batch[1:11], batch[11:]]
+    origins, numbers = packed_and_opened(batches, router, codebook, met, gathered_bytes=gathered)
 
     sent = origins[~origins["known_repeat"]][["key", "start", "words"]].tolist()
     expected = [word for n, at, size in sent for word in words_of(texts[n])[at : at + size]]
-    assert words.data.decode().split() == expected
+    pairs = set(zip(expected, numbers, strict=True))
+    assert len(pairs) == len(set(expected)) == len(set(numbers))
     windows = sum(len(windows_of(words_of(text), 13)) for text in texts.values())
     assert (origins["words"] - 12).sum() == windows
 
 
+def test_the_codebook_lists_short_repeated_words_by_the_room_they_take(spark):
+    rows = [(1, "a a a  longer\nlonger once"), (2, None), (3, f"{'x' * 33} " * 9)]
+    codebook, size = learn_codebook(documents(spark, rows))
+    assert (codebook.to_pylist(), size) == ([b"longer", b"a"], 3 * 2 + 2 * 7 + 5 + 9 * 34)
+
+
+def test_different_windows_with_one_hash_stay_apart():
+    words, firsts = np.array([1, 2, 1, 2, 3, 1, 2]), np.arange(6)
+    classes = substrings._window_classes(words, firsts, 2, np.zeros(6, np.uint64))
+    assert classes.tolist() == [0, 1, 0, 2, 3, 0]
+
+
 def test_removal_keeps_spacing_and_columns_and_drops_emptied_documents(spark):
     passage = prose(0, 13)
     rows = [(1, f" {passage}\n"), (2, f"né\n\nb {passage}  c\td"), (3, passage), (4, None), (5, "")]
