@@ -2,7 +2,7 @@
 
 Each of several hashed contexts predicts the next bit from how often it was followed by a zero and
 a one in the training texts. A mixer adds up the predictions' logits with one of several sets of
-weights, gated by the bit's place in its byte and by whether a word starts. An adaptive map then
+weights, gated by the bit's half of its byte and by whether a word starts. An adaptive map then
 corrects the result by how sure it is. Mixer and map learn online along each text, only ever from
 bits already coded, so the probabilities form a true code (Mahoney, "Adaptive Weighing of Context
 Models for Lossless Data Compression", 2005).
@@ -36,7 +36,7 @@ _HISTORY = 8
 _BLOCK = 128
 # A longer text is coded in stretches of this size, each with fresh weights.
 _STRETCH = 2**14
-_BYTES_IN_STEP = 2**18
+_BYTES_IN_STEP = 100_000
 # A slot counts the 16 half bytes that may follow a context, which gives the counts of all 15 bits.
 _NIBBLES = 16
 _SLOTS_PER_CHUNK = 2**11
@@ -45,10 +45,14 @@ _SLOTS_PER_ROOT_WORD = 10
 _PSEUDO_COUNT = 0.2
 # Logits are stored as 8-bit multiples of this.
 _LOGIT_UNIT = 0.1
-_MIXER_RATE = 0.005
-_MAP_RATE = 0.002
-_MAP_LEVELS = 12
+_MIXER_RATE = 0.0015
+# For the two terms of the adaptive map: how fast they learn, and between which values they stay.
+_MAP_RATE = np.array([1e-4, 1e-6], np.float32)
+_MAP_RANGE = np.array([[0.5, -0.02], [1.5, 0.02]], np.float32)
+# Keeps the odds against all eight bits of a byte within a 32-bit float.
+_MAX_LOGIT = 10.5
 _MULTIPLIER = 0x9E3779B97F4A7C15
+_CONTEXT_MULTIPLIER = 0xBF58476D1CE4E5B9
 
 
 @dataclass(frozen=True)
@@ -57,7 +61,7 @@ class Contexts:
 
     orders: tuple[int, ...] = (2, 4, 6)
     # Each context has 2^slot_bits slots of 64 bytes.
-    slot_bits: int = 17
+    slot_bits: int = 18
     # Bounds the table that every worker holds: with four contexts, to 256 MB.
     max_slot_bits: int = 20
 
@@ -76,16 +80,18 @@ class Contexts:
     def cells(self, lanes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each context, the table cells of the high and the low half of every byte."""
         octets = lanes[:, _HISTORY:]
-        high, low = (octets >> 4).astype(np.uint32), (octets & 15).astype(np.uint32)
-        after_high = (high + 1) * (_MULTIPLIER >> 32)
-        history = np.ndarray(octets.shape, "<u8", lanes, strides=lanes.strides).copy()
-        shift = 32 - self.slot_bits
+        shift, slots = 60 - self.slot_bits, (_NIBBLES << self.slot_bits) - _NIBBLES
+        values = np.arange(256, dtype=np.uint64)
+        # The low half lies in another slot, which depends on the high half.
+        low = (((values >> 4) + 1) * _MULTIPLIER >> shift & slots | values & 15).take(octets)
+        high = (octets >> 4).astype(np.uint64)
+        history = np.ndarray(octets.shape, ">u8", lanes, strides=lanes.strides).astype(np.uint64)
         for order in (*self.orders, None):
-            context = history >> 8 * (_HISTORY - order) if order else _word_so_far(lanes, history)
-            context *= _MULTIPLIER
-            context >>= 32
-            hashed = context.astype(np.uint32)
-            yield (hashed >> shift) << 4 | high, ((hashed + after_high) >> shift) << 4 | low
+            slot = history & 256**order - 1 if order else _word_so_far(lanes, history)
+            slot *= _CONTEXT_MULTIPLIER
+            slot >>= shift
+            slot &= slots
+            yield (slot | high).view(np.int64), np.bitwise_xor(slot, low, out=slot).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -104,22 +110,23 @@ class MixingModel:
 
     def _code(self, lanes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         count, width, inputs = len(lanes), lanes.shape[1] - _HISTORY, len(self.contexts)
-        packed = np.empty((count, 2, inputs, width), np.int32)
+
+        def by_block(values: np.ndarray) -> np.ndarray:
+            return values.reshape(count, width // _BLOCK, -1).swapaxes(0, 1)
+
+        packed = np.empty((width // _BLOCK, count, 2, inputs, _BLOCK), "<i4")
         for context, halves in enumerate(self.contexts.cells(lanes)):
             for half, cells in enumerate(halves):
-                packed[:, half, context] = self.logits[context].take(cells)
-        in_word = lanes[:, _HISTORY - 1 : -1] > SPACE
-        real = (np.arange(width) < lengths[:, None]).astype(np.float32)
+                packed[:, :, half, context] = by_block(self.logits[context].take(cells))
+        # Like the logits, one byte for each bit of a half byte.
+        starts_word = (lanes[:, _HISTORY - 1 : -1] <= SPACE) * np.int32(0x01010101)
 
-        mixer, nats = _Mixer(count, inputs), np.zeros(count)
-        shifts = np.array([24, 16, 8, 0], np.int32)[:, None, None]
-        for start in range(0, width, _BLOCK):
-            block = slice(start, start + _BLOCK)
-            logits = np.ascontiguousarray(packed[:, :, None, :, block]) << shifts
-            logits >>= 24
-            logits = logits.astype(np.float32).reshape(count, 8, inputs, _BLOCK)
-            nats += (mixer.code(logits, in_word[:, block]) * real[:, block]).sum(axis=1)
-        return nats / math.log(2)
+        mixer, odds = _Mixer(count, inputs), np.empty((count, width), np.float32)
+        blocks = zip(packed.view(np.int8), by_block(starts_word.view(np.int8)), by_block(odds))
+        for logits, gate, against in blocks:
+            against[:] = mixer.code(logits.astype(np.float32), gate.astype(np.float32)[:, None])
+        odds[np.arange(width) >= lengths[:, None]] = 1
+        return np.log(odds).sum(axis=1, dtype=float) / math.log(2)
 
 
 class _Mixer:
@@ -130,24 +137,28 @@ class _Mixer:
     """
 
     def __init__(self, lanes: int, inputs: int):
-        self._weights = np.full((lanes, 8, 2, inputs), 1.1 * _LOGIT_UNIT / inputs, np.float32)
-        self._gains = np.ones(lanes * _MAP_LEVELS, np.float32)
-        self._first_levels = _MAP_LEVELS * np.arange(lanes)[:, None, None]
-
-    def code(self, logits: np.ndarray, in_word: np.ndarray) -> np.ndarray:
-        """Cost in nats of a block's bytes, from logits by lane, bit, input and byte; then learn."""
-        gates = np.stack([in_word, ~in_word], axis=1).astype(np.float32)[:, None]
-        by_gate = self._weights @ logits * gates
-        mixed = (by_gate[:, :, 0] + by_gate[:, :, 1]).clip(0.5 - _MAP_LEVELS, _MAP_LEVELS - 0.5)
-        levels = self._first_levels + np.abs(mixed).astype(np.int32)
-        surprise = 1 + np.exp(-mixed * self._gains.take(levels))
-        error = 1 - 1 / surprise
-
-        gradient = (error[:, :, None] * gates) @ logits.swapaxes(2, 3)
-        self._weights += _MIXER_RATE * _LOGIT_UNIT**2 * gradient
-        pull = np.bincount(levels.ravel(), (error * mixed).ravel(), len(self._gains))
-        self._gains = (self._gains + _MAP_RATE * pull).clip(0.25, 2).astype(np.float32)
-        return np.log(surprise).sum(axis=1)
+        # By lane and half byte: the weights of every bit, and what a word's start adds to them.
+        self._weights = np.zeros((lanes, 2, 2, inputs), np.float32)
+        self._weights[:, :, 0] = 1.1 * _LOGIT_UNIT / inputs
+        # The map multiplies a logit by a gain, which has a constant and a slope in its certainty.
+        self._map = np.tile(np.array([1, 0], np.float32), (lanes, 2, 1, 1))
+
+    def code(self, logits: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
+        """Each byte's inverse probability, from logits by lane, half, input and bit; then learn."""
+        terms = self._weights @ logits
+        mixed, second = terms[:, :, 0], terms[:, :, 1]
+        mixed += second * starts_word
+        np.multiply(mixed, np.abs(mixed), out=second)
+        error = -self._map @ terms
+        np.exp(error.clip(-_MAX_LOGIT, _MAX_LOGIT, out=error), out=error)
+        surprise = error + 1
+        error /= surprise
+
+        self._map = (self._map + _MAP_RATE * (error @ terms.swapaxes(2, 3))).clip(*_MAP_RANGE)
+        mixed[:], second[:] = error[:, :, 0], error[:, :, 0] * starts_word
+        self._weights += _MIXER_RATE * _LOGIT_UNIT**2 * (terms @ logits.swapaxes(2, 3))
+        bits = surprise[:, 0, 0] * surprise[:, 1, 0]
+        return bits[:, 0::4] * bits[:, 1::4] * bits[:, 2::4] * bits[:, 3::4]
 
 
 def train_mixing_model(docs: DataFrame, contexts: Contexts = Contexts()) -> MixingModel:
@@ -182,7 +193,7 @@ def _stretches(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
 
 def _word_so_far(lanes: np.ndarray, history: np.ndarray) -> np.ndarray:
     """For each byte, the sum of a hash of every byte pair since its word or stretch began."""
-    pairs = (history >> 48).astype(np.uint32) * (_MULTIPLIER >> 32)
+    pairs = history.astype(np.uint16) * np.uint32(_MULTIPLIER >> 32)
     sums = np.cumsum(pairs ^ (pairs >> 15), dtype=np.uint32)
     begins = lanes[:, _HISTORY - 1 : -1] <= SPACE
     begins[:, 0] = True
@@ -205,10 +216,10 @@ def _count(batches: Iterator[pa.RecordBatch], contexts: Contexts) -> Iterator[Co
 
     for batch in by_size(batches, MODEL_BATCH_BYTES):
         for _, lengths, lanes in _stretches(Words.split(utf8(batch["text"]), LOWER_CASED)):
-            real = np.arange(lanes.shape[1] - _HISTORY) < lengths[:, None]
+            real = (np.arange(lanes.shape[1] - _HISTORY) < lengths[:, None]).astype(np.uint32)
             for table, halves in zip(counts, contexts.cells(lanes), strict=True):
                 for cells in halves:
-                    np.add.at(table, cells[real], np.uint32(1))
+                    np.add.at(table, cells.ravel(), real.ravel())
             counted += lanes.size
             # Well before a 32-bit count could overflow.
             if counted >= 2**30:
@@ -222,7 +233,9 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     rows = (row for b in batches for row in zip(b["chunk"].to_pylist(), b["counts"], strict=True))
     for chunk, parts in groupby(rows, key=lambda row: row[0]):
         arrays = (np.frombuffer(zstandard.decompress(part.as_py()), np.uint32) for _, part in parts)
-        total = sum(array.astype(np.int64) for array in arrays)
+        total = next(arrays).astype(np.int64)
+        for array in arrays:
+            total += array
         yield {"chunk": [chunk], "logits": [zstandard.compress(_logits(total), 1)]}
 
 

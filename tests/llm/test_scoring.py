@@ -71,6 +71,11 @@ def test_learning_along_a_text_shortens_its_code(model, monkeypatch):
     assert (adapted < bits(model, *texts)).all()
 
 
+def test_learning_stays_stable_on_long_runs_of_bytes_never_seen(model):
+    texts = "z" * 40_000, "#% " * 15_000, "\U0001f600" * 10_000
+    assert (bits(model, *texts) < [8 * len(text.encode()) for text in texts]).all()
+
+
 def test_a_score_depends_neither_on_partitions_nor_on_other_texts(spark, model):
     again = train_mixing_model(documents(spark, TRAINING[::-1], 5), SMALL)
     assert np.array_equal(again.logits, model.logits)
@@ -83,7 +88,7 @@ def test_a_score_depends_neither_on_partitions_nor_on_other_texts(spark, model):
 
 def test_the_table_grows_with_the_training_texts_up_to_its_bound():
     sizes = [Contexts().grown_for(words).slot_bits for words in (0, 2**27, 2**29, 2**31, 2**50)]
-    assert sizes == [17, 17, 18, 19, 20]
+    assert sizes == [18, 18, 18, 19, 20]
 
 
 def test_a_grown_table_codes_new_text_better_than_a_crowded_one(spark):
