@@ -17,7 +17,7 @@ A text is modelled as its words with A-Z lower-cased, one space apart, and then
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 
@@ -27,7 +27,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from chaintrail.llm.tasks import MEGABYTE, Columns, by_size, map_partitions
-from chaintrail.llm.words import LOWER_CASED, SPACE, Words, utf8
+from chaintrail.llm.words import LOWER_CASED, SPACE, utf8
 
 MODEL_BATCH_BYTES = 4 * MEGABYTE
 
@@ -100,10 +100,14 @@ class MixingModel:
     # Per context and cell, four bytes: the logits that each bit of the half byte is what it is.
     logits: np.ndarray
 
-    def code_lengths(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def __setstate__(self, state: dict) -> None:
+        # Lookups jump all over the table. NumPy asks for huge pages only for memory of its own.
+        vars(self).update(state, logits=state["logits"].copy())
+
+    def code_lengths(self, given: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The bits that each text takes, and the number of its modelled bytes."""
-        bits, sizes = np.zeros(len(words.counts)), np.zeros(len(words.counts), np.int64)
-        for texts, lengths, lanes in _stretches(words):
+        bits, sizes = np.zeros(len(given)), np.zeros(len(given), np.int64)
+        for texts, lengths, lanes in _stretches(given):
             np.add.at(bits, texts, self._code(lanes, lengths))
             np.add.at(sizes, texts, lengths)
         return bits, sizes
@@ -115,9 +119,9 @@ class MixingModel:
             return values.reshape(count, width // _BLOCK, -1).swapaxes(0, 1)
 
         packed = np.empty((width // _BLOCK, count, 2, inputs, _BLOCK), "<i4")
-        for context, halves in enumerate(self.contexts.cells(lanes)):
+        for n, halves in enumerate(self.contexts.cells(lanes)):
             for half, cells in enumerate(halves):
-                packed[:, :, half, context] = by_block(self.logits[context].take(cells))
+                packed[:, :, half, n] = by_block(self.logits[n].take(cells, mode="wrap"))
         # Like the logits, one byte for each bit of a half byte.
         starts_word = (lanes[:, _HISTORY - 1 : -1] <= SPACE) * np.int32(0x01010101)
 
@@ -145,9 +149,11 @@ class _Mixer:
 
     def code(self, logits: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
         """Each byte's inverse probability, from logits by lane, half, input and bit; then learn."""
-        terms = self._weights @ logits
-        mixed, second = terms[:, :, 0], terms[:, :, 1]
-        mixed += second * starts_word
+        # Each of the two terms is one block of memory, so NumPy need not copy it to work in place.
+        mixed, second = both = np.empty((2, len(logits), 2, logits.shape[-1]), np.float32)
+        terms = np.matmul(self._weights, logits, out=both.transpose(1, 2, 0, 3))
+        second *= starts_word
+        mixed += second
         np.multiply(mixed, np.abs(mixed), out=second)
         error = -self._map @ terms
         np.exp(error.clip(-_MAX_LOGIT, _MAX_LOGIT, out=error), out=error)
@@ -155,7 +161,8 @@ class _Mixer:
         error /= surprise
 
         self._map = (self._map + _MAP_RATE * (error @ terms.swapaxes(2, 3))).clip(*_MAP_RANGE)
-        mixed[:], second[:] = error[:, :, 0], error[:, :, 0] * starts_word
+        mixed[:] = error[:, :, 0]
+        np.multiply(error[:, :, 0], starts_word, out=second)
         self._weights += _MIXER_RATE * _LOGIT_UNIT**2 * (terms @ logits.swapaxes(2, 3))
         bits = surprise[:, 0, 0] * surprise[:, 1, 0]
         return bits[:, 0::4] * bits[:, 1::4] * bits[:, 2::4] * bits[:, 3::4]
@@ -173,12 +180,18 @@ def train_mixing_model(docs: DataFrame, contexts: Contexts = Contexts()) -> Mixi
     return MixingModel(contexts, logits)
 
 
-def _stretches(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _modelled(text: bytes) -> bytes:
+    text = text.translate(LOWER_CASED).strip()
+    while len(shorter := text.replace(b"  ", b" ")) < len(text):
+        text = shorter
+    return text + _END
+
+
+def _stretches(given: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Groups of stretches of like length: their texts, lengths, and bytes after some history."""
-    words, pieces = words.single_spaced(), []
-    bodies = words.phrases(words.bounds[:-1][words.counts > 0], words.counts[words.counts > 0])
-    for text, count in enumerate(words.counts):
-        data = _END * _HISTORY + (next(bodies) if count else b"") + _END
+    pieces = []
+    for text, content in enumerate(given):
+        data = _END * _HISTORY + _modelled(content)
         starts = range(0, len(data) - _HISTORY, _STRETCH)
         pieces += [(text, data[start : start + _HISTORY + _STRETCH]) for start in starts]
     pieces.sort(key=lambda piece: len(piece[1]))
@@ -215,7 +228,7 @@ def _count(batches: Iterator[pa.RecordBatch], contexts: Contexts) -> Iterator[Co
         return {"chunk": np.arange(len(packed)), "counts": packed}
 
     for batch in by_size(batches, MODEL_BATCH_BYTES):
-        for _, lengths, lanes in _stretches(Words.split(utf8(batch["text"]), LOWER_CASED)):
+        for _, lengths, lanes in _stretches(utf8(batch["text"])):
             real = (np.arange(lanes.shape[1] - _HISTORY) < lengths[:, None]).astype(np.uint32)
             for table, halves in zip(counts, contexts.cells(lanes), strict=True):
                 for cells in halves:

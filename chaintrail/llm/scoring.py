@@ -109,7 +109,8 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
 
 
 def _score(batch: pa.RecordBatch, model: MixingModel, frequent: pa.Table) -> Columns:
-    words = Words.split(utf8(batch["text"]), LOWER_CASED)
+    texts = utf8(batch["text"])
+    words = Words.split(texts, LOWER_CASED)
     vocabulary, numbers = words.vocabulary()
     places = pc.index_in(frequent["word"].cast(vocabulary.type), vocabulary)
     logs = np.zeros(len(vocabulary) + 1)
@@ -117,7 +118,7 @@ def _score(batch: pa.RecordBatch, model: MixingModel, frequent: pa.Table) -> Col
     logs = logs[numbers]
     rare = logs == 0
     rare_bounds = bounds_of(count_true(rare, words.bounds))
-    bits, sizes = model.code_lengths(words)
+    bits, sizes = model.code_lengths(texts)
     return {
         "doc_id": batch["doc_id"],
         "n_words": words.counts,

@@ -10,7 +10,6 @@ from chaintrail.llm import context_mixing
 from chaintrail.llm.context_mixing import Contexts, train_mixing_model
 from chaintrail.llm.queries import language_model_scores
 from chaintrail.llm.scoring import score_documents
-from chaintrail.llm.words import Words
 from tests.llm.support import (
     LONG_DOCUMENT,
     ODD_DOCUMENTS,
@@ -45,7 +44,7 @@ def baseline(rows, training):
 
 
 def bits(model, *texts):
-    return model.code_lengths(Words.split([text.encode() for text in texts]))[0]
+    return model.code_lengths([text.encode() for text in texts])[0]
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +75,11 @@ def test_learning_stays_stable_on_long_runs_of_bytes_never_seen(model):
     assert (bits(model, *texts) < [8 * len(text.encode()) for text in texts]).all()
 
 
+def test_case_and_spacing_do_not_change_a_score(model):
+    plain, spaced, empty, blank = bits(model, "ab c", " \tAB \r\n     C\n", "", " \n ")
+    assert (spaced, blank) == pytest.approx((plain, empty))
+
+
 def test_a_score_depends_neither_on_partitions_nor_on_other_texts(spark, model):
     again = train_mixing_model(documents(spark, TRAINING[::-1], 5), SMALL)
     assert np.array_equal(again.logits, model.logits)
