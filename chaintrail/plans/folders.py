@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chaintrail.plans.ingest import DEFAULT_OPTIONS, LEDGER, LoadOptions, load_payloads
 from chaintrail.sources.archive import unseen_payloads
 from chaintrail.sources.landing import Landing
-from chaintrail.sources.scratch import Scratch
+from chaintrail.sources.scratch import Scratch, temporary_tables
 from chaintrail.sources.store import TableStore
 from chaintrail.tables import RUN, Table, typed
 
@@ -31,10 +31,10 @@ def load_folders(
     file that was caught half-written is taken up again and replaces its ledger row. `outcome` is
     'empty_file', or that of the payload. Files that are no payloads go to `stray_files`.
     """
-    files, strays = landing.scan(store.spark)
-    files = files.withColumn("payload_id", F.xxhash64(*RUN, "body_bytes"))
-    record_strays(store, strays)
-    with Scratch(store.spark) as scratch:
+    with temporary_tables(store.spark), Scratch(store.spark) as scratch:
+        files, strays = landing.scan(store.spark)
+        files = files.withColumn("payload_id", F.xxhash64(*RUN, "body_bytes"))
+        record_strays(store, strays)
         # Each file is read once, so what is parsed is what was archived.
         new = scratch.save(unseen_payloads(store, FILE_LEDGER, files, scratch))
         if not (store.has(FILE_LEDGER) and new.isEmpty()):

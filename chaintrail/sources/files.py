@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import posixpath
+import re
 import uuid
+from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import SparkSession
 
+# The scheme and host of an address, as far as it has them (group 1), and its path (group 2).
+ADDRESS = re.compile(r"((?:[^/:]+:)?(?://[^/]*)?)(.*)", re.DOTALL)
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system, such as HDFS, an object store or local disk."""
@@ -73,3 +80,18 @@ class OwnedFolder(Folder):
 
     def remove(self) -> None:
         self._fs.delete(self._location, True)
+
+
+def full_addresses(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """The `Folder.uri` of many paths. The JVM is asked once per file system, not once per path."""
+
+    @cache
+    def qualified(start: str) -> tuple[str, str]:
+        return ADDRESS.fullmatch(Folder(spark, start).uri).groups()
+
+    def address(path: str) -> str:
+        origin, rest = ADDRESS.fullmatch(path).groups()
+        origin, base = qualified(f"{origin}/" if origin or rest.startswith("/") else ".")
+        return origin + posixpath.normpath(posixpath.join(base, rest.lstrip("/")))
+
+    return [address(str(path)) for path in paths]

@@ -19,8 +19,9 @@ from chaintrail.functions.times import SECOND, as_utc, epoch_micros, from_epoch_
 from chaintrail.functions.workers import ship_with_tasks
 from chaintrail.sources.archive import EXTENSION, PREFIX, archive_name
 from chaintrail.sources.catalog import file_stream_options
-from chaintrail.sources.files import Folder
-from chaintrail.sources.scratch import materialize
+from chaintrail.sources.files import Folder, full_addresses
+from chaintrail.sources.listing import list_files, with_content
+from chaintrail.sources.scratch import Scratch, materialize
 from chaintrail.tables import FEED, RUN
 
 ship_with_tasks(__name__)
@@ -48,23 +49,11 @@ class Landing:
         modification time, so a file that was caught half-written comes again once it is complete.
         An empty file counts as landed at its scrape time. A stray has a `path` and a `reason`.
         """
-        files = spark.read.load(self._folders, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
-        # Spark lists empty files, but its scans skip them.
-        filled = files.select(_decoded("_metadata.file_path"), F.lit(True).alias("filled"))
-        listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-        reason = F.when(F.isnull("scrape_time"), "bad_name").when(F.isnull("feed_id"), "no_feed")
-        unread = materialize(
-            self._identify(listed.select(_decoded("uri")).join(filled, "path", "left"))
-            .withColumn("reason", reason)
-            .where("filled IS NULL OR reason IS NOT NULL")
-        )
-        empty = unread.where("reason IS NULL").selectExpr(
-            "*", "scrape_time AS landed_at", "'' AS body", "0L AS body_bytes"
-        )
+        payloads, unread = self._scan_on_executors(spark) or self._scan_through_hadoop(spark)
         strays = unread.where("reason IS NOT NULL").select("path", "reason")
         if example := strays.first():
             logger.warning("%d files are no payloads, such as %s (%s)", strays.count(), *example)
-        return self._read(files).union(_as_payloads(empty)), strays
+        return payloads, strays
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """The payloads of one root or folder as a stream, oldest file first.
@@ -80,6 +69,36 @@ class Landing:
     def _folders(self) -> list[str]:
         return [self.source] if isinstance(self.source, str) else list(self.source)
 
+    def _scan_on_executors(self, spark: SparkSession) -> tuple[DataFrame, DataFrame] | None:
+        """The payloads, and all files with their `reason`. Bodies are read after every shuffle."""
+        with Scratch(spark) as scratch:
+            listed = list_files(spark, full_addresses(spark, self._folders), scratch)
+            if listed is None:
+                return None
+            listed = materialize(_with_reason(self._identify(listed)))
+        size, modified = F.col("size"), from_epoch_micros(F.col("modified_millis") * 1000)
+        files = with_content(listed.where("reason IS NULL")).withColumns(
+            {
+                "landed_at": F.when(size > 0, modified).otherwise(F.col("scrape_time")),
+                "body": F.col("content").cast("string"),
+                "body_bytes": size,
+            }
+        )
+        return _as_payloads(files), listed
+
+    def _scan_through_hadoop(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        """For sources that only Spark can open. The driver then holds the list of files."""
+        files = spark.read.load(self._folders, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+        # Spark lists empty files, but its scans skip them.
+        filled = files.select(_decoded("_metadata.file_path"), F.lit(True).alias("filled"))
+        listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+        identified = self._identify(listed.select(_decoded("uri")).join(filled, "path", "left"))
+        unread = materialize(_with_reason(identified).where("filled IS NULL OR reason IS NOT NULL"))
+        empty = unread.where("reason IS NULL").selectExpr(
+            "*", "scrape_time AS landed_at", "'' AS body", "0L AS body_bytes"
+        )
+        return self._read(files).union(_as_payloads(empty)), unread
+
     def _read(self, files: DataFrame) -> DataFrame:
         # From the metadata, so that a filter on these skips files without opening them.
         described = files.select(
@@ -99,11 +118,11 @@ class Landing:
             parent = F.regexp_extract("path", r"/(-?\d+)/[^/]*\z", 1)
             return files.withColumn("feed_id", parent.try_cast("bigint"))
         spark = files.sparkSession
-        uris = [Folder(spark, folder).escaped_uri for folder in self.source]
-        feeds = pa.table({"uri": uris, "feed_id": list(self.source.values())})
-        feeds = spark.createDataFrame(feeds, "uri string, feed_id bigint")
+        folders = full_addresses(spark, self.source)
+        feeds = pa.table({"folder": folders, "feed_id": list(self.source.values())})
+        feeds = spark.createDataFrame(feeds, "folder string, feed_id bigint")
         files = files.withColumn("folder", F.regexp_replace("path", r"/[^/]*\z", ""))
-        return files.join(feeds.select(_decoded("uri").alias("folder"), *FEED), "folder", "left")
+        return files.join(feeds, "folder", "left")
 
 
 def read_landing(
@@ -157,6 +176,12 @@ def _decoded(uri: str) -> Column:
     return F.replace(unescaped, F.lit(":///"), F.lit(":/")).alias("path")
 
 
+def _with_reason(files: DataFrame) -> DataFrame:
+    """Add why an identified file is no payload, or null."""
+    reason = F.when(F.isnull("scrape_time"), "bad_name").when(F.isnull("feed_id"), "no_feed")
+    return files.withColumn("reason", reason)
+
+
 def _as_payloads(files: DataFrame) -> DataFrame:
     return files.selectExpr(
         "xxhash64(feed_id, scrape_time, body_bytes, landed_at) AS payload_id",

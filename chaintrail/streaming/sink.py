@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chaintrail.sources.files import Folder
-from chaintrail.sources.scratch import new_folder
+from chaintrail.sources.scratch import new_folder, temporary_tables
 from chaintrail.sources.store import TableStore, Transaction
 
 
@@ -53,11 +53,12 @@ class StoreSink:
                 # Stateful operators advance only if their output is consumed.
                 batch.write.format("noop").mode("append").save()
                 return
-            if prepare:
-                batch = prepare(store, batch)
-            with store.transaction() as transaction:
-                apply(transaction, batch)
-                transaction.record_progress(stream_id, batch_id)
+            with temporary_tables(spark):
+                if prepare:
+                    batch = prepare(store, batch)
+                with store.transaction() as transaction:
+                    apply(transaction, batch)
+                    transaction.record_progress(stream_id, batch_id)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
