@@ -78,3 +78,12 @@ def binary_array(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The byte ranges between consecutive bounds, without copying them."""
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def binary_parts(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values, without copying them, and the bounds of the values in them."""
+    if values.total_values_length == 0:
+        return np.empty(0, np.uint8), np.zeros(len(values) + 1, np.int64)
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, values.offset + len(values) + 1)[values.offset :]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]

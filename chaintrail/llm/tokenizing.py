@@ -6,16 +6,16 @@ import json
 import os
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from chaintrail.llm.arrays import binary_array, bounds_of, chunks
+from chaintrail.llm.arrays import binary_array, binary_parts, chunks
 from chaintrail.llm.tasks import MEGABYTE
-from chaintrail.llm.words import Words, byte_class, utf8
+from chaintrail.llm.word_cache import WordCache
+from chaintrail.llm.words import PUNCTUATION, Words, byte_class, utf8
 
 # In DataFrames, a run of ids is a binary value of this type.
 TOKEN = np.dtype("<u4")
@@ -33,12 +33,14 @@ _WORD_WISE_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
-_CLOSING_MARKS = ".,;:!?"
-_IS_CLOSING_MARK = byte_class(f"[{_CLOSING_MARKS}]".encode())
+# It also makes each digit a token of its own, whatever stands beside it.
+_DIVIDER = "0"
 _IS_LETTER = byte_class(rb"[A-Za-z]")
 _CACHED_WORDS = 550_000
+_CACHED_BYTES = 64 * MEGABYTE
 # The library's results take some hundred bytes per token.
 _BYTES_PER_CALL = 65_536
+_BYTES_PER_TEXT = 2_048
 
 
 @dataclass(frozen=True)
@@ -79,37 +81,51 @@ class _CachingTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_wise = _encodes_words_alone(json.loads(definition))
-        self._cache: dict[bytes, bytes] = {}
+        parsed = json.loads(definition)
+        added = "".join(token["content"] for token in parsed["added_tokens"])
+        self._word_wise = _encodes_words_alone(parsed) and not any(map(str.isspace, added))
+        # A cut must neither divide an added token nor make one a word by itself.
+        self._is_cut_mark = PUNCTUATION.copy()
+        self._is_cut_mark[list(f"_{added}".encode())] = False
+        divisible = self._word_wise and _DIVIDER not in added
+        self._divider_id = self._own_id(_DIVIDER) if divisible else None
+        self._cache = WordCache(self._ask_words, _CACHED_WORDS, _CACHED_BYTES)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if not self._word_wise:
-            return _flatten(pa.array(self._ask(texts), pa.large_binary()))
+            return _flatten(self._ask(texts))
         words = Words.split(texts)
-        last = words.ends - 1
-        closed = _IS_CLOSING_MARK[words.octets[last]] & _IS_LETTER[words.octets[last - 1]]
-        words = words.cut_at(last[closed])
-        vocabulary, numbers = words.vocabulary()
-        known = self._look_up(vocabulary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_bounds = _flatten(pa.array(known, pa.large_binary()).take(numbers))
+        marks = np.flatnonzero(np.frombuffer(words.data.translate(self._is_cut_mark), bool))
+        words = words.cut_at(marks[_IS_LETTER[words.octets[marks - 1]]])
+        ids, word_bounds = _flatten(self._cache.get(words))
         return ids, word_bounds[words.bounds]
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        # The newest entries go first: frequent words were met early.
-        while len(self._cache) > _CACHED_WORDS:
-            self._cache.popitem()
-        known = list(map(self._cache.get, words))
-        missing = list(compress(words, (ids is None for ids in known)))
-        self._cache.update(zip(missing, self._ask(missing), strict=True))
-        return [self._cache[word] if ids is None else ids for word, ids in zip(words, known)]
-
-    def _ask(self, texts: list[bytes]) -> list[bytes]:
+    def _own_id(self, character: str) -> int | None:
+        ids = self._tokenizer.encode(character, add_special_tokens=False).ids
+        known = len(ids) == 1 and character in self._tokenizer.id_to_token(ids[0])
+        return ids[0] if known else None
+
+    def _ask_words(self, words: pa.Array) -> pa.Array:
+        """Each text has a fixed cost, so many words share one, with a divider after each."""
+        if self._divider_id is None:
+            return self._ask(words.to_pylist())
+        octets, bounds = binary_parts(words)
+        spelt, divider = words.to_numpy(zero_copy_only=False), f" {_DIVIDER} ".encode()
+        parts = chunks(np.diff(bounds) + len(divider), _BYTES_PER_TEXT)
+        ids, _ = _flatten(self._ask([divider.join([*spelt[part], b""]) for part in parts]))
+        # Words may hold the same digit, so those before each divider are counted and passed over.
+        within_words = np.searchsorted(np.flatnonzero(octets == ord(_DIVIDER)), bounds[1:])
+        numbers = np.arange(len(words))
+        dividers = np.flatnonzero(ids == self._divider_id)[numbers + within_words]
+        return id_runs(np.delete(ids, dividers), np.append(0, dividers - numbers))
+
+    def _ask(self, texts: list[bytes]) -> pa.Array:
         results = []
         for part in chunks(np.fromiter(map(len, texts), np.int64), _BYTES_PER_CALL):
             strings = [text.decode(errors="replace") for text in texts[part]]
             encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             results += [np.array(encoding.ids, TOKEN).tobytes() for encoding in encodings]
-        return results
+        return pa.array(results, pa.large_binary())
 
 
 @lru_cache(maxsize=1)
@@ -122,19 +138,14 @@ def _loaded(definition: str) -> _CachingTokenizer:
 def _encodes_words_alone(definition: dict) -> bool:
     normalizers = (definition["normalizer"] or {}).get("normalizers")
     splitters = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
-    added = "".join(token["content"] for token in definition["added_tokens"])
     return (
         normalizers == _WORD_WISE_NORMALIZERS
         and splitters[:1] == [_WORD_WISE_SPLIT]
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
         and not definition["model"].get("dropout")
-        and not any(character.isspace() or character in _CLOSING_MARKS for character in added)
     )
 
 
 def _flatten(runs: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    if runs.total_values_length == 0:
-        return np.empty(0, TOKEN), bounds_of(np.zeros(len(runs), np.int64))
-    _, offsets, data = runs.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(runs) + 1) // TOKEN.itemsize
-    return np.frombuffer(data, TOKEN, bounds[-1]), bounds
+    octets, bounds = binary_parts(runs)
+    return octets.view(TOKEN), bounds // TOKEN.itemsize

@@ -1,20 +1,25 @@
+import string
 import zlib
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import AddedToken, Tokenizer
 
 from chaintrail.llm.perfect_hash import PerfectHash
 from chaintrail.llm.queries import TOKENIZER, token_output
 from chaintrail.llm.token_store import TokenStore, write_token_store
-from chaintrail.llm.tokenizing import Encoder
+from chaintrail.llm.tokenizing import Encoder, _CachingTokenizer
 from tests.llm.support import (
     LONG_DOCUMENT,
     ODD_DOCUMENTS,
     documents,
     library_ids,
+    library_tokenizer,
+    prose,
     sample_documents,
     unreliable,
     with_clashing_columns,
@@ -48,6 +53,42 @@ def test_cached_words_give_the_ids_of_the_whole_text(name, monkeypatch):
     check()
 
 
+def sent_to_library(text):
+    caching = _CachingTokenizer(library_tokenizer().to_str())
+    library = caching._tokenizer = Mock(wraps=caching._tokenizer)
+    assert [*caching.encode([text.encode()])[0], 1] == library_ids(text, 1)
+    return [sent for call in library.encode_batch_fast.call_args_list for sent in call.args[0]]
+
+
+def test_new_words_reach_the_library_many_to_a_text():
+    assert 0 < len(sent_to_library(prose(1, 5_000, vocabulary=10**9))) < 100
+
+
+def test_a_word_is_encoded_once_whatever_punctuation_follows_it():
+    sent = sent_to_library('word word. word), word" word... word?! word\'s')
+    assert " ".join(sent).count("word") == 1
+
+
+@pytest.mark.parametrize("added", [[], ["<extra_0>"], ["e.g."], ["a b"], ["word"]], ids=str)
+def test_digits_marks_and_added_tokens_give_the_ids_of_the_whole_text(added):
+    library = Tokenizer.from_str(library_tokenizer().to_str())
+    library.add_tokens([AddedToken(token, single_word=True) for token in added])
+    encoder = Encoder(library.to_str(), 1)
+    pieces = [piece.encode() for piece in (*TRICKY, *added, "0", "100", "⁰", "０")]
+    # Broken UTF-8, made up for the test.
+    pieces = st.sampled_from([*pieces, b"\xe2\x82", b"\xff"])
+    marked = st.sampled_from([f"word{mark}".encode() for mark in string.punctuation])
+
+    @given(st.lists(pieces | marked, max_size=30).map(b"".join))
+    @settings(deadline=None, max_examples=300)
+    def check(text):
+        ids, _ = encoder.encode(pa.array([text]))
+        whole = library.encode(text.decode(errors="replace"), add_special_tokens=False)
+        assert ids.tolist() == [*whole.ids, 1]
+
+    check()
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 50_000])
 def test_the_hash_function_is_minimal_perfect_and_small(count):
     keys = np.arange(count) * 2**40 - 2**50
