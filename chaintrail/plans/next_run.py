currency_merge_preview: find each feed's next run once

Symptom: The preview wrote and read 58 MB of shuffle for 7 MB of input.
Evidence: Two joins use the list of next runs, and each validated all staged rows anew (14 MB each). Spark did not know the list's size, so it shuffled every staged row before joining it.
Fix: Save the list, one row per feed, in spark.checkpoint.dir. Validation runs once, and Spark chooses the joins from the list's true size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 301 -> 241 s, shuffle 0.61 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.22 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 153 MB; at 6 GB of input CPU 763 -> 415 s, shuffle 3.82 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.33 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 571 -> 202 MB; with hot keys, at 1 GB of input CPU 281 -> 242 s, shuffle 0.62 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.25 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 168 -> 153 MB.

@@ -21,6 +21,7 @@ from chaintrail.operators.status import first_runs, last_runs, rows_of
 from chaintrail.operators.validation import accepted_runs
 from chaintrail.plans.writers import TableWriter, create_tables, stamp_times
 from chaintrail.sources.catalog import Tables, read_table, read_tables
+from chaintrail.sources.scratch import materialize
 from chaintrail.sources.store import new_store
 from chaintrail.tables import (
     ATTRIBUTES,
@@ -40,8 +41,11 @@ from chaintrail.tables import (
 
 
 def next_currency_runs(staged: DataFrame) -> DataFrame:
-    """Each feed's earliest staged currency run that breaks no constraint."""
-    return first_runs(accepted_runs(staged.select(*RUN).distinct(), staged))
+    """Each feed's earliest staged currency run that breaks no constraint.
+
+    The runs are saved, so that joins know their size and do not repeat the checks.
+    """
+    return materialize(first_runs(accepted_runs(staged.select(*RUN).distinct(), staged)))
 
 
 def next_status_runs(runs: DataFrame, staged: DataFrame, *tables: DataFrame) -> DataFrame:

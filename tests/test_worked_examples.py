@@ -110,6 +110,45 @@ def test_the_next_currency_load(check):
     check(next_run.currency_new, tables, "symbol db_update_time", [("same ", instant(at(1)))])
 
 
+def test_the_preview_passes_over_any_number_of_rejected_runs(check):
+    tables = {
+        CURRENCY: [row("A", feed_id=feed_id) for feed_id in (1, 2, 3, 4)],
+        CURRENCY_STAGING: [
+            *(row("A", 0), row("A", 0), row(None, 1), row("A", 2, name=None)),
+            *(row("A", 3, name="next"), row("A", 4)),
+            *(row("A", 1, 2), row(None, 2, 2), row("B", 3, 2)),
+            *(row("A", 0, 3, algo=None), row("A" * 11, 1, 3)),
+        ],
+    }
+    expected = [(1, "A", "update", "next"), (2, "A", "keep", "n")]
+    check(next_run.currency_merge_preview, tables, "feed_id symbol action name", expected)
+
+
+def test_the_preview_with_null_keys_repeated_stored_rows_or_nothing_staged(check):
+    untimed = {"scrape_time": None}
+    tables = {
+        CURRENCY: [row("A"), row("A"), row(None), row("A", feed_id=None)],
+        HISTORY: [row("A"), row("A")],
+        CURRENCY_STAGING: [
+            *(row("A", 1), row("B", **untimed)),
+            *(row(None, 0, 2), row("C", feed_id=2, **untimed)),
+            row("D", feed_id=3, name=None, **untimed),
+            *(row("A", 0, None, algo=None), row("E", 1, None)),
+        ],
+    }
+    expected = [
+        *[(1, "A", "keep", False)] * 4,
+        (1, None, "absent", False),
+        (2, "C", "insert", True),
+        (3, "D", "insert", True),
+        (None, "A", "absent", False),
+        (None, "A", "insert", True),
+    ]
+    columns = "feed_id symbol action new_version"
+    check(next_run.currency_merge_preview, tables, columns, expected)
+    check(next_run.currency_merge_preview, tables | {CURRENCY_STAGING: []}, columns, [])
+
+
 def test_constraints_at_their_widths(check):
     tables = {
         CURRENCY_STAGING: [
