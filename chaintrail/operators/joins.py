currency_merge_preview: shuffle only the runs that can be next

Symptom: The preview still wrote and read 20 MB of shuffle for 7 MB of input.
Evidence: 14 MB came from validating all 872,558 staged rows, although no run after a feed's first valid one affects the result. With too many feeds to broadcast, picking the next runs' rows shuffled them all again.
Fix: Validate each feed's first run, and its later runs only if that one is rejected. Other staged rows are dropped before any shuffle, by a broadcast of at most 65,536 time spans at any data size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 301 -> 241 s, shuffle 0.61 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.22 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 153 MB; at 6 GB of input CPU 763 -> 415 s, shuffle 3.82 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.33 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 571 -> 202 MB; with hot keys, at 1 GB of input CPU 281 -> 242 s, shuffle 0.62 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.25 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 168 -> 153 MB.

@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintrail.tables import FEED
+
+# The most time spans that are broadcast, a few megabytes however many feeds there are.
+MAX_SPANS = 65_536
+
 
 def splittable_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -37,3 +42,17 @@ def within_range_of(stored: DataFrame, batch: DataFrame, columns: Sequence[str])
         inside = F.col(column).between(*bounds)
         stored = stored.where(inside | F.isnull(column) if has_null else inside)
     return stored
+
+
+def within_spans_of(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows that could belong to one of `runs`, found without shuffling `rows`.
+
+    Feeds are hashed into a bounded number of groups, and each group keeps its rows from its first
+    to its last run in `runs`, and those without a time. So other runs may remain too, but whole.
+    """
+    group, time = F.pmod(F.xxhash64(*FEED), F.lit(MAX_SPANS)), F.col("scrape_time")
+    spans = runs.groupBy(group.alias("feed_group")).agg(
+        F.min(time).alias("span_start"), F.max(time).alias("span_end")
+    )
+    inside = time.between(F.col("span_start"), F.col("span_end")) | time.isNull()
+    return rows.join(F.broadcast(spans), (group == F.col("feed_group")) & inside, "left_semi")

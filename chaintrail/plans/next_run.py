@@ -16,12 +16,12 @@ from chaintrail.operators.currency import (
     new_versions,
     upsert_snapshot,
 )
-from chaintrail.operators.joins import splittable_join
+from chaintrail.operators.joins import splittable_join, within_spans_of
 from chaintrail.operators.status import first_runs, last_runs, rows_of
 from chaintrail.operators.validation import accepted_runs
 from chaintrail.plans.writers import TableWriter, create_tables, stamp_times
 from chaintrail.sources.catalog import Tables, read_table, read_tables
-from chaintrail.sources.scratch import materialize
+from chaintrail.sources.scratch import Scratch, materialize
 from chaintrail.sources.store import new_store
 from chaintrail.tables import (
     ATTRIBUTES,
@@ -43,9 +43,18 @@ from chaintrail.tables import (
 def next_currency_runs(staged: DataFrame) -> DataFrame:
     """Each feed's earliest staged currency run that breaks no constraint.
 
-    The runs are saved, so that joins know their size and do not repeat the checks.
+    A feed's later runs are checked only if its first one is rejected. The result is saved, so that
+    joins know its size and do not repeat the checks.
     """
-    return materialize(first_runs(accepted_runs(staged.select(*RUN).distinct(), staged)))
+
+    def accepted(candidates: DataFrame) -> DataFrame:
+        return accepted_runs(candidates, within_spans_of(staged, candidates))
+
+    with Scratch(staged.sparkSession) as scratch:
+        runs = scratch.save(staged.select(*RUN).distinct())
+        settled = scratch.save(accepted(first_runs(runs)))
+        remaining = splittable_join(runs, settled, FEED, "left_anti")
+        return materialize(settled.union(first_runs(accepted(remaining))))
 
 
 def next_status_runs(runs: DataFrame, staged: DataFrame, *tables: DataFrame) -> DataFrame:
@@ -60,7 +69,8 @@ def preview_currency_merge(staged: DataFrame, currency: DataFrame, history: Data
     """For the feeds that have a next run, the `action` for each symbol in it or stored."""
     runs = next_currency_runs(staged)
     known = history.select(*VERSION, F.lit(False).alias("new_version"))
-    snapshot = rows_of(staged, runs).join(known, VERSION, "left").fillna({"new_version": True})
+    incoming = rows_of(within_spans_of(staged, runs), runs)
+    snapshot = incoming.join(known, VERSION, "left").fillna({"new_version": True})
     stored = currency.selectExpr(*VERSION, "false AS new_version")
     return merge_actions(splittable_join(stored, runs, FEED, "left_semi"), snapshot).selectExpr(
         *SERIES,
