@@ -9,6 +9,7 @@ from chaintrail.functions.numbers import differs_by_over
 from chaintrail.functions.times import DAY, epoch_micros, scrape_date
 from chaintrail.operators.daily import daily_changes, daily_closes
 from chaintrail.operators.sequences import with_lower_median
+from chaintrail.operators.slices import spread_if_heavy
 from chaintrail.operators.timeline import Timeline
 from chaintrail.sources.catalog import read_table
 from chaintrail.tables import FEED, LOG, SERIES
@@ -36,13 +37,14 @@ def top_movers(log: DataFrame, places: int = 3) -> DataFrame:
     """Per feed and day, the series whose closing difficulty rose and fell by the greatest factor.
 
     Spark applies the limit on `place` before the shuffle, so a large feed sends only its leaders.
+    That limit works within each task, so a feed's series are kept together unless it is heavy.
     """
     compared = F.round("factor", _FACTOR_DECIMALS)
     most_extreme = F.when(compared > 1, -compared).otherwise(compared)
     contest = [*FEED, "scrape_date", "direction"]
     place = F.row_number().over(Window.partitionBy(*contest).orderBy(most_extreme, "symbol"))
     return (
-        daily_changes(log, "difficulty")
+        daily_changes(log, "difficulty", spread_if_heavy(log, FEED, by=["symbol"]))
         .where(compared != 1)
         .withColumn("direction", F.when(compared > 1, "up").otherwise("down"))
         .select(*contest, place.alias("place"), "symbol", "factor")

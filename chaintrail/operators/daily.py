@@ -6,7 +6,7 @@ windows over their results are safe however often a series is logged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chaintrail.functions.times import scrape_date
@@ -24,14 +24,21 @@ def daily_closes(log: DataFrame, metric: str) -> DataFrame:
     return log.where(F.col(metric) > 0).groupBy(*SERIES, scrape_date()).agg(close)
 
 
-def daily_changes(log: DataFrame, metric: str) -> DataFrame:
-    """The closes that follow one on the day before, with their ratio `factor` and log `move`."""
-    days = series_days()
+def daily_changes(log: DataFrame, metric: str, group: Column | None = None) -> DataFrame:
+    """The closes that follow one on the day before, with their ratio `factor` and log `move`.
+
+    If `group`, an expression of feed and symbol, is given, series that agree in it share a task.
+    """
+    closes, days = daily_closes(log, metric), series_days()
+    if group is not None:
+        # Spark coalesces partitions by their compressed size, which would give larger sorts.
+        partitions = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        closes = closes.repartition(partitions, group)
+        days = days.partitionBy(*SERIES, group)
     consecutive = F.datediff("scrape_date", F.lag("scrape_date").over(days)) == 1
     close = F.col("close").cast("double")
     return (
-        daily_closes(log, metric)
-        .withColumn("factor", F.when(consecutive, close / F.lag(close).over(days)))
+        closes.withColumn("factor", F.when(consecutive, close / F.lag(close).over(days)))
         .where("factor IS NOT NULL")
         .withColumn("move", F.log("factor"))
     )

@@ -17,6 +17,9 @@ DEFAULT_SLICE_ROWS = 50_000
 # instead, and neither a slice nor an uncut key holds much more than one part in this many.
 MAX_SLICES = 10_000
 
+# Partitions stay even while no key that is kept whole fills more than this share of one.
+_MAX_PARTITION_SHARE = 0.25
+
 _SAMPLES_PER_SLICE = 16
 _JSON_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -91,6 +94,21 @@ def find_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     return Slices(is_heavy, positions.columns, levels)
 
 
+def spread_if_heavy(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Column:
+    """A value to partition on that keeps each key whole, but spreads heavy keys by other columns.
+
+    A key is heavy if it exceeds a slice or fills much of an average shuffle partition. Only the key
+    columns of `rows` are read.
+    """
+    spark, key = rows.sparkSession, F.xxhash64(*keys)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
+    share = sizes.select(F.sum("size") / partitions * _MAX_PARTITION_SHARE).scalar()
+    heavy = sizes.where(F.col("size") > F.least(share, F.lit(slice_rows(spark))))
+    heaviest = heavy.orderBy(F.desc("size")).limit(MAX_SLICES).select(key.alias("key")).collect()
+    return F.when(key.isin([row.key for row in heaviest]), F.xxhash64(*keys, *by)).otherwise(key)
+
+
 def _sample_cuts(positions: DataFrame, row_count: int, rows_per_slice: int) -> list[str]:
     """Evenly spaced positions in ascending order, as JSON, which serves columns of any type."""
     slices = min(math.ceil(row_count / rows_per_slice), MAX_SLICES)

@@ -341,6 +341,19 @@ def test_movers_tie_at_nine_decimals_and_need_the_day_before(check):
     check(difficulty.top_difficulty_movers, {LOG: log}, "direction place symbol factor", expected)
 
 
+@also_sliced
+def test_movers_with_null_keys_repeated_rows_or_an_empty_log(check):
+    log = [
+        *series("difficulty", {0: 1, 24: 2, 25: None, 26: 0, 27: -1}) * 2,
+        *series("difficulty", {0: 2, 24: 4}, None),
+        *(row("A", 0, None, difficulty=4), row("A", 24, None), row("A", scrape_time=None)),
+    ]
+    expected = [(1, "up", 1, None, 2.0), (1, "up", 2, "A", 2.0), (None, "down", 1, "A", 0.25)]
+    columns = "feed_id direction place symbol factor"
+    check(difficulty.top_difficulty_movers, {LOG: log}, columns, expected)
+    check(difficulty.top_difficulty_movers, {LOG: []}, columns, [])
+
+
 @also_sliced
 def test_exactly_one_and_a_half_intervals_are_no_gap(check):
     polls = [*runs(0, 2, 4, 7), row(hour=10, micros=1), row(feed_id=2), row(hour=99, feed_id=2)]
