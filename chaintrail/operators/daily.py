@@ -28,15 +28,16 @@ def daily_changes(log: DataFrame, metric: str, group: Column | None = None) -> D
     """The closes that follow one on the day before, with their ratio `factor` and log `move`.
 
     If `group`, an expression of feed and symbol, is given, series that agree in it share a task.
+    Their closes then travel and are returned as doubles, which is all that the ratio uses.
     """
     closes, days = daily_closes(log, metric), series_days()
+    close = F.col("close").cast("double")
     if group is not None:
         # Spark coalesces partitions by their compressed size, which would give larger sorts.
         partitions = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        closes = closes.repartition(partitions, group)
+        closes = closes.withColumn("close", close).repartition(partitions, group)
         days = days.partitionBy(*SERIES, group)
     consecutive = F.datediff("scrape_date", F.lag("scrape_date").over(days)) == 1
-    close = F.col("close").cast("double")
     return (
         closes.withColumn("factor", F.when(consecutive, close / F.lag(close).over(days)))
         .where("factor IS NOT NULL")
